@@ -1,0 +1,85 @@
+"""A partitioned Parquet table that takes upserts and increments, each exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagtide.sources import files, parquet
+from tagtide.sources.workspace import cached
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """A result table for one writer at a time, partitioned by a calendar period.
+
+    A change rewrites only the partitions that it touches. Their new content is first written
+    to ``_changes/<change id>`` and then copied into place, so a writer that stopped halfway is
+    finished by the next one. Any Parquet reader can read the table.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    period: str
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return parquet.read_if_present(self.spark, self.path, self.schema)
+
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall in. Their number is bounded by the calendar."""
+        periods = [period for (period,) in rows.select(self.period).distinct().collect()]
+        return self.read().where(F.col(self.period).isin(periods))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, replacing current rows with the same key."""
+
+        def replace(current: DataFrame) -> DataFrame:
+            return current.join(rows, list(self.key), "left_anti").unionByName(rows)
+
+        self._merge(rows, replace, uuid4().hex)
+
+    def add(self, increments: DataFrame, change_id: str) -> None:
+        """Add ``increments`` to the measures, unless ``change_id`` was applied before."""
+        grouping = list(dict.fromkeys([*self.key, self.period]))
+        totals = [F.sum(name).alias(name) for name in increments.columns if name not in grouping]
+
+        def add_up(current: DataFrame) -> DataFrame:
+            return current.unionByName(increments).groupBy(grouping).agg(*totals)
+
+        self._merge(increments, add_up, change_id)
+
+    def settle(self) -> set[str]:
+        """Finish any change that a stop interrupted. Return the ids of all applied changes."""
+        applied = set(files.list_names(self.spark, f"{self.path}/_applied"))
+        for change_id in files.list_names(self.spark, f"{self.path}/_changes"):
+            if change_id not in applied and parquet.is_complete(self.spark, self._draft(change_id)):
+                self._apply(change_id)
+                applied.add(change_id)
+        return applied
+
+    def _merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str
+    ) -> None:
+        if change_id in self.settle():
+            return
+        if files.list_names(self.spark, self.path):
+            with cached(changes):
+                merged = combine(self.read_periods_of(changes))
+                parquet.write_parquet(merged, self._draft(change_id), mode="overwrite")
+        else:
+            merged = combine(parquet.empty_table(self.spark, self.schema))
+            parquet.write_parquet(merged, self._draft(change_id), mode="overwrite")
+        self._apply(change_id)
+
+    def _apply(self, change_id: str) -> None:
+        merged = parquet.read_parquet(self.spark, self._draft(change_id), self.schema)
+        parquet.replace_partitions(merged, self.path, [self.period])
+        files.touch(self.spark, f"{self.path}/_applied/{change_id}")
+
+    def _draft(self, change_id: str) -> str:
+        return f"{self.path}/_changes/{change_id}"

@@ -1,0 +1,89 @@
+"""A message topic kept as a folder of Parquet segments, which a stream reads in order."""
+
+import re
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagtide.sources import files, parquet
+from tagtide.sources.inputs import FILES_PER_BATCH, read_input, stream_files
+from tagtide.sources.schemas import MESSAGE
+
+MESSAGES_PER_SEGMENT = 250_000
+QUEUE_ORDER = ("publish_time", "message_id")
+
+
+@dataclass(frozen=True)
+class Topic:
+    """Messages with a binary ``payload``, identified and ordered by the columns ``order``.
+
+    Each segment holds one stretch of that order. Spark's file source goes by modification time,
+    so segments are released one by one with rising times; batches of any size then arrive in
+    order. A topic has one publisher at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str = MESSAGE
+    order: Sequence[str] = QUEUE_ORDER
+    messages_per_segment: int = MESSAGES_PER_SEGMENT
+
+    def read(self) -> DataFrame:
+        """All messages published so far."""
+        return parquet.read_if_present(self.spark, self.path, self.schema)
+
+    def stream(self, segments_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The messages as a stream of bounded batches, in the order of publication."""
+        files.make_folder(self.spark, self.path)
+        return stream_files(self.spark, self.path, self.schema, segments_per_batch)
+
+    def publish(self, messages: DataFrame) -> int:
+        """Append the messages that no earlier call published, and return their number."""
+        ordered = (
+            messages.join(self.read(), list(self.order), "left_anti")
+            # Breaking ties by source partition spreads the copies of one message over tasks.
+            .withColumn("source_partition", F.spark_partition_id())
+            .repartitionByRange(*self.order, "source_partition")
+            .sortWithinPartitions(*self.order)
+            .drop("source_partition")
+        )
+        with files.staging_folder(self.spark, self.path) as staging:
+            published = parquet.write_parquet(
+                ordered, staging, mode="append", maxRecordsPerFile=self.messages_per_segment
+            )
+            if published:
+                self._release(staging)
+        return published
+
+    def _release(self, staging: str) -> None:
+        earlier = self._segment_times()
+        stamp = max([time.time_ns() // 1_000_000, *earlier])
+        staged = sorted(files.list_names(self.spark, staging), key=_write_position)
+        for number, name in enumerate(staged, start=len(earlier)):
+            stamp += 1
+            files.set_modification_time(self.spark, f"{staging}/{name}", stamp)
+            files.move(self.spark, f"{staging}/{name}", f"{self.path}/segment-{number:012}.parquet")
+        # Object stores ignore the stamp but renew the time on a move. Some do neither.
+        times = self._segment_times()
+        if times != sorted(times):
+            raise OSError(f"the file system of {self.path} doesn't keep segments in order")
+
+    def _segment_times(self) -> list[int]:
+        times = files.modification_times(self.spark, self.path)
+        return [times[name] for name in sorted(times) if name.startswith("segment-")]
+
+
+def _write_position(file_name: str) -> tuple[int, int]:
+    """The task number and file counter in the name of a file that Spark wrote."""
+    task, counter = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file_name).groups()
+    return int(task), int(counter)
+
+
+def open_queue(spark: SparkSession, data_dir: str, work_dir: str) -> Topic:
+    """The deliveries in ``question_messages``, whose files have no order, as an ordered topic."""
+    queue = Topic(spark, f"{work_dir}/queue")
+    queue.publish(read_input(spark, data_dir, "question_messages"))
+    return queue
