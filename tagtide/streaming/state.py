@@ -1,0 +1,58 @@
+"""Stateful building blocks for streams."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.functions.times import FIRST_EPOCH_SECOND, to_epoch_seconds
+from tagtide.sources.workspace import cached
+from tagtide.streaming.runner import run_batches
+
+CLOCK_SHIFT_SECONDS = 24 * 60 * 60 - FIRST_EPOCH_SECOND
+
+
+def event_clock(moment: Column) -> Column:
+    """A UTC time as a timestamp that can carry a watermark, to the second.
+
+    A watermark starts at 1970 and drops whatever isn't later, so the clock is set forward until
+    year 1 lies past that point. Only order and distance are meaningful.
+    """
+    return F.timestamp_seconds(to_epoch_seconds(moment) + CLOCK_SHIFT_SECONDS)
+
+
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch that first has it. The query must run in update mode.
+
+    ``dropDuplicates`` would send every copy of a key to one task. An aggregation folds copies
+    before the shuffle instead, and a key is new while all its rows came in the same batch.
+    If the key includes a watermarked column, older keys are forgotten.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name not in key]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *values)
+        .where("is_new")
+        .select(stream.columns)
+    )
+
+
+def run_distinct_count(
+    stream: DataFrame, item: str, add: Callable[[DataFrame, str], None], checkpoint: str
+) -> None:
+    """Count distinct values of ``item`` per combination of the stream's other columns.
+
+    For each batch, ``add`` gets those columns with the number of ``new_items``, and an id that
+    stays the same if the batch is replayed. There is no watermark, as rows count however late
+    they come: the state holds one small key for each item ever counted.
+    """
+    group = [name for name in stream.columns if name != item]
+
+    def handle_batch(sightings: DataFrame, batch_id: int) -> None:
+        with cached(sightings.groupBy(group).agg(F.count("*").alias("new_items"))) as increments:
+            # The state only advances if the batch is computed, even one that was added before.
+            if increments.count():
+                add(increments, f"batch-{batch_id}")
+
+    run_batches(first_sightings(stream, stream.columns), handle_batch, checkpoint, "update")
