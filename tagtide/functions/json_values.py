@@ -1,30 +1,44 @@
-"""Strict access to JSON held as Spark variants.
+"""Strict JSON parsing, into Spark variants.
 
-``from_json`` turns numbers into text and can't tell an absent key from a null one. Variants keep
+A typed schema turns numbers into text and can't tell an absent key from a null one. Variants keep
 both apart: an absent member is SQL null, and a JSON null is a variant of its own. The ``as_``
 functions give null for any other JSON type instead of converting it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def _variant_struct(keys: Iterable[str]) -> str:
+    members = ", ".join(f"{key}: variant" for key in keys)
+    return f"struct<{members}>"
+
 
-def parse_object(text: Column) -> Column:
-    """Parse text that is exactly one standard JSON object in UTF-8; anything else gives null.
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """The members ``keys`` of text that is exactly one standard JSON object in UTF-8, else null.
 
-    Spark stops reading after the first value and ignores what follows. Parsing
-    ``[text, hash of text]`` instead, and finding the hash second, proves that nothing followed.
+    Other members are checked but never built. Spark ignores whatever follows the first value, so
+    the text is parsed as ``[text, seal]``: finding the seal second proves that nothing followed.
     """
-    seal = F.xxhash64(text)
-    sealed_text = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(F.when(F.is_valid_utf8(text) & text.rlike(r"\A\s*\{"), sealed_text))
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    sealed = F.concat(F.lit('{"text_and_seal": ['), text, F.lit(', {"end_of_text": 1}]}'))
+    schema = f"text_and_seal array<{_variant_struct([*keys, 'end_of_text'])}>, fault string"
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, STANDARD_JSON)
 
+    def unseal(result: Column) -> Column:
+        pair = result["text_and_seal"]
+        is_sealed = (F.size(pair) == 2) & F.get(pair, 1)["end_of_text"].isNotNull()
+        return F.when(result["fault"].isNull() & is_sealed, pair[0])
 
-def member(value: Column, key: str) -> Column:
-    """The member ``key`` of an object; SQL null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    # As the argument of a lambda, the parsed value is computed once however often it is used.
+    return F.transform(F.array(parsed), unseal)[0]
 
 
 def _as_type(value: Column, sql_type: str, *variant_types: str) -> Column:
@@ -47,17 +61,28 @@ def as_boolean(value: Column) -> Column:
     return _as_type(value, "boolean", "BOOLEAN")
 
 
+def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def as_list(value: Column) -> Column:
     """The elements of a JSON list, each a variant."""
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def as_object_list(value: Column, keys: Iterable[str]) -> Column:
+    """The members ``keys`` of each element of a JSON list; null for one that is no object."""
+    return F.try_variant_get(value, "$", f"array<{_variant_struct(keys)}>")
+
+
 def as_string_list(value: Column) -> Column:
     """A JSON list that holds only strings; it may be empty."""
-    strings = _as_type(value, "array<string>", "ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(F.forall(strings, F.isnotnull), strings)
+    strings_or_nulls = _as_type(value, "array<string>", "ARRAY<STRING>", "ARRAY<VOID>")
+    without_nulls = F.filter(F.array(strings_or_nulls), lambda found: F.forall(found, F.isnotnull))
+    return F.get(without_nulls, 0)
 
 
-def key_count(value: Column) -> Column:
-    """The number of top-level keys of a JSON object."""
-    return F.array_size(F.map_keys(F.try_variant_get(value, "$", "map<string,variant>")))
+def key_count(text: Column) -> Column:
+    """The number of different top-level keys in the text of a JSON object; null for other JSON."""
+    return F.array_size(F.array_distinct(F.json_object_keys(text)))

@@ -9,6 +9,7 @@ from tagtide.plans import (
     fetch_audits,
     incremental,
     lake_exports,
+    lake_migration,
     lake_upkeep,
     language_trends,
     pushes,
@@ -47,7 +48,7 @@ JOBS = {
         lake_upkeep.store_lake_reconciliation,
         lake_upkeep.lake_gap_repair,
         lake_upkeep.lake_compaction,
-        lake_upkeep.legacy_lake_migration,
+        lake_migration.migrate_legacy_lake,
         store_upkeep.normalize_stored_tags,
         store_upkeep.question_latest_upsert,
         incremental.incremental_language_by_month,

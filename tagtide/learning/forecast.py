@@ -62,8 +62,8 @@ def forecast_year(monthly: DataFrame, tracked: DataFrame, year: int) -> DataFram
 
 
 def language_volume_forecast(
-    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, year: int = FORECAST_YEAR
 ) -> DataFrame:
     """Forecast a year of monthly questions per tracked language, beside what really happened."""
-    monthly = materialize(read_monthly_mentions(spark, data_dir))
+    monthly = materialize(read_monthly_mentions(spark, data_dir, work_dir))
     return forecast_year(monthly, read_tracked(spark, data_dir), year)

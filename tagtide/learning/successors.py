@@ -9,7 +9,8 @@ from tagtide.operators.association import typical_terms
 from tagtide.operators.dedup import keep_first
 from tagtide.operators.series import overall
 from tagtide.operators.tagging import count_tags_by_year, with_languages
-from tagtide.sources.inputs import read_questions, read_tracked
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
 
 RECENT_YEARS = 4
@@ -101,10 +102,12 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     return moving.where(is_fading).drop("is_fading").join(winners, "tag_name", "left")
 
 
-def successor_tag_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def successor_tag_discovery(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Name the rising tag that took each fading tag's place, from titles and companion tags.
 
     ``score`` runs from 0 to 1 and ``evidence`` is the shared term that weighed most. A tag whose
     context nobody took over has no successor.
     """
-    return find_successors(read_questions(spark, data_dir), read_tracked(spark, data_dir))
+    return find_successors(read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir))

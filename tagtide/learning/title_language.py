@@ -10,7 +10,8 @@ from tagtide.functions.text import words
 from tagtide.functions.times import created_since
 from tagtide.operators.tagging import with_languages
 from tagtide.settings import LEARNING_END
-from tagtide.sources.inputs import read_history, read_tracked
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_dump
 from tagtide.sources.workspace import materialize_and_measure
 
 # Bounds the model at one weight per language for each of the most frequent words.
@@ -48,7 +49,7 @@ def language_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     It learns from the questions before 2021 that have exactly one tracked language. ``actual``
     is that language for the questions that have one, and gives the held-out accuracy.
     """
-    titled = read_history(spark, data_dir).where(F.col("title").isNotNull())
+    titled = read_dump(spark, data_dir).where(F.col("title").isNotNull())
     labelled = with_languages(titled, read_tracked(spark, data_dir)).withColumn(
         "actual", F.when(F.size("languages") == 1, F.get("languages", 0))
     )

@@ -14,7 +14,7 @@ from tagtide.functions.times import month_of
 from tagtide.operators.association import typical_terms
 from tagtide.operators.series import overall
 from tagtide.settings import RANDOM_SEED
-from tagtide.sources.inputs import read_questions
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize, materialize_and_measure
 
 TOPICS = 12
@@ -100,7 +100,8 @@ def with_topic_shares(counts: DataFrame, turning_point: date = ASSISTANTS_ARRIVE
 
     def share_in(first: int, last: int) -> Column:
         in_period = F.sum(F.when(months_after.between(first, last), count).otherwise(0))
-        return F.try_divide(in_period.over(Window.partitionBy("topic_no")), overall(counts, in_period))
+        of_topic = in_period.over(Window.partitionBy("topic_no"))
+        return F.try_divide(of_topic, overall(counts, in_period))
 
     return counts.withColumns(
         {
@@ -111,10 +112,12 @@ def with_topic_shares(counts: DataFrame, turning_point: date = ASSISTANTS_ARRIVE
     )
 
 
-def title_topics_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_topics_over_time(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find topics in titles and follow their monthly shares, to see which faded as AI rose.
 
     Every question counts for one topic, or for topic 0 if its title names no subject, so a
     month's shares add up to 1.
     """
-    return with_topic_shares(materialize(count_topics(read_questions(spark, data_dir))))
+    return with_topic_shares(materialize(count_topics(read_questions(spark, data_dir, work_dir))))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tagtide.operators.series import overall
 from tagtide.operators.tagging import count_tags_by_year
 from tagtide.settings import RANDOM_SEED
-from tagtide.sources.inputs import read_questions
 from tagtide.sources.parquet import empty_table
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize, materialize_and_measure
 
 CLUSTERS = 6
@@ -24,7 +24,7 @@ def yearly_profiles(questions: DataFrame, min_questions: int = MIN_QUESTIONS) ->
     yearly = materialize(count_tags_by_year(questions))
     by_year = F.map_from_entries(F.collect_list(F.struct("annee", "nombre_questions")))
     total = F.col("nombre_questions")
-    profile = F.transform("years", lambda year: F.coalesce(F.col("by_year")[year], F.lit(0)) / total)
+    profile = F.transform("years", lambda year: F.zeroifnull(F.col("by_year")[year]) / total)
     return (
         yearly.groupBy("tag_name")
         .agg(F.sum("nombre_questions").alias("nombre_questions"), by_year.alias("by_year"))
@@ -56,6 +56,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     )
 
 
-def tag_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_trajectory_clusters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Sort the tags with ten or more questions into six typical fashion cycles."""
-    return cluster_profiles(yearly_profiles(read_questions(spark, data_dir)))
+    return cluster_profiles(yearly_profiles(read_questions(spark, data_dir, work_dir)))

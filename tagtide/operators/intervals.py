@@ -1,57 +1,61 @@
 """Count the events that fall in each interval, without pairing intervals with events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.ranking import split_in_order, with_running_total
-from tagtide.sources.workspace import materialize
+from tagtide.operators.ranking import split_in_order, with_carried
 
 # At equal times an interval opens before the events and closes after them.
 OPENS, HAPPENS, CLOSES = 0, 1, 2
 
 
 def count_events_in_intervals(
-    intervals: DataFrame, events: DataFrame, key: str, length: Column
+    rows: DataFrame, key: str, is_interval: Column, length: Column
 ) -> DataFrame:
-    """For each distinct ``key`` and ``moment`` in ``intervals``, summarise that key's events.
+    """The rows that are intervals, each with a summary of its ``key``'s other rows, the events.
 
-    An interval runs from its ``moment`` to ``length`` later, both included. The result has
-    ``event_count``, and ``first_event``: the earliest ``moment`` among them, null if none.
+    ``rows`` must be distinct. An interval runs from its ``moment`` to ``length`` later, both
+    included. It gets ``event_count``, and ``first_event``: the earliest ``moment`` among those
+    events, null if there are none.
 
     A range join would emit every pair of a hot key. Here the bounds and the events go on one
-    timeline with a running count of events; an interval's count is the difference between its
-    two bounds, and its first event is the one that follows the count at its opening.
+    timeline, cut into stretches of equal size, with the number of events so far and the time of
+    the next. An interval's count is the difference between its two bounds.
     """
-    moment = F.col("moment")
-
-    def mark(at: Column, kind: int, events_here: Column) -> Column:
-        return F.struct(at.alias("at"), F.lit(kind).alias("kind"), events_here.alias("events"))
-
-    nothing = F.lit(0).cast("bigint")
-    bounds = F.array(mark(moment, OPENS, nothing), mark(moment + length, CLOSES, nothing))
-    happenings = F.array(mark(moment, HAPPENS, F.col("count")))
-    timeline = (
-        intervals.select(key, "moment")
-        .distinct()
-        .select(key, "moment", F.inline(bounds))
-        .unionByName(events.groupBy(key, "moment").count().select(key, "moment", F.inline(happenings)))
+    moment, kind = F.col("moment"), F.col("kind")
+
+    def mark(at: Column, kind_of_mark: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(kind_of_mark).alias("kind"))
+
+    bounds = F.array(mark(moment, OPENS), mark(moment + length, CLOSES))
+    marks = F.when(is_interval, bounds).otherwise(F.array(mark(moment, HAPPENS)))
+    timeline = split_in_order(rows.select("*", F.inline(marks)), key, "at", "kind", *rows.columns)
+
+    event_time = F.when(kind == HAPPENS, moment)
+    stretches = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    from_other_stretches = (
+        timeline.groupBy(key, "stretch")
+        .agg(F.count(event_time).alias("events"), F.min(event_time).alias("earliest"))
+        .select(
+            key,
+            "stretch",
+            F.sum("events").over(stretches.orderBy("stretch")).alias("seen"),
+            F.min("earliest").over(stretches.orderBy(F.desc("stretch"))).alias("upcoming"),
+        )
     )
-    stretches = split_in_order(timeline, key, "at", "kind")
-    timeline = materialize(
-        with_running_total(stretches, "seen", F.col("events"), [key], ["at", "kind"])
-    )
-
-    counted = (
-        timeline.where(F.col("kind") != HAPPENS)
-        .groupBy(key, "moment")
-        .agg(F.min("seen").alias("seen_before"), (F.max("seen") - F.min("seen")).alias("event_count"))
-    )
-    next_events = timeline.where(F.col("kind") == HAPPENS).select(
-        key, (F.col("seen") - F.col("events")).alias("seen_before"), moment.alias("next_event")
-    )
-    return counted.join(next_events, [key, "seen_before"], "left").select(
-        key,
-        "moment",
-        "event_count",
-        F.when(F.col("event_count") > 0, F.col("next_event")).alias("first_event"),
+    stretch = Window.partitionBy(key, "stretch")
+    seen = F.count(event_time).over(stretch.orderBy("at", "kind"))
+    upcoming = F.min(event_time).over(stretch.orderBy(F.desc("at"), F.desc("kind")))
+    event_count = F.max("seen") - F.min("seen")
+    return (
+        timeline.withColumns({"seen": seen, "upcoming": upcoming})
+        .where(kind != HAPPENS)
+        .transform(with_carried, from_other_stretches, [key])
+        .withColumn("seen", F.col("seen") + F.coalesce("carried.seen", F.lit(0)))
+        .withColumn("upcoming", F.coalesce("upcoming", "carried.upcoming"))
+        .groupBy(rows.columns)
+        .agg(
+            event_count.alias("event_count"),
+            F.when(event_count > 0, F.min("upcoming")).alias("first_event"),
+        )
     )

@@ -1,8 +1,6 @@
 """Ranks and running totals over groups that may be too large for one task."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +29,19 @@ def split_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(numbered)
 
 
+def with_carried(stretches: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the struct ``carried``: what a row's group brings along from its other stretches.
+
+    Only a group that crosses a bound brings anything, so at most a few rows per stretch are
+    joined when the stretches are in the order of the groups. A null in ``group`` is a value too.
+    """
+    keys = [*group, "stretch"]
+    values = [name for name in carried.columns if name not in keys]
+    crossing = carried.dropna(how="all", subset=values).select(F.struct("*").alias("carried"))
+    same_stretch = [F.col(key).eqNullSafe(F.col(f"carried.{key}")) for key in keys]
+    return stretches.join(crossing, same_stretch, "left")
+
+
 def with_running_total(
     stretches: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -40,23 +51,14 @@ def with_running_total(
     each group. Every stretch is summed by itself and then raised by the totals of the group's
     earlier stretches, so no task sees more than one stretch of a group.
     """
-    earlier = Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        stretches.groupBy(*group, "stretch")
-        .agg(F.sum(value).alias("total"))
-        .withColumn("total", F.sum("total").over(earlier))
-        .where(F.col("total").isNotNull())
-        .select(F.struct("*").alias("carried"))
-    )
-    same_stretch = [F.col(key).eqNullSafe(F.col(f"carried.{key}")) for key in (*group, "stretch")]
-    so_far = (
-        Window.partitionBy(*group, "stretch")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_group = Window.partitionBy(*group).orderBy("stretch")
+    in_stretch = Window.partitionBy(*group, "stretch").orderBy(*order)
+    earlier = F.sum("total").over(in_group.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = F.sum(value).over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
+    totals = stretches.groupBy(*group, "stretch").agg(F.sum(value).alias("total"))
     return (
-        stretches.withColumn(name, F.sum(value).over(so_far))
-        .join(carried, reduce(and_, same_stretch), "left")
+        stretches.withColumn(name, so_far)
+        .transform(with_carried, totals.withColumn("total", earlier), group)
         .withColumn(name, F.col(name) + F.coalesce("carried.total", F.lit(0)))
         .drop("carried")
     )

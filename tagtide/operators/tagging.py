@@ -1,14 +1,14 @@
 """From questions to their tags, their tracked languages and the tags they use together."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_pieces, tag_set
+from tagtide.operators.lookup import MAX_INLINE_VALUES, keep_listed, short_list
 from tagtide.sources.workspace import materialize
 
-# A list of tracked languages up to this length is written into the plan as constants.
-MAX_INLINE_LANGUAGES = 1000
-
 
 def count_mentions(questions: DataFrame, tracked: DataFrame, period: Column) -> DataFrame:
     """Count, per ``period`` and ``langage``, the tag pieces that equal a tracked name.
@@ -24,16 +24,22 @@ def count_mentions(questions: DataFrame, tracked: DataFrame, period: Column) ->
     )
 
 
+def per_language(questions: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each question once for every distinct tracked ``langage`` among its tag pieces."""
+    pieces = F.explode(F.array_distinct(tag_pieces("tags")))
+    return keep_listed(questions.withColumn("langage", pieces), tracked)
+
+
 def with_languages(
-    questions: DataFrame, tracked: DataFrame, max_inline: int = MAX_INLINE_LANGUAGES
+    questions: DataFrame, tracked: DataFrame, max_inline: int = MAX_INLINE_VALUES
 ) -> DataFrame:
     """Add ``languages``: the distinct tracked names among a question's tag pieces, maybe none.
 
     A short tracked list is matched inside each row, without a shuffle. A longer one is joined
     to the distinct tag texts.
     """
-    names = [name for (name,) in tracked.select("langage").take(max_inline + 1)]
-    if len(names) <= max_inline:
+    names = short_list(tracked, max_inline)
+    if names is not None:
         matches = F.filter(tag_pieces("tags"), lambda piece: piece.isin(names))
         matched = questions.withColumn("languages", F.array_distinct(matches))
     else:
@@ -54,11 +60,6 @@ def explode_tags(questions: DataFrame, *columns: Column | str) -> DataFrame:
     return questions.select(*columns, F.explode(tag_set(F.col("tags"))).alias("tag_name"))
 
 
-def count_tags(questions: DataFrame) -> DataFrame:
-    """``nombre_questions`` for each ``tag_name``."""
-    return explode_tags(questions).groupBy("tag_name").agg(F.count("*").alias("nombre_questions"))
-
-
 def count_tags_by_year(questions: DataFrame) -> DataFrame:
     """``nombre_questions`` and the day ``first_seen`` for each ``tag_name`` and ``annee``."""
     return (
@@ -68,35 +69,39 @@ def count_tags_by_year(questions: DataFrame) -> DataFrame:
     )
 
 
-def take_each_tag(rows: DataFrame, sorted_tags: str, name: str) -> DataFrame:
-    """Repeat each row for every tag in ``sorted_tags``, and leave only the later tags there."""
-    later = F.slice(sorted_tags, F.col("position") + 2, F.size(sorted_tags))
-    return (
-        rows.select("*", F.posexplode(sorted_tags).alias("position", name))
-        .withColumn(sorted_tags, later)
-        .drop("position")
-    )
-
-
-def count_tag_pairs(questions: DataFrame) -> DataFrame:
-    """How many questions have ``tag_a`` and ``tag_b`` ``together``; the lower tag comes first.
+class TagCounts:
+    """How many questions have each tag and each pair of tags, from one pass over the questions.
 
-    Pairs are formed among the few tags of one question and counted before the shuffle.
-    Questions are never paired with each other, so a hot tag adds no work.
+    Pairs are formed among the few tags of one question and counted before the shuffle. Questions
+    are never paired with each other, so a hot tag adds no work. Paired with itself, a tag gives
+    its own count.
     """
-    tag_lists = questions.select(F.sort_array(tag_set(F.col("tags"))).alias("tags"))
-    return (
-        take_each_tag(tag_lists, "tags", "tag_a")
-        .select("tag_a", F.explode("tags").alias("tag_b"))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count("*").alias("together"))
-    )
 
+    def __init__(self, questions: DataFrame) -> None:
+        self._counts = materialize(
+            questions.select(tag_set(F.col("tags")).alias("tags"))
+            .select("tags", F.explode("tags").alias("tag_a"))
+            .select("tag_a", F.explode("tags").alias("tag_b"))
+            .where("tag_a <= tag_b")
+            .groupBy("tag_a", "tag_b")
+            .agg(F.count("*").alias("together"))
+        )
 
-def with_tag_counts(pairs: DataFrame, tag_counts: DataFrame) -> DataFrame:
-    """Add ``count_a`` and ``count_b`` to tag pairs, from a materialized ``count_tags``."""
-    return (
-        pairs.join(tag_counts.toDF("tag_a", "count_a"), "tag_a")
-        .join(tag_counts.toDF("tag_b", "count_b"), "tag_b")
-        .select(*pairs.columns, "count_a", "count_b")
-    )
+    def pairs(self) -> DataFrame:
+        """``tag_a``, a higher ``tag_b`` and the questions that have them ``together``."""
+        return self._counts.where("tag_a < tag_b")
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        """``nombre_questions`` for each ``tag_name``, materialized so that joins know its size."""
+        own = self._counts.where("tag_a = tag_b")
+        return materialize(own.select("tag_a", "together").toDF("tag_name", "nombre_questions"))
+
+    def pairs_with_totals(self) -> DataFrame:
+        """``pairs`` with the questions of each tag, as ``count_a`` and ``count_b``."""
+        return (
+            self.pairs()
+            .join(self.tags.toDF("tag_a", "count_a"), "tag_a")
+            .join(self.tags.toDF("tag_b", "count_b"), "tag_b")
+            .select("tag_a", "tag_b", "together", "count_a", "count_b")
+        )

@@ -1,6 +1,6 @@
 """Batch jobs.
 
-A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take ``work_dir``,
-the folder that holds their tables. The transformation behind a job is a plain function of
-DataFrames in the same module.
+A job takes ``(spark, data_dir)`` and returns a DataFrame. Most also take ``work_dir``, the folder
+that holds the store, the lake and the warehouse: jobs write there, and read what earlier jobs
+wrote. The transformation behind a job is a plain function of DataFrames in the same module.
 """

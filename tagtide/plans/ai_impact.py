@@ -11,7 +11,8 @@ from tagtide.functions.times import created_since, month_of
 from tagtide.operators.series import each_number, fill_series, overall, with_periods
 from tagtide.plans.models import daily_mentions, daily_volume, read_monthly_mentions
 from tagtide.settings import AI_ERA_START, FOCUS_LANGUAGES
-from tagtide.sources.inputs import read_input, read_questions, read_tracked
+from tagtide.sources.inputs import read_input, read_tracked
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
 
 # Tags that mark a question as being about AI.
@@ -61,10 +62,12 @@ def compare_around_releases(
     )
 
 
-def release_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_before_after(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Compare seven languages' questions in the 90 days before and after each AI release."""
     releases = _read_dated_releases(spark, data_dir)
-    return compare_around_releases(read_questions(spark, data_dir), releases)
+    return compare_around_releases(read_questions(spark, data_dir, work_dir), releases)
 
 
 def estimate_release_effects(
@@ -98,14 +101,16 @@ def estimate_release_effects(
     )
 
 
-def release_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_counterfactual(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Estimate the questions that each language gained or lost in the year after a release.
 
     The yardstick is the straight line through the 24 months before. The month of the release
     counts on neither side.
     """
     return estimate_release_effects(
-        read_monthly_mentions(spark, data_dir),
+        read_monthly_mentions(spark, data_dir, work_dir),
         read_tracked(spark, data_dir),
         _read_dated_releases(spark, data_dir),
     )
@@ -131,9 +136,12 @@ def python_shares(questions: DataFrame, ai_tags: Sequence[str] = AI_TAGS) -> Dat
     )
 
 
-def python_ai_tag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def python_ai_tag_share(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Measure each month how much of python's share of questions comes from AI topics."""
-    return python_shares(read_questions(spark, data_dir).where(created_since(AI_ERA_START)))
+    questions = read_questions(spark, data_dir, work_dir)
+    return python_shares(questions.where(created_since(AI_ERA_START)))
 
 
 def flag_anomalies(daily: DataFrame, first_day: date) -> DataFrame:
@@ -170,10 +178,13 @@ def flag_anomalies(daily: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def volume_trend_and_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_trend_and_anomalies(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Smooth the daily volume and flag days that break the weekly pattern.
 
     A ``drop`` is under half of the weekday's median over seven weeks, and suggests an outage.
     A ``spike`` is over twice that median, and suggests a double load.
     """
-    return flag_anomalies(materialize(daily_volume(read_questions(spark, data_dir))), AI_ERA_START)
+    daily = materialize(daily_volume(read_questions(spark, data_dir, work_dir)))
+    return flag_anomalies(daily, AI_ERA_START)

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import json_values as json
+from tagtide.operators.lookup import keep_listed
 from tagtide.plans.lake_exports import export_period
 from tagtide.plans.models import monthly_mentions
-from tagtide.plans.warehouse import history_bootstrap, save_table
+from tagtide.plans.warehouse import history_bootstrap
+from tagtide.session import side_by_side
 from tagtide.settings import MINIMUM_QUOTA
-from tagtide.sources.inputs import combine_questions, input_path, read_input, read_tracked
-from tagtide.sources.lake import open_lake
+from tagtide.sources.inputs import input_path, read_input, read_tracked
+from tagtide.sources.lake import Lake
 from tagtide.sources.pages import PAGE_ORDER, explode_items, page_fault, parse_pages
-from tagtide.sources.parquet import read_if_present
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import BACKFILL_RULES, decode_questions, is_valid
+from tagtide.sources.questions import combine_questions
 from tagtide.sources.schemas import INPUT_TABLES, QUESTION
 from tagtide.sources.store import insert_first_copies, open_store, read_with_inserted_flag
 from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.warehouse import save_table
 from tagtide.sources.workspace import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
@@ -40,8 +43,8 @@ class BackfillReport:
 def open_checkpoint(spark: SparkSession, data_dir: str, work_dir: str) -> VersionedTable:
     """The finished languages. They start as ``backfill_checkpoint``, or none if it is missing."""
     name = "backfill_checkpoint"
-    seed = read_if_present(spark, input_path(data_dir, name), INPUT_TABLES[name])
-    return VersionedTable(spark, f"{work_dir}/{name}", INPUT_TABLES[name], seed)
+    seed_path = input_path(data_dir, name)
+    return VersionedTable(spark, f"{work_dir}/{name}", INPUT_TABLES[name], seed_path)
 
 
 def load_pages(
@@ -51,7 +54,7 @@ def load_pages(
 
     Bad pages and invalid items go to ``<work_dir>/quarantine``.
     """
-    parsed = parse_pages(pages.join(languages, "langage", "left_semi")).select(
+    parsed = parse_pages(keep_listed(pages, languages)).select(
         "page_id",
         "langage",
         page_fault().alias("page_fault"),
@@ -68,16 +71,19 @@ def load_pages(
         "page_id", "langage", F.col("page_fault").alias("reason"), F.col("bad_body").alias("body")
     )
     bad_items = decoded.where(is_bad_item).select(*PAGE_ORDER, "reason", "bad_field", "item")
-    quarantine(bad_pages, f"{work_dir}/quarantine/backfill_pages", ["page_id"])
-    quarantine(bad_items, f"{work_dir}/quarantine/backfill_items", PAGE_ORDER)
-    inserted = insert_first_copies(store, decoded.where(is_valid()), PAGE_ORDER)
-
     counters = decoded.groupBy("langage").agg(
         F.count_if(is_valid()).alias("accepted"),
         F.count_if(is_bad_item).alias("ignored"),
         F.count_if(is_bad_page).alias("bad_pages"),
     )
-    report = BackfillReport({row.langage: row for row in sorted(counters.collect())}, inserted)
+    inserted, counted, *_ = side_by_side(
+        pages.sparkSession,
+        lambda: insert_first_copies(store, decoded.where(is_valid()), PAGE_ORDER),
+        counters.collect,
+        lambda: quarantine(bad_pages, f"{work_dir}/quarantine/backfill_pages", ["page_id"]),
+        lambda: quarantine(bad_items, f"{work_dir}/quarantine/backfill_items", PAGE_ORDER),
+    )
+    report = BackfillReport({row.langage: row for row in sorted(counted)}, inserted)
     for row in report.by_language.values():
         log.info("%s: %d accepted, %d ignored, %d bad pages", *row)
     log.info("backfill: %d accepted, of which %d new", report.total("accepted"), inserted)
@@ -98,9 +104,8 @@ def crawl_states(pages: DataFrame, tracked: DataFrame, finished: DataFrame) -> D
     last_pages = pages.withColumnRenamed("page_id", "last_page_id").join(
         progress, ["langage", "last_page_id"]
     )
-    reply = F.col("reply")
-    has_more = json.as_boolean(json.member(reply, "has_more")).eqNullSafe(True)
-    quota = json.as_integer(json.member(reply, "quota_remaining"), "int")
+    has_more = json.as_boolean(F.col("reply.has_more")).eqNullSafe(True)
+    quota = json.as_integer(F.col("reply.quota_remaining"), "int")
     verdict = (
         F.when(page_fault().isNotNull(), "bad_page")
         .when((F.size("items") == 0) | ~has_more, "complete")
@@ -172,7 +177,7 @@ def cold_start_rebuild(
     """
     root = f"{work_dir or new_work_dir(spark)}/rebuild"
     tracked = read_tracked(spark, data_dir)
-    store, lake = VersionedTable(spark, f"{root}/store", QUESTION), open_lake(spark, root)
+    store, lake = VersionedTable(spark, f"{root}/store", QUESTION), Lake(spark, f"{root}/lake")
 
     history = history_bootstrap(spark, data_dir, root)
     load_pages(read_input(spark, data_dir, "backfill_pages"), tracked, store, root)

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tagtide.functions.json_values import key_count
 from tagtide.plans.lake_exports import export_day
 from tagtide.settings import DAILY_FEED_START
-from tagtide.sources.inputs import read_input
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_input
 from tagtide.sources.lake import Lake, open_lake
 from tagtide.sources.pages import PAGE_ORDER, page_messages
-from tagtide.sources.question_json import fields, parse_messages
+from tagtide.sources.parquet import read_if_present
+from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.schemas import FETCHED_MESSAGE
 from tagtide.sources.store import open_store, read_with_inserted_flag
-from tagtide.sources.topic import Topic
 from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.drain import drain_topic
+from tagtide.streaming.drain import drain_to_store
+from tagtide.streaming.runner import append_and_count
 
 log = logging.getLogger(__name__)
 
@@ -34,29 +35,34 @@ class DailyReport:
     exported: int
 
 
-def open_fetch_topic(spark: SparkSession, work_dir: str) -> Topic:
-    """The topic that the daily fetch publishes to, ordered by page and list position."""
-    return Topic(spark, f"{work_dir}/fetched_messages", FETCHED_MESSAGE, PAGE_ORDER)
+def topic_path(work_dir: str) -> str:
+    """The folder of messages that the daily fetch publishes to."""
+    return f"{work_dir}/daily_fetch/messages"
 
 
-def publish_pages(pages: DataFrame, topic: Topic) -> int:
-    """Publish each item of ``pages`` once, unvalidated. Unreadable pages are passed over."""
-    published = topic.publish(page_messages(pages))
-    log.info("published %d questions to %s", published, topic.path)
+def publish_pages(pages: DataFrame, work_dir: str) -> int:
+    """Publish each item of a stream of pages once, unvalidated, and return their number.
+
+    Unreadable pages are passed over, and so are the files that an earlier run published.
+    """
+    checkpoint = f"{work_dir}/daily_fetch/checkpoint"
+    published = append_and_count(page_messages(pages), topic_path(work_dir), checkpoint)
+    log.info("published %d questions to %s", published, topic_path(work_dir))
     return published
 
 
 def run_daily_ingest(
     pages: DataFrame, store: VersionedTable, lake: Lake, as_of: date, work_dir: str
 ) -> DailyReport:
-    """Publish, consume, insert and export, in that order.
+    """Publish a stream of pages, then consume, insert and export, in that order.
 
     A failed stage raises and so stops the later ones. Every stage skips or replaces what an
     earlier attempt did, so the whole run can simply be retried.
     """
-    topic = open_fetch_topic(pages.sparkSession, work_dir)
-    published = publish_pages(pages, topic)
-    drained = drain_topic(topic, store, f"{work_dir}/daily_ingest")
+    spark = pages.sparkSession
+    published = publish_pages(pages, work_dir)
+    messages = stream_files(spark, topic_path(work_dir), FETCHED_MESSAGE, FILES_PER_BATCH)
+    drained = drain_to_store(messages, PAGE_ORDER, store, f"{work_dir}/daily_ingest")
     exported = export_day(store.read(), lake, as_of)
     report = DailyReport(published, drained.inserted, drained.ignored, exported)
     log.info("daily run for %s: %s", as_of, report)
@@ -64,28 +70,38 @@ def run_daily_ingest(
 
 
 def daily_fetch_publish(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Publish one JSON message per fetched question, and return the topic's content."""
-    topic = open_fetch_topic(spark, work_dir or new_work_dir(spark))
-    publish_pages(read_input(spark, data_dir, "daily_pages"), topic)
-    return parse_messages(topic.read()).select(
-        *PAGE_ORDER,
-        F.col("payload").cast("string"),
-        *fields("question_id", "title"),
-        key_count(F.col("item")).alias("field_count"),
+    """Publish one JSON message per fetched question, and return all published messages.
+
+    A message is the list element as it came. Its id, title and number of fields are shown too.
+    """
+    work_dir = work_dir or new_work_dir(spark)
+    publish_pages(stream_input(spark, data_dir, "daily_pages", files_per_batch), work_dir)
+    published = parse_messages(read_if_present(spark, topic_path(work_dir), FETCHED_MESSAGE))
+    text = F.col("payload").cast("string")
+    return with_fields(published, "question_id", "title").select(
+        *PAGE_ORDER, text, "question_id", "title", key_count(text).alias("field_count")
     )
 
 
 def daily_ingest_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = DAILY_FEED_START
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    as_of: date = DAILY_FEED_START,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the whole daily feed, from landed pages to the lake, and return the store.
 
-    ``inserted`` marks the questions that the feed added, ``exported`` those now in the lake.
+    ``inserted`` marks the questions that were added, ``exported`` those in the export of ``as_of``.
     """
     work_dir = work_dir or new_work_dir(spark)
-    store, lake = open_store(spark, data_dir, work_dir), open_lake(spark, work_dir)
-    run_daily_ingest(read_input(spark, data_dir, "daily_pages"), store, lake, as_of, work_dir)
-    exported = lake.read().select("id").distinct().withColumn("exported", F.lit(True))
+    store, lake = open_store(spark, data_dir, work_dir), open_lake(spark, data_dir, work_dir)
+    pages = stream_input(spark, data_dir, "daily_pages", files_per_batch)
+    run_daily_ingest(pages, store, lake, as_of, work_dir)
+    exported = lake.read_daily_export(as_of).select("id", F.lit(True).alias("exported"))
     return read_with_inserted_flag(store).join(exported, "id", "left").fillna(False, ["exported"])

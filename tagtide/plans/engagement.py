@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import whole_seconds_between
 from tagtide.operators.dedup import keep_first
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.tagging import with_languages
-from tagtide.sources.inputs import read_history, read_input, read_tracked
+from tagtide.operators.tagging import per_language, with_languages
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.lake import read_lake
+from tagtide.sources.questions import read_dump, read_history
 
 ALL = "*"
 TOP_QUESTIONS = 10
@@ -18,11 +20,7 @@ QUANTILE_ACCURACY = 2000
 
 def per_language_and_year(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each question once for every tracked ``langage`` that it has, with its year as ``annee``."""
-    return (
-        with_languages(questions, tracked)
-        .withColumn("annee", F.year("creation_date"))
-        .withColumn("langage", F.explode("languages"))
-    )
+    return per_language(questions, tracked).withColumn("annee", F.year("creation_date"))
 
 
 def roll_up_answer_rates(history: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def roll_up_answer_rates(history: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def answer_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how well questions are answered, by year and language and with subtotals."""
-    return roll_up_answer_rates(read_history(spark, data_dir), read_tracked(spark, data_dir))
+    return roll_up_answer_rates(read_dump(spark, data_dir), read_tracked(spark, data_dir))
 
 
 def best_scored(
@@ -88,10 +86,15 @@ def best_scored(
     )
 
 
-def top_questions_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_questions_by_language(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the ten best-scored questions of each language and year."""
-    lake_rows = read_input(spark, data_dir, "lake_questions")
-    return best_scored(read_history(spark, data_dir), lake_rows, read_tracked(spark, data_dir))
+    return best_scored(
+        read_history(spark, data_dir, work_dir),
+        read_lake(spark, data_dir, work_dir),
+        read_tracked(spark, data_dir),
+    )
 
 
 def count_asker_moves(history: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def count_asker_moves(history: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def asker_language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow askers from year to year, to see where the users of a fading language went."""
-    return count_asker_moves(read_history(spark, data_dir), read_tracked(spark, data_dir))
+    return count_asker_moves(read_dump(spark, data_dir), read_tracked(spark, data_dir))
 
 
 def estimate_lifetimes(history: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -143,4 +146,4 @@ def estimate_lifetimes(history: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def approx_question_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long questions stay active, by language and year."""
-    return estimate_lifetimes(read_history(spark, data_dir), read_tracked(spark, data_dir))
+    return estimate_lifetimes(read_dump(spark, data_dir), read_tracked(spark, data_dir))

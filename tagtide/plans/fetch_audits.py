@@ -22,8 +22,8 @@ from tagtide.sources.question_json import (
     BACKFILL_RULES,
     creation_epoch,
     decode_questions,
-    fields,
     is_valid,
+    with_fields,
 )
 from tagtide.sources.workspace import new_work_dir
 
@@ -80,7 +80,8 @@ def audit_fetch_windows(pages: DataFrame) -> DataFrame:
     inside = creation_epoch().between(window_start, to_epoch_seconds(F.col("fetched_at")))
     return (
         explode_items(parse_pages(pages), keep_empty_pages=True)
-        .select("run_id", "item_no", *fields("question_id"), inside.alias("inside"))
+        .transform(with_fields, "question_id")
+        .select("run_id", "item_no", "question_id", inside.alias("inside"))
         .groupBy("run_id")
         .agg(
             F.count_if(is_first_row_of_page()).alias("pages"),
@@ -103,13 +104,14 @@ def daily_fetch_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_questions(pages: DataFrame, window: tuple[int, int] = CRAWL_WINDOW) -> DataFrame:
     """The crawled questions that have their page's tag and lie in ``window``, oldest first."""
-    tags = json.as_list(json.member(F.col("item"), "tags"))
+    tags = json.as_list(F.col("item.tags"))
     has_tag = F.exists(tags, lambda tag: json.as_string(tag) == F.col("langage"))
     earliest = from_epoch_seconds(F.min("created"))
     questions = (
         page_items(pages.where(F.col("http_status") == HTTP_OK))
         .where(has_tag)
-        .select("langage", *fields("question_id"), creation_epoch().alias("created"))
+        .transform(with_fields, "question_id")
+        .select("langage", "question_id", creation_epoch().alias("created"))
         .where(F.col("question_id").isNotNull() & F.col("created").between(*window))
         .groupBy("langage", "question_id")
         .agg(earliest.alias("creation_date"), F.count("*").alias("copies"))
@@ -127,10 +129,8 @@ def backfill_request_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_per_run(pages: DataFrame, places: int = PREVIEW_SIZE) -> DataFrame:
     """The newest identifiable items of each run; repeats aren't removed."""
-    items = (
-        page_items(pages)
-        .select("run_id", *PAGE_ORDER, *fields("question_id", "creation_date", "title"))
-        .dropna(subset=["question_id", "creation_date"])
+    items = with_fields(page_items(pages), "question_id", "creation_date", "title").dropna(
+        subset=["question_id", "creation_date"]
     )
     newest = top_per_group(items, ["run_id"], [F.desc("creation_date"), *PAGE_ORDER], places)
     return newest.select("run_id", "place", "question_id", "creation_date", "title")

@@ -1,67 +1,62 @@
 """Keep the monthly language counts current from new lake files, without a rebuild."""
 
-from dataclasses import dataclass
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.lookup import keep_listed
 from tagtide.plans.models import monthly_mentions
-from tagtide.sources.inputs import combine_questions, read_history, read_input, read_tracked
-from tagtide.sources.legacy_lake import MONTHLY_FILE
-from tagtide.sources.merge_table import MergeTable
-from tagtide.sources.parquet import read_if_present, replace_table
-from tagtide.sources.workspace import new_work_dir
+from tagtide.sources.incremental_table import IncrementalTable
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.lake import read_lake
+from tagtide.sources.questions import combine_questions, read_history
+from tagtide.sources.schemas import MONTHLY_FILE
+from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.workspace import materialize_and_measure, new_work_dir
 
 FILE_KEY = ["folder_month", "file_name"]
-FIRST_BUILD = "first-build"
+MONTHLY_COUNT = "mois date, langage string, nombre_questions bigint, added bigint"
 
 
-@dataclass(frozen=True)
-class MonthlyCounts:
-    """The counts in ``<path>/counts``, and the lake files behind them in ``<path>/ledger``.
+def _add_up(logged: DataFrame) -> DataFrame:
+    measures = [F.sum(name).alias(name) for name in ("nombre_questions", "added")]
+    return logged.groupBy("mois", "langage").agg(*measures)
 
-    Files are entered in the ledger under a change id before their counts are merged. They count
-    as applied only once the table has that change, so a stop between the two steps is harmless.
-    """
 
-    spark: SparkSession
-    path: str
-    tracked: DataFrame
+class MonthlyCounts:
+    """The counts as ``table``, and the lake files that they include as ``ledger``.
 
-    @property
-    def table(self) -> MergeTable:
-        """The counts; ``added`` is the part of them that came after the first build."""
-        schema = "mois date, langage string, nombre_questions bigint, added bigint"
-        return MergeTable(self.spark, f"{self.path}/counts", schema, ["mois", "langage"], "mois")
+    A batch of files takes its number from the ledger's version, and enters the ledger last. After
+    a stop in between, the next attempt has the same number and so replaces the unfinished one.
+    """
 
-    def applied_files(self) -> DataFrame:
-        """The ``folder_month`` and ``file_name`` of every lake file that the counts include."""
-        ledger = read_if_present(
-            self.spark, f"{self.path}/ledger", "folder_month date, file_name string, change string"
-        )
-        return ledger.where(F.col("change").isin(self.table.settle())).select(FILE_KEY)
+    def __init__(self, spark: SparkSession, path: str, tracked: DataFrame) -> None:
+        self.table = IncrementalTable(spark, path, MONTHLY_COUNT, "mois", _add_up)
+        self.ledger = VersionedTable(spark, f"{path}/ledger", "folder_month date, file_name string")
+        self._tracked = tracked
 
     def build(self, history: DataFrame, lake_rows: DataFrame) -> None:
         """Count history and the given lake files, unless the table has been built already."""
-        if FIRST_BUILD in self.table.settle():
-            return
-        self._enter(lake_rows.select(FILE_KEY).distinct(), FIRST_BUILD)
-        counts = monthly_mentions(combine_questions(history, lake_rows), self.tracked)
-        self.table.add(counts.withColumn("added", F.lit(0)), FIRST_BUILD)
-
-    def apply_new_files(self, lake_rows: DataFrame) -> None:
-        """Add the mentions of the files not applied yet. Only their months are rewritten."""
-        change = uuid4().hex
-        offered = lake_rows.select(FILE_KEY).distinct()
-        new_files = self._enter(offered.join(self.applied_files(), FILE_KEY, "left_anti"), change)
-        if new_files.isEmpty():
-            return
-        counts = monthly_mentions(lake_rows.join(new_files, FILE_KEY, "left_semi"), self.tracked)
-        self.table.add(counts.withColumn("added", F.col("nombre_questions")), change)
+        if self.ledger.version() == 0:
+            counts = monthly_mentions(combine_questions(history, lake_rows), self._tracked)
+            lake_files = lake_rows.select(FILE_KEY).distinct()
+            self._apply(counts.withColumn("added", F.lit(0).cast("bigint")), lake_files)
+
+    def apply_new_files(self, lake_rows: DataFrame) -> int:
+        """Add the mentions of the files not applied yet, and return the number of those files."""
+        new_files, file_count = materialize_and_measure(
+            lake_rows.select(FILE_KEY).distinct().join(self.ledger.read(), FILE_KEY, "left_anti")
+        )
+        if file_count:
+            # The filter on names lets the scan skip old files; the join then matches whole keys.
+            candidates = keep_listed(lake_rows, new_files.select("file_name"))
+            new_rows = candidates.join(new_files, FILE_KEY, "left_semi")
+            counts = monthly_mentions(new_rows, self._tracked)
+            self._apply(counts.withColumn("added", F.col("nombre_questions")), new_files)
+        return file_count
 
-    def _enter(self, lake_files: DataFrame, change: str) -> DataFrame:
-        return replace_table(lake_files, f"{self.path}/ledger/change={change}")
+    def _apply(self, counts: DataFrame, lake_files: DataFrame) -> None:
+        self.table.apply(counts, self.ledger.version())
+        self.ledger.rewrite(self.ledger.read().unionByName(lake_files))
 
 
 def incremental_language_by_month(
@@ -70,11 +65,13 @@ def incremental_language_by_month(
     """Update the monthly language counts from new lake files instead of rebuilding them.
 
     The first run counts history and the monthly files. Every run then merges the files that
-    haven't been applied, however old their months; history isn't read again.
+    haven't been applied, however old their months, and rewrites only those months. ``added`` is
+    their part of the count. A file counts as it was when first seen.
     """
     path = f"{work_dir or new_work_dir(spark)}/incremental_language_by_month"
     counts = MonthlyCounts(spark, path, read_tracked(spark, data_dir))
-    lake_rows = read_input(spark, data_dir, "lake_questions")
-    counts.build(read_history(spark, data_dir), lake_rows.where(F.col("file_name") == MONTHLY_FILE))
+    lake_rows = read_lake(spark, data_dir, work_dir)
+    monthly_files = lake_rows.where(F.col("file_name") == MONTHLY_FILE)
+    counts.build(read_history(spark, data_dir, work_dir), monthly_files)
     counts.apply_new_files(lake_rows)
     return counts.table.read()

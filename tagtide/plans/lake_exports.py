@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.times import created_between, created_on
 from tagtide.settings import DAILY_FEED_START, LAKE_START
-from tagtide.sources.lake import Lake, open_lake, open_lake_copy
+from tagtide.sources.lake import MONTHLY_EXPORT, Lake, open_lake
 from tagtide.sources.schemas import QUESTION_COLUMNS
-from tagtide.sources.store import open_store
+from tagtide.sources.store import read_store
 from tagtide.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def export_day(questions: DataFrame, lake: Lake, day: date) -> int:
     """Export the questions created on ``day`` and return their number."""
-    exported = lake.export_days(questions.where(created_on(day)))
+    exported = lake.export(questions.where(created_on(day)), day.isoformat())
     log.info("exported %d questions of %s", exported, day)
     return exported
 
@@ -29,7 +29,7 @@ def export_period(
 
     Returns the rows of each month's export, as counted in the lake afterwards.
     """
-    lake.export_months(questions.where(created_between(first_day, end_day)))
+    lake.export(questions.where(created_between(first_day, end_day)), MONTHLY_EXPORT)
     rows_by_month = dict(sorted(lake.read_monthly_exports().groupBy("mois").count().collect()))
     for month, rows in rows_by_month.items():
         log.info("the export of %s holds %d questions", month, rows)
@@ -39,10 +39,12 @@ def export_period(
 def daily_lake_export(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = DAILY_FEED_START
 ) -> DataFrame:
-    """Export one day's stored questions into their month's folder, and read that day back."""
-    work_dir = work_dir or new_work_dir(spark)
-    lake = open_lake(spark, work_dir)
-    export_day(open_store(spark, data_dir, work_dir).read(), lake, as_of)
+    """Export one day's stored questions into their month's folder, and read that day back.
+
+    A rerun replaces only that day. A day without questions leaves an earlier export alone.
+    """
+    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
+    export_day(read_store(spark, data_dir, work_dir), lake, as_of)
     return lake.read_daily_export(as_of).select(*QUESTION_COLUMNS, "mois", "jour")
 
 
@@ -53,16 +55,22 @@ def monthly_lake_export(
     first_day: date = LAKE_START,
     end_day: date = DAILY_FEED_START,
 ) -> DataFrame:
-    """Export the backfilled period of the store into month folders, and read them back."""
-    work_dir = work_dir or new_work_dir(spark)
-    lake = open_lake(spark, work_dir)
-    export_period(open_store(spark, data_dir, work_dir).read(), lake, first_day, end_day)
+    """Export the backfilled period of the store into month folders, and read them back.
+
+    A rerun replaces the monthly export of the months that it covers, and nothing else.
+    """
+    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
+    export_period(read_store(spark, data_dir, work_dir), lake, first_day, end_day)
     return lake.read_monthly_exports().select(*QUESTION_COLUMNS, "jour", "mois")
 
 
 def lake_one_month_read(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, month: date = DAILY_FEED_START
 ) -> DataFrame:
-    """Keep the lake in month folders and fetch one month without touching the others."""
-    lake = open_lake_copy(spark, data_dir, work_dir or new_work_dir(spark))
+    """Fetch one month of the lake from its folder, without touching the other months.
+
+    The first call in a ``work_dir`` copies the earlier exports into month folders.
+    """
+    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
+    lake.take_in_seed()
     return lake.read_month(month).select(*QUESTION_COLUMNS, "jour")

@@ -1,30 +1,21 @@
-"""Keeping the lake in order: inventory, reconciliation, repair, compaction and migration."""
+"""Keeping the lake in order: inventory, reconciliation, repair and compaction."""
 
 import logging
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import created_since
-from tagtide.session import temporary_settings
 from tagtide.settings import LAKE_START
-from tagtide.sources import legacy_lake
-from tagtide.sources.inputs import read_input
-from tagtide.sources.lake import REPAIR_EXPORT, Lake, open_lake_copy
-from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
-from tagtide.sources.store import open_store
-from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.lake import Lake, export_file_name, open_lake, read_lake
+from tagtide.sources.schemas import QUESTION_COLUMNS
+from tagtide.sources.store import read_store
 from tagtide.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
-COMPACTED_ROW = f"folder_month date, {QUESTION}, copies bigint"
-
-
-class MigrationError(RuntimeError):
-    """The migrated lake doesn't hold exactly the rows of the old one."""
-
 
 def list_month_folders(lake_rows: DataFrame) -> DataFrame:
     """One row per ``folder_month``, with its files, rows, questions and days."""
@@ -39,9 +30,11 @@ def list_month_folders(lake_rows: DataFrame) -> DataFrame:
     )
 
 
-def lake_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_month_inventory(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the lake's month folders with the files, rows and days that each one holds."""
-    return list_month_folders(read_input(spark, data_dir, "lake_questions"))
+    return list_month_folders(read_lake(spark, data_dir, work_dir))
 
 
 def reconcile(stored: DataFrame, lake_rows: DataFrame, since: date = LAKE_START) -> DataFrame:
@@ -74,31 +67,31 @@ def reconcile(stored: DataFrame, lake_rows: DataFrame, since: date = LAKE_START)
     )
 
 
-def store_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_lake_reconciliation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find questions that the store or the lake lacks, or that the lake repeats or contradicts."""
-    return reconcile(
-        read_input(spark, data_dir, "stored_questions"),
-        read_input(spark, data_dir, "lake_questions"),
-    )
+    return reconcile(read_store(spark, data_dir, work_dir), read_lake(spark, data_dir, work_dir))
 
 
-def repair_gaps(lake: Lake, stored: DataFrame, since: date = LAKE_START) -> int:
-    """Add the stored questions that are nowhere in the lake, and return their number.
+def repair_gaps(lake: Lake, stored: DataFrame, since: date = LAKE_START) -> str:
+    """Export the stored questions that are nowhere in the lake, and return that export's name.
 
     Existing files aren't touched, and what a stopped repair added is no longer missing.
     """
+    name = f"repair-{uuid4().hex}"
     present = lake.read().select("id").distinct()
-    added = lake.export_repair(stored.where(created_since(since)).join(present, "id", "left_anti"))
+    added = lake.export(stored.where(created_since(since)).join(present, "id", "left_anti"), name)
     log.info("added %d missing questions to %s", added, lake.path)
-    return added
+    return name
 
 
 def lake_gap_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the late and missed questions to the lake, and count each day's rows before and after."""
-    work_dir = work_dir or new_work_dir(spark)
-    lake = open_lake_copy(spark, data_dir, work_dir)
-    repair_gaps(lake, open_store(spark, data_dir, work_dir).read())
-    is_added = F.col("export").startswith(REPAIR_EXPORT)
+    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
+    lake.take_in_seed()
+    repair = repair_gaps(lake, read_store(spark, data_dir, work_dir))
+    is_added = F.col("export") == repair
     return (
         lake.read()
         .groupBy("jour")
@@ -111,55 +104,24 @@ def lake_gap_repair(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
 
-def compact(table: VersionedTable) -> DataFrame:
-    """Fold equal rows of each ``folder_month`` together, adding up their ``copies``.
+def compact(lake: Lake) -> None:
+    """Fold all exports of each month into one, and equal rows into one that adds up ``copies``.
 
-    The result is the table's next version, so a stop midway leaves the current one in use.
+    The result is the lake's next version, so a stop midway leaves the current one in use.
     """
-    folded = table.read().groupBy("folder_month", *QUESTION_COLUMNS)
-    return table.rewrite(folded.agg(F.sum("copies").alias("copies")), ["folder_month"])
-
-
-def lake_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite each month's daily and monthly files as few files, without exact copies."""
-    rows = read_input(spark, data_dir, "lake_questions").select(
-        "folder_month", *QUESTION_COLUMNS, F.lit(1).cast("bigint").alias("copies")
+    lake.rewrite(
+        lake.read()
+        .groupBy("folder_month", *QUESTION_COLUMNS)
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("file_name", F.lit(export_file_name("compacted")))
     )
-    path = f"{work_dir or new_work_dir(spark)}/compacted_lake"
-    return compact(VersionedTable(spark, path, COMPACTED_ROW, seed=rows))
-
-
-def migrate_legacy_lake(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
-    """Copy a lake in the old layout into month and day folders, and return it as read back.
-
-    Raises ``MigrationError`` unless both lakes agree in row count and content checksum.
-    """
-    lake = Lake(spark, new_path, legacy_lake.LEGACY_ROW)
-    with temporary_settings(spark, legacy_lake.READ_SETTINGS):
-        old_rows = legacy_lake.read_legacy_lake(spark, old_path)
-        expected = _fingerprint(old_rows)
-        lake.export_days(old_rows)
-    new_rows = lake.read()
-    found = _fingerprint(new_rows.select(old_rows.columns))
-    if found != expected:
-        raise MigrationError(f"{old_path} has {expected}, but {new_path} has {found}")
-    log.info("migrated %d rows to %s", found.rows, new_path)
-    return new_rows.select(*old_rows.columns, "mois", "jour")
 
 
-def _fingerprint(rows: DataFrame) -> Row:
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    return rows.select(F.count("*").alias("rows"), checksum.alias("checksum")).first()
-
-
-def legacy_lake_migration(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Move a lake whose monthly and daily files differ in schema to one schema, by month and day.
+def lake_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite each month's daily and monthly files as few files, without exact copies.
 
-    ``lake_questions`` is the flat listing of that lake, so its folders are restored first.
+    Versions of a question that differ in any column all stay.
     """
-    work_dir = work_dir or new_work_dir(spark)
-    old_path = f"{work_dir}/legacy_lake"
-    legacy_lake.write_legacy_lake(read_input(spark, data_dir, "lake_questions"), old_path)
-    return migrate_legacy_lake(spark, old_path, f"{work_dir}/migrated_lake")
+    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
+    compact(lake)
+    return lake.read().select("folder_month", *QUESTION_COLUMNS, "copies")

@@ -16,7 +16,8 @@ from tagtide.operators.series import fill_series, overall
 from tagtide.operators.tagging import count_mentions
 from tagtide.plans.models import monthly_mentions, read_monthly_mentions
 from tagtide.settings import AI_ERA_START
-from tagtide.sources.inputs import read_questions, read_tracked
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
 
 TRAILING_MONTHS = 12
@@ -25,13 +26,13 @@ MIN_SILENT_DAYS = 30
 MIN_RUN_MONTHS = 6
 
 
-def _read_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions, tracked = read_questions(spark, data_dir), read_tracked(spark, data_dir)
+def _read_daily_mentions(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    questions, tracked = read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir)
     return materialize(count_mentions(questions, tracked, F.to_date("creation_date").alias("jour")))
 
 
-def _read_yearly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions, tracked = read_questions(spark, data_dir), read_tracked(spark, data_dir)
+def _read_yearly_mentions(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    questions, tracked = read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir)
     return materialize(count_mentions(questions, tracked, F.year("creation_date").alias("annee")))
 
 
@@ -47,9 +48,11 @@ def rank_by_share(monthly: DataFrame) -> DataFrame:
     ).withColumn("previous_rank", F.when(follows_directly, F.lag("month_rank").over(history)))
 
 
-def language_share_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_share_rank(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rank the languages each month by their share of mentions, and show how they moved."""
-    return rank_by_share(read_monthly_mentions(spark, data_dir))
+    return rank_by_share(read_monthly_mentions(spark, data_dir, work_dir))
 
 
 def yearly_growth(yearly: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -66,9 +69,12 @@ def yearly_growth(yearly: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def language_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_year_over_year(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give each language's yearly questions, growth and running total, empty years included."""
-    return yearly_growth(_read_yearly_mentions(spark, data_dir), read_tracked(spark, data_dir))
+    yearly = _read_yearly_mentions(spark, data_dir, work_dir)
+    return yearly_growth(yearly, read_tracked(spark, data_dir))
 
 
 def find_fashion_cycles(yearly: DataFrame) -> DataFrame:
@@ -103,9 +109,11 @@ def find_fashion_cycles(yearly: DataFrame) -> DataFrame:
     )
 
 
-def language_fashion_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_fashion_cycles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find when each language came into fashion, peaked and faded."""
-    return find_fashion_cycles(_read_yearly_mentions(spark, data_dir))
+    return find_fashion_cycles(_read_yearly_mentions(spark, data_dir, work_dir))
 
 
 def find_vanished(daily: DataFrame) -> DataFrame:
@@ -133,9 +141,11 @@ def find_vanished(daily: DataFrame) -> DataFrame:
     )
 
 
-def vanished_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def vanished_languages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the languages whose questions have fallen to a tenth of their peak or less."""
-    return find_vanished(_read_daily_mentions(spark, data_dir))
+    return find_vanished(_read_daily_mentions(spark, data_dir, work_dir))
 
 
 def find_silent_spells(daily: DataFrame, min_days: int = MIN_SILENT_DAYS) -> DataFrame:
@@ -156,9 +166,11 @@ def find_silent_spells(daily: DataFrame, min_days: int = MIN_SILENT_DAYS) -> Dat
     )
 
 
-def language_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_silent_spells(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find each language's stretches of 30 days or more without a question, and if they ended."""
-    return find_silent_spells(_read_daily_mentions(spark, data_dir))
+    return find_silent_spells(_read_daily_mentions(spark, data_dir, work_dir))
 
 
 def find_change_points(monthly: DataFrame, first_month: date) -> DataFrame:
@@ -199,8 +211,10 @@ def find_change_points(monthly: DataFrame, first_month: date) -> DataFrame:
     )
 
 
-def language_change_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_change_point(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find the month since 2017 in which each language's volume shifted most clearly."""
-    questions = read_questions(spark, data_dir).where(created_since(AI_ERA_START))
+    questions = read_questions(spark, data_dir, work_dir).where(created_since(AI_ERA_START))
     monthly = materialize(monthly_mentions(questions, read_tracked(spark, data_dir)))
     return find_change_points(monthly, AI_ERA_START)

@@ -15,7 +15,8 @@ from tagtide.functions.tags import tag_pieces
 from tagtide.functions.times import created_since, month_of
 from tagtide.operators.tagging import count_mentions
 from tagtide.settings import AI_ERA_START, FOCUS_LANGUAGES, RELEASE_ERA_START
-from tagtide.sources.inputs import read_questions, read_tracked
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_questions
 
 
 def monthly_mentions(questions: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -25,9 +26,12 @@ def monthly_mentions(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def read_monthly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_monthly_mentions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """``monthly_mentions`` of the input tables, where most trend reports start."""
-    return monthly_mentions(read_questions(spark, data_dir), read_tracked(spark, data_dir))
+    questions = read_questions(spark, data_dir, work_dir)
+    return monthly_mentions(questions, read_tracked(spark, data_dir))
 
 
 def daily_mentions(

@@ -1,54 +1,26 @@
-"""Code pushes per language, from the code host's event archive.
-
-Pushes are first counted per month and repository. A bot's repository is then one row a month,
-so the join with the repositories' languages has no hot key.
-"""
-
-from collections.abc import Callable
+"""Code pushes per language, from the code host's event archive and its language lists."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import month_of
-from tagtide.plans.warehouse import save_table
+from tagtide.operators.repositories import (
+    Spelling,
+    distinct_pushes,
+    for_each_language,
+    pushes_per_repository,
+)
 from tagtide.settings import SKETCH_BITS
 from tagtide.sources.inputs import read_input
-from tagtide.sources.merge_table import MergeTable
-from tagtide.sources.workspace import new_work_dir
-
-
-def only_pushes(events: DataFrame) -> DataFrame:
-    """The push events; a repeated row is still repeated."""
-    return events.where(F.col("event_type") == "PushEvent")
-
-
-def pushes_per_repository(events: DataFrame, *more_measures: Column) -> DataFrame:
-    """``nb_push``, the distinct pushes, per ``mois`` and ``repo_name``."""
-    return (
-        only_pushes(events)
-        .groupBy(month_of("created_at").alias("mois"), "repo_name")
-        .agg(F.count_distinct("event_id").alias("nb_push"), *more_measures)
-    )
+from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.warehouse import save_table
+from tagtide.sources.workspace import materialize, new_work_dir
 
-
-def for_each_language(
-    per_repository: DataFrame,
-    repositories: DataFrame,
-    spelling: Callable[[Column], Column] = F.lower,
-) -> DataFrame:
-    """Repeat each row for every distinct ``langage`` of its repository, in the given spelling."""
-    names = F.array_distinct(F.array_compact(F.transform("languages.lang_name", spelling)))
-    return (
-        per_repository.join(repositories.select("repo_name", names.alias("names")), "repo_name")
-        .withColumn("langage", F.explode("names"))
-        .drop("names")
-    )
+EXTENDED_ACTIVITY = "mois date, langage string, nb_push bigint, origin string"
 
 
 def count_pushes(
-    events: DataFrame,
-    repositories: DataFrame,
-    spelling: Callable[[Column], Column] = lambda name: name,
+    events: DataFrame, repositories: DataFrame, spelling: Spelling = lambda name: name
 ) -> DataFrame:
     """``nb_push`` per ``mois`` and ``langage``. A push counts for each of its languages."""
     return (
@@ -88,19 +60,16 @@ def clean_push_activity(push_activity: DataFrame) -> DataFrame:
 def push_activity_extend(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Clean the hand-made push table, then upsert the months counted from the event archive."""
-    table = MergeTable(
-        spark,
-        f"{work_dir or new_work_dir(spark)}/push_activity",
-        "mois date, langage string, nb_push bigint, origin string, annee int",
-        key=["mois", "langage"],
-        period="annee",
-    )
+    """Clean the hand-made push table, then upsert the months counted from the event archive.
+
+    Where both have a month and language, the archive wins. ``origin`` tells which side it was.
+    """
+    path = f"{work_dir or new_work_dir(spark)}/push_activity"
+    table = VersionedTable(spark, path, EXTENDED_ACTIVITY)
     manual = clean_push_activity(read_input(spark, data_dir, "push_activity"))
-    archive = count_pushes(*_read_archive(spark, data_dir), spelling=clean_name)
-    for origin, rows in [("manual", manual), ("archive", archive)]:
-        table.upsert(rows.withColumns({"origin": F.lit(origin), "annee": F.year("mois")}))
-    return table.read().drop("annee")
+    table.rewrite(manual.withColumn("origin", F.lit("manual")))
+    archive = materialize(count_pushes(*_read_archive(spark, data_dir), spelling=clean_name))
+    return table.upsert(archive.withColumn("origin", F.lit("archive")), ["mois", "langage"])
 
 
 def share_pushes_by_size(events: DataFrame, repositories: DataFrame) -> DataFrame:
@@ -154,9 +123,14 @@ def push_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_pushers(events: DataFrame, repositories: DataFrame) -> DataFrame:
     """Exact ``nb_push`` and estimated distinct ``pushers`` per month and language."""
-    actors = F.hll_sketch_agg("actor_id", SKETCH_BITS).alias("actors")
+    actors = F.hll_sketch_agg("actor_id", SKETCH_BITS)
+    per_repository = (
+        distinct_pushes(events, "actor_id")
+        .groupBy("mois", "repo_name")
+        .agg(F.count("*").alias("nb_push"), actors.alias("actors"))
+    )
     return (
-        for_each_language(pushes_per_repository(events, actors), repositories)
+        for_each_language(per_repository, repositories)
         .groupBy("mois", "langage")
         .agg(
             F.sum("nb_push").alias("nb_push"),

@@ -11,15 +11,12 @@ from tagtide.operators.dedup import keep_first
 from tagtide.operators.tagging import with_languages
 from tagtide.plans.models import monthly_mentions
 from tagtide.settings import HISTORY_START
-from tagtide.sources.inputs import (
-    read_input,
-    read_questions,
-    read_questions_with_origin,
-    read_tracked,
-)
+from tagtide.sources.inputs import read_input, read_tracked
+from tagtide.sources.lake import read_lake
+from tagtide.sources.questions import read_questions, read_questions_with_origin
 from tagtide.sources.schemas import QUESTION_COLUMNS
+from tagtide.sources.store import read_store
 
-QUESTION_TABLES = ("public_questions", "stored_questions", "lake_questions")
 COVERAGE_KINDS = ("untagged", "brace_encoded", "tracked", "untracked")
 
 
@@ -49,25 +46,32 @@ def check_questions(questions: DataFrame) -> DataFrame:
     )
 
 
-def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Test the three question tables for the faults that distort the warehouse."""
+    tables = {
+        "public_questions": read_input(spark, data_dir, "public_questions"),
+        "stored_questions": read_store(spark, data_dir, work_dir),
+        "lake_questions": read_lake(spark, data_dir, work_dir),
+    }
     reports = (
-        check_questions(read_input(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in QUESTION_TABLES
+        check_questions(questions).select(F.lit(name).alias("table_name"), "*")
+        for name, questions in tables.items()
     )
     return reduce(DataFrame.unionByName, reports)
 
 
-def dedup_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_all_questions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Reduce history and the lake to one row per question, and count its copies.
 
     History wins; within the lake, the first file of the first month folder does.
     """
     order = ["origin", "folder_month", "file_name"]
-    questions = read_questions_with_origin(spark, data_dir).select(*QUESTION_COLUMNS, *order)
-    first_copies = keep_first(questions, ["id"], order, count_as="copies")
+    questions = read_questions_with_origin(spark, data_dir, work_dir)
+    first_copies = keep_first(questions.select(*QUESTION_COLUMNS, *order), ["id"], order, "copies")
     return first_copies.select(*QUESTION_COLUMNS, "origin", "copies")
 
 
@@ -82,9 +86,11 @@ def clean_monthly_counts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def clean_language_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_language_by_month(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Set the published monthly language counts beside those of clean, distinct questions."""
-    questions, tracked = read_questions(spark, data_dir), read_tracked(spark, data_dir)
+    questions, tracked = read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir)
     return (
         monthly_mentions(questions, tracked)
         .withColumnRenamed("nombre_questions", "raw_count")
@@ -114,7 +120,7 @@ def monthly_coverage(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_month(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the breaks in coverage between full history, the backfill and the daily feed."""
-    questions = read_questions_with_origin(spark, data_dir)
+    questions = read_questions_with_origin(spark, data_dir, work_dir)
     return monthly_coverage(questions, read_tracked(spark, data_dir))

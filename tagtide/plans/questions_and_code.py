@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import created_in_year, month_of
 from tagtide.operators.series import each_number
 from tagtide.plans.models import monthly_mentions, read_monthly_mentions
-from tagtide.sources.inputs import read_input, read_questions, read_tracked
+from tagtide.sources.inputs import read_input, read_tracked
+from tagtide.sources.questions import read_questions
 
 YEAR_BEFORE_AI = 2021
 YEAR_AFTER_AI = 2024
@@ -57,10 +58,10 @@ def diagnose_decline(
     )
 
 
-def decline_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_diagnosis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tell real decline from less need to ask, by comparing 2024 with 2021 on both signals."""
     return diagnose_decline(
-        read_questions(spark, data_dir),
+        read_questions(spark, data_dir, work_dir),
         read_tracked(spark, data_dir),
         read_input(spark, data_dir, "push_activity"),
     )
@@ -86,7 +87,9 @@ def correlate_with_lags(
     )
 
 
-def question_push_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_push_lag_correlation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Test per language whether questions lead code pushes (a positive lag) or follow them."""
     pushes = monthly_pushes(read_input(spark, data_dir, "push_activity"))
-    return correlate_with_lags(read_monthly_mentions(spark, data_dir), pushes)
+    return correlate_with_lags(read_monthly_mentions(spark, data_dir, work_dir), pushes)

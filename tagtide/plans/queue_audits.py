@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tagtide.sources.inputs import read_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
-from tagtide.sources.topic import QUEUE_ORDER
+from tagtide.sources.schemas import QUEUE_ORDER
+from tagtide.sources.store import read_store
 from tagtide.sources.workspace import new_work_dir
 
 
@@ -45,9 +46,7 @@ def count_outcomes(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Account for every delivery per day: rejected, inserted, already stored or a repeat."""
-    return count_outcomes(
-        read_input(spark, data_dir, "question_messages"),
-        read_input(spark, data_dir, "stored_questions"),
-    )
+    messages = read_input(spark, data_dir, "question_messages")
+    return count_outcomes(messages, read_store(spark, data_dir, work_dir))

@@ -8,9 +8,8 @@ from tagtide.operators.dedup import keep_last
 from tagtide.sources.inputs import read_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
-from tagtide.sources.schemas import QUESTION_COLUMNS
+from tagtide.sources.schemas import QUESTION_COLUMNS, QUEUE_ORDER
 from tagtide.sources.store import open_store
-from tagtide.sources.topic import QUEUE_ORDER
 from tagtide.sources.workspace import materialize, new_work_dir
 
 EDITABLE_COLUMNS = ("title", "tags", "score", "answer_count")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.graph import both_ways, connected_components, find_roots, page_rank
-from tagtide.operators.tagging import count_tag_pairs, count_tags, with_tag_counts
-from tagtide.sources.inputs import read_questions, read_tracked
+from tagtide.operators.tagging import TagCounts
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
 
 PAGE_RANK_PASSES = 20
@@ -15,34 +16,36 @@ STRONG_LINK_QUESTIONS = 2
 STRONG_LINK_RARITY = 20
 
 
-def tag_links(questions: DataFrame) -> DataFrame:
-    """Each linked pair once, as ``source``, ``target`` and its questions as ``weight``."""
-    return count_tag_pairs(questions).toDF("source", "target", "weight")
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select("tag_a", "tag_b", "together").toDF("source", "target", "weight")
 
 
-def tag_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank tags by weighted PageRank, as a second measure of a language's importance."""
-    ranks = page_rank(tag_links(read_questions(spark, data_dir)), PAGE_RANK_PASSES, DAMPING)
+def rank_tags(questions: DataFrame) -> DataFrame:
+    """Each linked tag with its number of ``neighbours`` and its ``centrality``."""
+    ranks = page_rank(_as_links(TagCounts(questions).pairs()), PAGE_RANK_PASSES, DAMPING)
     return ranks.withColumnsRenamed({"node": "tag_name", "rank": "centrality"})
 
 
+def tag_centrality(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rank tags by weighted PageRank, as a second measure of a language's importance."""
+    return rank_tags(read_questions(spark, data_dir, work_dir))
+
+
 def group_into_ecosystems(questions: DataFrame) -> DataFrame:
     """Each tag with the size of its ecosystem and that ecosystem's most used tag."""
-    tags = materialize(count_tags(questions))
-    together = F.col("together")
-    strong_links = (
-        with_tag_counts(count_tag_pairs(questions).where(together >= STRONG_LINK_QUESTIONS), tags)
-        .where(together * STRONG_LINK_RARITY >= F.col("count_a") + F.col("count_b") - together)
-        .withColumnsRenamed({"tag_a": "source", "tag_b": "target"})
+    counts, together = TagCounts(questions), F.col("together")
+    with_either = F.col("count_a") + F.col("count_b") - together
+    strong = counts.pairs_with_totals().where(
+        (together >= STRONG_LINK_QUESTIONS) & (together * STRONG_LINK_RARITY >= with_either)
     )
-    linked = connected_components(strong_links).withColumnRenamed("node", "tag_name")
+    linked = connected_components(_as_links(strong)).withColumnRenamed("node", "tag_name")
     most_used = F.min_by("tag_name", F.struct(-F.col("nombre_questions"), "tag_name"))
     ecosystems = materialize(
-        linked.join(tags, "tag_name")
+        linked.join(counts.tags, "tag_name")
         .groupBy("component")
         .agg(most_used.alias("ecosystem"), F.count("*").alias("ecosystem_size"))
     )
-    return tags.join(linked.join(ecosystems, "component"), "tag_name", "left").select(
+    return counts.tags.join(linked.join(ecosystems, "component"), "tag_name", "left").select(
         "tag_name",
         "nombre_questions",
         F.coalesce("ecosystem", "tag_name").alias("ecosystem"),
@@ -50,9 +53,13 @@ def group_into_ecosystems(questions: DataFrame) -> DataFrame:
     )
 
 
-def tag_ecosystems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tags into ecosystems: sets that are connected by chains of strong joint use."""
-    return group_into_ecosystems(read_questions(spark, data_dir))
+def tag_ecosystems(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Group tags into ecosystems: sets that are connected by chains of strong joint use.
+
+    Two tags are strongly linked if they share two or more questions, and these are at least a
+    twentieth of the questions with either. A tag without such links is its own ecosystem.
+    """
+    return group_into_ecosystems(read_questions(spark, data_dir, work_dir))
 
 
 def trace_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -61,10 +68,11 @@ def trace_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     The parent is the tag's most frequent companion among the tracked languages and the tags
     with more questions. Counts rise until a language ends the chain, so there is no cycle.
     """
+    counts = TagCounts(questions)
     languages = tracked.select(F.col("langage").alias("tag_name"), "langage")
-    tags = materialize(count_tags(questions).join(languages, "tag_name", "left"))
+    tags = materialize(counts.tags.join(languages, "tag_name", "left"))
     parents = (
-        both_ways(tag_links(questions))
+        both_ways(_as_links(counts.pairs()))
         .join(tags.toDF("source", "own_count", "own_language"), "source")
         .join(tags.toDF("target", "other_count", "other_language"), "target")
         .where(F.col("own_language").isNull())
@@ -81,6 +89,9 @@ def trace_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def tag_language_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_language_attribution(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Trace library and topic tags to a language, to credit questions that don't name one."""
-    return trace_to_languages(read_questions(spark, data_dir), read_tracked(spark, data_dir))
+    questions = read_questions(spark, data_dir, work_dir)
+    return trace_to_languages(questions, read_tracked(spark, data_dir))

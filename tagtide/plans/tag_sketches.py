@@ -8,7 +8,7 @@ from tagtide.functions.times import month_of
 from tagtide.operators.tagging import explode_tags
 from tagtide.plans.warehouse import save_table
 from tagtide.settings import SKETCH_BITS
-from tagtide.sources.inputs import read_questions
+from tagtide.sources.questions import read_questions
 
 # With this many counters, an estimate is off by less than 0.025% of the year's tag uses.
 # Reporting from 0.45% therefore includes every tag at 0.5% and none under 0.4%.
@@ -51,7 +51,7 @@ def approx_distinct_tags_rollup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct questions and tags per month, year and overall, from stored summaries."""
-    summaries = summarize_months(read_questions(spark, data_dir))
+    summaries = summarize_months(read_questions(spark, data_dir, work_dir))
     return roll_up_summaries(save_table(summaries, work_dir, "monthly_summaries"))
 
 
@@ -70,6 +70,6 @@ def find_heavy_tags(questions: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find each year's dominant tags, tracked or not, in one pass with bounded memory."""
-    return find_heavy_tags(read_questions(spark, data_dir))
+    return find_heavy_tags(read_questions(spark, data_dir, work_dir))

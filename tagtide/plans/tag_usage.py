@@ -10,18 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import SEPARATOR, tag_set
+from tagtide.operators.lookup import keep_listed
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.series import overall
-from tagtide.operators.tagging import (
-    count_tag_pairs,
-    count_tags,
-    count_tags_by_year,
-    take_each_tag,
-    with_languages,
-    with_tag_counts,
-)
+from tagtide.operators.tagging import TagCounts, count_tags_by_year
 from tagtide.settings import HISTORY_START
-from tagtide.sources.inputs import read_questions, read_tracked
+from tagtide.sources.inputs import read_tracked
+from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize, materialize_and_measure
 
 TOP_COMPANIONS = 10
@@ -37,10 +32,12 @@ def rank_companions(
     """The tags most often beside each language in each year, and on what share of its questions."""
     group = ["langage", "annee"]
     counts = (
-        with_languages(questions, tracked)
-        .withColumn("langage", F.explode("languages"))
-        .withColumn("companion", F.explode(tag_set(F.col("tags"))))
-        .groupBy("langage", F.year("creation_date").alias("annee"), "companion")
+        questions.select(F.year("creation_date"), tag_set(F.col("tags")))
+        .toDF("annee", "tags")
+        .withColumn("langage", F.explode("tags"))
+        .transform(keep_listed, tracked)
+        .withColumn("companion", F.explode("tags"))
+        .groupBy(*group, "companion")
         .agg(F.count("*").alias("nombre_questions"))
     )
     # Paired with itself a language gives its total, which is ranked first and then left out.
@@ -59,17 +56,17 @@ def rank_companions(
     )
 
 
-def companion_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def companion_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show what each language was used for, year by year, through the ten tags most beside it."""
-    return rank_companions(read_questions(spark, data_dir), read_tracked(spark, data_dir))
+    return rank_companions(read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir))
 
 
 def measure_affinity(questions: DataFrame, min_together: int = MIN_QUESTIONS_TOGETHER) -> DataFrame:
     """Jaccard similarity and lift of the tag pairs that share ``min_together`` questions."""
     together, count_a, count_b = F.col("together"), F.col("count_a"), F.col("count_b")
-    pairs = count_tag_pairs(questions).where(together >= min_together)
+    pairs = TagCounts(questions).pairs_with_totals().where(together >= min_together)
     all_questions = overall(questions, F.count("*")).cast("double")
-    return with_tag_counts(pairs, materialize(count_tags(questions))).withColumns(
+    return pairs.withColumns(
         {
             "jaccard": together / (count_a + count_b - together),
             "lift": together * all_questions / (count_a.cast("double") * count_b),
@@ -77,9 +74,9 @@ def measure_affinity(questions: DataFrame, min_together: int = MIN_QUESTIONS_TOG
     )
 
 
-def tag_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_pair_affinity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Measure how strongly two tags go together, for all pairs on three or more questions."""
-    return measure_affinity(read_questions(spark, data_dir))
+    return measure_affinity(read_questions(spark, data_dir, work_dir))
 
 
 def rank_emerging(
@@ -105,9 +102,20 @@ def rank_emerging(
     )
 
 
-def emerging_untracked_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def emerging_untracked_tags(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find each year's twenty fastest-growing untracked tags, as candidates to follow."""
-    return rank_emerging(read_questions(spark, data_dir), read_tracked(spark, data_dir))
+    return rank_emerging(read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir))
+
+
+def _grow_by_one_tag(stacks: DataFrame) -> DataFrame:
+    """Extend each ``tag_set`` by each of its ``later`` tags, leaving the tags after that one."""
+    return stacks.select("*", F.posexplode("later").alias("position", "tag")).select(
+        F.concat_ws(SEPARATOR, "tag_set", "tag").alias("tag_set"),
+        F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
+        "count",
+    )
 
 
 def find_frequent_stacks(
@@ -128,9 +136,7 @@ def find_frequent_stacks(
     growing = tag_lists.withColumn("tag_set", F.lit(None).cast("string"))
     by_size, found = [], True
     while found:
-        growing = take_each_tag(growing, "later", "tag").select(
-            F.concat_ws(SEPARATOR, "tag_set", "tag").alias("tag_set"), "later", "count"
-        )
+        growing = _grow_by_one_tag(growing)
         counted = growing.groupBy("tag_set").agg(F.sum("count").alias("nombre_questions"))
         frequent, found = materialize_and_measure(counted.where(is_frequent))
         by_size.append(frequent.withColumn("set_size", F.lit(len(by_size) + 1)))
@@ -142,6 +148,8 @@ def find_frequent_stacks(
     )
 
 
-def frequent_tag_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_tag_stacks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find the technology stacks: sets of tags, of any size, often asked about together."""
-    return find_frequent_stacks(read_questions(spark, data_dir))
+    return find_frequent_stacks(read_questions(spark, data_dir, work_dir))

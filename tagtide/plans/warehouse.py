@@ -1,15 +1,15 @@
 """Jobs that write the warehouse's tables. Each replaces its table and returns it as read back."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.plans import models
-from tagtide.sources.inputs import read_history, read_input, read_questions, read_tracked
-from tagtide.sources.parquet import replace_table
+from tagtide.session import side_by_side
+from tagtide.sources.inputs import read_input, read_tracked
+from tagtide.sources.questions import read_dump, read_questions
+from tagtide.sources.warehouse import save_table
 from tagtide.sources.workspace import new_work_dir
 
 HISTORY_COLUMNS = (
@@ -26,26 +26,22 @@ HISTORY_COLUMNS = (
 )
 
 
-def save_table(rows: DataFrame, work_dir: str | None, name: str) -> DataFrame:
-    """Create or replace ``<work_dir>/warehouse/<name>`` and return it as read back."""
-    return replace_table(rows, f"{work_dir or new_work_dir(rows.sparkSession)}/warehouse/{name}")
-
-
 def history_bootstrap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Copy the public dump's questions from 2008 on into the history table."""
-    return save_table(read_history(spark, data_dir).select(*HISTORY_COLUMNS), work_dir, "history")
+    return save_table(read_dump(spark, data_dir).select(*HISTORY_COLUMNS), work_dir, "history")
 
 
 def all_questions_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write history and the lake as one table; a question that is in both appears twice."""
-    return save_table(read_questions(spark, data_dir), work_dir, "all_questions_table")
+    return save_table(read_questions(spark, data_dir, work_dir), work_dir, "all_questions_table")
 
 
 def language_by_month(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count each tracked language's questions per month, the base of all trend analysis."""
-    table = save_table(models.read_monthly_mentions(spark, data_dir), work_dir, "language_by_month")
+    counts = models.read_monthly_mentions(spark, data_dir, work_dir)
+    table = save_table(counts, work_dir, "language_by_month")
     return table.orderBy("mois", F.desc("nombre_questions"), "langage")
 
 
@@ -53,43 +49,36 @@ def focus_language_by_day(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Count seven languages' questions per day since 2020, fine enough to see AI releases."""
-    counts = models.daily_mentions(read_questions(spark, data_dir))
+    counts = models.daily_mentions(read_questions(spark, data_dir, work_dir))
     return save_table(counts, work_dir, "focus_language_by_day").orderBy("jour", "langage")
 
 
 def python_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count python questions per day since 2017, to see whether AI favoured the language."""
-    counts = models.daily_mentions_of(read_questions(spark, data_dir))
+    counts = models.daily_mentions_of(read_questions(spark, data_dir, work_dir))
     return save_table(counts, work_dir, "python_by_day").orderBy("jour")
 
 
 def volume_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count all questions per day since 2017, to see whether people ask more or less."""
-    counts = models.daily_volume(read_questions(spark, data_dir))
+    counts = models.daily_volume(read_questions(spark, data_dir, work_dir))
     return save_table(counts, work_dir, "volume_by_day").orderBy("jour")
 
 
 def questions_vs_pushes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Set each language's monthly questions beside its monthly code pushes."""
+    """Set each language's monthly questions beside its monthly code pushes.
+
+    A month and language that only one side has keeps its row, with the other measure null.
+    """
     comparison = models.compare_with_pushes(
-        models.read_monthly_mentions(spark, data_dir), read_input(spark, data_dir, "push_activity")
+        models.read_monthly_mentions(spark, data_dir, work_dir),
+        read_input(spark, data_dir, "push_activity"),
     )
     return save_table(comparison, work_dir, "questions_vs_pushes").orderBy("mois", "langage")
 
 
-def _save_side_by_side(tables: dict[str, DataFrame], work_dir: str) -> dict[str, DataFrame]:
-    with ThreadPoolExecutor(len(tables)) as pool:
-        saving = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(save_table), rows, work_dir, name
-            )
-            for name, rows in tables.items()
-        }
-    return {name: saved.result() for name, saved in saving.items()}
-
-
 def build_tables(
     questions: DataFrame, tracked: DataFrame, push_activity: DataFrame, work_dir: str
 ) -> dict[str, DataFrame]:
@@ -98,22 +87,23 @@ def build_tables(
     The four counts need only the first table, so they run side by side. A failure is raised
     before any table that depends on the failed one is started.
     """
-    written = save_table(questions, work_dir, "all_questions_table")
-    counts = _save_side_by_side(
-        {
-            "language_by_month": models.monthly_mentions(written, tracked),
-            "focus_language_by_day": models.daily_mentions(written),
-            "python_by_day": models.daily_mentions_of(written),
-            "volume_by_day": models.daily_volume(written),
-        },
-        work_dir,
+    written = {}
+
+    def save(**tables: DataFrame) -> None:
+        writes = [partial(save_table, rows, work_dir, name) for name, rows in tables.items()]
+        written.update(zip(tables, side_by_side(questions.sparkSession, *writes)))
+
+    save(all_questions_table=questions)
+    everything = written["all_questions_table"]
+    save(
+        language_by_month=models.monthly_mentions(everything, tracked),
+        focus_language_by_day=models.daily_mentions(everything),
+        python_by_day=models.daily_mentions_of(everything),
+        volume_by_day=models.daily_volume(everything),
     )
-    comparison = models.compare_with_pushes(counts["language_by_month"], push_activity)
-    return {
-        "all_questions_table": written,
-        **counts,
-        "questions_vs_pushes": save_table(comparison, work_dir, "questions_vs_pushes"),
-    }
+    monthly = written["language_by_month"]
+    save(questions_vs_pushes=models.compare_with_pushes(monthly, push_activity))
+    return written
 
 
 def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -136,7 +126,7 @@ def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build all six warehouse tables in dependency order and summarise what was written."""
     tables = build_tables(
-        read_questions(spark, data_dir),
+        read_questions(spark, data_dir, work_dir),
         read_tracked(spark, data_dir),
         read_input(spark, data_dir, "push_activity"),
         work_dir or new_work_dir(spark),

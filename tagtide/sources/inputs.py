@@ -1,15 +1,11 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``: one file, or a folder of files."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagtide.functions.times import created_since
-from tagtide.settings import HISTORY_START
-from tagtide.sources.schemas import INPUT_TABLES, QUESTION_COLUMNS
+from tagtide.sources.parquet import read_parquet
+from tagtide.sources.schemas import INPUT_TABLES
 
-FILES_PER_BATCH = 256
+FILES_PER_BATCH = 1000
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -19,54 +15,35 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    return read_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    """Read Parquet files as a stream in bounded batches, oldest file first."""
+def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the tracked languages, as one column ``langage``."""
+    return read_input(spark, data_dir, "tracked_languages").select("langage")
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int, **options: object
+) -> DataFrame:
+    """Read a folder of Parquet files as a stream in bounded batches, oldest file first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips a file that turns up with a time more than a week old.
-        .option("maxFileAge", "36500d")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options)
         .parquet(path)
     )
 
 
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    """Like ``stream_files``, for a table that may be a single file."""
+    # The file source refuses the path of a single file, but takes a pattern that matches one.
+    folder, _, name = path.rpartition("/")
+    return stream_files(spark, f"{folder}/{{{name}}}", schema, files_per_batch)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream, in no particular order of rows."""
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    pattern = input_path(data_dir, f"{{{name}}}")
-    return stream_files(spark, pattern, INPUT_TABLES[name], files_per_batch)
-
-
-def read_history(spark: SparkSession, data_dir: str, since: date = HISTORY_START) -> DataFrame:
-    """The questions of the public dump that belong to the history, with all their columns."""
-    return read_input(spark, data_dir, "public_questions").where(created_since(since))
-
-
-def combine_questions(history: DataFrame, lake: DataFrame) -> DataFrame:
-    """History followed by the lake, cut to the question columns. Nothing is deduplicated."""
-    return history.select(*QUESTION_COLUMNS).unionByName(lake.select(*QUESTION_COLUMNS))
-
-
-def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All questions: history plus the lake."""
-    lake = read_input(spark, data_dir, "lake_questions")
-    return combine_questions(read_history(spark, data_dir), lake)
-
-
-def read_questions_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All questions with their ``origin`` and, for rows of the lake, their folder and file."""
-    history = read_history(spark, data_dir).select(*QUESTION_COLUMNS)
-    lake = read_input(spark, data_dir, "lake_questions")
-    return history.withColumn("origin", F.lit("history")).unionByName(
-        lake.withColumn("origin", F.lit("lake")), allowMissingColumns=True
-    )
-
-
-def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of the tracked languages, as one column ``langage``."""
-    return read_input(spark, data_dir, "tracked_languages").select("langage")
+    return stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name], files_per_batch)

@@ -2,85 +2,126 @@
 
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import month_of
-from tagtide.sources import files, parquet
+from tagtide.sources import parquet
 from tagtide.sources.inputs import read_input
-from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
+from tagtide.sources.schemas import MONTHLY_FILE, QUESTION, QUESTION_COLUMNS
+from tagtide.sources.versioned_table import current_version
 
 MONTHLY_EXPORT = "monthly"
-REPAIR_EXPORT = "repair"
+FOLDERS = ["mois", "export"]
+# ``folder_month`` and ``file_name`` identify the export that a row came with, and ``copies`` is
+# the number of equal rows that compaction folded into it.
+PROVENANCE_COLUMNS = ("folder_month", "file_name", "copies")
+LAKE_ROW = (
+    f"{QUESTION}, folder_month date, file_name string, copies bigint, "
+    "jour date, mois date, export string"
+)
+
+
+def export_file_name(export: str) -> str:
+    """The ``file_name`` of the rows that an export with this name wrote."""
+    return MONTHLY_FILE if export == MONTHLY_EXPORT else f"questions_{export}.parquet"
+
+
+def _export_name(file_name: Column) -> Column:
+    name = F.regexp_extract(file_name, r"\Aquestions_([\w-]{1,64})\.parquet\z", 1)
+    unnamed = F.when(file_name == MONTHLY_FILE, MONTHLY_EXPORT).otherwise("other")
+    return F.when(name != "", name).otherwise(unnamed)
+
+
+def _with_folders(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *QUESTION_COLUMNS,
+        *PROVENANCE_COLUMNS,
+        F.to_date("creation_date").alias("jour"),
+        month_of("creation_date").alias("mois"),
+        _export_name(F.col("file_name")).alias("export"),
+    )
+
+
+def _as_single_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Files lie in ``<path>/mois=<first day of month>/export=<name>``, all with one schema.
+    """Files lie in ``<path>/<version>/mois=<first day of month>/export=<name>``, in one schema.
 
-    The name is ``monthly``, a day, or that of a repair. An export replaces only folders with
+    The name is ``monthly``, a day, or that of a repair. An export replaces only the folders with
     its own name, so it can be run again at any time, and one without rows changes nothing.
-    Each row carries its creation day as ``jour``.
+
+    ``seed`` holds the rows of earlier exports that lie elsewhere. They count as part of the lake
+    until an export of the same name replaces them, or a new version takes them in.
     """
 
     spark: SparkSession
     path: str
-    row_schema: str = QUESTION
+    seed: DataFrame | None = None
 
-    def export_months(self, questions: DataFrame) -> int:
-        """Replace the monthly export of each month in ``questions``. Return the rows written."""
-        return self._export(questions, F.lit(MONTHLY_EXPORT))
+    def export(self, questions: DataFrame, name: str) -> int:
+        """Replace the export ``name`` in each month of ``questions``. Return the rows written."""
+        filed = _as_single_copies(questions).withColumns(
+            {"folder_month": month_of("creation_date"), "file_name": F.lit(export_file_name(name))}
+        )
+        return parquet.replace_partitions(_with_folders(filed), self._root(), FOLDERS)
 
-    def export_days(self, questions: DataFrame) -> int:
-        """Replace the daily export of each day in ``questions``. Return the rows written."""
-        return self._export(questions, F.to_date("creation_date").cast("string"))
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the lake's next version. Until it is complete, readers see this one."""
+        parquet.replace_table(_with_folders(rows), f"{self.path}/{self._version() + 1}", FOLDERS)
 
-    def export_repair(self, questions: DataFrame) -> int:
-        """Add ``questions`` beside the files of their months. Return the rows written."""
-        return self._export(questions, F.lit(f"{REPAIR_EXPORT}-{uuid4().hex}"))
+    def take_in_seed(self) -> None:
+        """Copy the seed's rows into the month folders, unless that has been done."""
+        if self._leans_on_seed():
+            self.rewrite(self.read())
 
     def read(self) -> DataFrame:
-        """All rows, with ``jour``, ``mois`` and ``export``."""
-        return self._read(self.path)
+        """All rows."""
+        own = self._read()
+        if not self._leans_on_seed():
+            return own
+        # One row per folder, which is less than the file listing that Spark holds anyway.
+        replaced = F.broadcast(own.select(FOLDERS).distinct())
+        seed = _with_folders(_as_single_copies(self.seed))
+        return own.unionByName(seed.join(replaced, FOLDERS, "left_anti"))
 
     def read_month(self, month: date) -> DataFrame:
-        """The rows of one month. Other months' folders aren't even listed."""
-        return self._read(self._month_folder(month))
+        """The rows in the folder of one month. Other months' folders aren't even listed."""
+        return self._read(f"/mois={month.replace(day=1)}")
+
+    def read_daily_export(self, day: date) -> DataFrame:
+        """The rows in the folder of one day's export."""
+        return self._read(f"/mois={day.replace(day=1)}/export={day}")
 
     def read_monthly_exports(self) -> DataFrame:
-        """The rows that monthly exports wrote."""
-        return self.read().where(F.col("export") == MONTHLY_EXPORT)
+        """The rows in the folders of the monthly exports."""
+        return self._read().where(F.col("export") == MONTHLY_EXPORT)
 
-    def read_daily_export(self, day: date) -> DataFrame:
-        """The rows that the daily export of ``day`` wrote."""
-        return self._read(f"{self._month_folder(day)}/export={day}")
+    def _version(self) -> int:
+        return current_version(self.spark, self.path)
 
-    def _month_folder(self, day: date) -> str:
-        return f"{self.path}/mois={day.replace(day=1)}"
+    def _leans_on_seed(self) -> bool:
+        return self.seed is not None and self._version() == 0
 
-    def _read(self, folder: str) -> DataFrame:
-        schema = f"{self.row_schema}, jour date, mois date, export string"
-        return parquet.read_if_present(self.spark, folder, schema, basePath=self.path)
+    def _root(self) -> str:
+        return f"{self.path}/{self._version()}"
 
-    def _export(self, questions: DataFrame, name: Column) -> int:
-        placed = questions.withColumns(
-            {"jour": F.to_date("creation_date"), "mois": month_of("creation_date"), "export": name}
-        )
-        return parquet.replace_partitions(placed, self.path, ["mois", "export"])
+    def _read(self, folder: str = "") -> DataFrame:
+        root = self._root()
+        return parquet.read_if_present(self.spark, root + folder, LAKE_ROW, basePath=root)
 
 
-def open_lake(spark: SparkSession, work_dir: str) -> Lake:
-    """The lake in ``work_dir``."""
-    return Lake(spark, f"{work_dir}/lake")
+def open_lake(spark: SparkSession, data_dir: str, work_dir: str) -> Lake:
+    """The lake in ``work_dir``. It starts as ``lake_questions``, which is only ever read."""
+    return Lake(spark, f"{work_dir}/lake", read_input(spark, data_dir, "lake_questions"))
 
 
-def open_lake_copy(spark: SparkSession, data_dir: str, work_dir: str) -> Lake:
-    """The rows of ``lake_questions`` as a lake in month folders, written on first use."""
-    lake = Lake(spark, f"{work_dir}/lake_copy")
-    marker = f"{lake.path}/_COPIED"
-    if not files.exists(spark, marker):
-        lake.export_months(read_input(spark, data_dir, "lake_questions").select(*QUESTION_COLUMNS))
-        files.touch(spark, marker)
-    return lake
+def read_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The lake's questions, with the ``folder_month`` and ``file_name`` of their export."""
+    if work_dir:
+        return open_lake(spark, data_dir, work_dir).read()
+    return read_input(spark, data_dir, "lake_questions")

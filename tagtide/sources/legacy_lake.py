@@ -13,50 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import EPOCH, midnight
-from tagtide.sources import files, parquet
-from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
+from tagtide.sources import parquet
+from tagtide.sources.schemas import INPUT_TABLES, MONTHLY_FILE, QUESTION
 
-MONTHLY_FILE = "questions.parquet"
-LEGACY_ROW = f"{QUESTION}, old_folder date, old_day date"
 FILE_SCHEMA = f"{QUESTION}, date date"
 
 # Spark has no nanosecond type. This must be in force from reading until the rows are consumed.
 READ_SETTINGS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
 
 
-def write_legacy_lake(lake_rows: DataFrame, path: str) -> None:
-    """Write rows with ``folder_month``, ``file_name`` and ``question_day`` in the old layout.
-
-    Month folders that exist already are left as they are.
-    """
-    spark = lake_rows.sparkSession
-    is_monthly = F.col("file_name") == MONTHLY_FILE
-    columns = [*QUESTION_COLUMNS, "folder_month"]
-    monthly = lake_rows.where(is_monthly).select(*columns, F.col("question_day").alias("date"))
-    daily = lake_rows.where(~is_monthly).select(*columns)
-    present = files.list_names(spark, path)
-    # Spark can't give a folder and a column the same name, so the folders are renamed after.
-    with files.staging_folder(spark, path) as staging:
-        for rows in (monthly, daily):
-            parquet.write_parquet(rows, staging, ["folder_month"], "append")
-        for staged in files.list_names(spark, staging):
-            folder = staged.replace("folder_month=", "date=")
-            if folder not in present:
-                files.move(spark, f"{staging}/{staged}", f"{path}/{folder}")
-
-
 def read_legacy_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read both kinds of file into one schema, under ``READ_SETTINGS``.
+    """Read both kinds of file, under ``READ_SETTINGS``, with the columns of ``lake_questions``.
 
-    ``old_folder`` is the folder's date and ``old_day`` the one inside the file, if any.
+    ``folder_month`` is the folder's date and ``question_day`` the one inside the file, if any.
     """
     # Without partition discovery, the folder's date can't replace the column of that name.
-    all_files = parquet.read_parquet(spark, path, FILE_SCHEMA, recursiveFileLookup=True)
+    listing = parquet.read_parquet(spark, path, FILE_SCHEMA, recursiveFileLookup=True).inputFiles()
+    # Files of one kind and of neighbouring dates tend to come from the same library.
+    listing.sort(key=lambda name: (name.endswith(f"/{MONTHLY_FILE}"), name))
     parts = [
         _read_files(spark, paths, time_type)
-        for time_type, paths in _group_by_time_type(spark, sorted(all_files.inputFiles())).items()
+        for time_type, paths in _group_by_time_type(spark, listing).items()
     ]
-    return reduce(DataFrame.unionByName, parts, parquet.empty_table(spark, LEGACY_ROW))
+    no_rows = parquet.empty_table(spark, INPUT_TABLES["lake_questions"])
+    return reduce(DataFrame.unionByName, parts, no_rows)
 
 
 def _group_by_time_type(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
@@ -84,9 +64,10 @@ def _read_files(spark: SparkSession, paths: list[str], time_type: str) -> DataFr
         micros = F.call_function("div", created - F.pmod(created, 1000), F.lit(1000))
         created = F.timestamp_add("MICROSECOND", micros, midnight(EPOCH))
     folder = F.regexp_extract("_metadata.file_path", r".*/date=([^/]+)/", 1)
-    return (
-        spark.read.schema(schema)
-        .parquet(*paths)
-        .withColumns({"creation_date": created, "old_folder": folder.cast("date")})
-        .withColumnRenamed("date", "old_day")
-    )
+    columns = {
+        "creation_date": created,
+        "folder_month": folder.cast("date"),
+        "file_name": F.col("_metadata.file_name"),
+    }
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.withColumns(columns).withColumnRenamed("date", "question_day")

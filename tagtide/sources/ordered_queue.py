@@ -1,8 +1,7 @@
-"""A message topic kept as a folder of Parquet segments, which a stream reads in order."""
+"""Queue deliveries sorted into files that a stream reads in order, as watermarks require."""
 
 import re
 import time
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,53 +9,58 @@ from pyspark.sql import functions as F
 
 from tagtide.sources import files, parquet
 from tagtide.sources.inputs import FILES_PER_BATCH, read_input, stream_files
-from tagtide.sources.schemas import MESSAGE
+from tagtide.sources.schemas import MESSAGE, QUEUE_ORDER
+from tagtide.sources.workspace import materialize
 
-MESSAGES_PER_SEGMENT = 250_000
-QUEUE_ORDER = ("publish_time", "message_id")
+MESSAGES_PER_SEGMENT = 1_000_000
+QUEUED_MESSAGE = f"{MESSAGE}, queued_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
-class Topic:
-    """Messages with a binary ``payload``, identified and ordered by the columns ``order``.
+class OrderedQueue:
+    """A folder of Parquet segments, each with one stretch of the messages, for one writer.
 
-    Each segment holds one stretch of that order. Spark's file source goes by modification time,
-    so segments are released one by one with rising times; batches of any size then arrive in
-    order. A topic has one publisher at a time.
+    Spark's file source goes by modification time, so segments are released one by one with rising
+    times; batches of any size then arrive in order. ``queued_at`` is a message's publication time
+    or, if it landed after later ones had been released, the latest of those. So it never falls,
+    and a watermark on it can't drop a message.
     """
 
     spark: SparkSession
     path: str
-    schema: str = MESSAGE
-    order: Sequence[str] = QUEUE_ORDER
     messages_per_segment: int = MESSAGES_PER_SEGMENT
 
-    def read(self) -> DataFrame:
-        """All messages published so far."""
-        return parquet.read_if_present(self.spark, self.path, self.schema)
-
     def stream(self, segments_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The messages as a stream of bounded batches, in the order of publication."""
+        """The messages as a stream of bounded batches, in the order of ``queued_at``."""
         files.make_folder(self.spark, self.path)
-        return stream_files(self.spark, self.path, self.schema, segments_per_batch)
+        return stream_files(self.spark, self.path, QUEUED_MESSAGE, segments_per_batch)
 
-    def publish(self, messages: DataFrame) -> int:
-        """Append the messages that no earlier call published, and return their number."""
+    def extend(self, messages: DataFrame) -> int:
+        """Append the messages that no earlier call brought, and return their number."""
         ordered = (
-            messages.join(self.read(), list(self.order), "left_anti")
+            self._not_yet_queued(messages)
             # Breaking ties by source partition spreads the copies of one message over tasks.
             .withColumn("source_partition", F.spark_partition_id())
-            .repartitionByRange(*self.order, "source_partition")
-            .sortWithinPartitions(*self.order)
+            .repartitionByRange(*QUEUE_ORDER, "source_partition")
+            .sortWithinPartitions(*QUEUE_ORDER)
             .drop("source_partition")
         )
         with files.staging_folder(self.spark, self.path) as staging:
-            published = parquet.write_parquet(
+            added = parquet.write_parquet(
                 ordered, staging, mode="append", maxRecordsPerFile=self.messages_per_segment
             )
-            if published:
+            if added:
                 self._release(staging)
-        return published
+        return added
+
+    def _not_yet_queued(self, messages: DataFrame) -> DataFrame:
+        if not self._segment_times():
+            return messages.withColumn("queued_at", F.col("publish_time"))
+        queued = parquet.read_parquet(self.spark, self.path, QUEUED_MESSAGE)
+        known = materialize(queued.select("message_id", "queued_at").distinct())
+        return messages.join(known, "message_id", "left_anti").withColumn(
+            "queued_at", F.greatest("publish_time", known.select(F.max("queued_at")).scalar())
+        )
 
     def _release(self, staging: str) -> None:
         earlier = self._segment_times()
@@ -82,8 +86,8 @@ def _write_position(file_name: str) -> tuple[int, int]:
     return int(task), int(counter)
 
 
-def open_queue(spark: SparkSession, data_dir: str, work_dir: str) -> Topic:
-    """The deliveries in ``question_messages``, whose files have no order, as an ordered topic."""
-    queue = Topic(spark, f"{work_dir}/queue")
-    queue.publish(read_input(spark, data_dir, "question_messages"))
+def open_queue(spark: SparkSession, data_dir: str, work_dir: str) -> OrderedQueue:
+    """The deliveries in ``question_messages``, whose files have no order, as an ordered queue."""
+    queue = OrderedQueue(spark, f"{work_dir}/queue")
+    queue.extend(read_input(spark, data_dir, "question_messages"))
     return queue

@@ -4,25 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import json_values as json
-from tagtide.sources.question_json import with_json_object
+from tagtide.sources.question_json import FIELD_READERS, with_costly_columns
 
 HTTP_OK = 200
 PAGE_ORDER = ("page_id", "item_no")
+REPLY_KEYS = ("items", "has_more", "quota_remaining")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``reply``, the body as a JSON object, and ``items``, its list; each null if missing."""
-    parsed = with_json_object(pages, F.col("body"), "reply")
-    return parsed.withColumn("items", json.as_list(json.member(F.col("reply"), "items")))
+    # Standard JSON may repeat a key, and the last one counts. Spark has only a session switch.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = with_costly_columns(pages, json.parse_object(F.col("body"), REPLY_KEYS).alias("reply"))
+    return parsed.withColumn("items", json.as_object_list(F.col("reply.items"), FIELD_READERS))
 
 
 def page_fault() -> Column:
     """Why a parsed page gave no usable reply; null for a good page."""
     body = F.col("body")
+    is_blank = body.isNull() | body.rlike(r"\A[ \t\r\n]*\z")
     return (
         F.when(F.col("http_status") != HTTP_OK, "http_error")
-        .when(body.isNull() | body.rlike(r"\A[ \t\r\n]*\z"), "blank_body")
-        .when(F.col("reply").isNull(), "not_json")
+        .when(F.col("reply").isNull(), F.when(is_blank, "blank_body").otherwise("not_json"))
         .when(F.col("items").isNull(), "no_items")
     )
 
@@ -52,22 +55,20 @@ def is_first_row_of_page() -> Column:
 
 def page_messages(pages: DataFrame) -> DataFrame:
     """One message per item: ``page_id``, ``item_no`` and the item's JSON as ``payload``."""
+    elements = F.arrays_zip(
+        json.as_list(F.col("reply.items")).alias("value"),
+        F.from_json("body", "items array<string>")["items"].alias("text"),
+    )
     # A variant writes 1.0 as 1, which would make an invalid item valid. ``from_json`` keeps the
     # fraction, but drops the quotes of an item that is a bare string and the text of a null.
-    item_texts = F.from_json("body", "items array<string>")["items"]
-    texts = F.zip_with(
-        "items",
-        item_texts,
-        lambda item, text: F.when(
-            text.isNull() | json.as_string(item).isNotNull(), F.to_json(item)
-        ).otherwise(text),
-    )
+    value, text = F.col("element.value"), F.col("element.text")
+    is_faithful = json.is_object(value) | (text.isNotNull() & json.as_string(value).isNull())
     return (
         parse_pages(pages)
-        .select("page_id", F.posexplode(texts).alias("position", "text"))
+        .select("page_id", F.posexplode(elements).alias("position", "element"))
         .select(
             "page_id",
             (F.col("position") + 1).alias("item_no"),
-            F.col("text").cast("binary").alias("payload"),
+            F.when(is_faithful, text).otherwise(F.to_json(value)).cast("binary").alias("payload"),
         )
     )

@@ -1,13 +1,18 @@
-"""Plain Parquet reads and writes that the tables, the topics and the lake build on."""
+"""Plain Parquet reads and writes that the tables, the queue and the lake build on."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtide.session import temporary_settings
 from tagtide.sources import files
 
+# Small partitions cost a file each however they are grouped, so don't leave them all to one task.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -15,16 +20,21 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in _as_struct(schema)
+    ]
+    return spark.range(1).selectExpr(*columns).limit(0)
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options: object
+    spark: SparkSession, path: str | Sequence[str], schema: StructType | str, **options: object
 ) -> DataFrame:
-    """Read a folder with a declared schema, partition columns in their declared places."""
+    """Read one or more paths and return exactly the declared columns, in their order."""
     declared = _as_struct(schema)
-    return spark.read.schema(declared).options(**options).parquet(path).selectExpr(*declared.names)
+    paths = [path] if isinstance(path, str) else path
+    rows = spark.read.schema(declared).options(**options).parquet(*paths)
+    return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)
 
 
 def read_if_present(
@@ -43,8 +53,8 @@ def write_parquet(
     mode: str = "errorifexists",
     measure: Column | None = None,
     **options: object,
-) -> int:
-    """Write rows and return their number, or another integer aggregate given as ``measure``.
+) -> Any:
+    """Write rows and return their number, or another aggregate of them given as ``measure``.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one
     is split over as many tasks as its size calls for.
@@ -52,13 +62,14 @@ def write_parquet(
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
-    (
+    writer = (
         rows.observe(written, (F.count("*") if measure is None else measure).alias("measure"))
         .write.options(**options)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     )
-    return written.get["measure"] or 0
+    with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+        writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    return written.get["measure"]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -36,32 +36,30 @@ BACKFILL_RULES = FieldRules(
 )
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``text`` parsed as a variant; it is null unless the text is one JSON object."""
-    # Standard JSON may repeat a key, and the last one counts. Spark has only a session switch.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Behind a generator the text is parsed once; a plain column is parsed anew in each filter.
-    return rows.withColumn(name, F.explode(F.array(json.parse_object(text))))
+def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
 
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``item``, the JSON object in the binary ``payload``; null if there is none."""
-    return with_json_object(messages, F.col("payload").cast("string"), "item")
+    Spark copies a plain column's expression into every filter that uses it, but it never moves a
+    filter through the generator that produces the column.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def field(name: str) -> Column:
-    """A field of ``item``; null if it is absent, null, of another type or out of range."""
-    return FIELD_READERS[name](json.member(F.col("item"), name))
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add ``item``, the question object in the binary ``payload``; null if that is no object."""
+    item = json.parse_object(F.col("payload").cast("string"), FIELD_READERS)
+    return with_costly_columns(messages, item.alias("item"))
 
 
-def fields(*names: str) -> list[Column]:
-    """Several fields of ``item``, each under its own name."""
-    return [field(name).alias(name) for name in names]
+def with_fields(items: DataFrame, *names: str) -> DataFrame:
+    """Add fields of ``item``; each is null if it is absent, of another type or out of range."""
+    values = [FIELD_READERS[name](F.col(f"item.{name}")).alias(name) for name in names]
+    return with_costly_columns(items, *values)
 
 
 def creation_epoch() -> Column:
     """The ``creation_date`` of ``item`` as the integer that it is, whatever its size."""
-    return json.as_integer(json.member(F.col("item"), "creation_date"))
+    return json.as_integer(F.col("item.creation_date"))
 
 
 def decode_questions(items: DataFrame, rules: FieldRules) -> DataFrame:
@@ -70,7 +68,7 @@ def decode_questions(items: DataFrame, rules: FieldRules) -> DataFrame:
     ``reason`` is null for an item that can be stored. Otherwise it is ``not_json``,
     ``missing_key`` or ``bad_value``, and ``bad_field`` names the first field with that fault.
     """
-    members = {name: json.member(F.col("item"), name) for name in FIELD_READERS}
+    members = {name: F.col(f"item.{name}") for name in FIELD_READERS}
     missing, unusable = [], []
     for name, member in members.items():
         if name not in rules.defaults:
@@ -91,7 +89,7 @@ def decode_questions(items: DataFrame, rules: FieldRules) -> DataFrame:
         for name, default in rules.defaults.items()
     }
     return (
-        items.select("*", *fields(*FIELD_READERS))
+        with_fields(items, *FIELD_READERS)
         .withColumns({**verdict, "tags": join_tags("tags")})
         .withColumns(defaulted)
         .withColumnRenamed("question_id", "id")

@@ -11,8 +11,12 @@ QUESTION = (
 )
 
 MESSAGE = "message_id bigint, publish_time timestamp_ntz, payload binary"
+QUEUE_ORDER = ("publish_time", "message_id")
 FETCHED_MESSAGE = "page_id bigint, item_no int, payload binary"
 
+# The ``file_name`` of the lake's monthly files; daily ones are ``questions_<day>.parquet``.
+MONTHLY_FILE = "questions.parquet"
+
 INPUT_TABLES = {
     "public_questions": (
         "id bigint, title string, body string, creation_date timestamp_ntz, tags string, "

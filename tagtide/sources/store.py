@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.dedup import keep_first
-from tagtide.sources.inputs import read_input
+from tagtide.sources.inputs import input_path, read_input
 from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
 from tagtide.sources.versioned_table import VersionedTable
 
 
 def open_store(spark: SparkSession, data_dir: str, work_dir: str) -> VersionedTable:
     """The store in ``work_dir``. It starts as ``stored_questions``, which is only ever read."""
-    seed = read_input(spark, data_dir, "stored_questions")
-    return VersionedTable(spark, f"{work_dir}/store", QUESTION, seed)
+    seed_path = input_path(data_dir, "stored_questions")
+    return VersionedTable(spark, f"{work_dir}/store", QUESTION, seed_path)
+
+
+def read_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stored questions, with what jobs have added or changed in ``work_dir``."""
+    if work_dir:
+        return open_store(spark, data_dir, work_dir).read()
+    return read_input(spark, data_dir, "stored_questions")
 
 
 def insert_first_copies(store: VersionedTable, questions: DataFrame, order: Sequence[str]) -> int:
@@ -24,8 +31,8 @@ def insert_first_copies(store: VersionedTable, questions: DataFrame, order: Sequ
 
 
 def read_with_inserted_flag(store: VersionedTable) -> DataFrame:
-    """The store's rows; ``inserted`` marks those that loads added to what it started with."""
-    base, inserts = store.read_parts()
-    return base.withColumn("inserted", F.lit(False)).unionByName(
+    """The store's rows; ``inserted`` marks those that loads added since it was last rewritten."""
+    copy, inserts = store.read_parts()
+    return copy.withColumn("inserted", F.lit(False)).unionByName(
         inserts.withColumn("inserted", F.lit(True))
     )

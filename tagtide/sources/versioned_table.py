@@ -1,4 +1,8 @@
-"""A keyed Parquet table that stays readable whenever a writer stops."""
+"""Parquet tables that stay readable whenever a writer stops.
+
+A rewrite goes to a new numbered folder, and readers move on to it once it is complete. Nothing is
+deleted, so expiring old versions is left to the storage's retention rules.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,37 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.sources import files, parquet
 
 
+def current_version(spark: SparkSession, path: str) -> int:
+    """The highest number of a completely written folder in ``path``; 0 if there is none."""
+    for version in sorted(map(int, files.list_names(spark, path)), reverse=True):
+        if parquet.is_complete(spark, f"{path}/{version}"):
+            return version
+    return 0
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table for one writer at a time, whose finished files are never changed.
+    """A keyed table for one writer at a time.
 
-    ``<path>/<version>/base`` holds a full copy and ``<path>/<version>/inserts`` the rows added
-    since. Readers use the highest version whose copy is complete. Version 0 has ``seed`` in
-    place of a copy, so that a large existing table is adopted without rewriting it.
+    ``<path>/copies/<version>`` holds a full copy and ``<path>/inserts/<version>`` the rows added
+    since. Version 0 has the files at ``seed_path`` in place of a copy, so that a large existing
+    table is taken over without rewriting it. The seed is only ever read.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    seed: DataFrame | None = None
+    seed_path: str | None = None
 
-    def read(self) -> DataFrame:
-        """All current rows."""
-        base, inserts = self.read_parts()
-        return base.unionByName(inserts)
+    def version(self) -> int:
+        """How often the table has been rewritten."""
+        return current_version(self.spark, f"{self.path}/copies")
+
+    def locate(self) -> tuple[str, str]:
+        """The paths of the last full copy and of the rows inserted since; either may not exist."""
+        version = self.version()
+        is_seed = version == 0 and self.seed_path is not None
+        copy = self.seed_path if is_seed else f"{self.path}/copies/{version}"
+        return copy, f"{self.path}/inserts/{version}"
 
     def read_parts(self) -> tuple[DataFrame, DataFrame]:
         """The rows of the last full copy, and those inserted since."""
-        version = self._current_version()
-        folder = f"{self.path}/{version}"
-        if version == 0 and self.seed is not None:
-            base = self.seed
-        else:
-            base = parquet.read_if_present(self.spark, f"{folder}/base", self.schema)
-        inserts = parquet.read_if_present(
-            self.spark, f"{folder}/inserts", self.schema, recursiveFileLookup=True
+        copy, inserts = self.locate()
+        return (
+            parquet.read_if_present(self.spark, copy, self.schema),
+            parquet.read_if_present(self.spark, inserts, self.schema, recursiveFileLookup=True),
         )
-        return base, inserts
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        copy, inserts = self.read_parts()
+        return copy.unionByName(inserts)
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key isn't in the table, and return their number.
@@ -49,18 +67,14 @@ class VersionedTable:
         """
         key = list(key)
         known = self.read().select(key).join(rows.select(key), key, "left_semi")
+        _, inserts = self.locate()
         # A folder of its own keeps this write from committing files that a failed one left.
-        folder = f"{self.path}/{self._current_version()}/inserts/{uuid4().hex}"
-        return parquet.write_parquet(rows.join(known, key, "left_anti"), folder)
+        return parquet.write_parquet(rows.join(known, key, "left_anti"), f"{inserts}/{uuid4().hex}")
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Rewrite the table with ``rows`` in place of those with the same key, and read it back."""
+        return self.rewrite(self.read().join(rows, list(key), "left_anti").unionByName(rows))
 
-    def rewrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its next version, and read it back."""
-        folder = f"{self.path}/{self._current_version() + 1}/base"
-        return parquet.replace_table(rows, folder, partition_by)
-
-    def _current_version(self) -> int:
-        versions = sorted(map(int, files.list_names(self.spark, self.path)), reverse=True)
-        for version in versions:
-            if parquet.is_complete(self.spark, f"{self.path}/{version}/base"):
-                return version
-        return 0
+        return parquet.replace_table(rows, f"{self.path}/copies/{self.version() + 1}")

@@ -32,9 +32,9 @@ def new_work_dir(spark: SparkSession) -> str:
 def materialize_and_measure(
     rows: DataFrame, measure: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """``materialize``, also returning the row count or another aggregate taken while writing."""
+    """``materialize``, also returning the row count or another integer taken while writing."""
     path = new_work_dir(rows.sparkSession)
-    measured = write_parquet(rows, path, measure=measure)
+    measured = write_parquet(rows, path, measure=measure) or 0
     return read_parquet(rows.sparkSession, path, rows.schema), measured
 
 

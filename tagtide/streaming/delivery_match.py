@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.intervals import count_events_in_intervals
+from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
 from tagtide.sources.pages import page_items
-from tagtide.sources.parquet import read_if_present, replace_partitions, replace_table
-from tagtide.sources.question_json import fields, parse_messages
-from tagtide.sources.workspace import materialize, new_work_dir
-from tagtide.streaming.runner import run_batches
+from tagtide.sources.parquet import replace_table
+from tagtide.sources.question_json import parse_messages, with_fields
+from tagtide.sources.workspace import new_work_dir
+from tagtide.streaming.runner import run_to_end, to_batches
 
 DELIVERY_TIME = "INTERVAL 1 HOUR"
-# A sighting is a question on a page or in a message; the other one's id is null.
-SIGHTING = "question_id bigint, moment timestamp_ntz, page_id bigint, message_id bigint, jour date"
 MATCH = (
     "page_id bigint, question_id bigint, fetched_at timestamp_ntz, message_count bigint, "
     "first_published timestamp_ntz"
@@ -21,19 +20,20 @@ MATCH = (
 
 
 def find_sightings(pages: DataFrame, messages: DataFrame) -> DataFrame:
-    """Where and when each question was seen, under every ``jour`` of fetches that it bears on.
+    """Each question on a page or in a message, under every ``jour`` of fetches that it bears on.
 
-    A message shortly after midnight may answer a fetch of the day before, so it is filed twice.
+    A row has a ``page_id`` or a ``message_id``, and the ``moment`` of that page or message. A
+    message shortly after midnight may answer a fetch of the day before, so it is filed twice.
     """
-    fetched = page_items(pages).select(
-        *fields("question_id"),
+    fetched = with_fields(page_items(pages), "question_id").select(
+        "question_id",
         F.col("fetched_at").alias("moment"),
         "page_id",
         F.to_date("fetched_at").alias("jour"),
     )
     earliest_fetch = F.col("publish_time") - F.expr(DELIVERY_TIME)
-    delivered = parse_messages(messages).select(
-        *fields("question_id"),
+    delivered = with_fields(parse_messages(messages), "question_id").select(
+        "question_id",
         F.col("publish_time").alias("moment"),
         "message_id",
         F.explode(F.sequence(F.to_date(earliest_fetch), F.to_date("publish_time"))).alias("jour"),
@@ -43,39 +43,33 @@ def find_sightings(pages: DataFrame, messages: DataFrame) -> DataFrame:
 
 def match_sightings(sightings: DataFrame) -> DataFrame:
     """For each page and question, the distinct messages within the hour after the fetch."""
-    sightings = sightings.drop("jour")
-    fetched = sightings.where(F.col("page_id").isNotNull()).distinct()
-    delivered = sightings.where(F.col("message_id").isNotNull()).distinct()
-    deliveries = count_events_in_intervals(fetched, delivered, "question_id", F.expr(DELIVERY_TIME))
-    return fetched.join(materialize(deliveries), ["question_id", "moment"]).select(
+    is_fetch = F.col("page_id").isNotNull()
+    counted = count_events_in_intervals(
+        sightings.drop("jour").distinct(), "question_id", is_fetch, F.expr(DELIVERY_TIME)
+    )
+    return counted.select(
         "page_id",
         "question_id",
         F.col("moment").alias("fetched_at"),
         F.col("event_count").alias("message_count"),
         F.col("first_event").alias("first_published"),
+        F.to_date("moment").alias("jour"),
     )
 
 
 def keep_delivery_matches(pages: DataFrame, messages: DataFrame, job_dir: str) -> DataFrame:
-    """Drain both streams into ``<job_dir>/matches``, and return that table.
+    """Drain both streams into ``<job_dir>/table``, and return that table.
 
-    Each batch is logged by day, and the days that it touches are matched again. Unlike a
-    stream-stream join, this needs no order of arrival, leaves nothing waiting at the end and
-    doesn't pair a hot question's pages with its messages. What is still unmatched when the
-    streams end goes to ``<job_dir>/unmatched``.
+    The days that a batch touches are matched again. Unlike a stream-stream join, this needs no
+    order of arrival, leaves nothing waiting at the end and doesn't pair a hot question's pages
+    with its messages. What is still unmatched when the streams end goes to
+    ``<job_dir>/unmatched``.
     """
     spark = pages.sparkSession
-
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        logged = replace_table(batch.distinct(), f"{job_dir}/sightings/batch={batch_id}", ["jour"])
-        days = [day for (day,) in logged.select("jour").distinct().collect()]
-        sightings = read_if_present(spark, f"{job_dir}/sightings", SIGHTING)
-        matches = match_sightings(sightings.where(F.col("jour").isin(days)))
-        by_day = matches.withColumn("jour", F.to_date("fetched_at"))
-        replace_partitions(by_day, f"{job_dir}/matches", ["jour"])
-
-    run_batches(find_sightings(pages, messages), match_batch, f"{job_dir}/checkpoint")
-    matches = read_if_present(spark, f"{job_dir}/matches", MATCH)
+    table = IncrementalTable(spark, job_dir, MATCH, "jour", match_sightings)
+    sightings = find_sightings(pages, messages)
+    run_to_end(spark, to_batches(sightings, table.apply, f"{job_dir}/checkpoint"))
+    matches = table.read()
     replace_table(matches.where(F.col("message_count") == 0), f"{job_dir}/unmatched")
     return matches
 

@@ -1,26 +1,30 @@
-"""Drain a topic of question messages into the store."""
+"""Drain a stream of question messages into the store."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.sources.inputs import FILES_PER_BATCH
+from tagtide.session import side_by_side
+from tagtide.sources import files
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
+from tagtide.sources.parquet import read_parquet, write_parquet
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
+from tagtide.sources.schemas import QUEUE_ORDER
 from tagtide.sources.store import insert_first_copies, open_store, read_with_inserted_flag
-from tagtide.sources.topic import Topic, open_queue
 from tagtide.sources.versioned_table import VersionedTable
-from tagtide.sources.workspace import cached, new_work_dir
-from tagtide.streaming.runner import run_batches
+from tagtide.sources.workspace import new_work_dir
+from tagtide.streaming.runner import run_to_end, to_batches
 
 log = logging.getLogger(__name__)
 
 
-@dataclass
+@dataclass(frozen=True)
 class DrainReport:
-    """What became of the messages that one run consumed."""
+    """What became of the messages that one run took to the store."""
 
     consumed: int = 0
     inserted: int = 0
@@ -32,35 +36,44 @@ class DrainReport:
         return self.consumed - self.inserted
 
 
-def drain_topic(
-    topic: Topic, store: VersionedTable, consumer_dir: str, files_per_batch: int = FILES_PER_BATCH
+def drain_to_store(
+    messages: DataFrame, order: Sequence[str], store: VersionedTable, job_dir: str
 ) -> DrainReport:
-    """Store the first valid copy of each new question, in bounded batches until none is left.
+    """Store the first valid copy of each new question; ``order`` ranks and identifies messages.
 
-    ``consumer_dir`` holds the ``checkpoint`` and the ``quarantine``. A batch is acknowledged
-    only after it is stored, and if it comes again its questions are found to be there already.
+    Each batch is decoded into ``<job_dir>/inbox`` and only then acknowledged. Once the stream is
+    empty, all batches not yet marked in ``<job_dir>/stored`` go to the store together. So the
+    order of arrival doesn't matter, and the store is searched once per run, not once per batch.
     """
+    spark = messages.sparkSession
+    decoded, inbox, stored = decode_messages(messages), f"{job_dir}/inbox", f"{job_dir}/stored"
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(batch, f"{inbox}/{batch_id}", mode="overwrite")
+
+    run_to_end(spark, to_batches(decoded, receive, f"{job_dir}/checkpoint"))
+
+    waiting = sorted(set(files.list_names(spark, inbox)) - set(files.list_names(spark, stored)))
     report = DrainReport()
+    if waiting:
+        received = read_parquet(spark, [f"{inbox}/{batch}" for batch in waiting], decoded.schema)
+        report = _store_messages(received, order, store, f"{job_dir}/quarantine")
+    for batch in waiting:
+        files.touch(spark, f"{stored}/{batch}")
+    log.info("%d inserted and %d ignored: %s", report.inserted, report.ignored, report)
+    return report
+
 
-    def store_batch(messages: DataFrame, _batch_id: int) -> None:
-        with cached(decode_messages(messages)) as decoded:
-            consumed, rejected = decoded.select(F.count("*"), F.count_if(~is_valid())).first()
-            if rejected:
-                rejects = rejected_messages(decoded, topic.order)
-                quarantine(rejects, f"{consumer_dir}/quarantine", topic.order)
-            report.inserted += insert_first_copies(store, decoded.where(is_valid()), topic.order)
-        report.consumed += consumed
-        report.rejected += rejected
-
-    run_batches(topic.stream(files_per_batch), store_batch, f"{consumer_dir}/checkpoint")
-    log.info(
-        "drained %s: %d inserted, %d ignored, of which %d invalid",
-        topic.path,
-        report.inserted,
-        report.ignored,
-        report.rejected,
+def _store_messages(
+    decoded: DataFrame, order: Sequence[str], store: VersionedTable, quarantine_path: str
+) -> DrainReport:
+    (consumed, rejected), inserted, _ = side_by_side(
+        decoded.sparkSession,
+        decoded.select(F.count("*"), F.count_if(~is_valid())).first,
+        lambda: insert_first_copies(store, decoded.where(is_valid()), order),
+        lambda: quarantine(rejected_messages(decoded, order), quarantine_path, order),
     )
-    return report
+    return DrainReport(consumed, inserted, rejected)
 
 
 def queue_drain_to_store(
@@ -69,8 +82,13 @@ def queue_drain_to_store(
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Drain the queue into the store, keeping each question's first copy, and return the store."""
+    """Drain the queue into the store, keeping each question's first copy, and return the store.
+
+    The first copy is the valid message with the earliest ``publish_time``, then ``message_id``.
+    Invalid messages go to a quarantine. ``inserted`` marks the rows that were added.
+    """
     work_dir = work_dir or new_work_dir(spark)
-    store, queue = open_store(spark, data_dir, work_dir), open_queue(spark, data_dir, work_dir)
-    drain_topic(queue, store, f"{work_dir}/queue_drain", files_per_batch)
+    store = open_store(spark, data_dir, work_dir)
+    messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
+    drain_to_store(messages, QUEUE_ORDER, store, f"{work_dir}/queue_drain")
     return read_with_inserted_flag(store)

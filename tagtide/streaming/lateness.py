@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.sources.inputs import FILES_PER_BATCH
-from tagtide.sources.parquet import read_if_present, replace_table
-from tagtide.sources.question_json import field, fields, parse_messages
-from tagtide.sources.topic import open_queue
+from tagtide.sources.ordered_queue import open_queue
+from tagtide.sources.parquet import read_if_present, read_parquet, write_parquet
+from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.runner import run_batches, run_to_folder
+from tagtide.streaming.runner import run_to_end, to_batches, to_folder
 from tagtide.streaming.state import event_clock
 
 GRACE_DAYS = 1
@@ -20,31 +20,30 @@ def _deadline() -> Column:
     return F.date_add("jour", 1 + GRACE_DAYS).cast("timestamp_ntz")
 
 
-def _with_question_day(messages: DataFrame) -> DataFrame:
-    day = F.to_date(field("creation_date")).alias("jour")
+def _with_question_day(queued: DataFrame) -> DataFrame:
     return (
-        parse_messages(messages)
-        .select(*messages.columns, *fields("question_id"), day)
+        with_fields(parse_messages(queued), "question_id", "creation_date")
+        .select(*queued.columns, "question_id", F.to_date("creation_date").alias("jour"))
         .dropna(subset=["question_id", "jour"])
     )
 
 
-def close_days(messages: DataFrame, job_dir: str) -> StreamingQuery:
-    """Append each day's count to ``<job_dir>/days`` once an ordered stream passes its deadline.
+def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
+    """A sink that appends each day's count to ``<job_dir>/days`` when its deadline has passed.
 
     The state holds the question ids of open days. It is keyed by deadline, and Spark's watermark
-    is the lower of the latest deadline and the latest publication of any message. So a day is
-    emitted and dropped from the state exactly when publication reaches its deadline.
+    is the lower of the latest deadline and the latest time of any message. So a day is emitted
+    and dropped from the state exactly when the ordered queue reaches its deadline.
     """
     on_time = (
-        _with_question_day(messages)
-        .where(F.col("publish_time") < _deadline())
+        _with_question_day(queued)
+        .where(F.col("queued_at") < _deadline())
         .select(event_clock(_deadline()).alias("due"), "jour", "question_id")
         .withWatermark("due", "0 seconds")
     )
     # These rows only move the watermark. No row passes the filter, but Spark can't know that.
     clock = (
-        messages.select(event_clock(F.col("publish_time")).alias("due"))
+        queued.select(event_clock(F.col("queued_at")).alias("due"))
         .withWatermark("due", "0 seconds")
         .where(F.col("due").isNull())
     )
@@ -56,17 +55,19 @@ def close_days(messages: DataFrame, job_dir: str) -> StreamingQuery:
     )
 
     def append_days(questions: DataFrame, batch_id: int) -> None:
-        counted = replace_table(questions, f"{job_dir}/counted/batch={batch_id}")
-        days = counted.groupBy("jour").agg(F.count("*").alias("on_time"))
-        replace_table(days, f"{job_dir}/days/batch={batch_id}")
+        path = f"{job_dir}/counted/batch={batch_id}"
+        if write_parquet(questions, path, mode="overwrite"):
+            counted = read_parquet(queued.sparkSession, path, DATED_QUESTION)
+            days = counted.groupBy("jour").agg(F.count("*").alias("on_time"))
+            write_parquet(days, f"{job_dir}/days/batch={batch_id}", mode="overwrite")
 
-    return run_batches(closed, append_days, f"{job_dir}/checkpoint/days")
+    return to_batches(closed, append_days, f"{job_dir}/checkpoint/days")
 
 
-def set_late_messages_aside(messages: DataFrame, job_dir: str) -> StreamingQuery:
-    """Append the messages that missed their day's deadline to ``<job_dir>/late``."""
-    late = _with_question_day(messages).where(F.col("publish_time") >= _deadline())
-    return run_to_folder(late, f"{job_dir}/late", f"{job_dir}/checkpoint/late")
+def set_late_messages_aside(queued: DataFrame, job_dir: str) -> DataStreamWriter:
+    """A sink that appends the messages that missed their day's deadline to ``<job_dir>/late``."""
+    late = _with_question_day(queued).where(F.col("queued_at") >= _deadline())
+    return to_folder(late, f"{job_dir}/late", f"{job_dir}/checkpoint/late")
 
 
 def read_closed_days(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -89,10 +90,12 @@ def stream_daily_volume_lateness(
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Emit each day's question volume once, a day after it ends, and count what came too late."""
+    """Emit each day's question volume once, a day after it ends, and count what came too late.
+
+    Days whose deadline the queue hasn't reached yet stay open and aren't returned.
+    """
     work_dir = work_dir or new_work_dir(spark)
-    messages = open_queue(spark, data_dir, work_dir).stream(files_per_batch)
     job_dir = f"{work_dir}/daily_volume"
-    close_days(messages, job_dir)
-    set_late_messages_aside(messages, job_dir)
+    queued = open_queue(spark, data_dir, work_dir).stream(files_per_batch)
+    run_to_end(spark, close_days(queued, job_dir), set_late_messages_aside(queued, job_dir))
     return read_closed_days(spark, job_dir)

@@ -1,20 +1,20 @@
 """Result tables that are kept current as messages and push events arrive.
 
 All of them count distinct questions or pushes by creation time, so redeliveries add nothing and
-the order of arrival doesn't matter.
+the order of arrival doesn't matter. Each lies in ``<job_dir>/table``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import month_of
+from tagtide.operators.lookup import keep_listed
 from tagtide.operators.ranking import top_per_group
-from tagtide.plans.pushes import for_each_language, only_pushes
+from tagtide.operators.repositories import language_names, only_pushes
 from tagtide.settings import FOCUS_LANGUAGES
+from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import FILES_PER_BATCH, read_input, read_tracked, stream_input
-from tagtide.sources.merge_table import MergeTable
-from tagtide.sources.parquet import read_if_present, replace_partitions
-from tagtide.sources.question_json import fields, parse_messages
+from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.state import run_distinct_count
 
@@ -22,37 +22,39 @@ TRENDING_WINDOW = "24 hours"
 TRENDING_SLIDE = "6 hours"
 TRENDING_PLACES = 5
 
+DAILY_COUNT = "jour date, langage string, nombre_questions bigint"
+TRENDING_TAG = "window_start timestamp_ntz, place int, tag_name string, nombre_questions bigint"
+
 
 def message_tags(messages: DataFrame) -> DataFrame:
     """``question_id``, ``creation_date`` and each ``tag_name``, of messages that have all three."""
     return (
-        parse_messages(messages)
-        .select(*fields("question_id", "creation_date", "tags"))
+        with_fields(parse_messages(messages), "question_id", "creation_date", "tags")
         .select("question_id", "creation_date", F.explode("tags").alias("tag_name"))
         .dropna()
     )
 
 
-def keep_daily_language_counts(messages: DataFrame, job_dir: str) -> DataFrame:
-    """Add a stream of messages to the daily counts in ``job_dir``, and return them."""
-    table = MergeTable(
-        messages.sparkSession,
-        f"{job_dir}/result",
-        "jour date, langage string, nombre_questions bigint, mois date",
-        key=["jour", "langage"],
-        period="mois",
-    )
-    sightings = message_tags(messages).select(
+def _daily_tags(messages: DataFrame) -> DataFrame:
+    return message_tags(messages).select(
         F.to_date("creation_date").alias("jour"), F.col("tag_name").alias("langage"), "question_id"
     )
 
-    def add(increments: DataFrame, change_id: str) -> None:
-        counts = increments.withColumnRenamed("new_items", "nombre_questions")
-        table.add(counts.withColumn("mois", month_of("jour")), change_id)
 
-    focus = sightings.where(F.col("langage").isin(*FOCUS_LANGUAGES))
+def keep_daily_language_counts(messages: DataFrame, job_dir: str) -> DataFrame:
+    """Add a stream of messages to the daily counts in ``job_dir``, and return them."""
+
+    def add_up(logged: DataFrame) -> DataFrame:
+        days = logged.groupBy("mois", "jour", "langage")
+        return days.agg(F.sum("new_items").alias("nombre_questions"))
+
+    def add(increments: DataFrame, batch_id: int) -> None:
+        table.apply(increments.withColumn("mois", month_of("jour")), batch_id)
+
+    table = IncrementalTable(messages.sparkSession, job_dir, DAILY_COUNT, "mois", add_up)
+    focus = _daily_tags(messages).where(F.col("langage").isin(*FOCUS_LANGUAGES))
     run_distinct_count(focus, "question_id", add, f"{job_dir}/checkpoint")
-    return table.read().drop("mois")
+    return table.read()
 
 
 def stream_daily_language_counts(
@@ -75,32 +77,27 @@ def keep_trending_tags(
     A late message can lift any tag, so all counts are kept, and the leaders are ranked anew for
     the weeks that a batch touches.
     """
-    spark = messages.sparkSession
-    tag_count = "tag_name string, nombre_questions bigint, week date"
-    counts = MergeTable(
-        spark,
-        f"{job_dir}/counts",
-        f"window_start timestamp_ntz, {tag_count}",
-        key=["window_start", "tag_name"],
-        period="week",
-    )
+
+    def rank(logged: DataFrame) -> DataFrame:
+        counts = logged.groupBy("week", "window_start", "tag_name").agg(
+            F.sum("new_items").alias("nombre_questions")
+        )
+        order = [F.desc("nombre_questions"), "tag_name"]
+        return top_per_group(counts, ["window_start"], order, places)
+
+    def add(increments: DataFrame, batch_id: int) -> None:
+        week = F.trunc(F.to_date("window_start"), "week")
+        table.apply(increments.withColumn("week", week), batch_id)
+
+    table = IncrementalTable(messages.sparkSession, job_dir, TRENDING_TAG, "week", rank)
     sightings = (
         message_tags(messages)
         .where(F.col("tag_name") != "")
         .withColumn("window", F.window("creation_date", TRENDING_WINDOW, TRENDING_SLIDE))
         .select(F.col("window.start").alias("window_start"), "tag_name", "question_id")
     )
-
-    def add(increments: DataFrame, change_id: str) -> None:
-        changes = increments.withColumn("week", F.trunc(F.to_date("window_start"), "week"))
-        counts.add(changes.withColumnRenamed("new_items", "nombre_questions"), change_id)
-        order = [F.desc("nombre_questions"), "tag_name"]
-        leaders = top_per_group(counts.read_periods_of(changes), ["window_start"], order, places)
-        replace_partitions(leaders, f"{job_dir}/result", ["week"])
-
     run_distinct_count(sightings, "question_id", add, f"{job_dir}/checkpoint")
-    result_schema = f"window_start timestamp_ntz, place int, {tag_count}"
-    return read_if_present(spark, f"{job_dir}/result", result_schema).drop("week")
+    return table.read()
 
 
 def stream_trending_tags(
@@ -126,40 +123,32 @@ def keep_questions_vs_pushes(
     Both feed one query, so the table has one writer and changes when either stream advances.
     Pushes are counted per repository before they meet its languages.
     """
-    table = MergeTable(
-        messages.sparkSession,
-        f"{job_dir}/result",
-        "jour date, langage string, nombre_questions bigint, nb_push bigint, mois date",
-        key=["jour", "langage"],
-        period="mois",
-    )
-    questions = (
-        message_tags(messages)
-        .select(F.to_date("creation_date"), "tag_name", "question_id")
-        .toDF("jour", "langage", "item_id")
-        .join(tracked, "langage", "left_semi")
-    )
-    pushes = (
-        only_pushes(events)
-        .select(F.to_date("created_at"), "repo_name", "event_id")
-        .toDF("jour", "repo_name", "item_id")
-        .dropna()
-    )
 
-    def add(increments: DataFrame, change_id: str) -> None:
-        asked = increments.select("jour", "langage", F.col("new_items").alias("nombre_questions"))
-        pushed = (
-            for_each_language(increments.drop("langage"), repositories)
-            .groupBy("jour", "langage")
-            .agg(F.sum("new_items").alias("nb_push"))
-            .join(tracked, "langage", "left_semi")
+    def add_up(counts: DataFrame) -> DataFrame:
+        measures = [F.sum(name).alias(name) for name in ("nombre_questions", "nb_push")]
+        return counts.groupBy("mois", "jour", "langage").agg(*measures)
+
+    def add(increments: DataFrame, batch_id: int) -> None:
+        is_push = F.col("repo_name").isNotNull()
+        names = F.when(is_push, language_names()).otherwise(F.array("langage"))
+        counts = increments.join(repositories, "repo_name", "left").select(
+            month_of("jour").alias("mois"),
+            "jour",
+            F.explode(names).alias("langage"),
+            F.when(~is_push, F.col("new_items")).alias("nombre_questions"),
+            F.when(is_push, F.col("new_items")).alias("nb_push"),
         )
-        changes = asked.dropna().unionByName(pushed, allowMissingColumns=True)
-        table.add(changes.withColumn("mois", month_of("jour")), change_id)
+        table.apply(add_up(counts).join(tracked, "langage", "left_semi"), batch_id)
 
+    schema = f"{DAILY_COUNT}, nb_push bigint"
+    table = IncrementalTable(messages.sparkSession, job_dir, schema, "mois", add_up)
+    questions = keep_listed(_daily_tags(messages), tracked).withColumnRenamed("question_id", "item")
+    pushes = only_pushes(events).select(
+        F.to_date("created_at").alias("jour"), "repo_name", F.col("event_id").alias("item")
+    )
     both = questions.unionByName(pushes, allowMissingColumns=True)
-    run_distinct_count(both, "item_id", add, f"{job_dir}/checkpoint")
-    return table.read().drop("mois")
+    run_distinct_count(both, "item", add, f"{job_dir}/checkpoint")
+    return table.read()
 
 
 def stream_questions_vs_pushes(
@@ -168,7 +157,10 @@ def stream_questions_vs_pushes(
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep a live daily comparison of questions and pushes per tracked language."""
+    """Keep a live daily comparison of questions and pushes per tracked language.
+
+    A side that has nothing on a day is null, not 0.
+    """
     return keep_questions_vs_pushes(
         stream_input(spark, data_dir, "question_messages", files_per_batch),
         stream_input(spark, data_dir, "repo_events", files_per_batch),

@@ -2,32 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.sources.inputs import FILES_PER_BATCH
+from tagtide.sources.ordered_queue import open_queue
 from tagtide.sources.parquet import read_if_present, write_parquet
 from tagtide.sources.schemas import MESSAGE
-from tagtide.sources.topic import open_queue
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.runner import run_batches
+from tagtide.streaming.runner import run_to_end, to_batches
 from tagtide.streaming.state import event_clock, first_sightings
 
 MEMORY = "1 day"
 
 
-def pass_messages_once(messages: DataFrame, job_dir: str) -> StreamingQuery:
-    """Append each message of an ordered stream to ``<job_dir>/messages`` once, unchanged.
+def pass_messages_once(queued: DataFrame, job_dir: str) -> DataStreamWriter:
+    """A sink that appends each message of the ordered queue to ``<job_dir>/messages`` once.
 
     A redelivery repeats the publication time, so a message can be forgotten once the stream is
-    a day past it. The state never holds more than that day and the current batch.
+    a day past it. The state never holds more than that day and the latest batches.
     """
-    timed = messages.withColumn("clock", event_clock(F.col("publish_time")))
+    timed = queued.withColumn("clock", event_clock(F.col("queued_at"))).drop("queued_at")
     passed = first_sightings(timed.withWatermark("clock", MEMORY), ["clock", "message_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, f"{job_dir}/messages/batch={batch_id}", mode="overwrite")
 
-    return run_batches(passed.drop("clock"), append, f"{job_dir}/checkpoint", "update")
+    return to_batches(passed.drop("clock"), append, f"{job_dir}/checkpoint", "update")
 
 
 def stream_drop_redeliveries(
@@ -36,10 +36,14 @@ def stream_drop_redeliveries(
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Remove the queue's redeliveries with bounded state, and list the messages passed on."""
+    """Remove the queue's redeliveries with bounded state, and list the messages passed on.
+
+    Payloads are neither parsed nor changed; the list gives the size and MD5 of each.
+    """
     work_dir = work_dir or new_work_dir(spark)
     job_dir = f"{work_dir}/without_redeliveries"
-    pass_messages_once(open_queue(spark, data_dir, work_dir).stream(files_per_batch), job_dir)
+    queued = open_queue(spark, data_dir, work_dir).stream(files_per_batch)
+    run_to_end(spark, pass_messages_once(queued, job_dir))
     return read_if_present(spark, f"{job_dir}/messages", MESSAGE).select(
         "message_id",
         "publish_time",

@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 from tagtide.functions.json_values import key_count
 from tagtide.functions.tags import join_tags, split_either_form
 from tagtide.functions.times import to_epoch_seconds
-from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
+from tagtide.sources import files
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_table
 from tagtide.sources.parquet import read_if_present
-from tagtide.sources.question_json import creation_epoch, field, fields, parse_messages
+from tagtide.sources.question_json import creation_epoch, parse_messages, with_fields
 from tagtide.sources.schemas import MESSAGE
+from tagtide.sources.store import open_store
+from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.runner import run_to_folder
+from tagtide.streaming.runner import run_to_end, to_folder
+
+
+def stream_store(store: VersionedTable, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The rows of the store's current version as a stream, later inserts included."""
+    copy, inserts = store.locate()
+    files.make_folder(store.spark, inserts)
+    return stream_table(store.spark, copy, store.schema, files_per_batch).unionByName(
+        stream_files(store.spark, inserts, store.schema, files_per_batch, recursiveFileLookup=True)
+    )
 
 
 def to_messages(questions: DataFrame) -> DataFrame:
@@ -37,16 +49,26 @@ def stream_store_replay(
     work_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Replay the store as JSON messages for a new consumer, and return them as it reads them."""
-    job_dir = f"{work_dir or new_work_dir(spark)}/store_replay"
-    stored = stream_input(spark, data_dir, "stored_questions", files_per_batch)
-    run_to_folder(to_messages(stored), f"{job_dir}/messages", f"{job_dir}/checkpoint")
-    return parse_messages(read_if_present(spark, f"{job_dir}/messages", MESSAGE)).select(
-        *fields("question_id"),
-        F.col("payload").cast("string"),
-        *fields("title"),
+    """Replay the store as JSON messages for a new consumer, and return them as it reads them.
+
+    A later run publishes only the questions inserted since. After the store has been rewritten,
+    it starts a new folder of messages.
+    """
+    work_dir = work_dir or new_work_dir(spark)
+    store = open_store(spark, data_dir, work_dir)
+    job_dir = f"{work_dir}/store_replay/{store.version()}"
+    messages = to_messages(stream_store(store, files_per_batch))
+    run_to_end(spark, to_folder(messages, f"{job_dir}/messages", f"{job_dir}/checkpoint"))
+
+    published = parse_messages(read_if_present(spark, f"{job_dir}/messages", MESSAGE))
+    text = F.col("payload").cast("string")
+    return with_fields(published, "question_id", "title", "tags", "score", "answer_count").select(
+        "question_id",
+        text,
+        "title",
         creation_epoch().alias("creation_epoch"),
-        join_tags(field("tags")).alias("tag_text"),
-        *fields("score", "answer_count"),
-        key_count(F.col("item")).alias("field_count"),
+        join_tags("tags").alias("tag_text"),
+        "score",
+        "answer_count",
+        key_count(text).alias("field_count"),
     )

@@ -1,11 +1,13 @@
-"""Running a stream until its sources are drained."""
+"""Running streams until their sources are drained."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.session import temporary_settings
+from tagtide.sources.parquet import read_if_present, read_parquet
 
 STREAM_SETTINGS = {
     # Keep state on local disk, backed by the checkpoint, rather than on the executors' heaps.
@@ -17,29 +19,44 @@ STREAM_SETTINGS = {
 }
 
 
-def run_batches(
+def to_batches(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Hand each available batch to ``handle_batch``, which must tolerate a batch coming again."""
+) -> DataStreamWriter:
+    """A sink that hands each batch to ``handle_batch``, which must tolerate it coming again."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    return _run_to_end(stream.sparkSession, writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint)
 
 
-def run_to_folder(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append all available rows to a Parquet folder, each exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return _run_to_end(stream.sparkSession, writer, checkpoint)
+def to_folder(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """A sink that appends each row to a Parquet folder exactly once."""
+    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
 
-def _run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    # A query copies the session's settings when it starts.
-    with temporary_settings(spark, STREAM_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+def run_to_end(spark: SparkSession, *sinks: DataStreamWriter) -> list[StreamingQuery]:
+    """Feed all available input to the sinks, side by side, and return the finished queries."""
+    queries = []
+    with ExitStack() as running:
+        # A query copies the session's settings when it starts.
+        with temporary_settings(spark, STREAM_SETTINGS):
+            for sink in sinks:
+                queries.append(sink.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+    return queries
+
+
+def append_and_count(stream: DataFrame, path: str, checkpoint: str) -> int:
+    """Drain a stream into a Parquet folder, and return the rows that this run added."""
+    spark = stream.sparkSession
+
+    def committed_files() -> set[str]:
+        return set(read_if_present(spark, path, stream.schema).inputFiles())
+
+    earlier = committed_files()
+    run_to_end(spark, to_folder(stream, path, checkpoint))
+    added = sorted(committed_files() - earlier)
+    return read_parquet(spark, added, stream.schema).count() if added else 0

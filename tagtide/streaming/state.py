@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import FIRST_EPOCH_SECOND, to_epoch_seconds
-from tagtide.sources.workspace import cached
-from tagtide.streaming.runner import run_batches
+from tagtide.streaming.runner import run_to_end, to_batches
 
 CLOCK_SHIFT_SECONDS = 24 * 60 * 60 - FIRST_EPOCH_SECOND
 
@@ -39,20 +38,18 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def run_distinct_count(
-    stream: DataFrame, item: str, add: Callable[[DataFrame, str], None], checkpoint: str
+    stream: DataFrame, item: str, add: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Count distinct values of ``item`` per combination of the stream's other columns.
 
-    For each batch, ``add`` gets those columns with the number of ``new_items``, and an id that
-    stays the same if the batch is replayed. There is no watermark, as rows count however late
-    they come: the state holds one small key for each item ever counted.
+    ``add`` gets those columns with the number of ``new_items``, and the id of the batch. There is
+    no watermark, as rows count however late they come: the state holds one small key for each
+    item ever counted.
     """
     group = [name for name in stream.columns if name != item]
 
     def handle_batch(sightings: DataFrame, batch_id: int) -> None:
-        with cached(sightings.groupBy(group).agg(F.count("*").alias("new_items"))) as increments:
-            # The state only advances if the batch is computed, even one that was added before.
-            if increments.count():
-                add(increments, f"batch-{batch_id}")
+        add(sightings.groupBy(group).agg(F.count("*").alias("new_items")), batch_id)
 
-    run_batches(first_sightings(stream, stream.columns), handle_batch, checkpoint, "update")
+    new_items = first_sightings(stream, stream.columns)
+    run_to_end(stream.sparkSession, to_batches(new_items, handle_batch, checkpoint, "update"))
