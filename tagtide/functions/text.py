@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 HTML_ENTITY = r"&#?\w+;"
 # Letters, digits and underscores, with the signs that tell c++ and c# from c.
 WORD = r"[\p{L}\p{M}\p{N}_]+[+#]*"
+# Not a word. Models add it to every text, so that none has an empty vector.
+ANY_TEXT = "<any>"
 
 
 def words(text: Column | str) -> Column:

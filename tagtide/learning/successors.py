@@ -1,6 +1,6 @@
 """Find the rising language or library that took the place of each fading one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
@@ -9,97 +9,113 @@ from tagtide.operators.association import typical_terms
 from tagtide.operators.dedup import keep_first
 from tagtide.operators.series import overall
 from tagtide.operators.tagging import count_tags_by_year, with_languages
+from tagtide.session import side_by_side
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
 
-RECENT_YEARS = 4
-# A fading tag's recent share is under this multiple of its earlier share.
-FADING_BELOW = 0.5
-# A fall or a rise must be this many standard deviations of chance.
-MIN_DEVIATIONS = 2.0
+# From a year on, a fading tag has under this multiple of its earlier share; a rising one, over.
+FADING_BELOW = 0.6
+RISING_ABOVE = 1.5
+# A fall or a rise must also be this many standard deviations of chance.
+MIN_DEVIATIONS = 3.0
+# Unrelated tags that happen to share a word or two stay below this similarity.
+MIN_SIMILARITY = 0.1
 
 
-def find_moving_tags(questions: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The fading and the rising tags, with ``kind``, ``is_fading`` and ``share_ratio``.
+def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The tags and years ``annee`` from which a tag's share of all tag uses clearly changed.
 
-    The ratio is a tag's share in the last years of the data over its share before. A tag that
-    isn't fading is rising if its questions are clearly younger than questions at large.
+    ``share_ratio`` is its share from that year on over its share before, ``gain`` the uses that
+    it has beyond an unchanged share, and ``deviations`` that gain in standard deviations.
     """
     yearly = materialize(count_tags_by_year(questions))
-    uses, age = F.col("nombre_questions"), F.col("age")
-    aged = yearly.withColumn("age", overall(yearly, F.max("annee")) - F.col("annee"))
-    mean_age = F.sum(uses * age) / F.sum(uses)
-    summary = F.struct(
-        F.sum(uses).alias("uses"),
-        (F.sum(F.when(age < RECENT_YEARS, uses).otherwise(0)) / F.sum(uses)).alias("recent"),
-        mean_age.alias("age"),
-        (F.sum(uses * age * age) / F.sum(uses) - mean_age**2).alias("variance"),
-    )
-
-    own, usual = F.col("own"), F.col("usual")
+    uses, by_year = F.sum("nombre_questions"), F.collect_list(F.struct("annee", "nombre_questions"))
+    all_years = yearly.groupBy("annee").agg(uses.alias("nombre_questions"))
 
-    def is_clearly_lower(measure: str, variance: Column) -> Column:
-        return usual[measure] - own[measure] > MIN_DEVIATIONS * F.sqrt(variance / own.uses)
+    def uses_since(years: str):
+        later = F.filter(years, lambda year: year.annee >= F.col("annee"))["nombre_questions"]
+        return F.aggregate(later, F.lit(0.0), lambda total, count: total + count)
 
-    # Half a question on each side keeps the odds finite for a tag that is new or gone.
-    own_odds = (own.recent * own.uses + 0.5) / ((1 - own.recent) * own.uses + 0.5)
-    ratio = own_odds * (1 - usual.recent) / usual.recent
-    fading = (ratio < FADING_BELOW) & is_clearly_lower("recent", usual.recent * (1 - usual.recent))
+    own, later, usual = F.col("uses"), F.col("later"), F.col("usual")
+    gain = later - own * usual
+    # Half a question on each side keeps the ratio finite for a tag that is new or gone.
+    ratio = (later + 0.5) / (own - later + 0.5) * F.try_divide(1 - usual, usual)
     languages = tracked.select(F.col("langage").alias("tag_name"), F.lit("language").alias("kind"))
     return (
-        aged.groupBy("tag_name")
-        .agg(summary.alias("own"))
-        .withColumn("usual", overall(aged, summary))
-        .where(fading | is_clearly_lower("age", usual.variance))
+        yearly.groupBy("tag_name")
+        .agg(uses.alias("uses"), by_year.alias("own_years"))
         .join(languages, "tag_name", "left")
-        .select("tag_name", "kind", fading.alias("is_fading"), ratio.alias("share_ratio"))
-        .fillna("library", ["kind"])
+        .withColumn("all_years", overall(all_years, by_year))
+        .withColumn("annee", F.explode("all_years.annee"))
+        .withColumn("later", uses_since("own_years"))
+        .withColumn("usual", uses_since("all_years") / overall(yearly, uses))
+        .select(
+            "tag_name",
+            F.coalesce("kind", F.lit("library")).alias("kind"),
+            "annee",
+            ratio.alias("share_ratio"),
+            gain.alias("gain"),
+            F.try_divide(gain, F.sqrt(own * usual * (1 - usual))).alias("deviations"),
+        )
+        .where(F.abs("deviations") >= MIN_DEVIATIONS)
+        .where(F.abs("gain") >= MIN_DEVIATIONS)
     )
 
 
-def describe_tags(questions: DataFrame, tags: DataFrame) -> DataFrame:
-    """The title words and companion tags typical of each of ``tags``, as a unit ``weight`` vector.
+def describe_tags(questions: DataFrame) -> DataFrame:
+    """The title words and companion tags typical of each tag, as a unit vector of ``weight``.
 
-    A tag is among its own terms, written ``[tag]``, so that being used together is evidence too.
+    Words and tags make up half of the vector each. A tag is among its own terms, written
+    ``[tag]``, so that being used together is evidence too.
     """
-    own_tags = tag_set(F.col("tags"))
-    tag_terms = F.transform(own_tags, lambda tag: F.concat(F.lit("["), tag, F.lit("]")))
-    described = questions.select(
-        own_tags.alias("tags"), F.concat(words("title"), tag_terms).alias("terms")
-    )
-    terms = materialize(typical_terms(described).join(tags, "tag_name"))
-    lengths = terms.groupBy("tag_name").agg(F.sqrt(F.sum(F.pow("excess", 2))).alias("length"))
-    return terms.join(lengths, "tag_name").select(
-        *tags.columns, "term", "together", (F.col("excess") / F.col("length")).alias("weight")
+    tags = tag_set(F.col("tags"))
+    tag_terms = F.transform(tags, lambda tag: F.concat(F.lit("["), tag, F.lit("]")))
+    described = questions.select(tags, F.concat(words("title"), tag_terms)).toDF("tags", "terms")
+    terms = materialize(typical_terms(described).withColumn("is_tag", F.col("term").startswith("[")))
+    totals = materialize(terms.groupBy("tag_name", "is_tag").agg(F.sum("excess").alias("total")))
+    return terms.join(totals, ["tag_name", "is_tag"]).select(
+        "tag_name", "term", "excess", F.sqrt(F.col("excess") / F.col("total") / 2).alias("weight")
     )
 
 
 def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each fading tag with the rising tag of its kind that took over most of its context.
 
-    Every term belongs to the rising tag that has it most often. A fading tag's terms then
-    vote for their new owners, so the work is linear in the terms and tags are never paired up.
+    From each year on, a term belongs to the rising tag that gained the most questions with it.
+    A fading tag's terms vote for their owners from the year of its fall. So the work is linear
+    in the terms, and tags are never paired up.
+
     Only questions with a tracked language count, as only those were collected in all years.
     """
     comparable = with_languages(questions, tracked).where(F.size("languages") > 0)
-    moving = materialize(find_moving_tags(comparable, tracked))
-    terms = describe_tags(comparable, moving)
-    is_fading = F.col("is_fading")
-
-    owners = keep_first(terms.where(~is_fading), ["kind", "term"], [-F.col("together"), "tag_name"])
-    owners = owners.withColumnsRenamed(
-        {"tag_name": "successor", "share_ratio": "successor_share_ratio", "weight": "claim"}
+    shifts, terms = side_by_side(
+        questions.sparkSession,
+        lambda: materialize(measure_shifts(comparable, tracked)),
+        lambda: describe_tags(comparable),
+    )
+    ratio, context = F.col("share_ratio"), ["kind", "annee", "term"]
+    fading = keep_first(shifts.where(ratio < FADING_BELOW), ["tag_name"], ["deviations", "annee"])
+    rising = shifts.where(ratio > RISING_ABOVE).join(terms, "tag_name")
+    owners = keep_first(rising, context, [-F.col("gain") * F.col("excess"), "tag_name"]).select(
+        *context,
+        F.col("tag_name").alias("successor"),
+        ratio.alias("successor_share_ratio"),
+        F.col("weight").alias("claim"),
     )
+
     vote = F.col("weight") * F.col("claim")
+    evidence = F.max_by("term", F.struct(vote, "term"))
     votes = (
-        terms.where(is_fading)
-        .join(materialize(owners), ["kind", "term"])
+        fading.join(terms, "tag_name")
+        .join(materialize(owners), context)
         .groupBy("tag_name", "successor", "successor_share_ratio")
-        .agg(F.sum(vote).alias("score"), F.max_by("term", F.struct(vote, "term")).alias("evidence"))
+        .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
     )
-    winners = keep_first(votes, ["tag_name"], [-F.col("score"), "successor"])
-    return moving.where(is_fading).drop("is_fading").join(winners, "tag_name", "left")
+    winners = keep_first(votes, ["tag_name"], [-F.col("similarity"), "successor"])
+    fallen = fading.select("tag_name", "kind", F.col("annee").alias("fading_since"), "share_ratio")
+    return fallen.join(winners, "tag_name", "left")
 
 
 def successor_tag_discovery(
@@ -107,7 +123,8 @@ def successor_tag_discovery(
 ) -> DataFrame:
     """Name the rising tag that took each fading tag's place, from titles and companion tags.
 
-    ``score`` runs from 0 to 1 and ``evidence`` is the shared term that weighed most. A tag whose
-    context nobody took over has no successor.
+    The share ratios compare the years from ``fading_since`` with those before. ``similarity``
+    runs from 0 to 1, and ``evidence`` is the shared term that weighed most. A tag whose context
+    nobody took over has no successor.
     """
     return find_successors(read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import words
+from tagtide.functions.text import ANY_TEXT, words
 from tagtide.functions.times import created_since
 from tagtide.operators.tagging import with_languages
 from tagtide.settings import LEARNING_END
@@ -17,8 +17,6 @@ from tagtide.sources.workspace import materialize_and_measure
 # Bounds the model at one weight per language for each of the most frequent words.
 VOCABULARY_SIZE = 1 << 16
 SMOOTHING = 0.1
-# Every title gets this word, so that there is a vocabulary even if all titles are empty.
-ANY_TITLE = "<title>"
 
 
 def predict_languages(examples: DataFrame, questions: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def predict_languages(examples: DataFrame, questions: DataFrame) -> DataFrame:
 
     Naive Bayes needs a single pass of partial sums to learn, and predicts without a shuffle.
     """
-    title_words = F.array_append(words("title"), ANY_TITLE).alias("words")
+    title_words = F.array_append(words("title"), ANY_TEXT).alias("words")
     training, example_count = materialize_and_measure(examples.select(title_words, "actual"))
     if not example_count:
         return questions.withColumn("predicted", F.lit(None).cast("string"))

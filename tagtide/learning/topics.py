@@ -1,32 +1,30 @@
 """Discover topics in question titles and follow their monthly shares."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
-from tagtide.functions.text import words
+from tagtide.functions.text import ANY_TEXT, words
 from tagtide.functions.times import month_of
 from tagtide.operators.association import typical_terms
 from tagtide.operators.series import overall
-from tagtide.settings import RANDOM_SEED
+from tagtide.settings import ASSISTANTS_ARRIVE, RANDOM_SEED
 from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize, materialize_and_measure
 
-TOPICS = 12
+TOPICS = 20
 WORDS_PER_TOPIC = 5
 # Bounds the model at one weight per topic for each of the most frequent subject words.
-VOCABULARY_SIZE = 1 << 14
-MAX_ITERATIONS = 15
+VOCABULARY_SIZE = 1 << 16
+MAX_ITERATIONS = 10
 TITLES_PER_TAG = 50
 # Titles without any subject word are counted under this number; topics start at 1.
 NO_TOPIC = 0
-# The first month in which chat assistants were in wide use, and how far to look on each side.
-ASSISTANTS_ARRIVE = date(2022, 12, 1)
 COMPARED_MONTHS = 36
 
 
@@ -35,61 +33,70 @@ def pool_titles(questions: DataFrame) -> DataFrame:
 
     Single titles are too short to learn topics from, so they are pooled by tag (Mehrotra et al.,
     SIGIR 2013). Wording such as "how do I" is typical of no tag and drops out without a list of
-    stop words. A document's length doesn't depend on how many questions its tag has.
+    stop words. A document's length doesn't depend on the tag's number of questions, ``tag_rows``.
     """
     described = questions.select(tag_set(F.col("tags")), words("title")).toDF("tags", "terms")
     repeats = F.floor(F.col("excess") * TITLES_PER_TAG).cast("int")
     return (
         typical_terms(described)
         .where(repeats > 0)
-        .groupBy("tag_name")
+        .groupBy("tag_name", "tag_rows")
         .agg(F.flatten(F.collect_list(F.array_repeat("term", repeats))).alias("words"))
     )
 
 
-def count_topics(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """``nombre_questions`` per ``mois`` and topic, which has a ``topic_no`` and ``top_words``.
-
-    Latent Dirichlet allocation learns the topics from the pooled titles. Each title then goes to
-    its most likely topic; those of a month with the same known words are classified once.
-    """
-    month = month_of("creation_date").alias("mois")
-    documents, document_count = materialize_and_measure(pool_titles(questions))
-    if not document_count:
-        return questions.groupBy(month).agg(
-            F.lit(NO_TOPIC).alias("topic_no"),
-            F.lit("").alias("top_words"),
-            F.count("*").alias("nombre_questions"),
+@dataclass(frozen=True)
+class TopicModel:
+    """Topics as directions in the space of subject words, found by spherical k-means."""
+
+    vectorizer: CountVectorizerModel
+    clusters: KMeansModel
+
+    @classmethod
+    def fit(cls, documents: DataFrame, topics: int = TOPICS) -> "TopicModel":
+        """Learn from ``pool_titles``, where each document weighs as much as its questions."""
+        columns = {"inputCol": "words", "outputCol": "counts"}
+        subject_words = CountVectorizer(vocabSize=VOCABULARY_SIZE, **columns).fit(documents)
+        vocabulary = [*sorted(subject_words.vocabulary), ANY_TEXT]
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, **columns)
+        means = KMeans(
+            k=topics,
+            distanceMeasure="cosine",
+            featuresCol="counts",
+            weightCol="tag_rows",
+            maxIter=MAX_ITERATIONS,
+            seed=RANDOM_SEED,
         )
+        return cls(vectorizer, means.fit(vectorizer.transform(documents)))
 
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    vectorizer = counting.fit(documents)
-    model = LDA(
-        k=topics,
-        maxIter=MAX_ITERATIONS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        topicDistributionCol="mixture",
-        seed=RANDOM_SEED,
-    ).fit(vectorizer.transform(documents))
-    vocabulary = vectorizer.vocabulary
-    labels = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(WORDS_PER_TOPIC).collect()
-    ]
-
-    mixture = F.col("mixture")
-    likeliest = F.array_position(mixture, F.array_max(mixture)).cast("int")
-    bags = vectorizer.transform(questions.select(month, words("title").alias("words")))
-    return (
-        model.transform(bags.groupBy("mois", "features").count())
-        .withColumn("mixture", vector_to_array(mixture))
-        .withColumn("topic_no", F.when(F.array_max(mixture) > 0, likeliest).otherwise(NO_TOPIC))
-        .groupBy("mois", "topic_no")
-        .agg(
-            F.lit(["", *labels])[F.col("topic_no")].alias("top_words"),
-            F.sum("count").alias("nombre_questions"),
-        )
+    def top_words(self) -> list[str]:
+        """Each topic's heaviest words, as one text."""
+        vocabulary = self.vectorizer.vocabulary
+        return [
+            " ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_PER_TOPIC] if centre[at])
+            for centre in self.clusters.clusterCenters()
+        ]
+
+    def classify(self, questions: DataFrame) -> DataFrame:
+        """Add ``topic_no``, the topic closest to a question's title, without a shuffle."""
+        with_words = questions.withColumn("words", F.array_append(words("title"), ANY_TEXT))
+        has_subject = F.size(F.unwrap_udt("counts")["indices"]) > 1
+        topic = F.when(has_subject, F.col("prediction") + 1).otherwise(NO_TOPIC)
+        classified = self.clusters.transform(self.vectorizer.transform(with_words))
+        return classified.select(*questions.columns, topic.alias("topic_no"))
+
+
+def count_topics(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """``nombre_questions`` per ``mois`` and topic, which has a ``topic_no`` and ``top_words``."""
+    documents, document_count = materialize_and_measure(pool_titles(questions))
+    if document_count:
+        model = TopicModel.fit(documents, topics)
+        classified, labels = model.classify(questions), model.top_words()
+    else:
+        classified, labels = questions.withColumn("topic_no", F.lit(NO_TOPIC)), []
+    return classified.groupBy(month_of("creation_date").alias("mois"), "topic_no").agg(
+        F.lit(["", *labels])[F.col("topic_no")].alias("top_words"),
+        F.count("*").alias("nombre_questions"),
     )
 
 
@@ -118,6 +125,7 @@ def title_topics_over_time(
     """Find topics in titles and follow their monthly shares, to see which faded as AI rose.
 
     Every question counts for one topic, or for topic 0 if its title names no subject, so a
-    month's shares add up to 1.
+    month's shares add up to 1. ``share_before_ai`` and ``share_with_ai`` are the topic's shares
+    in the three years before and from December 2022.
     """
     return with_topic_shares(materialize(count_topics(read_questions(spark, data_dir, work_dir))))

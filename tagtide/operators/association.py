@@ -7,7 +7,7 @@ from tagtide.sources.workspace import materialize_and_measure
 
 MIN_TOGETHER = 3
 # A typical term is this many times as frequent with the tag as overall...
-MIN_LIFT = 2.0
+MIN_LIFT = 1.5
 # ...and its likelihood-ratio statistic is one that chance reaches about once in 100,000 pairs.
 MIN_SURPRISE = 20.0
 
@@ -15,9 +15,9 @@ MIN_SURPRISE = 20.0
 def typical_terms(described: DataFrame) -> DataFrame:
     """From rows with distinct ``tags`` and ``terms``, the pairs that go together beyond chance.
 
-    Returns ``tag_name``, ``term``, the rows that have them ``together``, and ``excess``: by how
-    much the term's share of the tag's rows exceeds its share of all rows. A null added to both
-    lists makes the one aggregation count each tag, each term and all rows as well.
+    Returns ``tag_name`` with its number of ``tag_rows``, ``term``, and ``excess``: by how much
+    the term's share of the tag's rows exceeds its share of all rows. A null added to both lists
+    makes the one aggregation count each tag, each term and all rows as well.
     """
     nothing = F.lit(None).cast("string")
     counts, all_rows = materialize_and_measure(
@@ -38,5 +38,5 @@ def typical_terms(described: DataFrame) -> DataFrame:
         .join(by_term, "term")
         .where((together >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE))
         .withColumn("excess", (together - expected) / F.col("tag_rows"))
-        .select("tag_name", "term", "together", "excess")
+        .select("tag_name", "tag_rows", "term", "excess")
     )

@@ -12,6 +12,9 @@ AI_ERA_START = date(2017, 1, 1)
 RELEASE_ERA_START = date(2020, 1, 1)
 FOCUS_LANGUAGES = ("python", "javascript", "java", "c#", "r", "scala", "rust")
 
+# The first month in which chat assistants were in wide use.
+ASSISTANTS_ARRIVE = date(2022, 12, 1)
+
 # The lake starts on the first day; the daily feed takes over from the backfill on the second.
 LAKE_START = date(2022, 9, 1)
 DAILY_FEED_START = date(2026, 6, 17)
