@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 from tagtide.jobs import JOBS
 from tagtide.session import build_session
+from tagtide.sources.workspace import disposable_scratch
 
 OPTION_HELP = {
     "data_dir": "folder with the input tables",
-    "work_dir": "folder for the job's tables and checkpoints; without it, a new one for each run",
+    "work_dir": "folder for tables and checkpoints; without it, the run is a trial that keeps none",
+    "old_path": "lake in the old layout",
+    "new_path": "new folder for the migrated lake",
     "as_of": "day to export, as YYYY-MM-DD",
     "first_day": "first day to export",
     "end_day": "first day not to export",
@@ -34,7 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _job_parameters(job):
             is_required = parameter.default is parameter.empty
             shows_default = not is_required and parameter.default is not None
@@ -52,13 +56,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job, and write or print its result."""
+    """Run the chosen job, write or print its result, and clear its scratch tables."""
     job = JOBS[options.job]
-    result = job(spark, *(getattr(options, parameter.name) for parameter in _job_parameters(job)))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=60)
+    arguments = [getattr(options, parameter.name) for parameter in _job_parameters(job)]
+    with disposable_scratch(spark):
+        result = job(spark, *arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

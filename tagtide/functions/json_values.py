@@ -78,9 +78,12 @@ def as_object_list(value: Column, keys: Iterable[str]) -> Column:
 
 def as_string_list(value: Column) -> Column:
     """A JSON list that holds only strings; it may be empty."""
-    strings_or_nulls = _as_type(value, "array<string>", "ARRAY<STRING>", "ARRAY<VOID>")
-    without_nulls = F.filter(F.array(strings_or_nulls), lambda found: F.forall(found, F.isnotnull))
-    return F.get(without_nulls, 0)
+    strings = F.try_variant_get(value, "$", "array<string>")
+    list_type = F.schema_of_variant(value)
+    # The type of a list says nothing about null elements, but they sort first.
+    return F.when(
+        list_type == "ARRAY<STRING>", F.when(F.sort_array(strings)[0].isNotNull(), strings)
+    ).when(F.array_size(strings) == 0, strings)
 
 
 def key_count(text: Column) -> Column:

@@ -3,7 +3,7 @@
 Nothing here depends on the session's time zone.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ LAST_EPOCH_SECOND = 253402300799
 
 
 def midnight(day: date) -> Column:
-    """The start of ``day`` as a constant, so that comparisons with it reach the Parquet scan."""
+    """The start of ``day``, as a constant."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
@@ -30,11 +30,6 @@ def created_between(first_day: date, end_day: date) -> Column:
     return created_since(first_day) & (F.col("creation_date") < midnight(end_day))
 
 
-def created_on(day: date) -> Column:
-    """Whether ``creation_date`` falls on ``day``."""
-    return created_between(day, day + timedelta(days=1))
-
-
 def created_in_year(year: int) -> Column:
     """Whether ``creation_date`` falls in the calendar year ``year``."""
     return created_between(date(year, 1, 1), date(year + 1, 1, 1))

@@ -63,6 +63,7 @@ JOBS = {
         quality.dedup_all_questions,
         quality.clean_language_by_month,
         quality.coverage_by_month,
+        quality.comparable_volume_by_month,
         language_trends.language_share_rank,
         language_trends.language_year_over_year,
         language_trends.language_fashion_cycles,
@@ -75,6 +76,7 @@ JOBS = {
         ai_impact.volume_trend_and_anomalies,
         questions_and_code.decline_diagnosis,
         questions_and_code.question_push_lag_correlation,
+        questions_and_code.questions_per_push,
         pushes.push_volume_by_month,
         pushes.push_activity_extend,
         pushes.push_volume_byte_weighted,
@@ -93,6 +95,7 @@ JOBS = {
         tag_graph.tag_centrality,
         tag_graph.tag_ecosystems,
         tag_graph.tag_language_attribution,
+        tag_graph.attributed_language_by_month,
         live_counts.stream_daily_language_counts,
         live_counts.stream_trending_tags,
         live_counts.stream_questions_vs_pushes,

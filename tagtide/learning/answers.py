@@ -11,7 +11,7 @@ from tagtide.functions.text import words
 from tagtide.functions.times import created_since
 from tagtide.settings import LEARNING_END
 from tagtide.sources.questions import read_dump
-from tagtide.sources.workspace import materialize, new_work_dir
+from tagtide.sources.workspace import cached, new_work_dir
 
 FEATURE_COUNT = 1 << 16
 # The weights' prior counts as this many questions, so it fades as the data grows.
@@ -51,16 +51,16 @@ def score_questions(examples: DataFrame, questions: DataFrame, model_path: str)
     fixed. Without examples of both outcomes, all questions get the smoothed share of answers.
     """
     label = F.col("answered").cast("double").alias("label")
-    training = materialize(_with_features(examples).select("features", label))
-    total, answered = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if answered in (0, total):
-        return questions.withColumn("probability", F.lit((answered + 1) / (total + 2)))
-    fitted = LogisticRegression(
-        regParam=PRIOR_STRENGTH / total,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(training)
+    with cached(_with_features(examples).select("features", label)) as training:
+        total, answered = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if answered in (0, total):
+            return questions.withColumn("probability", F.lit((answered + 1) / (total + 2)))
+        fitted = LogisticRegression(
+            regParam=PRIOR_STRENGTH / total,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+        ).fit(training)
     # A fresh model refers to its session, which can't always be sent to tasks. A loaded one can.
     fitted.write().overwrite().save(model_path)
     model = LogisticRegressionModel.load(model_path)

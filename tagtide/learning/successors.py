@@ -1,6 +1,6 @@
 """Find the rising language or library that took the place of each fading one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
@@ -33,7 +33,7 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     uses, by_year = F.sum("nombre_questions"), F.collect_list(F.struct("annee", "nombre_questions"))
     all_years = yearly.groupBy("annee").agg(uses.alias("nombre_questions"))
 
-    def uses_since(years: str):
+    def uses_since(years: str) -> Column:
         later = F.filter(years, lambda year: year.annee >= F.col("annee"))["nombre_questions"]
         return F.aggregate(later, F.lit(0.0), lambda total, count: total + count)
 
@@ -66,16 +66,22 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
 def describe_tags(questions: DataFrame) -> DataFrame:
     """The title words and companion tags typical of each tag, as a unit vector of ``weight``.
 
-    Words and tags make up half of the vector each. A tag is among its own terms, written
-    ``[tag]``, so that being used together is evidence too.
+    Words and tags make up half of the vector each, and terms that are rare elsewhere weigh more
+    than the language that many libraries share. A tag is among its own terms, written ``[tag]``,
+    so that being used together is evidence too.
     """
     tags = tag_set(F.col("tags"))
     tag_terms = F.transform(tags, lambda tag: F.concat(F.lit("["), tag, F.lit("]")))
     described = questions.select(tags, F.concat(words("title"), tag_terms)).toDF("tags", "terms")
-    terms = materialize(typical_terms(described).withColumn("is_tag", F.col("term").startswith("[")))
-    totals = materialize(terms.groupBy("tag_name", "is_tag").agg(F.sum("excess").alias("total")))
+    terms = materialize(
+        typical_terms(described).withColumns(
+            {"is_tag": F.col("term").startswith("["), "salience": F.col("excess") * F.log("lift")}
+        )
+    )
+    totals = materialize(terms.groupBy("tag_name", "is_tag").agg(F.sum("salience").alias("total")))
+    weight = F.sqrt(F.col("salience") / F.col("total") / 2)
     return terms.join(totals, ["tag_name", "is_tag"]).select(
-        "tag_name", "term", "excess", F.sqrt(F.col("excess") / F.col("total") / 2).alias("weight")
+        "tag_name", "term", "excess", weight.alias("weight")
     )
 
 

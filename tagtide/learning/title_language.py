@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +22,32 @@ SMOOTHING = 0.1
 def predict_languages(examples: DataFrame, questions: DataFrame) -> DataFrame:
     """Learn from the ``title`` and ``actual`` of ``examples``; add ``predicted`` to ``questions``.
 
-    Naive Bayes needs a single pass of partial sums to learn, and predicts without a shuffle.
+    Naive Bayes needs only how often each word goes with each language, so the titles are read
+    once and the model learns from those counts. It predicts without a shuffle.
     """
-    title_words = F.array_append(words("title"), ANY_TEXT).alias("words")
-    training, example_count = materialize_and_measure(examples.select(title_words, "actual"))
-    if not example_count:
+    title_words = F.array_append(words("title"), ANY_TEXT)
+    counts, pair_count = materialize_and_measure(
+        examples.select("actual", F.explode(title_words).alias("word"))
+        .groupBy("actual", "word")
+        .count()
+    )
+    if not pair_count:
         return questions.withColumn("predicted", F.lit(None).cast("string"))
+    by_use = counts.groupBy("word").agg(F.sum("count").alias("uses")).sort(F.desc("uses"), "word")
+    vocabulary = [row.word for row in by_use.take(VOCABULARY_SIZE)]
+    # Weighted by count, a language's prior is its number of words. Every title has ``ANY_TEXT``
+    # once, and that word's likelihood turns the prior into the number of titles.
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="actual", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+            NaiveBayes(smoothing=SMOOTHING, weightCol="count", probabilityCol=""),
         ]
-    ).fit(training)
+    ).fit(counts.withColumn("words", F.array("word")))
     labels, vectorizer, classifier = model.stages
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    classified = classifier.transform(vectorizer.transform(questions.select("*", title_words)))
-    return names.transform(classified).select(*questions.columns, "predicted")
+    vectors = vectorizer.transform(questions.withColumn("words", title_words))
+    return names.transform(classifier.transform(vectors)).select(*questions.columns, "predicted")
 
 
 def language_from_title(spark: SparkSession, data_dir: str) -> DataFrame:

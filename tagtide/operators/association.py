@@ -15,14 +15,15 @@ MIN_SURPRISE = 20.0
 def typical_terms(described: DataFrame) -> DataFrame:
     """From rows with distinct ``tags`` and ``terms``, the pairs that go together beyond chance.
 
-    Returns ``tag_name`` with its number of ``tag_rows``, ``term``, and ``excess``: by how much
-    the term's share of the tag's rows exceeds its share of all rows. A null added to both lists
-    makes the one aggregation count each tag, each term and all rows as well.
+    Returns ``tag_name`` with its number of ``tag_rows``, and ``term``. The term's share of the
+    tag's rows is ``excess`` above its share of all rows, and ``lift`` times that share. A null
+    added to both lists makes the one aggregation count each tag, each term and all rows as well.
     """
     nothing = F.lit(None).cast("string")
     counts, all_rows = materialize_and_measure(
-        described.withColumn("tag_name", F.explode(F.array_append("tags", nothing)))
-        .select("tag_name", F.explode(F.array_append("terms", nothing)).alias("term"))
+        described.withColumn("terms", F.array_append("terms", nothing))
+        .withColumn("tag_name", F.explode(F.array_append("tags", nothing)))
+        .select("tag_name", F.explode("terms").alias("term"))
         .groupBy("tag_name", "term")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= MIN_TOGETHER),
@@ -38,5 +39,5 @@ def typical_terms(described: DataFrame) -> DataFrame:
         .join(by_term, "term")
         .where((together >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE))
         .withColumn("excess", (together - expected) / F.col("tag_rows"))
-        .select("tag_name", "tag_rows", "term", "excess")
+        .select("tag_name", "tag_rows", "term", "excess", (together / expected).alias("lift"))
     )

@@ -7,10 +7,10 @@ short, and the links of a hub are either joined in place or split by adaptive ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.sources.workspace import materialize, materialize_and_measure
+from tagtide.sources.workspace import cached, materialize, materialize_and_measure
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-BYTES_PER_NODE = 48
+# A node's rank is 16 bytes with its number, so this bounds a broadcast at 32 MB of values.
+MAX_BROADCAST_NODES = 2_000_000
 BROADCAST_PASSES_PER_CUT = 5
 
 
@@ -23,35 +23,44 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame, passes: int, damping: float, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    links: DataFrame, passes: int, damping: float, max_broadcast_nodes: int = MAX_BROADCAST_NODES
 ) -> DataFrame:
     """Weighted PageRank of undirected links ``(source, target, weight)``, from a uniform start.
 
-    Returns ``node``, its number of ``neighbours`` and its ``rank``.
+    Returns ``node``, its number of ``neighbours`` and its ``rank``. The passes work on node
+    numbers. If the ranks are few enough to broadcast, the links are grouped by target once and
+    no pass shuffles; a hub then has too few links to overload a task. Otherwise each pass is a
+    shuffled join.
     """
-    links = materialize(both_ways(links))
-    # Links go both ways, so a node's incoming links also give its outgoing totals.
-    totals = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    receiver = F.col("target").alias("node")
-    nodes, size = materialize_and_measure(
-        links.groupBy(receiver).agg(*totals), F.sum(F.octet_length("node") + BYTES_PER_NODE)
+    links = both_ways(links)
+    nodes, node_count = materialize_and_measure(
+        links.groupBy(F.col("source").alias("node"))
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    is_small = size <= max_broadcast_bytes
-    uniform = 1 / max(nodes.count(), 1)
-    outflow = [F.col("node").alias("source"), (F.col("rank") / F.col("strength")).alias("flow")]
-    next_rank = (1 - damping) * uniform + damping * F.sum(F.col("flow") * F.col("weight"))
-
-    ranks = nodes.withColumn("rank", F.lit(uniform))
-    for done in range(passes):
-        if done and (not is_small or done % BROADCAST_PASSES_PER_CUT == 0):
-            ranks = materialize(ranks)
-        flows = ranks.select(*outflow)
-        ranks = (
-            links.join(F.broadcast(flows) if is_small else flows, "source")
-            .groupBy(receiver)
-            .agg(*totals, next_rank.alias("rank"))
-        )
-    return ranks.drop("strength")
+    senders = nodes.select("node", "number", "strength").toDF("source", "sender", "strength")
+    shares = materialize(
+        links.join(senders, "source")
+        .join(nodes.select("node", "number").toDF("target", "number"), "target")
+        .select("sender", "number", (F.col("weight") / F.col("strength")).alias("share"))
+    )
+    uniform = 1 / max(node_count, 1)
+    next_rank = (1 - damping) * uniform + damping * F.sum(F.col("sent") * F.col("share"))
+
+    def spread(shares: DataFrame, sent: DataFrame) -> DataFrame:
+        return shares.join(sent, "sender").groupBy("number").agg(next_rank.alias("rank"))
+
+    ranks = nodes.select("number", F.lit(uniform).alias("rank"))
+    if node_count <= max_broadcast_nodes:
+        with cached(shares.repartition("number")) as by_target:
+            for done in range(1, passes + 1):
+                ranks = spread(by_target, F.broadcast(ranks.toDF("sender", "sent")))
+                if done == passes or done % BROADCAST_PASSES_PER_CUT == 0:
+                    ranks = materialize(ranks)
+    else:
+        for _ in range(passes):
+            ranks = materialize(spread(shares, ranks.toDF("sender", "sent")))
+    return nodes.join(ranks, "number").select("node", "neighbours", "rank")
 
 
 def find_roots(forest: DataFrame) -> DataFrame:

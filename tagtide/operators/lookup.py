@@ -1,4 +1,6 @@
-"""Filter by a list that is kept in a table and is usually, but not provably, short."""
+"""Filter one table by another, where one of them is usually, but not provably, small."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +28,14 @@ def keep_listed(
     if values is None:
         return rows.join(listed, column, "left_semi").select(rows.columns)
     return rows.where(F.col(column).isin(values))
+
+
+def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't in ``table``, which may be far larger.
+
+    An anti join can't broadcast its left side, so the table is first cut down to the offered
+    keys. When Spark finds the offer small enough to broadcast, the table is never shuffled.
+    """
+    key = list(key)
+    known = table.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(known, key, "left_anti")

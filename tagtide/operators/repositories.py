@@ -30,16 +30,12 @@ def pushes_per_repository(events: DataFrame) -> DataFrame:
     return distinct_pushes(events).groupBy("mois", "repo_name").agg(F.count("*").alias("nb_push"))
 
 
-def language_names(spelling: Spelling = F.lower) -> Column:
-    """The distinct names in a repository's ``languages``, in the given spelling."""
-    return F.array_distinct(F.array_compact(F.transform("languages.lang_name", spelling)))
-
-
 def for_each_language(
     per_repository: DataFrame, repositories: DataFrame, spelling: Spelling = F.lower
 ) -> DataFrame:
     """Repeat each row for every distinct ``langage`` of its repository."""
-    lists = repositories.select("repo_name", language_names(spelling).alias("names"))
+    names = F.array_distinct(F.array_compact(F.transform("languages.lang_name", spelling)))
+    lists = repositories.select("repo_name", names.alias("names"))
     return (
         per_repository.join(lists, "repo_name")
         .withColumn("langage", F.explode("names"))

@@ -19,8 +19,8 @@ from tagtide.sources.pages import PAGE_ORDER, explode_items, page_fault, parse_p
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import BACKFILL_RULES, decode_questions, is_valid
 from tagtide.sources.questions import combine_questions
-from tagtide.sources.schemas import INPUT_TABLES, QUESTION
-from tagtide.sources.store import insert_first_copies, open_store, read_with_inserted_flag
+from tagtide.sources.schemas import INPUT_TABLES
+from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.warehouse import save_table
 from tagtide.sources.workspace import materialize, new_work_dir
@@ -48,7 +48,7 @@ def open_checkpoint(spark: SparkSession, data_dir: str, work_dir: str) -> Versio
 
 
 def load_pages(
-    pages: DataFrame, languages: DataFrame, store: VersionedTable, work_dir: str
+    pages: DataFrame, languages: DataFrame, store: QuestionStore, work_dir: str
 ) -> BackfillReport:
     """Store the questions on all pages of ``languages``. Loading a page again adds nothing.
 
@@ -78,7 +78,7 @@ def load_pages(
     )
     inserted, counted, *_ = side_by_side(
         pages.sparkSession,
-        lambda: insert_first_copies(store, decoded.where(is_valid()), PAGE_ORDER),
+        lambda: store.insert_first_copies(decoded.where(is_valid()), PAGE_ORDER),
         counters.collect,
         lambda: quarantine(bad_pages, f"{work_dir}/quarantine/backfill_pages", ["page_id"]),
         lambda: quarantine(bad_items, f"{work_dir}/quarantine/backfill_items", PAGE_ORDER),
@@ -139,7 +139,7 @@ def language_backfill_load(
     unfinished = read_tracked(spark, data_dir).join(finished, "langage", "left_anti")
     store = open_store(spark, data_dir, work_dir)
     load_pages(read_input(spark, data_dir, "backfill_pages"), unfinished, store, work_dir)
-    return read_with_inserted_flag(store)
+    return store.read_with_inserted_flag()
 
 
 def language_backfill_resume(
@@ -177,10 +177,10 @@ def cold_start_rebuild(
     """
     root = f"{work_dir or new_work_dir(spark)}/rebuild"
     tracked = read_tracked(spark, data_dir)
-    store, lake = VersionedTable(spark, f"{root}/store", QUESTION), Lake(spark, f"{root}/lake")
+    store, lake = QuestionStore(spark, f"{root}/store"), Lake(spark, f"{root}/lake")
 
     history = history_bootstrap(spark, data_dir, root)
     load_pages(read_input(spark, data_dir, "backfill_pages"), tracked, store, root)
-    export_period(store.read(), lake)
+    export_period(store, lake)
     questions = save_table(combine_questions(history, lake.read()), root, "all_questions_table")
     return save_table(monthly_mentions(questions, tracked), root, "language_by_month")

@@ -16,8 +16,7 @@ from tagtide.sources.pages import PAGE_ORDER, page_messages
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.schemas import FETCHED_MESSAGE
-from tagtide.sources.store import open_store, read_with_inserted_flag
-from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.drain import drain_to_store
 from tagtide.streaming.runner import append_and_count
@@ -52,7 +51,7 @@ def publish_pages(pages: DataFrame, work_dir: str) -> int:
 
 
 def run_daily_ingest(
-    pages: DataFrame, store: VersionedTable, lake: Lake, as_of: date, work_dir: str
+    pages: DataFrame, store: QuestionStore, lake: Lake, as_of: date, work_dir: str
 ) -> DailyReport:
     """Publish a stream of pages, then consume, insert and export, in that order.
 
@@ -63,7 +62,7 @@ def run_daily_ingest(
     published = publish_pages(pages, work_dir)
     messages = stream_files(spark, topic_path(work_dir), FETCHED_MESSAGE, FILES_PER_BATCH)
     drained = drain_to_store(messages, PAGE_ORDER, store, f"{work_dir}/daily_ingest")
-    exported = export_day(store.read(), lake, as_of)
+    exported = export_day(store, lake, as_of)
     report = DailyReport(published, drained.inserted, drained.ignored, exported)
     log.info("daily run for %s: %s", as_of, report)
     return report
@@ -104,4 +103,4 @@ def daily_ingest_run(
     pages = stream_input(spark, data_dir, "daily_pages", files_per_batch)
     run_daily_ingest(pages, store, lake, as_of, work_dir)
     exported = lake.read_daily_export(as_of).select("id", F.lit(True).alias("exported"))
-    return read_with_inserted_flag(store).join(exported, "id", "left").fillna(False, ["exported"])
+    return store.read_with_inserted_flag().join(exported, "id", "left").fillna(False, ["exported"])

@@ -1,35 +1,34 @@
 """Exports from the question store to the lake, and reads of a single month."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.functions.times import created_between, created_on
 from tagtide.settings import DAILY_FEED_START, LAKE_START
 from tagtide.sources.lake import MONTHLY_EXPORT, Lake, open_lake
 from tagtide.sources.schemas import QUESTION_COLUMNS
-from tagtide.sources.store import read_store
+from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
 
-def export_day(questions: DataFrame, lake: Lake, day: date) -> int:
+def export_day(store: QuestionStore, lake: Lake, day: date) -> int:
     """Export the questions created on ``day`` and return their number."""
-    exported = lake.export(questions.where(created_on(day)), day.isoformat())
+    exported = lake.export(store.read_created(day, day + timedelta(days=1)), day.isoformat())
     log.info("exported %d questions of %s", exported, day)
     return exported
 
 
 def export_period(
-    questions: DataFrame, lake: Lake, first_day: date = LAKE_START, end_day: date = DAILY_FEED_START
+    store: QuestionStore, lake: Lake, first_day: date = LAKE_START, end_day: date = DAILY_FEED_START
 ) -> dict[date, int]:
     """Export by month the questions created from ``first_day`` to before ``end_day``.
 
     Returns the rows of each month's export, as counted in the lake afterwards.
     """
-    lake.export(questions.where(created_between(first_day, end_day)), MONTHLY_EXPORT)
+    lake.export(store.read_created(first_day, end_day), MONTHLY_EXPORT)
     rows_by_month = dict(sorted(lake.read_monthly_exports().groupBy("mois").count().collect()))
     for month, rows in rows_by_month.items():
         log.info("the export of %s holds %d questions", month, rows)
@@ -43,8 +42,9 @@ def daily_lake_export(
 
     A rerun replaces only that day. A day without questions leaves an earlier export alone.
     """
-    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
-    export_day(read_store(spark, data_dir, work_dir), lake, as_of)
+    work_dir = work_dir or new_work_dir(spark)
+    lake = open_lake(spark, data_dir, work_dir)
+    export_day(open_store(spark, data_dir, work_dir), lake, as_of)
     return lake.read_daily_export(as_of).select(*QUESTION_COLUMNS, "mois", "jour")
 
 
@@ -59,8 +59,9 @@ def monthly_lake_export(
 
     A rerun replaces the monthly export of the months that it covers, and nothing else.
     """
-    lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
-    export_period(read_store(spark, data_dir, work_dir), lake, first_day, end_day)
+    work_dir = work_dir or new_work_dir(spark)
+    lake = open_lake(spark, data_dir, work_dir)
+    export_period(open_store(spark, data_dir, work_dir), lake, first_day, end_day)
     return lake.read_monthly_exports().select(*QUESTION_COLUMNS, "jour", "mois")
 
 

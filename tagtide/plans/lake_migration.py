@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import month_of
-from tagtide.session import temporary_settings
+from tagtide.session import side_by_side, temporary_settings
 from tagtide.sources import legacy_lake, parquet
 
 log = logging.getLogger(__name__)
@@ -16,26 +16,28 @@ class MigrationError(RuntimeError):
     """The migrated lake doesn't hold exactly the rows of the old one."""
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    checksum = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
-    return F.format_string("%d rows with checksum %s", F.count("*"), checksum)
+def _fingerprint(rows: DataFrame) -> str:
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    row_count, total = rows.select(F.count("*"), checksum).first()
+    return f"{row_count} rows with checksum {total}"
 
 
 def migrate_legacy_lake(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
     """Copy a lake whose monthly and daily files differ in schema to one schema, by month and day.
 
     The copy has the columns of ``lake_questions`` and can serve as that input table. It is
-    returned as read back. Raises ``MigrationError`` unless it agrees with the old lake in row
-    count and content checksum.
+    returned as read back. ``new_path`` must not exist yet. Raises ``MigrationError`` unless the
+    copy agrees with the old lake in row count and content checksum.
     """
     with temporary_settings(spark, legacy_lake.READ_SETTINGS):
         rows = legacy_lake.read_legacy_lake(spark, old_path).withColumns(
             {"mois": month_of("creation_date"), "jour": F.to_date("creation_date")}
         )
-        fingerprint = _fingerprint(rows.columns)
-        (expected,) = rows.select(fingerprint).first()
-        migrated = parquet.replace_table(rows, new_path, ["mois", "jour"])
-    (found,) = migrated.select(fingerprint).first()
+        parquet.write_parquet(rows, new_path, ["mois", "jour"])
+        migrated = parquet.read_parquet(spark, new_path, rows.schema)
+        expected, found = side_by_side(
+            spark, lambda: _fingerprint(rows), lambda: _fingerprint(migrated)
+        )
     if found != expected:
         raise MigrationError(f"{old_path} has {expected}, but {new_path} has {found}")
     log.info("migrated %s to %s", found, new_path)

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from tagtide.functions.tags import nonempty_pieces, normalize_tags, tag_pieces
 from tagtide.functions.times import created_since, month_of
 from tagtide.operators.dedup import keep_first
+from tagtide.operators.series import overall
 from tagtide.operators.tagging import with_languages
 from tagtide.plans.models import monthly_mentions
-from tagtide.settings import HISTORY_START
+from tagtide.settings import DAILY_FEED_START, HISTORY_START, LAKE_START
 from tagtide.sources.inputs import read_input, read_tracked
 from tagtide.sources.lake import read_lake
 from tagtide.sources.questions import read_questions, read_questions_with_origin
 from tagtide.sources.schemas import QUESTION_COLUMNS
 from tagtide.sources.store import read_store
+from tagtide.sources.workspace import materialize
 
 COVERAGE_KINDS = ("untagged", "brace_encoded", "tracked", "untracked")
+BASELINE_MONTHS = 12
 
 
 def _is_blank(text: Column) -> Column:
@@ -124,3 +127,36 @@ def coverage_by_month(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Show the breaks in coverage between full history, the backfill and the daily feed."""
     questions = read_questions_with_origin(spark, data_dir, work_dir)
     return monthly_coverage(questions, read_tracked(spark, data_dir))
+
+
+def estimate_full_volume(questions: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each month's distinct questions, scaled up where only tracked languages were collected."""
+    decoded = questions.withColumn("tags", normalize_tags(F.col("tags")))
+    monthly = materialize(
+        with_languages(decoded, tracked)
+        .groupBy(month_of("creation_date").alias("mois"), "id")
+        .agg(F.bool_or(F.size("languages") > 0).alias("has_language"))
+        .groupBy("mois")
+        .agg(F.count("*").alias("collected"), F.count_if("has_language").alias("with_language"))
+    )
+    month, backfill_start = F.col("mois"), F.lit(LAKE_START)
+    baseline = monthly.where(F.months_between(backfill_start, month).between(1, BASELINE_MONTHS))
+    factor = overall(baseline, F.try_divide(F.sum("collected"), F.sum("with_language")))
+    is_backfilled = (month >= backfill_start) & (month < F.lit(DAILY_FEED_START))
+    scaled = F.when(is_backfilled, F.col("with_language") * factor)
+    return monthly.withColumns(
+        {"is_backfilled": is_backfilled, "estimated_total": F.greatest("collected", scaled)}
+    )
+
+
+def comparable_volume_by_month(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Estimate each month's total questions, so that a change in coverage isn't read as decline.
+
+    The backfill took only questions with a tracked language. Its months are scaled by the ratio
+    of all questions to those in the last twelve fully covered months, and never put below what
+    was ``collected``.
+    """
+    questions = read_questions(spark, data_dir, work_dir)
+    return estimate_full_volume(questions, read_tracked(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import created_in_year, month_of
 from tagtide.operators.series import each_number
 from tagtide.plans.models import monthly_mentions, read_monthly_mentions
+from tagtide.plans.pushes import push_activity_extend
 from tagtide.sources.inputs import read_input, read_tracked
 from tagtide.sources.questions import read_questions
 
@@ -93,3 +94,30 @@ def question_push_lag_correlation(
     """Test per language whether questions lead code pushes (a positive lag) or follow them."""
     pushes = monthly_pushes(read_input(spark, data_dir, "push_activity"))
     return correlate_with_lags(read_monthly_mentions(spark, data_dir, work_dir), pushes)
+
+
+def rate_questions(mentions: DataFrame, pushes: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Mentions ``per_thousand_pushes``, for each month in which a tracked language has pushes."""
+    asked = F.coalesce("nombre_questions", F.lit(0))
+    return (
+        pushes.where(F.col("nb_push") > 0)
+        .join(tracked, "langage", "left_semi")
+        .join(mentions, ["mois", "langage"], "left")
+        .select("mois", "langage", "origin", asked.alias("nombre_questions"), "nb_push")
+        .withColumn("per_thousand_pushes", 1000 * F.col("nombre_questions") / F.col("nb_push"))
+    )
+
+
+def questions_per_push(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Follow how many questions each language needs per thousand pushes, month by month.
+
+    The push table is first brought up to date from the event archive, so the series reaches the
+    present. Compare rates only within one ``origin``: the two sources don't count alike.
+    """
+    return rate_questions(
+        read_monthly_mentions(spark, data_dir, work_dir),
+        push_activity_extend(spark, data_dir, work_dir),
+        read_tracked(spark, data_dir),
+    )

@@ -1,11 +1,6 @@
-WITH decoded AS (
-    SELECT id, mois,
-           if(tags LIKE '{%}', replace(replace(tags[2:-2], '"', ''), ',', '|'), tags) AS tag_text
-    FROM questions
-),
-cleaned AS (
+WITH cleaned AS (
     SELECT mois, lower(trim(piece, ' ')) AS langage, count(DISTINCT id) AS distinct_ids
-    FROM (SELECT id, mois, unnest(string_split(tag_text, '|')) AS piece FROM decoded)
+    FROM (SELECT id, mois, unnest(decoded_pieces) AS piece FROM questions)
     GROUP BY ALL
 )
 SELECT mois, langage,

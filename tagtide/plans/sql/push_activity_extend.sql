@@ -1,11 +1 @@
-FROM (
-    SELECT mois, trim(lower(lang_name), ' ') AS langage, count(DISTINCT event_id) AS nb_push,
-           'archive' AS origin
-    FROM pushes JOIN repo_entries USING (repo_name)
-    GROUP BY ALL
-    UNION ALL
-    SELECT date_trunc('month', mois)::DATE, trim(lower(langage), ' '), sum(nb_push)::BIGINT, 'manual'
-    FROM (SELECT DISTINCT * FROM push_activity WHERE COLUMNS(*) IS NOT NULL)
-    GROUP BY ALL
-)
-QUALIFY row_number() OVER (PARTITION BY mois, langage ORDER BY origin = 'manual') = 1
+SELECT mois, langage, nb_push, origin FROM extended_pushes

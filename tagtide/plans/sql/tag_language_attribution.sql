@@ -1,17 +1 @@
-WITH RECURSIVE parents AS MATERIALIZED (
-    SELECT tag_a AS child, first(tag_b ORDER BY together DESC, tag_b) AS parent_tag
-    FROM tag_links
-    WHERE tag_a NOT IN (SELECT langage FROM tracked_languages)
-      AND (count_b > count_a OR tag_b IN (SELECT langage FROM tracked_languages))
-    GROUP BY ALL
-),
-ancestors (tag_name, root_tag, hops) AS (
-    SELECT tag_name, tag_name, 0 FROM tag_counts
-    UNION ALL
-    SELECT tag_name, parent_tag, hops + 1 FROM ancestors JOIN parents ON child = root_tag
-)
-SELECT tag_name, parent_tag, root_tag, hops, langage
-FROM ancestors
-LEFT JOIN parents ON child = tag_name
-LEFT JOIN tracked_languages ON langage = root_tag
-WHERE root_tag NOT IN (SELECT child FROM parents)
+SELECT tag_name, parent_tag, root_tag, hops, langage FROM traced_tags

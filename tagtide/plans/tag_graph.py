@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.tags import tag_set
+from tagtide.functions.times import month_of
 from tagtide.operators.graph import both_ways, connected_components, find_roots, page_rank
-from tagtide.operators.tagging import TagCounts
+from tagtide.operators.tagging import TagCounts, with_languages
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize
@@ -95,3 +97,38 @@ def tag_language_attribution(
     """Trace library and topic tags to a language, to credit questions that don't name one."""
     questions = read_questions(spark, data_dir, work_dir)
     return trace_to_languages(questions, read_tracked(spark, data_dir))
+
+
+def credit_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per month and language, the questions that have ``named`` it and those ``credited`` to it."""
+    traced = trace_to_languages(questions, tracked).select("tag_name", "langage").dropna()
+    labelled = with_languages(questions, tracked).withColumn("mois", month_of("creation_date"))
+    named = labelled.select("mois", F.explode("languages").alias("langage"))
+    credited = (
+        labelled.where(F.size("languages") == 0)
+        .groupBy("mois", "tags")
+        .agg(F.count("*").alias("credited"))
+        .withColumn("tag_name", F.explode(tag_set(F.col("tags"))))
+        .join(materialize(traced), "tag_name")
+        .drop("tag_name")
+        .distinct()
+    )
+    return (
+        named.withColumns({"named": F.lit(1), "credited": F.lit(0)})
+        .unionByName(credited.withColumn("named", F.lit(0)).drop("tags"))
+        .groupBy("mois", "langage")
+        .agg(F.sum("named").alias("named"), F.sum("credited").alias("credited"))
+        .withColumn("credited_share", F.col("credited") / (F.col("named") + F.col("credited")))
+    )
+
+
+def attributed_language_by_month(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Count, beside the questions that name a language, those that name only its libraries.
+
+    A question without a tracked language is credited once to each language that its tags trace
+    to. A growing ``credited_share`` means that the plain counts understate the language.
+    """
+    questions = read_questions(spark, data_dir, work_dir)
+    return credit_to_languages(questions, read_tracked(spark, data_dir))

@@ -4,19 +4,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagtide.sources import parquet
+from tagtide.sources.batch_log import log_batch
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
     """``<path>/table``, partitioned by the date column ``period``, for one writer at a time.
 
-    What each batch contributes is kept in ``<path>/log/batch=<id>``. ``derive`` turns all logged
-    rows of some periods into those periods' rows of the table. Both writes replace what an
-    earlier attempt left, so a batch that comes again is harmless.
+    What each batch contributes is kept in ``<path>/log``. ``derive`` turns all logged rows of
+    some periods into those periods' rows of the table. Both writes replace what an earlier
+    attempt left, so the latest batch may come again.
     """
 
     spark: SparkSession
@@ -29,20 +28,9 @@ class IncrementalTable:
         """The table's current rows."""
         return parquet.read_if_present(self.spark, f"{self.path}/table", self.schema)
 
-    def read_log(self, schema: StructType | str) -> DataFrame:
-        """The logged rows; a column ``batch`` in ``schema`` gives the id of their batch."""
-        return parquet.read_if_present(self.spark, f"{self.path}/log", schema)
-
     def apply(self, contribution: DataFrame, batch_id: int) -> None:
         """Log a batch and rewrite the periods that it touches, leaving all others as they are."""
-        # Sorting lets later reads skip other periods. The calendar bounds the set that comes back.
-        touched = parquet.write_parquet(
-            contribution.sortWithinPartitions(self.period),
-            f"{self.path}/log/batch={batch_id}",
-            mode="overwrite",
-            measure=F.collect_set(F.unix_date(self.period)),
-        )
-        if touched:
-            periods = ", ".join(f"date_from_unix_date({day})" for day in touched)
-            logged = self.read_log(contribution.schema).where(f"{self.period} IN ({periods})")
-            parquet.replace_partitions(self.derive(logged), f"{self.path}/table", [self.period])
+        batch = log_batch(contribution, f"{self.path}/log", batch_id, self.period)
+        if batch.dates:
+            current = self.derive(batch.rows.unionByName(batch.earlier_rows))
+            parquet.replace_partitions(current, f"{self.path}/table", [self.period])

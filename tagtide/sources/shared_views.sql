@@ -8,6 +8,9 @@ questions AS (
            date_trunc('month', creation_date)::DATE AS mois,
            year(creation_date)::INT AS annee,
            string_split(tags, '|') AS pieces,
+           string_split(
+               if(tags LIKE '{%}', replace(replace(tags[2:-2], '"', ''), ',', '|'), tags), '|'
+           ) AS decoded_pieces,
            CASE WHEN tags IS NULL OR starts_with(tags, '{') THEN []
                 ELSE list_distinct([piece FOR piece IN string_split(tags, '|') IF piece <> ''])
            END AS tag_list
@@ -42,6 +45,25 @@ tag_links AS (
     WHERE tag_a <> tag_b
     GROUP BY ALL
 ),
+tag_parents AS MATERIALIZED (
+    SELECT tag_a AS child, first(tag_b ORDER BY together DESC, tag_b) AS parent_tag
+    FROM tag_links
+    WHERE tag_a NOT IN (SELECT langage FROM tracked_languages)
+      AND (count_b > count_a OR tag_b IN (SELECT langage FROM tracked_languages))
+    GROUP BY ALL
+),
+traced_tags AS (
+    WITH RECURSIVE ancestors (tag_name, root_tag, hops) AS (
+        SELECT tag_name, tag_name, 0 FROM tag_counts
+        UNION ALL
+        SELECT tag_name, parent_tag, hops + 1 FROM ancestors JOIN tag_parents ON child = root_tag
+    )
+    SELECT tag_name, parent_tag, root_tag, hops, langage
+    FROM ancestors
+    LEFT JOIN tag_parents ON child = tag_name
+    LEFT JOIN tracked_languages ON langage = root_tag
+    WHERE root_tag NOT IN (SELECT child FROM tag_parents)
+),
 pushes AS (
     SELECT DISTINCT event_id, repo_name, actor_id,
            created_at::DATE AS jour, date_trunc('month', created_at)::DATE AS mois
@@ -57,6 +79,20 @@ language_pushes AS (
     SELECT DISTINCT pushes.*, lower(lang_name) AS langage
     FROM pushes JOIN repo_entries USING (repo_name)
 ),
+extended_pushes AS (
+    FROM (
+        SELECT mois, trim(lower(lang_name), ' ') AS langage, count(DISTINCT event_id) AS nb_push,
+               'archive' AS origin
+        FROM pushes JOIN repo_entries USING (repo_name)
+        GROUP BY ALL
+        UNION ALL
+        SELECT date_trunc('month', mois)::DATE, trim(lower(langage), ' '), sum(nb_push)::BIGINT,
+               'manual'
+        FROM (SELECT DISTINCT * FROM push_activity WHERE COLUMNS(*) IS NOT NULL)
+        GROUP BY ALL
+    )
+    QUALIFY row_number() OVER (PARTITION BY mois, langage ORDER BY origin = 'manual') = 1
+),
 -- Pages and messages, with their text as a JSON object if it is one. DuckDB also accepts trailing
 -- commas, NaN and Infinity, so these are looked for outside the strings.
 landed AS (

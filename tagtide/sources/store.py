@@ -1,20 +1,57 @@
 """The question store: one row per ``id``, in which the first copy of a question wins."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.times import created_between
 from tagtide.operators.dedup import keep_first
 from tagtide.sources.inputs import input_path, read_input
 from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
 from tagtide.sources.versioned_table import VersionedTable
 
 
-def open_store(spark: SparkSession, data_dir: str, work_dir: str) -> VersionedTable:
+@dataclass(frozen=True)
+class QuestionStore(VersionedTable):
+    """A versioned table of questions that can be read by creation day.
+
+    Spark skips Parquet data by its dates but not by its zoneless timestamps. So the store's own
+    files also hold the day, as ``jour``, and are sorted by it.
+    """
+
+    schema: str = QUESTION
+
+    def insert_first_copies(self, questions: DataFrame, order: Sequence[str]) -> int:
+        """Store the first copy by ``order`` of each new question, and return their number."""
+        first_copies = keep_first(questions.select(*QUESTION_COLUMNS, *order), ["id"], order)
+        return self.insert_absent(first_copies.select(*QUESTION_COLUMNS), ["id"])
+
+    def read_created(self, first_day: date, end_day: date) -> DataFrame:
+        """The questions created from ``first_day`` to before ``end_day``."""
+        day = F.col("jour")
+        # The seed has no such column, so all of it is searched until the store is rewritten.
+        may_match = day.isNull() | ((day >= F.lit(first_day)) & (day < F.lit(end_day)))
+        candidates = self.read(f"{self.schema}, jour date").where(may_match)
+        return candidates.where(created_between(first_day, end_day)).drop("jour")
+
+    def read_with_inserted_flag(self) -> DataFrame:
+        """All rows; ``inserted`` marks those that loads added since the last rewrite."""
+        copy, inserts = self.read_parts()
+        return copy.withColumn("inserted", F.lit(False)).unionByName(
+            inserts.withColumn("inserted", F.lit(True))
+        )
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("jour", F.to_date("creation_date")).sortWithinPartitions("jour")
+
+
+def open_store(spark: SparkSession, data_dir: str, work_dir: str) -> QuestionStore:
     """The store in ``work_dir``. It starts as ``stored_questions``, which is only ever read."""
     seed_path = input_path(data_dir, "stored_questions")
-    return VersionedTable(spark, f"{work_dir}/store", QUESTION, seed_path)
+    return QuestionStore(spark, f"{work_dir}/store", seed_path=seed_path)
 
 
 def read_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -22,17 +59,3 @@ def read_store(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     if work_dir:
         return open_store(spark, data_dir, work_dir).read()
     return read_input(spark, data_dir, "stored_questions")
-
-
-def insert_first_copies(store: VersionedTable, questions: DataFrame, order: Sequence[str]) -> int:
-    """Store the first copy by ``order`` of each question not yet stored. Return their number."""
-    first_copies = keep_first(questions.select(*QUESTION_COLUMNS, *order), ["id"], order)
-    return store.insert_absent(first_copies.select(*QUESTION_COLUMNS), ["id"])
-
-
-def read_with_inserted_flag(store: VersionedTable) -> DataFrame:
-    """The store's rows; ``inserted`` marks those that loads added since it was last rewritten."""
-    copy, inserts = store.read_parts()
-    return copy.withColumn("inserted", F.lit(False)).unionByName(
-        inserts.withColumn("inserted", F.lit(True))
-    )

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.operators.lookup import absent_from
 from tagtide.sources import files, parquet
 
 
@@ -46,30 +47,25 @@ class VersionedTable:
         copy = self.seed_path if is_seed else f"{self.path}/copies/{version}"
         return copy, f"{self.path}/inserts/{version}"
 
-    def read_parts(self) -> tuple[DataFrame, DataFrame]:
+    def read_parts(self, schema: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows of the last full copy, and those inserted since."""
-        copy, inserts = self.locate()
+        (copy, inserts), schema = self.locate(), schema or self.schema
         return (
-            parquet.read_if_present(self.spark, copy, self.schema),
-            parquet.read_if_present(self.spark, inserts, self.schema, recursiveFileLookup=True),
+            parquet.read_if_present(self.spark, copy, schema),
+            parquet.read_if_present(self.spark, inserts, schema, recursiveFileLookup=True),
         )
 
-    def read(self) -> DataFrame:
-        """All current rows."""
-        copy, inserts = self.read_parts()
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All current rows, in the table's own schema unless another is given."""
+        copy, inserts = self.read_parts(schema)
         return copy.unionByName(inserts)
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key isn't in the table, and return their number.
-
-        ``rows`` must hold each key once. The table's keys are first cut down to the offered
-        ones: Spark broadcasts a small offer, and the table is then scanned but not shuffled.
-        """
-        key = list(key)
-        known = self.read().select(key).join(rows.select(key), key, "left_semi")
+        """Add the rows, each key once, whose key isn't in the table. Return their number."""
         _, inserts = self.locate()
+        absent = self._lay_out(absent_from(rows, self.read(), key))
         # A folder of its own keeps this write from committing files that a failed one left.
-        return parquet.write_parquet(rows.join(known, key, "left_anti"), f"{inserts}/{uuid4().hex}")
+        return parquet.write_parquet(absent, f"{inserts}/{uuid4().hex}")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Rewrite the table with ``rows`` in place of those with the same key, and read it back."""
@@ -77,4 +73,9 @@ class VersionedTable:
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its next version, and read it back."""
-        return parquet.replace_table(rows, f"{self.path}/copies/{self.version() + 1}")
+        path = f"{self.path}/copies/{self.version() + 1}"
+        return parquet.replace_table(self._lay_out(rows), path).select(rows.columns)
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they go into files. A subclass may sort them and add helper columns."""
+        return rows

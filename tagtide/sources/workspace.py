@@ -8,9 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tagtide.session import temporary_settings
+from tagtide.sources.files import staging_folder
 from tagtide.sources.parquet import read_parquet, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_SETTING = "spark.tagtide.scratch.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession) -> str:
     """An unused path in the shared folder, grouped by application so that it is easy to expire."""
-    return f"{shared_folder(spark)}/tagtide-{spark.sparkContext.applicationId}/{uuid4().hex}"
+    of_application = f"{shared_folder(spark)}/tagtide-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(SCRATCH_SETTING, of_application)}/{uuid4().hex}"
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch tables in a new folder, which is removed when the block ends.
+
+    Results may be lazy views of those tables, so they must be consumed inside the block.
+    """
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        with temporary_settings(spark, {SCRATCH_SETTING: folder}):
+            yield
 
 
 def materialize_and_measure(

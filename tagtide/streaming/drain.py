@@ -14,8 +14,7 @@ from tagtide.sources.parquet import read_parquet, write_parquet
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUEUE_ORDER
-from tagtide.sources.store import insert_first_copies, open_store, read_with_inserted_flag
-from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_batches
 
@@ -37,7 +36,7 @@ class DrainReport:
 
 
 def drain_to_store(
-    messages: DataFrame, order: Sequence[str], store: VersionedTable, job_dir: str
+    messages: DataFrame, order: Sequence[str], store: QuestionStore, job_dir: str
 ) -> DrainReport:
     """Store the first valid copy of each new question; ``order`` ranks and identifies messages.
 
@@ -65,12 +64,12 @@ def drain_to_store(
 
 
 def _store_messages(
-    decoded: DataFrame, order: Sequence[str], store: VersionedTable, quarantine_path: str
+    decoded: DataFrame, order: Sequence[str], store: QuestionStore, quarantine_path: str
 ) -> DrainReport:
     (consumed, rejected), inserted, _ = side_by_side(
         decoded.sparkSession,
         decoded.select(F.count("*"), F.count_if(~is_valid())).first,
-        lambda: insert_first_copies(store, decoded.where(is_valid()), order),
+        lambda: store.insert_first_copies(decoded.where(is_valid()), order),
         lambda: quarantine(rejected_messages(decoded, order), quarantine_path, order),
     )
     return DrainReport(consumed, inserted, rejected)
@@ -91,4 +90,4 @@ def queue_drain_to_store(
     store = open_store(spark, data_dir, work_dir)
     messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
     drain_to_store(messages, QUEUE_ORDER, store, f"{work_dir}/queue_drain")
-    return read_with_inserted_flag(store)
+    return store.read_with_inserted_flag()

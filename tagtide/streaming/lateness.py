@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagtide.sources.batch_log import read_batch, write_batch
 from tagtide.sources.inputs import FILES_PER_BATCH
-from tagtide.sources.ordered_queue import open_queue
-from tagtide.sources.parquet import read_if_present, read_parquet, write_parquet
+from tagtide.sources.parquet import read_if_present
 from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.workspace import new_work_dir
+from tagtide.streaming.ordered_queue import open_queue
 from tagtide.streaming.runner import run_to_end, to_batches, to_folder
 from tagtide.streaming.state import event_clock
 
@@ -55,11 +56,11 @@ def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
     )
 
     def append_days(questions: DataFrame, batch_id: int) -> None:
-        path = f"{job_dir}/counted/batch={batch_id}"
-        if write_parquet(questions, path, mode="overwrite"):
-            counted = read_parquet(queued.sparkSession, path, DATED_QUESTION)
+        path = f"{job_dir}/counted"
+        if write_batch(questions, path, batch_id):
+            counted = read_batch(queued.sparkSession, path, batch_id, DATED_QUESTION)
             days = counted.groupBy("jour").agg(F.count("*").alias("on_time"))
-            write_parquet(days, f"{job_dir}/days/batch={batch_id}", mode="overwrite")
+            write_batch(days, f"{job_dir}/days", batch_id)
 
     return to_batches(closed, append_days, f"{job_dir}/checkpoint/days")
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import month_of
 from tagtide.operators.lookup import keep_listed
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.repositories import language_names, only_pushes
+from tagtide.operators.repositories import for_each_language, only_pushes
 from tagtide.settings import FOCUS_LANGUAGES
 from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import FILES_PER_BATCH, read_input, read_tracked, stream_input
 from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.state import run_distinct_count
+from tagtide.streaming.distinct_counts import run_distinct_count
 
 TRENDING_WINDOW = "24 hours"
 TRENDING_SLIDE = "6 hours"
@@ -53,7 +53,7 @@ def keep_daily_language_counts(messages: DataFrame, job_dir: str) -> DataFrame:
 
     table = IncrementalTable(messages.sparkSession, job_dir, DAILY_COUNT, "mois", add_up)
     focus = _daily_tags(messages).where(F.col("langage").isin(*FOCUS_LANGUAGES))
-    run_distinct_count(focus, "question_id", add, f"{job_dir}/checkpoint")
+    run_distinct_count(focus, "question_id", add, job_dir)
     return table.read()
 
 
@@ -86,8 +86,7 @@ def keep_trending_tags(
         return top_per_group(counts, ["window_start"], order, places)
 
     def add(increments: DataFrame, batch_id: int) -> None:
-        week = F.trunc(F.to_date("window_start"), "week")
-        table.apply(increments.withColumn("week", week), batch_id)
+        table.apply(increments.withColumn("week", F.trunc("jour", "week")), batch_id)
 
     table = IncrementalTable(messages.sparkSession, job_dir, TRENDING_TAG, "week", rank)
     sightings = (
@@ -95,8 +94,9 @@ def keep_trending_tags(
         .where(F.col("tag_name") != "")
         .withColumn("window", F.window("creation_date", TRENDING_WINDOW, TRENDING_SLIDE))
         .select(F.col("window.start").alias("window_start"), "tag_name", "question_id")
+        .withColumn("jour", F.to_date("window_start"))
     )
-    run_distinct_count(sightings, "question_id", add, f"{job_dir}/checkpoint")
+    run_distinct_count(sightings, "question_id", add, job_dir)
     return table.read()
 
 
@@ -129,25 +129,26 @@ def keep_questions_vs_pushes(
         return counts.groupBy("mois", "jour", "langage").agg(*measures)
 
     def add(increments: DataFrame, batch_id: int) -> None:
-        is_push = F.col("repo_name").isNotNull()
-        names = F.when(is_push, language_names()).otherwise(F.array("langage"))
-        counts = increments.join(repositories, "repo_name", "left").select(
-            month_of("jour").alias("mois"),
-            "jour",
-            F.explode(names).alias("langage"),
-            F.when(~is_push, F.col("new_items")).alias("nombre_questions"),
-            F.when(is_push, F.col("new_items")).alias("nb_push"),
-        )
-        table.apply(add_up(counts).join(tracked, "langage", "left_semi"), batch_id)
+        def counts_of(kind: str, subject: str, measure: str) -> DataFrame:
+            counts = increments.where(F.col("kind") == kind).select("jour", "subject", "new_items")
+            return counts.toDF("jour", subject, measure)
+
+        asked = counts_of("question", "langage", "nombre_questions")
+        pushed = for_each_language(counts_of("push", "repo_name", "nb_push"), repositories)
+        counts = asked.unionByName(pushed, allowMissingColumns=True)
+        by_day = add_up(counts.withColumn("mois", month_of("jour")))
+        table.apply(by_day.join(tracked, "langage", "left_semi"), batch_id)
 
     schema = f"{DAILY_COUNT}, nb_push bigint"
     table = IncrementalTable(messages.sparkSession, job_dir, schema, "mois", add_up)
-    questions = keep_listed(_daily_tags(messages), tracked).withColumnRenamed("question_id", "item")
+    questions = keep_listed(_daily_tags(messages), tracked).select(
+        F.lit("question"), "jour", "langage", "question_id"
+    )
     pushes = only_pushes(events).select(
-        F.to_date("created_at").alias("jour"), "repo_name", F.col("event_id").alias("item")
+        F.lit("push"), F.to_date("created_at"), "repo_name", "event_id"
     )
-    both = questions.unionByName(pushes, allowMissingColumns=True)
-    run_distinct_count(both, "item", add, f"{job_dir}/checkpoint")
+    both = questions.union(pushes).toDF("kind", "jour", "subject", "item")
+    run_distinct_count(both, "item", add, job_dir)
     return table.read()
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.sources import files, parquet
-from tagtide.sources.inputs import FILES_PER_BATCH, read_input, stream_files
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_input
 from tagtide.sources.schemas import MESSAGE, QUEUE_ORDER
 from tagtide.sources.workspace import materialize
+from tagtide.streaming.runner import run_to_end, to_batches
 
 MESSAGES_PER_SEGMENT = 1_000_000
+ALL_FILES = 2**31 - 1
 QUEUED_MESSAGE = f"{MESSAGE}, queued_at timestamp_ntz"
 
 
@@ -44,6 +46,7 @@ class OrderedQueue:
             .repartitionByRange(*QUEUE_ORDER, "source_partition")
             .sortWithinPartitions(*QUEUE_ORDER)
             .drop("source_partition")
+            .withColumn("queued_on", F.to_date("queued_at"))
         )
         with files.staging_folder(self.spark, self.path) as staging:
             added = parquet.write_parquet(
@@ -54,12 +57,17 @@ class OrderedQueue:
         return added
 
     def _not_yet_queued(self, messages: DataFrame) -> DataFrame:
-        if not self._segment_times():
+        segments = len(self._segment_times())
+        if not segments:
             return messages.withColumn("queued_at", F.col("publish_time"))
-        queued = parquet.read_parquet(self.spark, self.path, QUEUED_MESSAGE)
-        known = materialize(queued.select("message_id", "queued_at").distinct())
+        last = parquet.read_parquet(self.spark, self._segment_path(segments - 1), QUEUED_MESSAGE)
+        queued = parquet.read_parquet(self.spark, self.path, "message_id bigint, queued_on date")
+        # Nothing is queued before it is published, so the scan can skip older segments.
+        (first_day,) = messages.select(F.to_date(F.min("publish_time"))).first()
+        recent = queued.where(F.col("queued_on") >= F.lit(first_day))
+        known = materialize(recent.select("message_id").distinct())
         return messages.join(known, "message_id", "left_anti").withColumn(
-            "queued_at", F.greatest("publish_time", known.select(F.max("queued_at")).scalar())
+            "queued_at", F.greatest("publish_time", last.select(F.max("queued_at")).scalar())
         )
 
     def _release(self, staging: str) -> None:
@@ -69,12 +77,15 @@ class OrderedQueue:
         for number, name in enumerate(staged, start=len(earlier)):
             stamp += 1
             files.set_modification_time(self.spark, f"{staging}/{name}", stamp)
-            files.move(self.spark, f"{staging}/{name}", f"{self.path}/segment-{number:012}.parquet")
+            files.move(self.spark, f"{staging}/{name}", self._segment_path(number))
         # Object stores ignore the stamp but renew the time on a move. Some do neither.
         times = self._segment_times()
         if times != sorted(times):
             raise OSError(f"the file system of {self.path} doesn't keep segments in order")
 
+    def _segment_path(self, number: int) -> str:
+        return f"{self.path}/segment-{number:012}.parquet"
+
     def _segment_times(self) -> list[int]:
         times = files.modification_times(self.spark, self.path)
         return [times[name] for name in sorted(times) if name.startswith("segment-")]
@@ -87,7 +98,12 @@ def _write_position(file_name: str) -> tuple[int, int]:
 
 
 def open_queue(spark: SparkSession, data_dir: str, work_dir: str) -> OrderedQueue:
-    """The deliveries in ``question_messages``, whose files have no order, as an ordered queue."""
-    queue = OrderedQueue(spark, f"{work_dir}/queue")
-    queue.extend(read_input(spark, data_dir, "question_messages"))
+    """The deliveries in ``question_messages``, whose files have no order, as an ordered queue.
+
+    Each call sorts the files that have landed since the last one, all together.
+    """
+    queue = OrderedQueue(spark, f"{work_dir}/queue/segments")
+    landed = stream_input(spark, data_dir, "question_messages", ALL_FILES)
+    checkpoint = f"{work_dir}/queue/checkpoint"
+    run_to_end(spark, to_batches(landed, lambda batch, _: queue.extend(batch), checkpoint))
     return queue

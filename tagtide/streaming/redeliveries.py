@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagtide.sources.batch_log import write_batch
 from tagtide.sources.inputs import FILES_PER_BATCH
-from tagtide.sources.ordered_queue import open_queue
-from tagtide.sources.parquet import read_if_present, write_parquet
+from tagtide.sources.parquet import read_if_present
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.workspace import new_work_dir
+from tagtide.streaming.ordered_queue import open_queue
 from tagtide.streaming.runner import run_to_end, to_batches
 from tagtide.streaming.state import event_clock, first_sightings
 
@@ -25,7 +26,7 @@ def pass_messages_once(queued: DataFrame, job_dir: str) -> DataStreamWriter:
     passed = first_sightings(timed.withWatermark("clock", MEMORY), ["clock", "message_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, f"{job_dir}/messages/batch={batch_id}", mode="overwrite")
+        write_batch(batch, f"{job_dir}/messages", batch_id)
 
     return to_batches(passed.drop("clock"), append, f"{job_dir}/checkpoint", "update")
 

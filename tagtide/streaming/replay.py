@@ -11,13 +11,12 @@ from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_table
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.question_json import creation_epoch, parse_messages, with_fields
 from tagtide.sources.schemas import MESSAGE
-from tagtide.sources.store import open_store
-from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_folder
 
 
-def stream_store(store: VersionedTable, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_store(store: QuestionStore, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the store's current version as a stream, later inserts included."""
     copy, inserts = store.locate()
     files.make_folder(store.spark, inserts)

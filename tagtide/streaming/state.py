@@ -1,12 +1,11 @@
-"""Stateful building blocks for streams."""
+"""Building blocks for streams whose state a watermark keeps bounded."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import FIRST_EPOCH_SECOND, to_epoch_seconds
-from tagtide.streaming.runner import run_to_end, to_batches
 
 CLOCK_SHIFT_SECONDS = 24 * 60 * 60 - FIRST_EPOCH_SECOND
 
@@ -35,21 +34,3 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("is_new")
         .select(stream.columns)
     )
-
-
-def run_distinct_count(
-    stream: DataFrame, item: str, add: Callable[[DataFrame, int], None], checkpoint: str
-) -> None:
-    """Count distinct values of ``item`` per combination of the stream's other columns.
-
-    ``add`` gets those columns with the number of ``new_items``, and the id of the batch. There is
-    no watermark, as rows count however late they come: the state holds one small key for each
-    item ever counted.
-    """
-    group = [name for name in stream.columns if name != item]
-
-    def handle_batch(sightings: DataFrame, batch_id: int) -> None:
-        add(sightings.groupBy(group).agg(F.count("*").alias("new_items")), batch_id)
-
-    new_items = first_sightings(stream, stream.columns)
-    run_to_end(stream.sparkSession, to_batches(new_items, handle_batch, checkpoint, "update"))
