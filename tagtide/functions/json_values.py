@@ -6,6 +6,7 @@ functions give null for any other JSON type instead of converting it.
 """
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A key that no input can know, and so can't forge.
+SEAL = f"seal_{uuid4().hex}"
 
 
 def _variant_struct(keys: Iterable[str]) -> str:
@@ -28,13 +31,13 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     Other members are checked but never built. Spark ignores whatever follows the first value, so
     the text is parsed as ``[text, seal]``: finding the seal second proves that nothing followed.
     """
-    sealed = F.concat(F.lit('{"text_and_seal": ['), text, F.lit(', {"end_of_text": 1}]}'))
-    schema = f"text_and_seal array<{_variant_struct([*keys, 'end_of_text'])}>, fault string"
+    sealed = F.concat(F.lit('{"text_and_seal": ['), text, F.lit(f', {{"{SEAL}": 1}}]}}'))
+    schema = f"text_and_seal array<{_variant_struct([*keys, SEAL])}>, fault string"
     parsed = F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, STANDARD_JSON)
 
     def unseal(result: Column) -> Column:
         pair = result["text_and_seal"]
-        is_sealed = (F.size(pair) == 2) & F.get(pair, 1)["end_of_text"].isNotNull()
+        is_sealed = (F.size(pair) == 2) & F.get(pair, 1)[SEAL].isNotNull()
         return F.when(result["fault"].isNull() & is_sealed, pair[0])
 
     # As the argument of a lambda, the parsed value is computed once however often it is used.

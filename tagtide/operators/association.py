@@ -22,7 +22,7 @@ def typical_terms(described: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("string")
     counts, all_rows = materialize_and_measure(
         described.withColumn("terms", F.array_append("terms", nothing))
-        .withColumn("tag_name", F.explode(F.array_append("tags", nothing)))
+        .withColumn("tag_name", F.explode_outer(F.array_append("tags", nothing)))
         .select("tag_name", F.explode("terms").alias("term"))
         .groupBy("tag_name", "term")
         .agg(F.count("*").alias("together"))

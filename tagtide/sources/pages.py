@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import json_values as json
-from tagtide.sources.question_json import FIELD_READERS, with_costly_columns
+from tagtide.sources.question_json import FIELD_READERS, with_json_object
 
 HTTP_OK = 200
 PAGE_ORDER = ("page_id", "item_no")
@@ -13,9 +13,7 @@ REPLY_KEYS = ("items", "has_more", "quota_remaining")
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``reply``, the body as a JSON object, and ``items``, its list; each null if missing."""
-    # Standard JSON may repeat a key, and the last one counts. Spark has only a session switch.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = with_costly_columns(pages, json.parse_object(F.col("body"), REPLY_KEYS).alias("reply"))
+    parsed = with_json_object(pages, "reply", F.col("body"), REPLY_KEYS)
     return parsed.withColumn("items", json.as_object_list(F.col("reply.items"), FIELD_READERS))
 
 

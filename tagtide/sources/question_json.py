@@ -1,6 +1,6 @@
 """The question object that API pages and queue messages carry, and the rules for storing it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,10 +45,16 @@ def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def with_json_object(rows: DataFrame, name: str, text: Column, keys: Iterable[str]) -> DataFrame:
+    """Add the members ``keys`` of the JSON object in ``text``, as the struct ``name``."""
+    # Standard JSON may repeat a key, and the last one counts. Spark has only a session switch.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_costly_columns(rows, json.parse_object(text, keys).alias(name))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``item``, the question object in the binary ``payload``; null if that is no object."""
-    item = json.parse_object(F.col("payload").cast("string"), FIELD_READERS)
-    return with_costly_columns(messages, item.alias("item"))
+    return with_json_object(messages, "item", F.col("payload").cast("string"), FIELD_READERS)
 
 
 def with_fields(items: DataFrame, *names: str) -> DataFrame:

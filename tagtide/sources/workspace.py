@@ -18,13 +18,14 @@ SCRATCH_SETTING = "spark.tagtide.scratch.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return folder.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tagtide-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession) -> str:

@@ -22,32 +22,31 @@ def _deadline() -> Column:
 
 
 def _with_question_day(queued: DataFrame) -> DataFrame:
-    return (
-        with_fields(parse_messages(queued), "question_id", "creation_date")
-        .select(*queued.columns, "question_id", F.to_date("creation_date").alias("jour"))
-        .dropna(subset=["question_id", "jour"])
+    """Add ``question_id`` and ``jour``, which is null unless the message has an id and a date."""
+    day = F.when(F.col("question_id").isNotNull(), F.to_date("creation_date"))
+    return with_fields(parse_messages(queued), "question_id", "creation_date").select(
+        *queued.columns, "question_id", day.alias("jour")
     )
 
 
 def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
     """A sink that appends each day's count to ``<job_dir>/days`` when its deadline has passed.
 
-    The state holds the question ids of open days. It is keyed by deadline, and Spark's watermark
-    is the lower of the latest deadline and the latest time of any message. So a day is emitted
-    and dropped from the state exactly when the ordered queue reaches its deadline.
+    The state holds the question ids of open days, keyed by the time at which they are ``due``.
+    Spark goes by the lower of two watermarks, and the one on the queue's own time is never the
+    higher. So a day is emitted and dropped from the state exactly when the queue reaches its
+    deadline.
     """
+    now = event_clock(F.col("queued_at"))
     on_time = (
         _with_question_day(queued)
-        .where(F.col("queued_at") < _deadline())
-        .select(event_clock(_deadline()).alias("due"), "jour", "question_id")
+        .withColumn("due", F.greatest(event_clock(_deadline()), now))
         .withWatermark("due", "0 seconds")
+        .where(F.col("due") > now)
+        .select("due", "jour", "question_id")
     )
     # These rows only move the watermark. No row passes the filter, but Spark can't know that.
-    clock = (
-        queued.select(event_clock(F.col("queued_at")).alias("due"))
-        .withWatermark("due", "0 seconds")
-        .where(F.col("due").isNull())
-    )
+    clock = queued.select(now.alias("due")).withWatermark("due", "0 seconds").where("due IS NULL")
     closed = (
         on_time.unionByName(clock, allowMissingColumns=True)
         .groupBy("due", "jour", "question_id")

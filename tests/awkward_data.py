@@ -14,7 +14,8 @@ from tests.support import add_file, at, epoch
 TRACKED = ["python", "java", "c#", "r", "rust", "perl", "Größe", "never-asked"]
 # The last two sort differently by code point and by UTF-16 unit.
 LIBRARIES = ["django", "spring", "nlp", "regex", "Python", " java", "python-3.x", "ｐｙ", "😀"]
-ODD_TAGS = [None, "", "|", "{", "}", "{}", '{python,"c#"}', "{ JAVA ,r|rust}", "{python|java", "r|r"]
+BRACE_TAGS = ["{", "}", "{}", '{python,"c#"}', "{ JAVA ,r|rust}", "{python|java"]
+ODD_TAGS = [None, "", "|", *BRACE_TAGS, "r|r"]
 TITLES = [None, "", "  ", "\t", 'Sort a "list"\n', "&quot;Größe&quot; 😀", "ｐｙ", "\\u0041", "NaN, ]"]
 EDGE_TIMES = [
     "2007-12-31 23:59:59.999999",
@@ -55,7 +56,8 @@ ODD_FIELDS = {
     "answer_count": [*ODD_INTEGERS, "2147483647"],
 }
 NOT_OBJECTS = ["null", "[]", "7", '"text"', '"{\\"question_id\\":1}"', "1.50"]
-NOT_JSON = ["", " \t\r\n", "\f", "ping", '{"items":[', "{} x", "{}{}", "{},1", "{'a':1}", '{"a":NaN}']
+NEARLY_JSON = ['{"items":[', "{} x", "{}{}", "{},1", "{'a':1}", '{"a":NaN}']
+NOT_JSON = ["", " \t\r\n", "\f", "ping", *NEARLY_JSON]
 
 
 class Generator:
@@ -166,7 +168,8 @@ class Generator:
         broken = [text.encode() for text in NOT_JSON] + [b'{"title": "\xff"}', b"\xef\xbb\xbf{}"]
         payloads = broken + [self.item().encode() for _ in range(400)]
         messages = [
-            (number, self.moment("2026-06-16", 5), payload) for number, payload in enumerate(payloads)
+            (number, self.moment("2026-06-16", 5), payload)
+            for number, payload in enumerate(payloads)
         ]
         names = [None, "Python", "PYTHON", "Java ", "C#", "R", "GRÖßE", "Makefile", ""]
         repositories = ["bot/busy", "Bot/Busy", "a/😀", "a/ｐｙ", "a/b", "c/d"]

@@ -1,19 +1,27 @@
 import os
+from pathlib import Path
 
 import pytest
 
-from tagtide.session import build_session
+from tagtide.session import build_session, temporary_settings
 from tests.awkward_data import write_awkward_inputs
 from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     settings = {
+        "spark.checkpoint.dir": str(shared_dir),
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     with build_session(local_cores=2, settings=settings) as session:
         session.sparkContext.setLogLevel("OFF")
@@ -48,3 +56,20 @@ def empty_data(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def work_dir(tmp_path) -> str:
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def data_dir(spark, tmp_path) -> str:
+    """Empty input tables, to which a test adds files."""
+    return write_inputs(tmp_path / "data")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: nothing is broadcast unasked and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -1,13 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +26,50 @@ def epoch(moment: str) -> int:
     return int(at(moment).replace(tzinfo=UTC).timestamp())
 
 
+def question_object(question_id: int, created: str = "2026-06-17 10:00", **fields: object) -> dict:
+    """A complete question as the API sends it."""
+    return {
+        "question_id": question_id,
+        "title": f"Question {question_id}",
+        "creation_date": epoch(created),
+        "tags": ["python"],
+        "score": 0,
+        "answer_count": 0,
+        **fields,
+    }
+
+
+def question_row(question_id: int, created: str, tags: str | None = "python", **columns) -> dict:
+    """A row for any of the question tables; in the lake it lies in its month's monthly file."""
+    return {
+        "id": question_id,
+        "creation_date": at(created),
+        "tags": tags,
+        "folder_month": at(created).date().replace(day=1),
+        "file_name": "questions.parquet",
+        **columns,
+    }
+
+
+def message_row(message_id: int, published: str, question: dict | bytes) -> tuple:
+    payload = question if isinstance(question, bytes) else json.dumps(question).encode()
+    return message_id, at(published), payload
+
+
+def page_row(page_id: int, items: list, has_more: bool = False, **columns: object) -> dict:
+    return {
+        "page_id": page_id,
+        "run_id": 1,
+        "run_at": at("2026-06-18"),
+        "langage": "python",
+        "page_no": 1,
+        "fetched_at": at("2026-06-18"),
+        "http_status": 200,
+        "body": json.dumps({"items": items, "has_more": has_more}),
+        **columns,
+    }
+
+
 def arrow_table(rows: Iterable[dict | Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
@@ -33,7 +80,7 @@ def frame(spark: SparkSession, rows: Iterable[dict | Sequence], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[dict | Sequence]) -> None:
+def add_file(data_dir: Path | str, table: str, rows: Iterable[dict | Sequence]) -> None:
     """Add one more file to an input table; columns that a row doesn't give are null."""
     folder = Path(input_path(str(data_dir), table))
     folder.mkdir(parents=True, exist_ok=True)
@@ -95,3 +142,26 @@ def data_files(folder: Path | str) -> set[str]:
     """The paths of the visible Parquet files under a folder, relative to it."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     return {str(path) for path in paths if not any(part[0] in "._" for part in path.parts)}
+
+
+@contextmanager
+def crash_at(target: str) -> Iterator[None]:
+    """Expect the block to fail because the function named ``target`` has been made to raise."""
+
+    def crash(*arguments: object, **options: object) -> None:
+        raise RuntimeError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(target, crash)
+        yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without shuffles, and count the rows that its file scans didn't skip."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
