@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.tags import split_either_form
 from tagtide.functions.text import words
 from tagtide.functions.times import created_since
+from tagtide.operators.parallelism import spread
 from tagtide.settings import LEARNING_END
 from tagtide.sources.questions import read_dump
 from tagtide.sources.workspace import cached, new_work_dir
@@ -71,7 +72,7 @@ def score_questions(examples: DataFrame, questions: DataFrame, model_path: str)
 
 def answer_likelihood(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate the chance of an answer for each question since 2021, from the earlier ones."""
-    questions = read_dump(spark, data_dir).withColumn("answered", F.col("answer_count") > 0)
+    questions = spread(read_dump(spark, data_dir)).withColumn("answered", F.col("answer_count") > 0)
     is_later = created_since(LEARNING_END)
     examples = questions.where(~is_later & F.col("answered").isNotNull())
     model_path = f"{work_dir or new_work_dir(spark)}/models/answer_likelihood"

@@ -7,6 +7,7 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.text import words
 from tagtide.operators.association import typical_terms
 from tagtide.operators.dedup import keep_first
+from tagtide.operators.parallelism import spread
 from tagtide.operators.series import overall
 from tagtide.operators.tagging import count_tags_by_year, with_languages
 from tagtide.session import side_by_side
@@ -133,4 +134,5 @@ def successor_tag_discovery(
     runs from 0 to 1, and ``evidence`` is the shared term that weighed most. A tag whose context
     nobody took over has no successor.
     """
-    return find_successors(read_questions(spark, data_dir, work_dir), read_tracked(spark, data_dir))
+    questions = spread(read_questions(spark, data_dir, work_dir))
+    return find_successors(questions, read_tracked(spark, data_dir))

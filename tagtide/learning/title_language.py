@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import ANY_TEXT, words
 from tagtide.functions.times import created_since
+from tagtide.operators.parallelism import spread
 from tagtide.operators.tagging import with_languages
 from tagtide.settings import LEARNING_END
 from tagtide.sources.inputs import read_tracked
@@ -56,7 +57,7 @@ def language_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     It learns from the questions before 2021 that have exactly one tracked language. ``actual``
     is that language for the questions that have one, and gives the held-out accuracy.
     """
-    titled = read_dump(spark, data_dir).where(F.col("title").isNotNull())
+    titled = spread(read_dump(spark, data_dir)).where(F.col("title").isNotNull())
     labelled = with_languages(titled, read_tracked(spark, data_dir)).withColumn(
         "actual", F.when(F.size("languages") == 1, F.get("languages", 0))
     )

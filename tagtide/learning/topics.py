@@ -12,6 +12,7 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.text import ANY_TEXT, words
 from tagtide.functions.times import month_of
 from tagtide.operators.association import typical_terms
+from tagtide.operators.parallelism import spread
 from tagtide.operators.series import overall
 from tagtide.settings import ASSISTANTS_ARRIVE, RANDOM_SEED
 from tagtide.sources.questions import read_questions
@@ -128,4 +129,5 @@ def title_topics_over_time(
     month's shares add up to 1. ``share_before_ai`` and ``share_with_ai`` are the topic's shares
     in the three years before and from December 2022.
     """
-    return with_topic_shares(materialize(count_topics(read_questions(spark, data_dir, work_dir))))
+    questions = spread(read_questions(spark, data_dir, work_dir))
+    return with_topic_shares(materialize(count_topics(questions)))

@@ -118,7 +118,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .join(trees.toDF("target", "target_root"), "target")
         .select(F.col("source_root").alias("source"), F.col("target_root").alias("target"))
     )
-    merged = materialize(connected_components(between_trees)).withColumnRenamed("node", "root")
+    merged = connected_components(between_trees).withColumnRenamed("node", "root")
     return trees.join(merged, "root", "left").select(
         "node", F.coalesce("component", "root").alias("component")
     )

@@ -13,7 +13,7 @@ from tagtide.plans.models import monthly_mentions
 from tagtide.plans.warehouse import history_bootstrap
 from tagtide.session import side_by_side
 from tagtide.settings import MINIMUM_QUOTA
-from tagtide.sources.inputs import input_path, read_input, read_tracked
+from tagtide.sources.inputs import input_path, read_input, read_json_input, read_tracked
 from tagtide.sources.lake import Lake
 from tagtide.sources.pages import PAGE_ORDER, explode_items, page_fault, parse_pages
 from tagtide.sources.quarantine import quarantine
@@ -138,7 +138,7 @@ def language_backfill_load(
     finished = open_checkpoint(spark, data_dir, work_dir).read()
     unfinished = read_tracked(spark, data_dir).join(finished, "langage", "left_anti")
     store = open_store(spark, data_dir, work_dir)
-    load_pages(read_input(spark, data_dir, "backfill_pages"), unfinished, store, work_dir)
+    load_pages(read_json_input(spark, data_dir, "backfill_pages"), unfinished, store, work_dir)
     return store.read_with_inserted_flag()
 
 
@@ -180,7 +180,7 @@ def cold_start_rebuild(
     store, lake = QuestionStore(spark, f"{root}/store"), Lake(spark, f"{root}/lake")
 
     history = history_bootstrap(spark, data_dir, root)
-    load_pages(read_input(spark, data_dir, "backfill_pages"), tracked, store, root)
+    load_pages(read_json_input(spark, data_dir, "backfill_pages"), tracked, store, root)
     export_period(store, lake)
     questions = save_table(combine_questions(history, lake.read()), root, "all_questions_table")
     return save_table(monthly_mentions(questions, tracked), root, "language_by_month")

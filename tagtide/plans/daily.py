@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.json_values import key_count
 from tagtide.plans.lake_exports import export_day
 from tagtide.settings import DAILY_FEED_START
-from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_input
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_json_input
 from tagtide.sources.lake import Lake, open_lake
 from tagtide.sources.pages import PAGE_ORDER, page_messages
 from tagtide.sources.parquet import read_if_present
@@ -79,7 +79,7 @@ def daily_fetch_publish(
     A message is the list element as it came. Its id, title and number of fields are shown too.
     """
     work_dir = work_dir or new_work_dir(spark)
-    publish_pages(stream_input(spark, data_dir, "daily_pages", files_per_batch), work_dir)
+    publish_pages(stream_json_input(spark, data_dir, "daily_pages", files_per_batch), work_dir)
     published = parse_messages(read_if_present(spark, topic_path(work_dir), FETCHED_MESSAGE))
     text = F.col("payload").cast("string")
     return with_fields(published, "question_id", "title").select(
@@ -100,7 +100,7 @@ def daily_ingest_run(
     """
     work_dir = work_dir or new_work_dir(spark)
     store, lake = open_store(spark, data_dir, work_dir), open_lake(spark, data_dir, work_dir)
-    pages = stream_input(spark, data_dir, "daily_pages", files_per_batch)
+    pages = stream_json_input(spark, data_dir, "daily_pages", files_per_batch)
     run_daily_ingest(pages, store, lake, as_of, work_dir)
     exported = lake.read_daily_export(as_of).select("id", F.lit(True).alias("exported"))
     return store.read_with_inserted_flag().join(exported, "id", "left").fillna(False, ["exported"])

@@ -7,7 +7,7 @@ from tagtide.functions import json_values as json
 from tagtide.functions.times import from_epoch_seconds, to_epoch_seconds
 from tagtide.operators.ranking import split_in_order, top_per_group, with_running_total
 from tagtide.settings import CRAWL_WINDOW
-from tagtide.sources.inputs import read_input
+from tagtide.sources.inputs import read_json_input
 from tagtide.sources.pages import (
     HTTP_OK,
     PAGE_ORDER,
@@ -47,7 +47,8 @@ def find_bad_pages(daily_pages: DataFrame, backfill_pages: DataFrame) -> DataFra
 def page_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the API pages without a usable reply, and list them for fetching again."""
     bad_pages = find_bad_pages(
-        read_input(spark, data_dir, "daily_pages"), read_input(spark, data_dir, "backfill_pages")
+        read_json_input(spark, data_dir, "daily_pages"),
+        read_json_input(spark, data_dir, "backfill_pages"),
     )
     path = f"{work_dir or new_work_dir(spark)}/quarantine/pages"
     return quarantine(bad_pages, path, ["origin", "page_id"]).read().drop("body")
@@ -71,7 +72,7 @@ def count_page_items(pages: DataFrame) -> DataFrame:
 
 def backfill_page_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the backfill's progress page by page, with totals so far per language and run."""
-    return count_page_items(read_input(spark, data_dir, "backfill_pages"))
+    return count_page_items(read_json_input(spark, data_dir, "backfill_pages"))
 
 
 def audit_fetch_windows(pages: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def daily_fetch_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page's window runs from 24 hours before its run started until the page was fetched.
     """
-    return audit_fetch_windows(read_input(spark, data_dir, "daily_pages"))
+    return audit_fetch_windows(read_json_input(spark, data_dir, "daily_pages"))
 
 
 def requested_questions(pages: DataFrame, window: tuple[int, int] = CRAWL_WINDOW) -> DataFrame:
@@ -124,7 +125,7 @@ def requested_questions(pages: DataFrame, window: tuple[int, int] = CRAWL_WINDOW
 
 def backfill_request_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per language, the crawled questions that really match what the crawl asked for."""
-    return requested_questions(read_input(spark, data_dir, "backfill_pages"))
+    return requested_questions(read_json_input(spark, data_dir, "backfill_pages"))
 
 
 def newest_per_run(pages: DataFrame, places: int = PREVIEW_SIZE) -> DataFrame:
@@ -138,4 +139,4 @@ def newest_per_run(pages: DataFrame, places: int = PREVIEW_SIZE) -> DataFrame:
 
 def fetch_run_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five newest questions of each daily fetch, as a check before publishing."""
-    return newest_per_run(read_input(spark, data_dir, "daily_pages"))
+    return newest_per_run(read_json_input(spark, data_dir, "daily_pages"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.sources.inputs import read_input
+from tagtide.sources.inputs import read_json_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUEUE_ORDER
@@ -13,7 +13,7 @@ from tagtide.sources.workspace import new_work_dir
 
 def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the queue messages that can't be stored, and list each with its reason."""
-    decoded = decode_messages(read_input(spark, data_dir, "question_messages"))
+    decoded = decode_messages(read_json_input(spark, data_dir, "question_messages"))
     path = f"{work_dir or new_work_dir(spark)}/quarantine/messages"
     rejects = quarantine(rejected_messages(decoded, QUEUE_ORDER), path, QUEUE_ORDER).read()
     size = F.octet_length("payload").alias("payload_bytes")
@@ -48,5 +48,5 @@ def count_outcomes(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 def ingest_counters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Account for every delivery per day: rejected, inserted, already stored or a repeat."""
-    messages = read_input(spark, data_dir, "question_messages")
+    messages = read_json_input(spark, data_dir, "question_messages")
     return count_outcomes(messages, read_store(spark, data_dir, work_dir))

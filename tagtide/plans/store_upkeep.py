@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import nonempty_pieces, normalize_tags, tag_form
 from tagtide.operators.dedup import keep_last
-from tagtide.sources.inputs import read_input
+from tagtide.sources.inputs import read_json_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUESTION_COLUMNS, QUEUE_ORDER
@@ -56,7 +56,7 @@ def question_latest_upsert(
 ) -> DataFrame:
     """Merge each question's latest valid message into the store, to keep its values current."""
     work_dir = work_dir or new_work_dir(spark)
-    decoded = materialize(decode_messages(read_input(spark, data_dir, "question_messages")))
+    decoded = materialize(decode_messages(read_json_input(spark, data_dir, "question_messages")))
     rejects = rejected_messages(decoded, QUEUE_ORDER)
     quarantine(rejects, f"{work_dir}/quarantine/messages", QUEUE_ORDER)
     valid = decoded.where(is_valid()).select(*QUESTION_COLUMNS, *QUEUE_ORDER)

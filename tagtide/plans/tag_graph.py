@@ -40,7 +40,7 @@ def group_into_ecosystems(questions: DataFrame) -> DataFrame:
     strong = counts.pairs_with_totals().where(
         (together >= STRONG_LINK_QUESTIONS) & (together * STRONG_LINK_RARITY >= with_either)
     )
-    linked = connected_components(_as_links(strong)).withColumnRenamed("node", "tag_name")
+    linked = materialize(connected_components(_as_links(strong))).toDF("tag_name", "component")
     most_used = F.min_by("tag_name", F.struct(-F.col("nombre_questions"), "tag_name"))
     ecosystems = materialize(
         linked.join(counts.tags, "tag_name")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.operators.parallelism import spread
 from tagtide.sources.parquet import read_parquet
 from tagtide.sources.schemas import INPUT_TABLES
 
@@ -18,6 +19,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
+def read_json_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of pages or messages, spread over the cores for parsing."""
+    return spread(read_input(spark, data_dir, name))
+
+
 def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the tracked languages, as one column ``langage``."""
     return read_input(spark, data_dir, "tracked_languages").select("langage")
@@ -47,3 +53,11 @@ def stream_input(
 ) -> DataFrame:
     """Read an input table as a stream, in no particular order of rows."""
     return stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name], files_per_batch)
+
+
+def stream_json_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream a table of pages or messages, spread over the cores for parsing."""
+    stream = stream_input(spark, data_dir, name, files_per_batch)
+    return spread(stream, read_input(spark, data_dir, name))

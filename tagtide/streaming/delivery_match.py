@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.intervals import count_events_in_intervals
 from tagtide.sources.incremental_table import IncrementalTable
-from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_json_input
 from tagtide.sources.pages import page_items
 from tagtide.sources.parquet import replace_table
 from tagtide.sources.question_json import parse_messages, with_fields
@@ -82,7 +82,7 @@ def stream_fetch_delivery_match(
 ) -> DataFrame:
     """Match fetched questions with the messages of the next hour, to find those lost on the way."""
     return keep_delivery_matches(
-        stream_input(spark, data_dir, "daily_pages", files_per_batch),
-        stream_input(spark, data_dir, "question_messages", files_per_batch),
+        stream_json_input(spark, data_dir, "daily_pages", files_per_batch),
+        stream_json_input(spark, data_dir, "question_messages", files_per_batch),
         f"{work_dir or new_work_dir(spark)}/delivery_match",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.session import side_by_side
 from tagtide.sources import files
-from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_json_input
 from tagtide.sources.parquet import read_parquet, write_parquet
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
@@ -88,6 +88,6 @@ def queue_drain_to_store(
     """
     work_dir = work_dir or new_work_dir(spark)
     store = open_store(spark, data_dir, work_dir)
-    messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
+    messages = stream_json_input(spark, data_dir, "question_messages", files_per_batch)
     drain_to_store(messages, QUEUE_ORDER, store, f"{work_dir}/queue_drain")
     return store.read_with_inserted_flag()

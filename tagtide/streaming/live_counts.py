@@ -13,7 +13,13 @@ from tagtide.operators.ranking import top_per_group
 from tagtide.operators.repositories import for_each_language, only_pushes
 from tagtide.settings import FOCUS_LANGUAGES
 from tagtide.sources.incremental_table import IncrementalTable
-from tagtide.sources.inputs import FILES_PER_BATCH, read_input, read_tracked, stream_input
+from tagtide.sources.inputs import (
+    FILES_PER_BATCH,
+    read_input,
+    read_tracked,
+    stream_input,
+    stream_json_input,
+)
 from tagtide.sources.question_json import parse_messages, with_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.distinct_counts import run_distinct_count
@@ -64,7 +70,7 @@ def stream_daily_language_counts(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep seven languages' daily question counts current, straight from the message stream."""
-    messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
+    messages = stream_json_input(spark, data_dir, "question_messages", files_per_batch)
     job_dir = f"{work_dir or new_work_dir(spark)}/daily_language_counts"
     return keep_daily_language_counts(messages, job_dir)
 
@@ -107,7 +113,7 @@ def stream_trending_tags(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track the five most asked tags in 24-hour windows that start every six hours."""
-    messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
+    messages = stream_json_input(spark, data_dir, "question_messages", files_per_batch)
     return keep_trending_tags(messages, f"{work_dir or new_work_dir(spark)}/trending_tags")
 
 
@@ -163,7 +169,7 @@ def stream_questions_vs_pushes(
     A side that has nothing on a day is null, not 0.
     """
     return keep_questions_vs_pushes(
-        stream_input(spark, data_dir, "question_messages", files_per_batch),
+        stream_json_input(spark, data_dir, "question_messages", files_per_batch),
         stream_input(spark, data_dir, "repo_events", files_per_batch),
         read_input(spark, data_dir, "repo_languages"),
         read_tracked(spark, data_dir),

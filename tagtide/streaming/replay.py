@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.json_values import key_count
 from tagtide.functions.tags import join_tags, split_either_form
 from tagtide.functions.times import to_epoch_seconds
+from tagtide.operators.parallelism import spread
 from tagtide.sources import files
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_table
 from tagtide.sources.parquet import read_if_present
@@ -59,7 +60,7 @@ def stream_store_replay(
     messages = to_messages(stream_store(store, files_per_batch))
     run_to_end(spark, to_folder(messages, f"{job_dir}/messages", f"{job_dir}/checkpoint"))
 
-    published = parse_messages(read_if_present(spark, f"{job_dir}/messages", MESSAGE))
+    published = parse_messages(spread(read_if_present(spark, f"{job_dir}/messages", MESSAGE)))
     text = F.col("payload").cast("string")
     return with_fields(published, "question_id", "title", "tags", "score", "answer_count").select(
         "question_id",

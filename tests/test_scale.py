@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.jobs import JOBS
+from tagtide.operators.parallelism import spread
 from tagtide.plans import models
 from tagtide.session import temporary_settings
 from tagtide.sources.batch_log import log_batch
@@ -74,3 +75,9 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, work_dir):
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         assert write_parquet(rows, work_dir, ["folder"]) == 40_000
     assert len(data_files(f"{work_dir}/folder=hot")) > 2
+
+
+@pytest.mark.parametrize("splits, is_shuffled", [(1, True), (2, False), (50, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, splits, is_shuffled):
+    rows = spread(spark.range(100, numPartitions=splits))
+    assert ("Exchange" in physical_plan(rows)) == is_shuffled
