@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HTML_ENTITY = r"&#?\w+;"
-# Letters, digits and underscores, with the signs that tell c++ and c# from c.
-WORD = r"[\p{L}\p{M}\p{N}_]+[+#]*"
+# Letters of any script, digits and underscores, with the signs that tell c++ and c# from c.
+WORD = r"(?U)\w+[+#]*"
 # Not a word. Models add it to every text, so that none has an empty vector.
 ANY_TEXT = "<any>"
 
 
 def words(text: Column | str) -> Column:
     """The distinct lower-cased words of a whole text, without HTML entities; none for null."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), HTML_ENTITY, " ")
+    text = F.coalesce(text, F.lit(""))
+    plain = F.when(text.contains("&"), F.regexp_replace(text, HTML_ENTITY, " ")).otherwise(text)
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(WORD), 0))

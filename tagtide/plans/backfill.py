@@ -179,8 +179,10 @@ def cold_start_rebuild(
     tracked = read_tracked(spark, data_dir)
     store, lake = QuestionStore(spark, f"{root}/store"), Lake(spark, f"{root}/lake")
 
-    history = history_bootstrap(spark, data_dir, root)
-    load_pages(read_json_input(spark, data_dir, "backfill_pages"), tracked, store, root)
-    export_period(store, lake)
+    def fill_lake() -> None:
+        load_pages(read_json_input(spark, data_dir, "backfill_pages"), tracked, store, root)
+        export_period(store, lake)
+
+    history, _ = side_by_side(spark, lambda: history_bootstrap(spark, data_dir, root), fill_lake)
     questions = save_table(combine_questions(history, lake.read()), root, "all_questions_table")
     return save_table(monthly_mentions(questions, tracked), root, "language_by_month")

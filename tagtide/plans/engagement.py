@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import whole_seconds_between
 from tagtide.operators.dedup import keep_first
 from tagtide.operators.ranking import top_per_group
+from tagtide.operators.sketches import many_sketches
 from tagtide.operators.tagging import per_language, with_languages
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.lake import read_lake
 from tagtide.sources.questions import read_dump, read_history
+from tagtide.sources.workspace import materialize
 
 ALL = "*"
 TOP_QUESTIONS = 10
@@ -146,4 +148,6 @@ def estimate_lifetimes(history: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def approx_question_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long questions stay active, by language and year."""
-    return estimate_lifetimes(read_dump(spark, data_dir), read_tracked(spark, data_dir))
+    quantiles = estimate_lifetimes(read_dump(spark, data_dir), read_tracked(spark, data_dir))
+    with many_sketches(spark):
+        return materialize(quantiles)

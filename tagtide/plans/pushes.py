@@ -10,7 +10,7 @@ from tagtide.operators.repositories import (
     for_each_language,
     pushes_per_repository,
 )
-from tagtide.settings import SKETCH_BITS
+from tagtide.operators.sketches import SKETCH_BITS, many_sketches
 from tagtide.sources.inputs import read_input
 from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.warehouse import save_table
@@ -141,4 +141,5 @@ def estimate_pushers(events: DataFrame, repositories: DataFrame) -> DataFrame:
 
 def approx_distinct_pushers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people push code per language and month, which bots distort less."""
-    return estimate_pushers(*_read_archive(spark, data_dir))
+    with many_sketches(spark):
+        return materialize(estimate_pushers(*_read_archive(spark, data_dir)))

@@ -14,7 +14,7 @@ from tagtide.plans.models import monthly_mentions
 from tagtide.settings import DAILY_FEED_START, HISTORY_START, LAKE_START
 from tagtide.sources.inputs import read_input, read_tracked
 from tagtide.sources.lake import read_lake
-from tagtide.sources.questions import read_questions, read_questions_with_origin
+from tagtide.sources.questions import read_history, read_questions, read_questions_with_origin
 from tagtide.sources.schemas import QUESTION_COLUMNS
 from tagtide.sources.store import read_store
 from tagtide.sources.workspace import materialize
@@ -65,6 +65,27 @@ def source_quality_report(
     return reduce(DataFrame.unionByName, reports)
 
 
+def first_copies(history: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """One whole row per ``id``, with its ``origin`` and the number of ``copies``.
+
+    History has each id once, so only the lake needs to be reduced before the two are joined.
+    """
+
+    def packed(rows: DataFrame, origin: str, *others: str) -> DataFrame:
+        values = [name for name in QUESTION_COLUMNS if name != "id"]
+        row = F.struct(*values, F.lit(origin).alias("origin"))
+        return rows.select("id", row.alias(origin), *others)
+
+    in_lake = keep_first(lake_rows, ["id"], ["folder_month", "file_name"], "lake_copies")
+    copies = F.zeroifnull("lake_copies") + F.col("history").isNotNull().cast("int")
+    return (
+        packed(history, "history")
+        .join(packed(in_lake, "lake", "lake_copies"), "id", "full_outer")
+        .withColumn("first", F.coalesce("history", "lake"))
+        .select("id", "first.*", copies.alias("copies"))
+    )
+
+
 def dedup_all_questions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -72,10 +93,8 @@ def dedup_all_questions(
 
     History wins; within the lake, the first file of the first month folder does.
     """
-    order = ["origin", "folder_month", "file_name"]
-    questions = read_questions_with_origin(spark, data_dir, work_dir)
-    first_copies = keep_first(questions.select(*QUESTION_COLUMNS, *order), ["id"], order, "copies")
-    return first_copies.select(*QUESTION_COLUMNS, "origin", "copies")
+    history = read_history(spark, data_dir, work_dir)
+    return first_copies(history, read_lake(spark, data_dir, work_dir))
 
 
 def clean_monthly_counts(questions: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.times import month_of
+from tagtide.operators.sketches import SKETCH_BITS, many_sketches
 from tagtide.operators.tagging import explode_tags
-from tagtide.settings import SKETCH_BITS
 from tagtide.sources.questions import read_questions
 from tagtide.sources.warehouse import save_table
 
@@ -52,7 +52,8 @@ def approx_distinct_tags_rollup(
 ) -> DataFrame:
     """Estimate distinct questions and tags per month, year and overall, from stored summaries."""
     summaries = summarize_months(read_questions(spark, data_dir, work_dir))
-    return roll_up_summaries(save_table(summaries, work_dir, "monthly_summaries"))
+    with many_sketches(spark):
+        return roll_up_summaries(save_table(summaries, work_dir, "monthly_summaries"))
 
 
 def find_heavy_tags(questions: DataFrame) -> DataFrame:

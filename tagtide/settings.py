@@ -25,9 +25,6 @@ CRAWL_WINDOW = (1664085392, 1781686510)
 # The crawl stops when fewer API calls than this are left.
 MINIMUM_QUOTA = 10
 
-# Distinct-count sketches have 2^13 registers, for a standard error of about 1.1%.
-SKETCH_BITS = 13
-
 # Models learn from the questions created before this day and are applied to the others.
 LEARNING_END = date(2021, 1, 1)
 

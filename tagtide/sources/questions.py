@@ -45,7 +45,7 @@ def read_questions(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def read_questions_with_origin(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """All questions with their ``origin`` and, for rows of the lake, their folder and file."""
+    """All questions with their ``origin``: ``history`` or ``lake``."""
     history = read_history(spark, data_dir, work_dir).withColumn("origin", F.lit("history"))
     lake_rows = read_lake(spark, data_dir, work_dir).withColumn("origin", F.lit("lake"))
-    return history.unionByName(lake_rows, allowMissingColumns=True)
+    return history.unionByName(lake_rows.select(history.columns))
