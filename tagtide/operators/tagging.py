@@ -10,15 +10,15 @@ from tagtide.operators.lookup import MAX_INLINE_VALUES, keep_listed, short_list
 from tagtide.sources.workspace import materialize
 
 
-def count_mentions(questions: DataFrame, tracked: DataFrame, period: Column) -> DataFrame:
-    """Count, per ``period`` and ``langage``, the tag pieces that equal a tracked name.
+def count_mentions(questions: DataFrame, tracked: DataFrame, *group: Column | str) -> DataFrame:
+    """Count, per ``group`` and ``langage``, the tag pieces that equal a tracked name.
 
     Counting comes first, so the join never meets a hot language. When the tracked list is small
     enough to broadcast, Spark moves the join below the count by itself.
     """
     return (
-        questions.select("creation_date", F.explode(tag_pieces("tags")).alias("langage"))
-        .groupBy(period, "langage")
+        questions.withColumn("langage", F.explode(tag_pieces("tags")))
+        .groupBy(*group, "langage")
         .agg(F.count("*").alias("nombre_questions"))
         .join(tracked, "langage", "left_semi")
     )

@@ -1,62 +1,84 @@
-"""Keep the monthly language counts current from new lake files, without a rebuild."""
+"""Keep the monthly language counts current from changed lake files, without a rebuild."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.times import month_of
 from tagtide.operators.lookup import keep_listed
+from tagtide.operators.tagging import count_mentions
 from tagtide.plans.models import monthly_mentions
-from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.lake import read_lake
-from tagtide.sources.questions import combine_questions, read_history
+from tagtide.sources.parquet import read_if_present, replace_partitions
+from tagtide.sources.questions import read_history
 from tagtide.sources.schemas import MONTHLY_FILE
 from tagtide.sources.versioned_table import VersionedTable
-from tagtide.sources.workspace import materialize_and_measure, new_work_dir
+from tagtide.sources.workspace import materialize, new_work_dir
 
-FILE_KEY = ["folder_month", "file_name"]
+FILE_NAME = ["folder_month", "file_name"]
+FILE_STATE = [*FILE_NAME, "row_count"]
 MONTHLY_COUNT = "mois date, langage string, nombre_questions bigint, added bigint"
+LEDGER_ENTRY = f"folder_month date, file_name string, row_count bigint, {MONTHLY_COUNT}"
 
 
-def _add_up(logged: DataFrame) -> DataFrame:
-    measures = [F.sum(name).alias(name) for name in ("nombre_questions", "added")]
-    return logged.groupBy("mois", "langage").agg(*measures)
+def list_lake_files(lake_rows: DataFrame) -> DataFrame:
+    """Each file of the lake with its ``row_count``."""
+    return lake_rows.groupBy(FILE_NAME).agg(F.count("*").alias("row_count"))
 
 
 class MonthlyCounts:
-    """The counts as ``table``, and the lake files that they include as ``ledger``.
+    """Counts in one folder per month, and a ledger of what each lake file contributes to them.
 
-    A batch of files takes its number from the ledger's version, and enters the ledger last. After
-    a stop in between, the next attempt has the same number and so replaces the unfinished one.
+    History is in the ledger too, without a file name. An update rewrites the ledger last, so
+    after a stop the next attempt finds the same changes and writes the same months again.
     """
 
     def __init__(self, spark: SparkSession, path: str, tracked: DataFrame) -> None:
-        self.table = IncrementalTable(spark, path, MONTHLY_COUNT, "mois", _add_up)
-        self.ledger = VersionedTable(spark, f"{path}/ledger", "folder_month date, file_name string")
-        self._tracked = tracked
+        self._spark, self._table_path, self._tracked = spark, f"{path}/table", tracked
+        self.ledger = VersionedTable(spark, f"{path}/ledger", LEDGER_ENTRY)
+
+    def read(self) -> DataFrame:
+        """The months and languages with mentions."""
+        counts = read_if_present(self._spark, self._table_path, MONTHLY_COUNT)
+        return counts.where(F.col("nombre_questions") > 0)
 
     def build(self, history: DataFrame, lake_rows: DataFrame) -> None:
         """Count history and the given lake files, unless the table has been built already."""
         if self.ledger.version() == 0:
-            counts = monthly_mentions(combine_questions(history, lake_rows), self._tracked)
-            lake_files = lake_rows.select(FILE_KEY).distinct()
-            self._apply(counts.withColumn("added", F.lit(0).cast("bigint")), lake_files)
-
-    def apply_new_files(self, lake_rows: DataFrame) -> int:
-        """Add the mentions of the files not applied yet, and return the number of those files."""
-        new_files, file_count = materialize_and_measure(
-            lake_rows.select(FILE_KEY).distinct().join(self.ledger.read(), FILE_KEY, "left_anti")
-        )
-        if file_count:
-            # The filter on names lets the scan skip old files; the join then matches whole keys.
-            candidates = keep_listed(lake_rows, new_files.select("file_name"))
-            new_rows = candidates.join(new_files, FILE_KEY, "left_semi")
-            counts = monthly_mentions(new_rows, self._tracked)
-            self._apply(counts.withColumn("added", F.col("nombre_questions")), new_files)
-        return file_count
-
-    def _apply(self, counts: DataFrame, lake_files: DataFrame) -> None:
-        self.table.apply(counts, self.ledger.version())
-        self.ledger.rewrite(self.ledger.read().unionByName(lake_files))
+            entries = materialize(
+                self._count_files(lake_rows, list_lake_files(lake_rows))
+                .unionByName(monthly_mentions(history, self._tracked), allowMissingColumns=True)
+                .withColumn("added", F.lit(0).cast("bigint"))
+            )
+            self._write_months(entries)
+            self.ledger.rewrite(entries)
+
+    def update(self, lake_rows: DataFrame) -> None:
+        """Add the lake's new files and withdraw those that are gone. A changed file is both."""
+        ledger, present = self.ledger.read(), materialize(list_lake_files(lake_rows))
+        new_files = present.join(ledger, FILE_STATE, "left_anti")
+        # The filter on names lets the scan skip the other files.
+        candidates = keep_listed(lake_rows, new_files.select("file_name").distinct())
+        new = self._count_files(candidates, new_files)
+        new = materialize(new.withColumn("added", F.col("nombre_questions")))
+        gone = ledger.dropna(subset=FILE_NAME).join(present, FILE_STATE, "left_anti")
+        entries = ledger.exceptAll(gone).unionByName(new)
+
+        # A withdrawn entry stays as 0, so that even a month with nothing left is rewritten.
+        zeros = gone.withColumns({"nombre_questions": F.lit(0), "added": F.lit(0)})
+        changed = new.unionByName(gone).select("mois")
+        self._write_months(entries.unionByName(zeros).join(changed, "mois", "left_semi"))
+        self.ledger.rewrite(entries)
+
+    def _count_files(self, lake_rows: DataFrame, lake_files: DataFrame) -> DataFrame:
+        month = month_of("creation_date").alias("mois")
+        counts = count_mentions(lake_rows, self._tracked, *FILE_NAME, month)
+        return lake_files.join(counts, FILE_NAME, "left")
+
+    def _write_months(self, entries: DataFrame) -> None:
+        measures = [F.sum(name).alias(name) for name in ("nombre_questions", "added")]
+        counts = entries.dropna(subset=["mois"]).groupBy("mois", "langage").agg(*measures)
+        replace_partitions(counts, self._table_path, ["mois"])
 
 
 def incremental_language_by_month(
@@ -66,12 +88,13 @@ def incremental_language_by_month(
 
     The first run counts history and the monthly files. Every run then merges the files that
     haven't been applied, however old their months, and rewrites only those months. ``added`` is
-    their part of the count. A file counts as it was when first seen.
+    their part of the count. A file is counted again if its number of rows has changed, and no
+    longer once it is gone, as after a compaction.
     """
     path = f"{work_dir or new_work_dir(spark)}/incremental_language_by_month"
     counts = MonthlyCounts(spark, path, read_tracked(spark, data_dir))
     lake_rows = read_lake(spark, data_dir, work_dir)
     monthly_files = lake_rows.where(F.col("file_name") == MONTHLY_FILE)
     counts.build(read_history(spark, data_dir, work_dir), monthly_files)
-    counts.apply_new_files(lake_rows)
-    return counts.table.read()
+    counts.update(lake_rows)
+    return counts.read()

@@ -14,9 +14,15 @@ from tagtide.sources.workspace import new_work_dir
 log = logging.getLogger(__name__)
 
 
+def _export(store: QuestionStore, lake: Lake, name: str, first_day: date, end_day: date) -> int:
+    """An export can't replace what a repair or compaction wrote, so it leaves those ids out."""
+    held = lake.read_upkeep_exports(first_day, end_day)
+    return lake.export(store.read_created(first_day, end_day).join(held, "id", "left_anti"), name)
+
+
 def export_day(store: QuestionStore, lake: Lake, day: date) -> int:
     """Export the questions created on ``day`` and return their number."""
-    exported = lake.export(store.read_created(day, day + timedelta(days=1)), day.isoformat())
+    exported = _export(store, lake, day.isoformat(), day, day + timedelta(days=1))
     log.info("exported %d questions of %s", exported, day)
     return exported
 
@@ -28,7 +34,7 @@ def export_period(
 
     Returns the rows of each month's export, as counted in the lake afterwards.
     """
-    lake.export(store.read_created(first_day, end_day), MONTHLY_EXPORT)
+    _export(store, lake, MONTHLY_EXPORT, first_day, end_day)
     rows_by_month = dict(sorted(lake.read_monthly_exports().groupBy("mois").count().collect()))
     for month, rows in rows_by_month.items():
         log.info("the export of %s holds %d questions", month, rows)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import created_since
 from tagtide.settings import LAKE_START
-from tagtide.sources.lake import Lake, export_file_name, open_lake, read_lake
+from tagtide.sources.lake import (
+    COMPACTED_EXPORT,
+    REPAIR_PREFIX,
+    Lake,
+    export_file_name,
+    open_lake,
+    read_lake,
+)
 from tagtide.sources.schemas import QUESTION_COLUMNS
 from tagtide.sources.store import read_store
 from tagtide.sources.workspace import new_work_dir
@@ -79,7 +86,7 @@ def repair_gaps(lake: Lake, stored: DataFrame, since: date = LAKE_START) -> str:
 
     Existing files aren't touched, and what a stopped repair added is no longer missing.
     """
-    name = f"repair-{uuid4().hex}"
+    name = f"{REPAIR_PREFIX}{uuid4().hex}"
     present = lake.read().select("id").distinct()
     added = lake.export(stored.where(created_since(since)).join(present, "id", "left_anti"), name)
     log.info("added %d missing questions to %s", added, lake.path)
@@ -113,7 +120,7 @@ def compact(lake: Lake) -> None:
         lake.read()
         .groupBy("folder_month", *QUESTION_COLUMNS)
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("file_name", F.lit(export_file_name("compacted")))
+        .withColumn("file_name", F.lit(export_file_name(COMPACTED_EXPORT)))
     )
 
 

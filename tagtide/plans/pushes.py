@@ -62,14 +62,17 @@ def push_activity_extend(
 ) -> DataFrame:
     """Clean the hand-made push table, then upsert the months counted from the event archive.
 
-    Where both have a month and language, the archive wins. ``origin`` tells which side it was.
+    Where both have a month and language, the archive wins, even after it has expired that month.
+    ``origin`` tells which side it was.
     """
-    path = f"{work_dir or new_work_dir(spark)}/push_activity"
+    path, key = f"{work_dir or new_work_dir(spark)}/push_activity", ["mois", "langage"]
     table = VersionedTable(spark, path, EXTENDED_ACTIVITY)
+    counted = table.read().where(F.col("origin") == "archive")
     manual = clean_push_activity(read_input(spark, data_dir, "push_activity"))
-    table.rewrite(manual.withColumn("origin", F.lit("manual")))
+    uncounted = manual.join(counted, key, "left_anti").withColumn("origin", F.lit("manual"))
+    table.rewrite(uncounted.unionByName(counted))
     archive = materialize(count_pushes(*_read_archive(spark, data_dir), spelling=clean_name))
-    return table.upsert(archive.withColumn("origin", F.lit("archive")), ["mois", "langage"])
+    return table.upsert(archive.withColumn("origin", F.lit("archive")), key)
 
 
 def share_pushes_by_size(events: DataFrame, repositories: DataFrame) -> DataFrame:

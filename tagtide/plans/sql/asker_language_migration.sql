@@ -3,7 +3,8 @@ WITH main_languages AS (
     FROM history_languages
     WHERE owner_user_id IS NOT NULL
     GROUP BY owner_user_id, annee, langage
-    QUALIFY row_number() OVER (PARTITION BY owner_user_id, annee ORDER BY count(*) DESC, langage) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY owner_user_id, annee ORDER BY count(*) DESC, langage) = 1
 ),
 moves AS (
     SELECT annee,

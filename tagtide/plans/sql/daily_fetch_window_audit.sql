@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT page_id, item_no, question_id,
-           creation_epoch BETWEEN floor(epoch(run_at)) - 86400 AND floor(epoch(fetched_at)) AS inside
+           creation_epoch BETWEEN floor(epoch(run_at)) - 86400 AND floor(epoch(fetched_at))
+               AS inside
     FROM daily_items
 )
 SELECT run_id,

@@ -7,7 +7,8 @@ compared AS (
 )
 SELECT annee,
        (row_number() OVER (
-           PARTITION BY annee ORDER BY nombre_questions - previous_count DESC, tag_name))::INT AS place,
+           PARTITION BY annee ORDER BY nombre_questions - previous_count DESC, tag_name
+       ))::INT AS place,
        tag_name, nombre_questions, previous_count, first_seen
 FROM compared
 JOIN (SELECT tag_name, min(jour) AS first_seen FROM question_tags GROUP BY ALL) USING (tag_name)

@@ -1,6 +1,7 @@
 -- Every subset of a question's tags is one bit mask.
 WITH subsets AS (
-    SELECT list_filter(list_sort(tag_list), lambda tag, place: (mask >> (place - 1)) & 1 = 1) AS stack
+    SELECT list_filter(list_sort(tag_list), lambda tag, place: (mask >> (place - 1)) & 1 = 1)
+        AS stack
     FROM (SELECT tag_list, unnest(range(1::BIGINT << len(tag_list))) AS mask FROM questions)
 )
 SELECT array_to_string(stack, '|') AS tag_set,

@@ -2,7 +2,8 @@ WITH outcomes AS (
     SELECT publish_time::DATE AS jour,
            CASE WHEN NOT is_valid THEN 'rejected'
                 WHEN question_id IN (SELECT id FROM stored_questions) THEN 'already_stored'
-                WHEN row_number() OVER (PARTITION BY is_valid, question_id ORDER BY publish_time) = 1
+                WHEN row_number() OVER (
+                    PARTITION BY is_valid, question_id ORDER BY publish_time) = 1
                     THEN 'inserted'
                 ELSE 'repeat'
            END AS outcome

@@ -19,7 +19,8 @@ years AS (
 SELECT langage, peak_year, peak_share,
        max(annee) FILTER (annee < peak_year) + 1 AS from_year,
        min(annee) FILTER (annee > peak_year) - 1 AS to_year,
-       CASE latest WHEN peak_year THEN 'rising' WHEN to_year THEN 'holding' ELSE 'faded' END AS phase
+       CASE latest WHEN peak_year THEN 'rising' WHEN to_year THEN 'holding' ELSE 'faded' END
+           AS phase
 FROM (FROM peaks, years) LEFT JOIN shares USING (langage, annee)
 WHERE coalesce(year_share, 0) * 2 < peak_share
 GROUP BY langage, peak_year, peak_share, latest

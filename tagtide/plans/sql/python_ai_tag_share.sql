@@ -1,7 +1,8 @@
 WITH flagged AS (
     SELECT mois,
            list_contains(coalesce(pieces, []), 'python') AS is_python,
-           list_has_any(coalesce(pieces, []), ['machine-learning', 'deep-learning', 'neural-network',
+           list_has_any(coalesce(pieces, []), [
+               'machine-learning', 'deep-learning', 'neural-network',
                'nlp', 'computer-vision', 'large-language-model']) AS is_ai
     FROM questions
     WHERE annee >= 2017

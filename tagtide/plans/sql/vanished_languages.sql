@@ -4,7 +4,8 @@ WITH months AS (
 ),
 trailing_years AS (
     SELECT langage, last_month,
-           sum(if(date_diff('month', mois, last_month) BETWEEN 0 AND 11, nombre_questions, 0))::BIGINT
+           sum(if(date_diff('month', mois, last_month) BETWEEN 0 AND 11,
+                  nombre_questions, 0))::BIGINT
                AS total
     FROM months, monthly_mentions
     GROUP BY ALL

@@ -13,6 +13,8 @@ from tagtide.sources.schemas import MONTHLY_FILE, QUESTION, QUESTION_COLUMNS
 from tagtide.sources.versioned_table import current_version
 
 MONTHLY_EXPORT = "monthly"
+COMPACTED_EXPORT = "compacted"
+REPAIR_PREFIX = "repair-"
 FOLDERS = ["mois", "export"]
 # ``folder_month`` and ``file_name`` identify the export that a row came with, and ``copies`` is
 # the number of equal rows that compaction folded into it.
@@ -52,8 +54,8 @@ def _as_single_copies(rows: DataFrame) -> DataFrame:
 class Lake:
     """Files lie in ``<path>/<version>/mois=<first day of month>/export=<name>``, in one schema.
 
-    The name is ``monthly``, a day, or that of a repair. An export replaces only the folders with
-    its own name, so it can be run again at any time, and one without rows changes nothing.
+    The name is ``monthly``, a day, ``compacted`` or that of a repair. An export replaces only the
+    folders with its own name, so it can be run again, and one without rows changes nothing.
 
     ``seed`` holds the rows of earlier exports that lie elsewhere. They count as part of the lake
     until an export of the same name replaces them, or a new version takes them in.
@@ -101,6 +103,13 @@ class Lake:
         """The rows in the folders of the monthly exports."""
         return self._read().where(F.col("export") == MONTHLY_EXPORT)
 
+    def read_upkeep_exports(self, first_day: date, end_day: date) -> DataFrame:
+        """What repairs and compaction wrote, in the months that overlap a period."""
+        name, month = F.col("export"), F.col("mois")
+        is_upkeep = (name == COMPACTED_EXPORT) | name.startswith(REPAIR_PREFIX)
+        in_period = (month >= F.lit(first_day.replace(day=1))) & (month < F.lit(end_day))
+        return self._read().where(is_upkeep & in_period)
+
     def _version(self) -> int:
         return current_version(self.spark, self.path)
 

@@ -84,6 +84,16 @@ def test_compaction_keeps_the_earlier_version_and_can_be_repeated(spark, tiny_da
     assert first_version < data_files(work_dir)
 
 
+@pytest.mark.parametrize("upkeep", [lake_upkeep.lake_gap_repair, lake_upkeep.lake_compaction])
+def test_an_export_after_upkeep_repeats_no_question(spark, data_dir, work_dir, upkeep):
+    add_file(data_dir, "stored_questions", [question_row(1, "2026-06-17")])
+    lake_exports.daily_lake_export(spark, data_dir, work_dir)
+    add_file(data_dir, "stored_questions", [question_row(2, "2026-06-17")])
+    upkeep(spark, data_dir, work_dir)
+    lake_exports.daily_lake_export(spark, data_dir, work_dir)
+    assert rows_of(read_lake(spark, data_dir, work_dir), "id") == [(1,), (2,)]
+
+
 @pytest.fixture
 def old_lake(spark, tmp_path) -> str:
     """A monthly and a daily file in each time unit; the nanoseconds aren't whole microseconds."""

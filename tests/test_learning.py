@@ -43,7 +43,8 @@ def test_titles_tell_the_language_far_better_than_guessing(spark, small_data):
 
 def test_an_unknown_title_gets_the_language_with_most_titles(spark):
     wordy = " ".join(f"word{number}" for number in range(30))
-    examples = frame(spark, [(wordy, "java"), *[("pip", "python")] * 3], "title string, actual string")
+    titles = [(wordy, "java"), *[("pip", "python")] * 3]
+    examples = frame(spark, titles, "title string, actual string")
     questions = frame(spark, [("",), ("unheard of",), ("word1 word2",)], "title string")
     predicted = title_language.predict_languages(examples, questions)
     assert rows_of(predicted) == [("", "python"), ("unheard of", "python"), ("word1 word2", "java")]
@@ -80,8 +81,8 @@ def test_later_outcomes_never_reach_the_answer_model(spark, tmp_path):
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_data):
-    last_year = "SELECT langage, month(mois), count(*) FROM mentions WHERE annee = 2024 GROUP BY ALL"
-    repeated = {row[:2]: row[2] for row in sql_rows(medium_data, last_year)}
+    before = "SELECT langage, month(mois), count(*) FROM mentions WHERE annee = 2024 GROUP BY ALL"
+    repeated = {row[:2]: row[2] for row in sql_rows(medium_data, before)}
     rows = forecast.language_volume_forecast(spark, medium_data).collect()
 
     this_year = "SELECT langage, mois, count(*) FROM mentions WHERE annee = 2025 GROUP BY ALL"
@@ -91,7 +92,7 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_data):
 
 
 def test_the_forecast_sees_nothing_of_its_own_year(spark):
-    steady = [(date(year, month, 1), "r", 100) for year in range(2015, 2025) for month in range(1, 13)]
+    steady = [(date(2015 + month // 12, month % 12 + 1, 1), "r", 100) for month in range(120)]
     monthly = frame(spark, steady + [(date(2025, 1, 1), name, 9999) for name in "rc"], MONTHLY)
     tracked = frame(spark, [("r",), ("c",)], "langage string")
     found = forecast.forecast_year(monthly, tracked, 2025).orderBy("langage").collect()

@@ -56,7 +56,8 @@ def test_running_totals_carry_a_hot_group_across_stretches(spark):
 
 def test_events_in_intervals_match_a_range_join(spark):
     draw = random.Random(2)
-    rows = [(n, draw.choice([1, 2, 2, 2, 2, 3]), draw.randrange(99), n % 2 == 0) for n in range(400)]
+    keys = [1, 2, 2, 2, 2, 3]
+    rows = [(n, draw.choice(keys), draw.randrange(99), n % 2 == 0) for n in range(400)]
     expected = []
     for number, key, start, is_interval in rows:
         inside = [t for _, k, t, other in rows if k == key and not other and 0 <= t - start <= 3]

@@ -99,8 +99,8 @@ def test_days_close_once_in_small_batches_and_leave_the_state(
     spark, awkward_data, short_segments, work_dir
 ):
     queued = short_segments.stream(1)
-    sinks = lateness.close_days(queued, work_dir), lateness.set_late_messages_aside(queued, work_dir)
-    closing, _ = run_to_end(spark, *sinks)
+    late = lateness.set_late_messages_aside(queued, work_dir)
+    closing, _ = run_to_end(spark, lateness.close_days(queued, work_dir), late)
 
     result = lateness.read_closed_days(spark, work_dir)
     assert_matches_sql(result, awkward_data, "stream_daily_volume_lateness")

@@ -6,16 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.plans import lake_exports, models, pushes, warehouse
+from tagtide.plans import lake_exports, lake_upkeep, models, pushes, warehouse
 from tagtide.plans.incremental import incremental_language_by_month
 from tests.support import (
     add_file,
     assert_matches_sql,
+    at,
     crash_at,
     data_files,
     in_order,
     question_row,
     rows_of,
+    write_inputs,
 )
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
@@ -78,3 +80,31 @@ def test_new_lake_files_are_merged_once_into_their_months(spark, data_dir, work_
         update()
     assert update() == update() == [(MAY, "python", 1, 0), (JUNE, "python", 2, 1)]
     assert data_files(may_folder) == may_files
+
+
+def test_incremental_counts_follow_exports_and_compaction(spark, data_dir, work_dir):
+    def update() -> list[tuple]:
+        counts = incremental_language_by_month(spark, data_dir, work_dir)
+        return rows_of(counts, "mois", "nombre_questions")
+
+    add_file(data_dir, "tracked_languages", [("python", 1)])
+    add_file(data_dir, "lake_questions", [question_row(n, f"2026-0{n}-02") for n in (5, 5, 6, 6)])
+    assert update() == [(MAY, 2), (JUNE, 2)]
+
+    add_file(data_dir, "stored_questions", [question_row(5, "2026-05-02", "retagged")])
+    lake_exports.monthly_lake_export(spark, data_dir, work_dir)
+    assert update() == [(JUNE, 2)]
+    lake_upkeep.lake_compaction(spark, data_dir, work_dir)
+    assert update() == [(JUNE, 1)]
+
+
+def test_counted_pushes_outlive_the_archive(spark, tmp_path, work_dir):
+    tables = {
+        "push_activity": [(MAY, "R", 7), (JUNE, "R", 7)],
+        "repo_languages": [("a/b", [("R", 1)])],
+    }
+    events = [(1, "PushEvent", at("2026-06-02"), "a/b")]
+    with_archive = write_inputs(tmp_path / "with_archive", repo_events=events, **tables)
+    for data_dir in (with_archive, write_inputs(tmp_path / "expired", **tables)):
+        extended = pushes.push_activity_extend(spark, data_dir, work_dir)
+        assert rows_of(extended) == [(MAY, "r", 7, "manual"), (JUNE, "r", 1, "archive")]
