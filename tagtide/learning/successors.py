@@ -1,6 +1,6 @@
 """Find the rising language or library that took the place of each fading one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
@@ -21,7 +21,7 @@ RISING_ABOVE = 1.5
 # A fall or a rise must also be this many standard deviations of chance.
 MIN_DEVIATIONS = 3.0
 # Unrelated tags that happen to share a word or two stay below this similarity.
-MIN_SIMILARITY = 0.1
+CLEAR_SIMILARITY = 0.1
 
 
 def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -33,10 +33,8 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     yearly = materialize(count_tags_by_year(questions))
     uses, by_year = F.sum("nombre_questions"), F.collect_list(F.struct("annee", "nombre_questions"))
     all_years = yearly.groupBy("annee").agg(uses.alias("nombre_questions"))
-
-    def uses_since(years: str) -> Column:
-        later = F.filter(years, lambda year: year.annee >= F.col("annee"))["nombre_questions"]
-        return F.aggregate(later, F.lit(0.0), lambda total, count: total + count)
+    tag = Window.partitionBy("tag_name")
+    onward = tag.orderBy(F.desc("annee"))
 
     own, later, usual = F.col("uses"), F.col("later"), F.col("usual")
     gain = later - own * usual
@@ -45,12 +43,12 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     languages = tracked.select(F.col("langage").alias("tag_name"), F.lit("language").alias("kind"))
     return (
         yearly.groupBy("tag_name")
-        .agg(uses.alias("uses"), by_year.alias("own_years"))
-        .join(languages, "tag_name", "left")
+        .agg(uses.alias("uses"), F.map_from_entries(by_year).alias("own_years"))
         .withColumn("all_years", overall(all_years, by_year))
-        .withColumn("annee", F.explode("all_years.annee"))
-        .withColumn("later", uses_since("own_years"))
-        .withColumn("usual", uses_since("all_years") / overall(yearly, uses))
+        .select("*", F.inline("all_years"))
+        .withColumn("later", F.sum(F.zeroifnull(F.col("own_years")[F.col("annee")])).over(onward))
+        .withColumn("usual", uses.over(onward) / uses.over(tag))
+        .join(languages, "tag_name", "left")
         .select(
             "tag_name",
             F.coalesce("kind", F.lit("library")).alias("kind"),
@@ -118,11 +116,11 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
         .join(materialize(owners), context)
         .groupBy("tag_name", "successor", "successor_share_ratio")
         .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
     )
     winners = keep_first(votes, ["tag_name"], [-F.col("similarity"), "successor"])
     fallen = fading.select("tag_name", "kind", F.col("annee").alias("fading_since"), "share_ratio")
-    return fallen.join(winners, "tag_name", "left")
+    is_clear = F.zeroifnull("similarity") >= CLEAR_SIMILARITY
+    return fallen.join(winners, "tag_name", "left").withColumn("is_clear", is_clear)
 
 
 def successor_tag_discovery(
@@ -131,8 +129,8 @@ def successor_tag_discovery(
     """Name the rising tag that took each fading tag's place, from titles and companion tags.
 
     The share ratios compare the years from ``fading_since`` with those before. ``similarity``
-    runs from 0 to 1, and ``evidence`` is the shared term that weighed most. A tag whose context
-    nobody took over has no successor.
+    runs from 0 to 1, ``is_clear`` tells whether it is more than a chance overlap, and ``evidence``
+    is the shared term that weighed most. A tag whose context nobody took over has no successor.
     """
     questions = spread(read_questions(spark, data_dir, work_dir))
     return find_successors(questions, read_tracked(spark, data_dir))

@@ -13,12 +13,15 @@ from tagtide.sources.parquet import read_if_present, replace_partitions
 from tagtide.sources.questions import read_history
 from tagtide.sources.schemas import MONTHLY_FILE
 from tagtide.sources.versioned_table import VersionedTable
-from tagtide.sources.workspace import materialize, new_work_dir
+from tagtide.sources.workspace import materialize, materialize_and_measure, new_work_dir
 
 FILE_NAME = ["folder_month", "file_name"]
 FILE_STATE = [*FILE_NAME, "row_count"]
 MONTHLY_COUNT = "mois date, langage string, nombre_questions bigint, added bigint"
 LEDGER_ENTRY = f"folder_month date, file_name string, row_count bigint, {MONTHLY_COUNT}"
+MEASURES = ("nombre_questions", "added")
+# What an update does with a ledger entry.
+NEW, KEPT, GONE = "new", "kept", "gone"
 
 
 def list_lake_files(lake_rows: DataFrame) -> DataFrame:
@@ -45,40 +48,46 @@ class MonthlyCounts:
     def build(self, history: DataFrame, lake_rows: DataFrame) -> None:
         """Count history and the given lake files, unless the table has been built already."""
         if self.ledger.version() == 0:
-            entries = materialize(
-                self._count_files(lake_rows, list_lake_files(lake_rows))
-                .unionByName(monthly_mentions(history, self._tracked), allowMissingColumns=True)
-                .withColumn("added", F.lit(0).cast("bigint"))
+            entries = self._count_files(lake_rows, list_lake_files(lake_rows)).unionByName(
+                monthly_mentions(history, self._tracked), allowMissingColumns=True
             )
-            self._write_months(entries)
-            self.ledger.rewrite(entries)
+            nothing_added = F.lit(0).cast("bigint")
+            self._apply(entries.withColumns({"added": nothing_added, "status": F.lit(NEW)}))
 
     def update(self, lake_rows: DataFrame) -> None:
         """Add the lake's new files and withdraw those that are gone. A changed file is both."""
-        ledger, present = self.ledger.read(), materialize(list_lake_files(lake_rows))
-        new_files = present.join(ledger, FILE_STATE, "left_anti")
-        # The filter on names lets the scan skip the other files.
-        candidates = keep_listed(lake_rows, new_files.select("file_name").distinct())
-        new = self._count_files(candidates, new_files)
-        new = materialize(new.withColumn("added", F.col("nombre_questions")))
-        gone = ledger.dropna(subset=FILE_NAME).join(present, FILE_STATE, "left_anti")
-        entries = ledger.exceptAll(gone).unionByName(new)
-
-        # A withdrawn entry stays as 0, so that even a month with nothing left is rewritten.
-        zeros = gone.withColumns({"nombre_questions": F.lit(0), "added": F.lit(0)})
-        changed = new.unionByName(gone).select("mois")
-        self._write_months(entries.unionByName(zeros).join(changed, "mois", "left_semi"))
-        self.ledger.rewrite(entries)
+        known = self.ledger.read().withColumn("is_known", F.lit(True))
+        present = list_lake_files(lake_rows).withColumn("is_present", F.lit(True))
+        status = (
+            F.when(F.col("is_known").isNull(), NEW)
+            .when(F.col("is_present") | F.col("file_name").isNull(), KEPT)
+            .otherwise(GONE)
+        )
+        compared, changes = materialize_and_measure(
+            known.join(present, FILE_STATE, "full_outer").withColumn("status", status),
+            F.count_if(F.col("status") != KEPT),
+        )
+        if changes:
+            new_files = compared.where(F.col("status") == NEW).select(*FILE_STATE, "status")
+            # The filter on names lets the scan skip the other files.
+            candidates = keep_listed(lake_rows, new_files.select("file_name"))
+            new = self._count_files(candidates, new_files)
+            self._apply(compared.where(F.col("status") != NEW).select(new.columns).union(new))
 
     def _count_files(self, lake_rows: DataFrame, lake_files: DataFrame) -> DataFrame:
         month = month_of("creation_date").alias("mois")
         counts = count_mentions(lake_rows, self._tracked, *FILE_NAME, month)
-        return lake_files.join(counts, FILE_NAME, "left")
-
-    def _write_months(self, entries: DataFrame) -> None:
-        measures = [F.sum(name).alias(name) for name in ("nombre_questions", "added")]
-        counts = entries.dropna(subset=["mois"]).groupBy("mois", "langage").agg(*measures)
-        replace_partitions(counts, self._table_path, ["mois"])
+        entries = lake_files.join(counts, FILE_NAME, "left")
+        return entries.withColumn("added", F.col("nombre_questions"))
+
+    def _apply(self, entries: DataFrame) -> None:
+        entries, stays = materialize(entries), F.col("status") != GONE
+        # What is withdrawn counts as 0, so that even a month with nothing left is rewritten.
+        measures = [F.sum(F.when(stays, F.col(name)).otherwise(0)).alias(name) for name in MEASURES]
+        changed = entries.where(F.col("status") != KEPT).select("mois")
+        months = entries.join(changed, "mois", "left_semi").groupBy("mois", "langage")
+        replace_partitions(months.agg(*measures), self._table_path, ["mois"])
+        self.ledger.rewrite(entries.where(stays).drop("status"))
 
 
 def incremental_language_by_month(

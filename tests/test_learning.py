@@ -156,7 +156,7 @@ def test_a_planted_successor_beats_a_bigger_unrelated_newcomer(spark):
     ]
     tracked = frame(spark, [("python",), ("java",)], "langage string")
     found = successors.find_successors(frame(spark, rows, QUESTION), tracked)
-    assert rows_of(found, "tag_name", "fading_since", "successor") == [
-        ("applets", 2016, None),
-        ("oldtest", 2016, "newtest"),
+    assert rows_of(found, "tag_name", "fading_since", "successor", "is_clear") == [
+        ("applets", 2016, None, False),
+        ("oldtest", 2016, "newtest", True),
     ]
