@@ -28,7 +28,8 @@ def read_legacy_lake(spark: SparkSession, path: str) -> DataFrame:
     ``folder_month`` is the folder's date and ``question_day`` the one inside the file, if any.
     """
     # Without partition discovery, the folder's date can't replace the column of that name.
-    listing = parquet.read_parquet(spark, path, FILE_SCHEMA, recursiveFileLookup=True).inputFiles()
+    all_files = parquet.read_parquet(spark, path, FILE_SCHEMA, recursiveFileLookup=True)
+    listing = parquet.file_paths(all_files)
     # Files of one kind and of neighbouring dates tend to come from the same library.
     listing.sort(key=lambda name: (name.endswith(f"/{MONTHLY_FILE}"), name))
     parts = [

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def read_if_present(
     return read_parquet(spark, path, schema, **options)
 
 
+def file_paths(table: DataFrame) -> list[str]:
+    """The files that a table reads. Spark lists them as URLs, but takes only plain paths back."""
+    return [unquote(url) for url in table.inputFiles()]
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.session import temporary_settings
-from tagtide.sources.parquet import read_if_present, read_parquet
+from tagtide.sources.parquet import file_paths, read_if_present, read_parquet
 
 STREAM_SETTINGS = {
     # Keep state on local disk, backed by the checkpoint, rather than on the executors' heaps.
@@ -54,7 +54,7 @@ def append_and_count(stream: DataFrame, path: str, checkpoint: str) -> int:
     spark = stream.sparkSession
 
     def committed_files() -> set[str]:
-        return set(read_if_present(spark, path, stream.schema).inputFiles())
+        return set(file_paths(read_if_present(spark, path, stream.schema)))
 
     earlier = committed_files()
     run_to_end(spark, to_folder(stream, path, checkpoint))

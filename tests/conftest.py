@@ -55,13 +55,14 @@ def empty_data(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def work_dir(tmp_path) -> str:
-    return str(tmp_path / "work")
+    # The space shows up any confusion between paths and URLs.
+    return str(tmp_path / "work folder")
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
     """Empty input tables, to which a test adds files."""
-    return write_inputs(tmp_path / "data")
+    return write_inputs(tmp_path / "input tables")
 
 
 @pytest.fixture

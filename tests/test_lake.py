@@ -98,7 +98,7 @@ def test_an_export_after_upkeep_repeats_no_question(spark, data_dir, work_dir, u
 def old_lake(spark, tmp_path) -> str:
     """A monthly and a daily file in each time unit; the nanoseconds aren't whole microseconds."""
     for month, unit in [(5, "us"), (6, "ns")]:
-        folder = tmp_path / "old" / f"date=2026-0{month}-01"
+        folder = tmp_path / "old lake" / f"date=2026-0{month}-01"
         folder.mkdir(parents=True)
         table = arrow_table([question_row(month, f"2026-0{month}-09 01:02:03.000004")], QUESTION)
         ticks = table["creation_date"].cast(pa.timestamp(unit))[0].value + 999 * (unit == "ns")
@@ -106,7 +106,7 @@ def old_lake(spark, tmp_path) -> str:
         pq.write_table(table, folder / f"questions_2026-0{month}-09.parquet")
         monthly = table.append_column("date", pa.array([date(2026, month, 9)]))
         pq.write_table(monthly, folder / "questions.parquet")
-    return str(tmp_path / "old")
+    return str(tmp_path / "old lake")
 
 
 def test_migration_reads_both_schemas_and_both_time_units(spark, old_lake, work_dir):
