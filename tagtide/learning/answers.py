@@ -11,6 +11,7 @@ from tagtide.functions.text import words
 from tagtide.functions.times import created_since
 from tagtide.operators.parallelism import spread
 from tagtide.settings import LEARNING_END
+from tagtide.sources.files import list_names
 from tagtide.sources.questions import read_dump
 from tagtide.sources.workspace import cached, new_work_dir
 
@@ -48,8 +49,9 @@ def _with_features(questions: DataFrame) -> DataFrame:
 def score_questions(examples: DataFrame, questions: DataFrame, model_path: str) -> DataFrame:
     """Learn from ``examples`` with a known ``answered``; add ``probability`` to ``questions``.
 
-    The model, saved at ``model_path``, is a logistic regression on hashed traits, so its size is
-    fixed. Without examples of both outcomes, all questions get the smoothed share of answers.
+    The model is a logistic regression on hashed traits, so its size is fixed. It is saved in the
+    new folder ``model_path``. Without examples of both outcomes, all questions get the smoothed
+    share of answers.
     """
     label = F.col("answered").cast("double").alias("label")
     with cached(_with_features(examples).select("features", label)) as training:
@@ -63,7 +65,7 @@ def score_questions(examples: DataFrame, questions: DataFrame, model_path: str)
             tol=TOLERANCE,
         ).fit(training)
     # A fresh model refers to its session, which can't always be sent to tasks. A loaded one can.
-    fitted.write().overwrite().save(model_path)
+    fitted.save(model_path)
     model = LogisticRegressionModel.load(model_path)
     return model.transform(_with_features(questions)).select(
         *questions.columns, vector_to_array("probability")[1].alias("probability")
@@ -71,10 +73,14 @@ def score_questions(examples: DataFrame, questions: DataFrame, model_path: str)
 
 
 def answer_likelihood(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate the chance of an answer for each question since 2021, from the earlier ones."""
+    """Estimate the chance of an answer for each question since 2021, from the earlier ones.
+
+    Each run saves its model under the next number in ``<work_dir>/models/answer_likelihood``.
+    """
     questions = spread(read_dump(spark, data_dir)).withColumn("answered", F.col("answer_count") > 0)
     is_later = created_since(LEARNING_END)
     examples = questions.where(~is_later & F.col("answered").isNotNull())
-    model_path = f"{work_dir or new_work_dir(spark)}/models/answer_likelihood"
+    models = f"{work_dir or new_work_dir(spark)}/models/answer_likelihood"
+    model_path = f"{models}/{len(list_names(spark, models)) + 1}"
     scored = score_questions(examples, questions.where(is_later), model_path)
     return scored.select("id", "answered", "probability")

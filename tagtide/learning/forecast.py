@@ -12,6 +12,7 @@ from tagtide.sources.inputs import read_tracked
 from tagtide.sources.workspace import materialize
 
 FORECAST_YEAR = 2025
+FITTED_MONTHS = 24
 # In a language's level, each month weighs this much of the month after it.
 MEMORY = 0.88
 # A language's growth is blended with that of all languages, which counts as this many questions.
@@ -25,11 +26,12 @@ MAX_YEARLY_FACTOR = 2.0
 def fit_trends(monthly: DataFrame, first_month: date) -> DataFrame:
     """Each language's monthly ``growth`` factor and its ``level`` just before ``first_month``.
 
-    Growth compares the last twelve months with the twelve before. The level is an exponentially
-    weighted mean, carried forward by that growth from the mean age of its months.
+    Growth compares the last twelve months with the twelve before. The level makes a curve with
+    that growth match the exponentially weighted sum of those months. Older months play no part,
+    so neither does an old double load or break in coverage.
     """
     age = month_number(F.lit(first_month)) - month_number("mois") - 1
-    past = monthly.where(age >= 0)
+    past = monthly.where(age.between(0, FITTED_MONTHS - 1))
 
     def in_year(years_ago: int) -> Column:
         in_that_year = F.floor(age / 12) == years_ago
@@ -38,13 +40,14 @@ def fit_trends(monthly: DataFrame, first_month: date) -> DataFrame:
     pooled = overall(past, (in_year(0) + POOLED_QUESTIONS) / (in_year(1) + POOLED_QUESTIONS))
     blended = (F.col("last") + POOLED_QUESTIONS * pooled) / (F.col("before") + POOLED_QUESTIONS)
     yearly = F.least(F.greatest(blended, F.lit(1 / MAX_YEARLY_FACTOR)), F.lit(MAX_YEARLY_FACTOR))
-    weighted_mean = F.sum((1 - MEMORY) * F.pow(MEMORY, age) * F.col("nombre_questions"))
-    mean_age = MEMORY / (1 - MEMORY)
+    weighted = F.sum(F.pow(MEMORY, age) * F.col("nombre_questions"))
+    decay = MEMORY / F.col("growth")
+    weighted_curve = (1 - F.pow(decay, FITTED_MONTHS)) / (1 - decay)
     return (
         past.groupBy("langage")
-        .agg(in_year(0).alias("last"), in_year(1).alias("before"), weighted_mean.alias("mean"))
+        .agg(in_year(0).alias("last"), in_year(1).alias("before"), weighted.alias("weighted"))
         .withColumn("growth", F.pow(yearly, 1 / 12))
-        .select("langage", "growth", (F.col("mean") * F.pow("growth", mean_age)).alias("level"))
+        .select("langage", "growth", (F.col("weighted") / weighted_curve).alias("level"))
     )
 
 

@@ -12,6 +12,7 @@ from tagtide.sources.workspace import cached, materialize, materialize_and_measu
 # A node's rank is 16 bytes with its number, so this bounds a broadcast at 32 MB of values.
 MAX_BROADCAST_NODES = 2_000_000
 BROADCAST_PASSES_PER_CUT = 5
+MIN_LINKS_PER_TASK = 100_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def page_rank(
         .withColumn("number", F.monotonically_increasing_id())
     )
     senders = nodes.select("node", "number", "strength").toDF("source", "sender", "strength")
-    shares = materialize(
+    shares, link_count = materialize_and_measure(
         links.join(senders, "source")
         .join(nodes.select("node", "number").toDF("target", "number"), "target")
         .select("sender", "number", (F.col("weight") / F.col("strength")).alias("share"))
@@ -52,7 +53,9 @@ def page_rank(
 
     ranks = nodes.select("number", F.lit(uniform).alias("rank"))
     if node_count <= max_broadcast_nodes:
-        with cached(shares.repartition("number")) as by_target:
+        most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(link_count // MIN_LINKS_PER_TASK + 1, most_tasks)
+        with cached(shares.repartition(tasks, "number")) as by_target:
             for done in range(1, passes + 1):
                 ranks = spread(by_target, F.broadcast(ranks.toDF("sender", "sent")))
                 if done == passes or done % BROADCAST_PASSES_PER_CUT == 0:

@@ -91,9 +91,10 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_data):
     assert sum(abs(row.actual - row.forecast) for row in rows) <= 0.9 * naive
 
 
-def test_the_forecast_sees_nothing_of_its_own_year(spark):
+def test_the_forecast_ignores_its_own_year_and_old_spikes(spark):
     steady = [(date(2015 + month // 12, month % 12 + 1, 1), "r", 100) for month in range(120)]
-    monthly = frame(spark, steady + [(date(2025, 1, 1), name, 9999) for name in "rc"], MONTHLY)
+    spikes = [(date(year, 1, 1), name, 999_999) for year in (2014, 2025) for name in "rc"]
+    monthly = frame(spark, steady + spikes, MONTHLY)
     tracked = frame(spark, [("r",), ("c",)], "langage string")
     found = forecast.forecast_year(monthly, tracked, 2025).orderBy("langage").collect()
     assert [row.forecast for row in found] == pytest.approx([0] * 12 + [100] * 12)
