@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +22,10 @@ class LoggedBatch:
     earlier_rows: DataFrame
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, **options: object) -> object:
+def write_batch(rows: DataFrame, path: str, batch_id: int, measure: Column | None = None) -> Any:
     """Write ``<path>/batch=<id>`` as ``write_parquet`` does, replacing any earlier attempt."""
-    return parquet.write_parquet(rows, f"{path}/batch={batch_id}", mode="overwrite", **options)
+    folder = f"{path}/batch={batch_id}"
+    return parquet.write_parquet(rows, folder, mode="overwrite", measure=measure)
 
 
 def read_batch(

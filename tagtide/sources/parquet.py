@@ -13,6 +13,7 @@ from tagtide.sources import files
 
 # Small partitions cost a file each however they are grouped, so don't leave them all to one task.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -60,7 +61,7 @@ def write_parquet(
     measure: Column | None = None,
     **options: object,
 ) -> Any:
-    """Write rows and return their number, or another aggregate of them given as ``measure``.
+    """Write rows. Given a ``measure``, take that aggregate of them on the way and return it.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one
     is split over as many tasks as its size calls for.
@@ -68,14 +69,12 @@ def write_parquet(
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
-    writer = (
-        rows.observe(written, (F.count("*") if measure is None else measure).alias("measure"))
-        .write.options(**options)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+    if measure is not None:
+        rows = rows.observe(written, measure.alias("measure"))
+    writer = rows.write.options(**options, **MARK_WHEN_COMPLETE)
     with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
         writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
-    return written.get["measure"]
+    return None if measure is None else written.get["measure"]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -91,4 +90,6 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Replace the partitions that ``rows`` fall in, and no others. Return the rows written."""
-    return write_parquet(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+    return write_parquet(
+        rows, path, partition_by, "overwrite", F.count("*"), partitionOverwriteMode="dynamic"
+    )

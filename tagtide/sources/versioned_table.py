@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import absent_from
 from tagtide.sources import files, parquet
@@ -65,7 +66,7 @@ class VersionedTable:
         _, inserts = self.locate()
         absent = self._lay_out(absent_from(rows, self.read(), key))
         # A folder of its own keeps this write from committing files that a failed one left.
-        return parquet.write_parquet(absent, f"{inserts}/{uuid4().hex}")
+        return parquet.write_parquet(absent, f"{inserts}/{uuid4().hex}", measure=F.count("*"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Rewrite the table with ``rows`` in place of those with the same key, and read it back."""

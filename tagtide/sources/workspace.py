@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.session import temporary_settings
 from tagtide.sources.files import staging_folder
@@ -45,15 +46,6 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
             yield
 
 
-def materialize_and_measure(
-    rows: DataFrame, measure: Column | None = None
-) -> tuple[DataFrame, int]:
-    """``materialize``, also returning the row count or another integer taken while writing."""
-    path = new_work_dir(rows.sparkSession)
-    measured = write_parquet(rows, path, measure=measure) or 0
-    return read_parquet(rows.sparkSession, path, rows.schema), measured
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in the shared folder, and continue from that table.
 
@@ -61,7 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     size: a join broadcasts the table if it is under the broadcast threshold, and otherwise
     shuffles both sides, which lets adaptive execution split hot keys.
     """
-    return materialize_and_measure(rows)[0]
+    path = new_work_dir(rows.sparkSession)
+    write_parquet(rows, path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def materialize_and_measure(
+    rows: DataFrame, measure: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``materialize``, also returning the row count or another integer taken while writing."""
+    path = new_work_dir(rows.sparkSession)
+    measured = write_parquet(rows, path, measure=F.count("*") if measure is None else measure)
+    return read_parquet(rows.sparkSession, path, rows.schema), measured or 0
 
 
 @contextmanager

@@ -56,7 +56,7 @@ def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
 
     def append_days(questions: DataFrame, batch_id: int) -> None:
         path = f"{job_dir}/counted"
-        if write_batch(questions, path, batch_id):
+        if write_batch(questions, path, batch_id, measure=F.count("*")):
             counted = read_batch(queued.sparkSession, path, batch_id, DATED_QUESTION)
             days = counted.groupBy("jour").agg(F.count("*").alias("on_time"))
             write_batch(days, f"{job_dir}/days", batch_id)

@@ -50,7 +50,11 @@ class OrderedQueue:
         )
         with files.staging_folder(self.spark, self.path) as staging:
             added = parquet.write_parquet(
-                ordered, staging, mode="append", maxRecordsPerFile=self.messages_per_segment
+                ordered,
+                staging,
+                mode="append",
+                measure=F.count("*"),
+                maxRecordsPerFile=self.messages_per_segment,
             )
             if added:
                 self._release(staging)

@@ -10,12 +10,16 @@ from tagtide.operators.parallelism import spread
 from tagtide.sources import files
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_table
 from tagtide.sources.parquet import read_if_present
-from tagtide.sources.question_json import creation_epoch, parse_messages, with_fields
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_folder
 
+PUBLISHED_QUESTION = (
+    "question_id bigint, title string, creation_date bigint, tags array<string>, score int, "
+    "answer_count int"
+)
+
 
 def stream_store(store: QuestionStore, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the store's current version as a stream, later inserts included."""
@@ -60,15 +64,18 @@ def stream_store_replay(
     messages = to_messages(stream_store(store, files_per_batch))
     run_to_end(spark, to_folder(messages, f"{job_dir}/messages", f"{job_dir}/checkpoint"))
 
-    published = parse_messages(spread(read_if_present(spark, f"{job_dir}/messages", MESSAGE)))
     text = F.col("payload").cast("string")
-    return with_fields(published, "question_id", "title", "tags", "score", "answer_count").select(
-        "question_id",
-        text,
-        "title",
-        creation_epoch().alias("creation_epoch"),
-        join_tags("tags").alias("tag_text"),
-        "score",
-        "answer_count",
-        key_count(text).alias("field_count"),
+    return (
+        spread(read_if_present(spark, f"{job_dir}/messages", MESSAGE))
+        .select(text, F.from_json(text, PUBLISHED_QUESTION).alias("question"))
+        .select(
+            "question.question_id",
+            "payload",
+            "question.title",
+            F.col("question.creation_date").alias("creation_epoch"),
+            join_tags("question.tags").alias("tag_text"),
+            "question.score",
+            "question.answer_count",
+            key_count(text).alias("field_count"),
+        )
     )

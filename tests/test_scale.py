@@ -73,7 +73,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, work_dir):
     folder = F.when(F.col("id") % 1000 == 0, "cold").otherwise("hot").alias("folder")
     rows = spark.range(0, 40_000, numPartitions=8).select(F.xxhash64("id").alias("noise"), folder)
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        assert write_parquet(rows, work_dir, ["folder"]) == 40_000
+        assert write_parquet(rows, work_dir, ["folder"], measure=F.count("*")) == 40_000
     assert len(data_files(f"{work_dir}/folder=hot")) > 2
 
 
