@@ -14,7 +14,7 @@ from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_json_in
 from tagtide.sources.lake import Lake, open_lake
 from tagtide.sources.pages import PAGE_ORDER, page_messages
 from tagtide.sources.parquet import read_if_present
-from tagtide.sources.question_json import parse_messages, with_fields
+from tagtide.sources.question_json import message_fields
 from tagtide.sources.schemas import FETCHED_MESSAGE
 from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
@@ -80,9 +80,9 @@ def daily_fetch_publish(
     """
     work_dir = work_dir or new_work_dir(spark)
     publish_pages(stream_json_input(spark, data_dir, "daily_pages", files_per_batch), work_dir)
-    published = parse_messages(read_if_present(spark, topic_path(work_dir), FETCHED_MESSAGE))
+    published = read_if_present(spark, topic_path(work_dir), FETCHED_MESSAGE)
     text = F.col("payload").cast("string")
-    return with_fields(published, "question_id", "title").select(
+    return message_fields(published, "question_id", "title").select(
         *PAGE_ORDER, text, "question_id", "title", key_count(text).alias("field_count")
     )
 

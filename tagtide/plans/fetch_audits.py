@@ -38,7 +38,7 @@ def find_bad_pages(daily_pages: DataFrame, backfill_pages: DataFrame) -> DataFra
     )
     request = ["origin", "page_id", "run_id", "langage", "page_no", "http_status"]
     return (
-        parse_pages(pages)
+        parse_pages(pages, fields=())
         .select(*request, page_fault().alias("reason"), "body")
         .where(F.col("reason").isNotNull())
     )
@@ -80,7 +80,7 @@ def audit_fetch_windows(pages: DataFrame) -> DataFrame:
     window_start = to_epoch_seconds(F.col("run_at")) - FETCH_WINDOW_SECONDS
     inside = creation_epoch().between(window_start, to_epoch_seconds(F.col("fetched_at")))
     return (
-        explode_items(parse_pages(pages), keep_empty_pages=True)
+        explode_items(parse_pages(pages, ["question_id", "creation_date"]), keep_empty_pages=True)
         .transform(with_fields, "question_id")
         .select("run_id", "item_no", "question_id", inside.alias("inside"))
         .groupBy("run_id")
@@ -109,7 +109,8 @@ def requested_questions(pages: DataFrame, window: tuple[int, int] = CRAWL_WINDOW
     has_tag = F.exists(tags, lambda tag: json.as_string(tag) == F.col("langage"))
     earliest = from_epoch_seconds(F.min("created"))
     questions = (
-        page_items(pages.where(F.col("http_status") == HTTP_OK))
+        pages.where(F.col("http_status") == HTTP_OK)
+        .transform(page_items, "question_id", "creation_date", "tags")
         .where(has_tag)
         .transform(with_fields, "question_id")
         .select("langage", "question_id", creation_epoch().alias("created"))
@@ -130,11 +131,11 @@ def backfill_request_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_per_run(pages: DataFrame, places: int = PREVIEW_SIZE) -> DataFrame:
     """The newest identifiable items of each run; repeats aren't removed."""
-    items = with_fields(page_items(pages), "question_id", "creation_date", "title").dropna(
-        subset=["question_id", "creation_date"]
-    )
-    newest = top_per_group(items, ["run_id"], [F.desc("creation_date"), *PAGE_ORDER], places)
-    return newest.select("run_id", "place", "question_id", "creation_date", "title")
+    shown = ["question_id", "creation_date", "title"]
+    items = with_fields(page_items(pages, *shown), *shown)
+    dated = items.dropna(subset=["question_id", "creation_date"])
+    newest = top_per_group(dated, ["run_id"], [F.desc("creation_date"), *PAGE_ORDER], places)
+    return newest.select("run_id", "place", *shown)
 
 
 def fetch_run_preview(spark: SparkSession, data_dir: str) -> DataFrame:

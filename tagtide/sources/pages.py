@@ -1,5 +1,7 @@
 """Landed API pages, whose ``body`` is ``{"items": [...], "has_more": ..., ...}``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,13 @@ PAGE_ORDER = ("page_id", "item_no")
 REPLY_KEYS = ("items", "has_more", "quota_remaining")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``reply``, the body as a JSON object, and ``items``, its list; each null if missing."""
+def parse_pages(pages: DataFrame, fields: Iterable[str] = FIELD_READERS) -> DataFrame:
+    """Add ``reply``, the body as a JSON object, and ``items``, its list; each null if missing.
+
+    Of each item, only ``fields`` are kept.
+    """
     parsed = with_json_object(pages, "reply", F.col("body"), REPLY_KEYS)
-    return parsed.withColumn("items", json.as_object_list(F.col("reply.items"), FIELD_READERS))
+    return parsed.withColumn("items", json.as_object_list(F.col("reply.items"), fields))
 
 
 def page_fault() -> Column:
@@ -41,9 +46,9 @@ def explode_items(parsed_pages: DataFrame, keep_empty_pages: bool = False) -> Da
     )
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, *fields: str) -> DataFrame:
     """The items of all pages that have a list of them, whatever their HTTP status."""
-    return explode_items(parse_pages(pages))
+    return explode_items(parse_pages(pages, fields))
 
 
 def is_first_row_of_page() -> Column:

@@ -52,9 +52,9 @@ def with_json_object(rows: DataFrame, name: str, text: Column, keys: Iterable[st
     return with_costly_columns(rows, json.parse_object(text, keys).alias(name))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, fields: Iterable[str] = FIELD_READERS) -> DataFrame:
     """Add ``item``, the question object in the binary ``payload``; null if that is no object."""
-    return with_json_object(messages, "item", F.col("payload").cast("string"), FIELD_READERS)
+    return with_json_object(messages, "item", F.col("payload").cast("string"), fields)
 
 
 def with_fields(items: DataFrame, *names: str) -> DataFrame:
@@ -63,6 +63,11 @@ def with_fields(items: DataFrame, *names: str) -> DataFrame:
     return with_costly_columns(items, *values)
 
 
+def message_fields(messages: DataFrame, *names: str) -> DataFrame:
+    """Add some fields of each message, as ``with_fields`` does, without building the others."""
+    return with_fields(parse_messages(messages, names), *names).drop("item")
+
+
 def creation_epoch() -> Column:
     """The ``creation_date`` of ``item`` as the integer that it is, whatever its size."""
     return json.as_integer(F.col("item.creation_date"))

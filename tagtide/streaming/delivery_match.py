@@ -8,7 +8,7 @@ from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_json_input
 from tagtide.sources.pages import page_items
 from tagtide.sources.parquet import replace_table
-from tagtide.sources.question_json import parse_messages, with_fields
+from tagtide.sources.question_json import message_fields, with_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_batches
 
@@ -25,14 +25,14 @@ def find_sightings(pages: DataFrame, messages: DataFrame) -> DataFrame:
     A row has a ``page_id`` or a ``message_id``, and the ``moment`` of that page or message. A
     message shortly after midnight may answer a fetch of the day before, so it is filed twice.
     """
-    fetched = with_fields(page_items(pages), "question_id").select(
+    fetched = with_fields(page_items(pages, "question_id"), "question_id").select(
         "question_id",
         F.col("fetched_at").alias("moment"),
         "page_id",
         F.to_date("fetched_at").alias("jour"),
     )
     earliest_fetch = F.col("publish_time") - F.expr(DELIVERY_TIME)
-    delivered = with_fields(parse_messages(messages), "question_id").select(
+    delivered = message_fields(messages, "question_id").select(
         "question_id",
         F.col("publish_time").alias("moment"),
         "message_id",

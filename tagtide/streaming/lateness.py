@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagtide.sources.batch_log import read_batch, write_batch
 from tagtide.sources.inputs import FILES_PER_BATCH
 from tagtide.sources.parquet import read_if_present
-from tagtide.sources.question_json import parse_messages, with_fields
+from tagtide.sources.question_json import message_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.ordered_queue import open_queue
 from tagtide.streaming.runner import run_to_end, to_batches, to_folder
@@ -24,7 +24,7 @@ def _deadline() -> Column:
 def _with_question_day(queued: DataFrame) -> DataFrame:
     """Add ``question_id`` and ``jour``, which is null unless the message has an id and a date."""
     day = F.when(F.col("question_id").isNotNull(), F.to_date("creation_date"))
-    return with_fields(parse_messages(queued), "question_id", "creation_date").select(
+    return message_fields(queued, "question_id", "creation_date").select(
         *queued.columns, "question_id", day.alias("jour")
     )
 

@@ -20,7 +20,7 @@ from tagtide.sources.inputs import (
     stream_input,
     stream_json_input,
 )
-from tagtide.sources.question_json import parse_messages, with_fields
+from tagtide.sources.question_json import message_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.distinct_counts import run_distinct_count
 
@@ -35,7 +35,7 @@ TRENDING_TAG = "window_start timestamp_ntz, place int, tag_name string, nombre_q
 def message_tags(messages: DataFrame) -> DataFrame:
     """``question_id``, ``creation_date`` and each ``tag_name``, of messages that have all three."""
     return (
-        with_fields(parse_messages(messages), "question_id", "creation_date", "tags")
+        message_fields(messages, "question_id", "creation_date", "tags")
         .select("question_id", "creation_date", F.explode("tags").alias("tag_name"))
         .dropna()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import tags, times
 from tagtide.functions.fractions import fraction_key
 from tagtide.functions.text import words
-from tagtide.sources.question_json import decode_messages, parse_messages
+from tagtide.sources.question_json import FIELD_READERS, decode_messages, parse_messages
 from tests.support import at, frame, question_object
 
 
@@ -69,7 +69,8 @@ def is_json_object(payload: bytes) -> bool:
         return False
 
 
-def test_json_parsing_agrees_with_python_on_damaged_messages(spark):
+@pytest.mark.parametrize("fields", [list(FIELD_READERS), ["question_id"]])
+def test_json_parsing_agrees_with_python_on_damaged_messages(spark, fields):
     # The messages and the damage done to them are made up for the test.
     draw = random.Random(3)
     intact = json.dumps(question_object(1, owner={"user_id": None}, body='é\n"')).encode()
@@ -78,7 +79,8 @@ def test_json_parsing_agrees_with_python_on_damaged_messages(spark):
     for _ in range(3000):
         cut = draw.randrange(len(intact) + 1)
         payloads.append(intact[:cut] + draw.choice(splinters) + intact[cut + draw.randrange(3) :])
-    parsed = parse_messages(frame(spark, [(payload,) for payload in payloads], "payload binary"))
+    messages = frame(spark, [(payload,) for payload in payloads], "payload binary")
+    parsed = parse_messages(messages, fields)
     for payload, is_object in parsed.select("payload", F.col("item").isNotNull()).collect():
         assert is_object == is_json_object(payload), payload
 
