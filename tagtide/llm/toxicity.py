@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +86,9 @@ def train_classifier(
     )
     counts = {0: 0, 1: 0, **dict(candidates.groupBy("label").count().collect())}
     chosen = _draw_examples(candidates, counts, settings)
+    wanted = pa.table({"text_hash": pa.array(list(chosen), pa.int64())})
     sample = (
-        texts.where(f"text_hash IN ({', '.join(f'{n}L' for n in chosen) or 'NULL'})")
+        texts.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "text_hash")
         .select("text_hash", "text")
         .distinct()
         .toArrow()
