@@ -1,6 +1,6 @@
 """Find the terms, such as title words, that are typical of each tag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.sources.workspace import materialize_and_measure
@@ -12,12 +12,18 @@ MIN_LIFT = 1.5
 MIN_SURPRISE = 20.0
 
 
+def is_beyond_chance(together: Column, expected: Column) -> Column:
+    """Whether a count is both much higher than expected, and surely so."""
+    surprise = 2 * (together * F.log(together / expected) - (together - expected))
+    return (together >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE)
+
+
 def typical_terms(described: DataFrame) -> DataFrame:
     """From rows with distinct ``tags`` and ``terms``, the pairs that go together beyond chance.
 
-    Returns ``tag_name`` with its number of ``tag_rows``, and ``term``. The term's share of the
-    tag's rows is ``excess`` above its share of all rows, and ``lift`` times that share. A null
-    added to both lists makes the one aggregation count each tag, each term and all rows as well.
+    Returns ``tag_name`` with its number of ``tag_rows``, and ``term``. They are ``together`` in
+    more rows than ``expected``, by a share ``excess`` of the tag's rows. A null added to both
+    lists makes the one aggregation count each tag, each term and all rows as well.
     """
     nothing = F.lit(None).cast("string")
     counts, all_rows = materialize_and_measure(
@@ -33,11 +39,10 @@ def typical_terms(described: DataFrame) -> DataFrame:
     by_tag = counts.where(F.col("term").isNull()).select("tag_name", together.alias("tag_rows"))
     by_term = counts.where(F.col("tag_name").isNull()).select("term", together.alias("term_rows"))
     expected = F.col("tag_rows") * (F.col("term_rows") / all_rows)
-    surprise = 2 * (together * F.log(together / expected) - (together - expected))
     return (
         counts.join(by_tag, "tag_name")
         .join(by_term, "term")
-        .where((together >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE))
+        .where(is_beyond_chance(together, expected))
         .withColumn("excess", (together - expected) / F.col("tag_rows"))
-        .select("tag_name", "tag_rows", "term", "excess", (together / expected).alias("lift"))
+        .select("tag_name", "tag_rows", "term", "together", expected.alias("expected"), "excess")
     )

@@ -7,6 +7,7 @@ short, and the links of a hub are either joined in place or split by adaptive ex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.parallelism import shuffle_partitions
 from tagtide.sources.workspace import cached, materialize, materialize_and_measure
 
 # A node's rank is 16 bytes with its number, so this bounds a broadcast at 32 MB of values.
@@ -29,9 +30,8 @@ def page_rank(
     """Weighted PageRank of undirected links ``(source, target, weight)``, from a uniform start.
 
     Returns ``node``, its number of ``neighbours`` and its ``rank``. The passes work on node
-    numbers. If the ranks are few enough to broadcast, the links are grouped by target once and
-    no pass shuffles; a hub then has too few links to overload a task. Otherwise each pass is a
-    shuffled join.
+    numbers. If the ranks are few enough to broadcast, the links are dealt out evenly once, and a
+    pass shuffles only partial sums, which absorb the hubs. Otherwise each pass is a shuffled join.
     """
     links = both_ways(links)
     nodes, node_count = materialize_and_measure(
@@ -53,11 +53,10 @@ def page_rank(
 
     ranks = nodes.select("number", F.lit(uniform).alias("rank"))
     if node_count <= max_broadcast_nodes:
-        most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(link_count // MIN_LINKS_PER_TASK + 1, most_tasks)
-        with cached(shares.repartition(tasks, "number")) as by_target:
+        tasks = min(link_count // MIN_LINKS_PER_TASK + 1, shuffle_partitions(links))
+        with cached(shares.repartition(tasks)) as dealt_out:
             for done in range(1, passes + 1):
-                ranks = spread(by_target, F.broadcast(ranks.toDF("sender", "sent")))
+                ranks = spread(dealt_out, F.broadcast(ranks.toDF("sender", "sent")))
                 if done == passes or done % BROADCAST_PASSES_PER_CUT == 0:
                     ranks = materialize(ranks)
     else:

@@ -1,12 +1,18 @@
-"""Filter one table by another, where one of them is usually, but not provably, small."""
+"""Look rows up in another table, where one of them is usually, but not provably, small."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.parallelism import shuffle_partitions
+from tagtide.sources.workspace import materialize_and_measure
+
 # A list up to this length is written into the plan as constants.
 MAX_INLINE_VALUES = 1000
+# What a broadcast row takes besides eight bytes for each column.
+ROW_OVERHEAD_BYTES = 48
 
 
 def short_list(listed: DataFrame, max_inline: int = MAX_INLINE_VALUES) -> list | None:
@@ -27,6 +33,9 @@ def keep_listed(
     values = short_list(listed, max_inline)
     if values is None:
         return rows.join(listed, column, "left_semi").select(rows.columns)
+    if listed.dtypes[0][1] == "date":
+        # As Python objects, dates before the year 1000 don't reach the JVM.
+        values = [F.lit(str(day)).cast("date") for day in values if day]
     return rows.where(F.col(column).isin(values))
 
 
@@ -39,3 +48,25 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     key = list(key)
     known = table.select(key).join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti")
+
+
+def _fits_broadcast(table: DataFrame, row_count: int) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(on_disk, row_count * (ROW_OVERHEAD_BYTES + 8 * len(table.columns))) <= limit
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join to a table that has each key once. ``rows`` must be cheap to compute twice.
+
+    The table is measured, and broadcast if it is within the session's threshold. Otherwise a
+    key's rows are salted by ``spread_by``, and its entry is copied for just the salts in use.
+    Either way a hot key is spread over all tasks, whatever the session's adaptive settings.
+    """
+    table, row_count = materialize_and_measure(table)
+    if _fits_broadcast(table, row_count):
+        return rows.join(F.broadcast(table), key, "left")
+    salt = f"salt_{uuid4().hex[:8]}"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    wanted = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(wanted, [key, salt], "left").drop(salt)

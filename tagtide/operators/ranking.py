@@ -62,3 +62,30 @@ def with_running_total(
         .withColumn(name, F.col(name) + F.coalesce("carried.total", F.lit(0)))
         .drop("carried")
     )
+
+
+def with_neighbour(
+    stretches: DataFrame,
+    name: str,
+    value: Column,
+    group: Sequence[str],
+    order: Sequence[str],
+    ahead: bool = False,
+) -> DataFrame:
+    """Add the ``value`` of the group's previous row, or of the next if looking ``ahead``.
+
+    ``stretches`` is as for ``with_running_total``. The row at a stretch's edge gets the value at
+    the facing edge of the group's neighbouring stretch.
+    """
+    shift, at_edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    in_group = Window.partitionBy(*group).orderBy("stretch")
+    in_stretch = Window.partitionBy(*group, "stretch").orderBy(*order)
+    # In a struct, a null value differs from a missing neighbour.
+    boxed = F.struct(value.alias("value"))
+    edges = stretches.groupBy(*group, "stretch").agg(at_edge(boxed, F.struct(*order)).alias("edge"))
+    return (
+        stretches.withColumn(name, shift(boxed).over(in_stretch))
+        .transform(with_carried, edges.withColumn("edge", shift("edge").over(in_group)), group)
+        .withColumn(name, F.coalesce(name, "carried.edge")["value"])
+        .drop("carried")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_pieces, tag_set
-from tagtide.operators.lookup import MAX_INLINE_VALUES, keep_listed, short_list
+from tagtide.operators.lookup import MAX_INLINE_VALUES, keep_listed, lookup, short_list
 from tagtide.sources.workspace import materialize
 
 
@@ -50,7 +50,7 @@ def with_languages(
             .groupBy("tags")
             .agg(F.collect_list("langage").alias("languages"))
         )
-        matched = questions.join(materialize(by_text), "tags", "left")
+        matched = lookup(questions, by_text, "tags", questions.columns[0])
     none = F.array().cast("array<string>")
     return matched.select(*questions.columns, F.coalesce("languages", none).alias("languages"))
 

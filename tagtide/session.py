@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,7 @@ LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def build_session(
@@ -51,18 +53,23 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply session settings for the length of a block, then put the earlier ones back.
+
+    What is in force already is left alone, so that blocks in several threads leave nothing behind.
+    """
+    with _SETTINGS_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        changed = [name for name in settings if earlier[name] != settings[name]]
+        for name in changed:
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        for name in changed:
+            if earlier[name] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, earlier[name])
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tagtide.session import temporary_settings
 from tagtide.sources import files
 
+# Jobs compute their large joins while writing, so hot keys are split in any caller's session.
+WRITE_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # Small partitions cost a file each however they are grouped, so don't leave them all to one task.
 PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -72,7 +74,8 @@ def write_parquet(
     if measure is not None:
         rows = rows.observe(written, measure.alias("measure"))
     writer = rows.write.options(**options, **MARK_WHEN_COMPLETE)
-    with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else {}):
+    settings = WRITE_SETTINGS | (PARTITIONED_WRITE_SETTINGS if partition_by else {})
+    with temporary_settings(rows.sparkSession, settings):
         writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return None if measure is None else written.get["measure"]
 

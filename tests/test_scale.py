@@ -1,12 +1,14 @@
 """What keeps the jobs fast on large tables: narrow scans, skipped data and early aggregation."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide.jobs import JOBS
+from tagtide.operators.lookup import lookup
 from tagtide.operators.parallelism import spread
 from tagtide.plans import models
 from tagtide.session import temporary_settings
@@ -81,3 +83,14 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, work_dir):
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, splits, is_shuffled):
     rows = spread(spark.range(100, numPartitions=splits))
     assert ("Exchange" in physical_plan(rows)) == is_shuffled
+
+
+def test_a_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, as_if_large):
+    rows = spark.range(900).selectExpr("id", "if(id < 890, 0, nullif(id, 899)) AS key")
+    table = frame(spark, [(0, "hot"), (895, "cold"), (7, "unused")], "key long, value string")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(rows, table, "key", "id").select("value", F.spark_partition_id())
+        found = joined.collect()
+    assert "Broadcast" not in physical_plan(joined)
+    assert Counter(value for value, _ in found) == {"hot": 890, "cold": 1, None: 9}
+    assert max(Counter(task for _, task in found).values()) < 300
