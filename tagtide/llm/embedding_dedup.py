@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.components import lowest_connected, with_lowest_reachable
-from tagtide.llm.joins import Tiles, compare_in_buckets, lookup
+from tagtide.llm.joins import Tiles, compare_in_buckets
 from tagtide.llm.product_code import ProductCode
 from tagtide.llm.tasks import column_function, flat_values, list_array
+from tagtide.operators.lookup import lookup
 from tagtide.sources.workspace import materialize
 
 VECTORS_AT_ONCE = 1024

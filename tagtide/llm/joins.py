@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of all rows."""
+"""Self-joins that stay balanced when one bucket holds a large share of all rows."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -8,41 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.tasks import unused_name
-from tagtide.sources.workspace import materialize_and_measure
+from tagtide.operators.lookup import lookup
 
-BROADCAST_ROW_BYTES = 64
 MIN_BLOCK_ROWS = 128
 MAX_BLOCK_ROWS = 2048
 TILE = ("bucket", "low_block", "high_block")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _fits_broadcast(table: DataFrame, row_count: int) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    on_disk = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(row_count * BROADCAST_ROW_BYTES, int(str(on_disk))) <= limit
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left join to a table that has each key once. ``rows`` must be cheap to compute twice.
-
-    The table is measured, and broadcast if it is within the session's threshold. Otherwise a
-    key's rows are salted by ``spread_by``, and its entry is copied for just the salts in use.
-    """
-    table, row_count = materialize_and_measure(table)
-    if _fits_broadcast(table, row_count):
-        return rows.join(F.broadcast(table), key, "left")
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
-    wanted = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(wanted, [key, salt], "left").drop(salt)
-
-
 class Tiles(NamedTuple):
     """Whole tiles in a row. In tile ``n``, the rows from ``starts[n]`` to ``left_ends[n]`` are to
     be compared with the later ones among those from ``right_starts[n]`` to ``ends[n]``.
