@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import month_number
@@ -12,42 +12,51 @@ from tagtide.sources.inputs import read_tracked
 from tagtide.sources.workspace import materialize
 
 FORECAST_YEAR = 2025
-FITTED_MONTHS = 24
+# A month is an outlier if it exceeds this multiple of the median of so many months on each side,
+# by more than this many standard deviations of chance.
+OUTLIER_FACTOR, NEIGHBOURS, OUTLIER_DEVIATIONS = 1.5, 3, 5
 # In a language's level, each month weighs this much of the month after it.
-MEMORY = 0.88
+MEMORY = 0.85
 # A language's growth is blended with that of all languages, which counts as this many questions.
-POOLED_QUESTIONS = 100
+POOLED_QUESTIONS = 60
 # Each month ahead keeps this much of the month before's growth.
 DAMPING = 0.95
 # Faster yearly change is more likely a break in coverage than a trend.
 MAX_YEARLY_FACTOR = 2.0
 
 
+def _without_outliers(past: DataFrame) -> DataFrame:
+    """Give a month that stands far above those around it their median, as after a double load."""
+    count = F.col("nombre_questions")
+    around = Window.partitionBy("langage").orderBy("age").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
+    # Months without questions have no row, and the latest months have fewer neighbours.
+    middle = F.floor((NEIGHBOURS + F.least("age", F.lit(NEIGHBOURS))) / 2).cast("int")
+    median = F.zeroifnull(F.get(F.sort_array(F.collect_list(count).over(around), False), middle))
+    is_outlier = count > OUTLIER_FACTOR * median + OUTLIER_DEVIATIONS * F.sqrt(median + 1)
+    return past.withColumn("nombre_questions", F.when(is_outlier, median).otherwise(count))
+
+
 def fit_trends(monthly: DataFrame, first_month: date) -> DataFrame:
     """Each language's monthly ``growth`` factor and its ``level`` just before ``first_month``.
 
-    Growth compares the last twelve months with the twelve before. The level makes a curve with
-    that growth match the exponentially weighted sum of those months. Older months play no part,
-    so neither does an old double load or break in coverage.
+    All earlier months count, with weights that decay with their age. Growth compares the weighted
+    sum with what it was a year before. The level makes a curve with that growth match the sum.
     """
-    age = month_number(F.lit(first_month)) - month_number("mois") - 1
-    past = monthly.where(age.between(0, FITTED_MONTHS - 1))
-
-    def in_year(years_ago: int) -> Column:
-        in_that_year = F.floor(age / 12) == years_ago
-        return F.sum(F.when(in_that_year, F.col("nombre_questions")).otherwise(0))
-
-    pooled = overall(past, (in_year(0) + POOLED_QUESTIONS) / (in_year(1) + POOLED_QUESTIONS))
-    blended = (F.col("last") + POOLED_QUESTIONS * pooled) / (F.col("before") + POOLED_QUESTIONS)
+    age, count = F.col("age"), F.col("nombre_questions")
+    aged = monthly.withColumn("age", month_number(F.lit(first_month)) - month_number("mois") - 1)
+    sums = materialize(
+        _without_outliers(aged.where(age >= 0))
+        .groupBy("langage")
+        .agg(
+            F.sum(F.pow(MEMORY, age) * count).alias("now"),
+            F.sum(F.when(age >= 12, F.pow(MEMORY, age - 12) * count).otherwise(0)).alias("before"),
+        )
+    )
+    pooled = overall(sums, (F.sum("now") + POOLED_QUESTIONS) / (F.sum("before") + POOLED_QUESTIONS))
+    blended = (F.col("now") + POOLED_QUESTIONS * pooled) / (F.col("before") + POOLED_QUESTIONS)
     yearly = F.least(F.greatest(blended, F.lit(1 / MAX_YEARLY_FACTOR)), F.lit(MAX_YEARLY_FACTOR))
-    weighted = F.sum(F.pow(MEMORY, age) * F.col("nombre_questions"))
-    decay = MEMORY / F.col("growth")
-    weighted_curve = (1 - F.pow(decay, FITTED_MONTHS)) / (1 - decay)
-    return (
-        past.groupBy("langage")
-        .agg(in_year(0).alias("last"), in_year(1).alias("before"), weighted.alias("weighted"))
-        .withColumn("growth", F.pow(yearly, 1 / 12))
-        .select("langage", "growth", (F.col("weighted") / weighted_curve).alias("level"))
+    return sums.withColumn("growth", F.pow(yearly, 1 / 12)).select(
+        "langage", "growth", (F.col("now") * (1 - MEMORY / F.col("growth"))).alias("level")
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import words
-from tagtide.operators.association import typical_terms
+from tagtide.operators.association import is_beyond_chance, typical_terms
 from tagtide.operators.dedup import keep_first
 from tagtide.operators.parallelism import spread
+from tagtide.operators.ranking import top_per_group
 from tagtide.operators.series import overall
 from tagtide.operators.tagging import count_tags_by_year, with_languages
 from tagtide.session import side_by_side
@@ -22,6 +23,8 @@ RISING_ABOVE = 1.5
 MIN_DEVIATIONS = 3.0
 # Unrelated tags that happen to share a word or two stay below this similarity.
 CLEAR_SIMILARITY = 0.1
+# A clear successor also has this multiple of the runner-up's similarity.
+CLEAR_MARGIN = 2.0
 
 
 def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -62,19 +65,41 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def describe_tags(questions: DataFrame) -> DataFrame:
+def _beyond_language(terms: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Hold a library's terms against the rates of its languages, not those of all questions."""
+    languages = tracked.select("langage", F.format_string("[%s]", "langage").alias("term"))
+    names = tracked.toDF("tag_name")
+    of_languages = terms.join(names, "tag_name").selectExpr("tag_name AS langage", "term", "excess")
+    shares = terms.join(names, "tag_name", "left_anti").join(languages, "term")
+    inherited = (
+        terms.select("tag_name", "term")
+        .join(shares.select("tag_name", "langage", "together"), "tag_name")
+        .join(of_languages, ["langage", "term"])
+        .groupBy("tag_name", "term")
+        .agg(F.sum(F.col("together") * F.col("excess")).alias("inherited"))
+    )
+    return (
+        terms.join(inherited, ["tag_name", "term"], "left")
+        .withColumn("expected", F.col("expected") + F.zeroifnull("inherited"))
+        .where(is_beyond_chance(F.col("together"), F.col("expected")))
+        .withColumn("excess", F.expr("(together - expected) / tag_rows"))
+    )
+
+
+def describe_tags(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """The title words and companion tags typical of each tag, as a unit vector of ``weight``.
 
-    Words and tags make up half of the vector each, and terms that are rare elsewhere weigh more
-    than the language that many libraries share. A tag is among its own terms, written ``[tag]``,
-    so that being used together is evidence too.
+    Words and tags make up half of the vector each. What a library merely has from its language
+    doesn't describe it. A tag is among its own terms, written ``[tag]``, so that being used
+    together is evidence too.
     """
     tags = tag_set(F.col("tags"))
     tag_terms = F.transform(tags, lambda tag: F.concat(F.lit("["), tag, F.lit("]")))
     described = questions.select(tags, F.concat(words("title"), tag_terms)).toDF("tags", "terms")
+    salience = F.expr("excess * ln(together / expected)")
     terms = materialize(
-        typical_terms(described).withColumns(
-            {"is_tag": F.col("term").startswith("["), "salience": F.col("excess") * F.log("lift")}
+        _beyond_language(materialize(typical_terms(described)), tracked).withColumns(
+            {"is_tag": F.col("term").startswith("["), "salience": salience}
         )
     )
     totals = materialize(terms.groupBy("tag_name", "is_tag").agg(F.sum("salience").alias("total")))
@@ -97,7 +122,7 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     shifts, terms = side_by_side(
         questions.sparkSession,
         lambda: materialize(measure_shifts(comparable, tracked)),
-        lambda: describe_tags(comparable),
+        lambda: describe_tags(comparable, tracked),
     )
     ratio, context = F.col("share_ratio"), ["kind", "annee", "term"]
     fading = keep_first(shifts.where(ratio < FADING_BELOW), ["tag_name"], ["deviations", "annee"])
@@ -117,9 +142,12 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
         .groupBy("tag_name", "successor", "successor_share_ratio")
         .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"))
     )
-    winners = keep_first(votes, ["tag_name"], [-F.col("similarity"), "successor"])
+    leaders = top_per_group(votes, ["tag_name"], [F.desc("similarity"), "successor"], 2)
+    runner_up = F.lead("similarity", 1, 0.0).over(Window.partitionBy("tag_name").orderBy("place"))
+    winners = leaders.withColumn("runner_up_similarity", runner_up).where("place = 1").drop("place")
     fallen = fading.select("tag_name", "kind", F.col("annee").alias("fading_since"), "share_ratio")
-    is_clear = F.zeroifnull("similarity") >= CLEAR_SIMILARITY
+    needed = F.greatest(F.lit(CLEAR_SIMILARITY), CLEAR_MARGIN * F.col("runner_up_similarity"))
+    is_clear = F.zeroifnull("similarity") >= needed
     return fallen.join(winners, "tag_name", "left").withColumn("is_clear", is_clear)
 
 
@@ -129,8 +157,9 @@ def successor_tag_discovery(
     """Name the rising tag that took each fading tag's place, from titles and companion tags.
 
     The share ratios compare the years from ``fading_since`` with those before. ``similarity``
-    runs from 0 to 1, ``is_clear`` tells whether it is more than a chance overlap, and ``evidence``
-    is the shared term that weighed most. A tag whose context nobody took over has no successor.
+    runs from 0 to 1, ``is_clear`` tells whether it is well above both chance and the runner-up,
+    and ``evidence`` is the shared term that weighed most. Sharing a language is no evidence, and a
+    tag whose context nobody took over has no successor.
     """
     questions = spread(read_questions(spark, data_dir, work_dir))
     return find_successors(questions, read_tracked(spark, data_dir))

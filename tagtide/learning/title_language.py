@@ -1,54 +1,49 @@
 """Tell a question's language from its title, so that questions without one can be counted."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import ANY_TEXT, words
 from tagtide.functions.times import created_since
+from tagtide.learning.scoring import best_class
 from tagtide.operators.parallelism import spread
 from tagtide.operators.tagging import with_languages
 from tagtide.settings import LEARNING_END
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.questions import read_dump
-from tagtide.sources.workspace import materialize_and_measure
+from tagtide.sources.workspace import materialize
 
-# Bounds the model at one weight per language for each of the most frequent words.
-VOCABULARY_SIZE = 1 << 16
 SMOOTHING = 0.1
 
 
-def predict_languages(examples: DataFrame, questions: DataFrame) -> DataFrame:
-    """Learn from the ``title`` and ``actual`` of ``examples``; add ``predicted`` to ``questions``.
+def predict_languages(examples: DataFrame, questions: DataFrame, key: list[str]) -> DataFrame:
+    """Learn from the ``title`` and ``actual`` of ``examples``; give each ``key`` a ``predicted``.
 
-    Naive Bayes needs only how often each word goes with each language, so the titles are read
-    once and the model learns from those counts. It predicts without a shuffle.
+    Naive Bayes needs only how often each word goes with each language. These counts stay in a
+    table, so every word is used however rare it is. Only the totals per language are collected.
     """
-    title_words = F.array_append(words("title"), ANY_TEXT)
-    counts, pair_count = materialize_and_measure(
+    title_words, count = F.array_append(words("title"), ANY_TEXT), F.col("count")
+    counts = materialize(
         examples.select("actual", F.explode(title_words).alias("word"))
         .groupBy("actual", "word")
         .count()
     )
-    if not pair_count:
-        return questions.withColumn("predicted", F.lit(None).cast("string"))
-    by_use = counts.groupBy("word").agg(F.sum("count").alias("uses")).sort(F.desc("uses"), "word")
-    vocabulary = [row.word for row in by_use.take(VOCABULARY_SIZE)]
-    # Weighted by count, a language's prior is its number of words. Every title has ``ANY_TEXT``
-    # once, and that word's likelihood turns the prior into the number of titles.
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="actual", outputCol="label"),
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-            NaiveBayes(smoothing=SMOOTHING, weightCol="count", probabilityCol=""),
-        ]
-    ).fit(counts.withColumn("words", F.array("word")))
-    labels, vectorizer, classifier = model.stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    vectors = vectorizer.transform(questions.withColumn("words", title_words))
-    return names.transform(classifier.transform(vectors)).select(*questions.columns, "predicted")
+    totals = dict(sorted(counts.groupBy("actual").agg(F.sum(count)).collect()))
+    if not totals:
+        return questions.select(*key, F.lit(None).cast("string").alias("predicted"))
+    added = SMOOTHING * counts.select("word").distinct().count()
+    unseen = [math.log(SMOOTHING / (total + added)) for total in totals.values()]
+
+    languages, number = F.lit(list(totals)), F.col("class_no")
+    likelihood = F.element_at(F.lit(unseen), number) + F.log1p(count / SMOOTHING)
+    # Every title has ``ANY_TEXT`` once, so that word carries the prior.
+    weights = counts.withColumn(
+        "class_no", F.array_position(languages, F.col("actual")).cast("int")
+    ).withColumn("weight", F.when(F.col("word") == ANY_TEXT, F.log(count)).otherwise(likelihood))
+    classified = best_class(questions.select(*key, title_words.alias("words")), weights, unseen)
+    return classified.select(*key, F.element_at(languages, number).alias("predicted"))
 
 
 def language_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +57,5 @@ def language_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
         "actual", F.when(F.size("languages") == 1, F.get("languages", 0))
     )
     is_example = F.col("actual").isNotNull() & ~created_since(LEARNING_END)
-    predicted = predict_languages(labelled.where(is_example), labelled.where(~is_example))
-    return predicted.select("id", "actual", "predicted")
+    examples, others = labelled.where(is_example), labelled.where(~is_example)
+    return predict_languages(examples, others, ["id", "actual"])

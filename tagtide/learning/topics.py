@@ -1,103 +1,115 @@
-"""Discover topics in question titles and follow their monthly shares."""
+"""Discover topics in question titles and follow their monthly shares.
+
+A topic is an anchor word with all the words that go with it in titles. Words count for less the
+more they belong to one language, so that topics are kinds of question and not the languages again.
+"""
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import tag_set
-from tagtide.functions.text import ANY_TEXT, words
+from tagtide.functions.text import words
 from tagtide.functions.times import month_of
+from tagtide.learning.scoring import best_class
 from tagtide.operators.association import typical_terms
+from tagtide.operators.lookup import lookup
 from tagtide.operators.parallelism import spread
+from tagtide.operators.ranking import top_per_group
 from tagtide.operators.series import overall
-from tagtide.settings import ASSISTANTS_ARRIVE, RANDOM_SEED
+from tagtide.operators.tagging import with_languages
+from tagtide.settings import ASSISTANTS_ARRIVE
+from tagtide.sources.inputs import read_tracked
 from tagtide.sources.questions import read_questions
 from tagtide.sources.workspace import materialize, materialize_and_measure
 
 TOPICS = 20
 WORDS_PER_TOPIC = 5
-# Bounds the model at one weight per topic for each of the most frequent subject words.
-VOCABULARY_SIZE = 1 << 16
-MAX_ITERATIONS = 10
-TITLES_PER_TAG = 50
-# Titles without any subject word are counted under this number; topics start at 1.
-NO_TOPIC = 0
+CANDIDATES_PER_TOPIC = 4
+# Two words are of one topic if this much more of either's titles have the other than by chance.
+SAME_TOPIC_EXCESS = 0.3
+# A word names a topic only if it has this much of the weight of the heaviest one.
+NAMING_SHARE = 0.05
 COMPARED_MONTHS = 36
 
 
-def pool_titles(questions: DataFrame) -> DataFrame:
-    """One document per tag: the ``words`` that set fifty of its titles apart from other titles.
+def weigh_words(titles: DataFrame, title_count: int) -> DataFrame:
+    """Each ``word`` with its number of ``titles`` and a ``weight``: rarity times neutrality.
 
-    Single titles are too short to learn topics from, so they are pooled by tag (Mehrotra et al.,
-    SIGIR 2013). Wording such as "how do I" is typical of no tag and drops out without a list of
-    stop words. A document's length doesn't depend on the tag's number of questions, ``tag_rows``.
+    Neutrality is 1 for a word that is spread over the languages as all words are, and nears 0
+    for one that comes with a single language.
     """
-    described = questions.select(tag_set(F.col("tags")), words("title")).toDF("tags", "terms")
-    repeats = F.floor(F.col("excess") * TITLES_PER_TAG).cast("int")
+    counts = materialize(
+        titles.select("languages", F.explode("words").alias("word"))
+        .select("word", F.posexplode_outer("languages").alias("place", "langage"))
+        .groupBy("word", "langage")
+        .agg(F.count("langage").alias("uses"), F.expr("count_if(nvl(place, 0) = 0) AS titles"))
+    )
+    uses = F.sum("uses")
+    usual = counts.groupBy("langage").agg((uses / overall(counts, uses + 1)).alias("usual"))
+    share = F.col("uses") / (uses.over(Window.partitionBy("word")) + 1)
+    leaning = F.greatest((share - F.col("usual")) / (1 - F.col("usual")), F.lit(0.0))
+    rarity = F.log(title_count / F.sum("titles"))
     return (
-        typical_terms(described)
-        .where(repeats > 0)
-        .groupBy("tag_name", "tag_rows")
-        .agg(F.flatten(F.collect_list(F.array_repeat("term", repeats))).alias("words"))
+        lookup(counts, usual, "langage", "word")
+        .withColumn("leaning", leaning)
+        .groupBy("word")
+        .agg(F.sum("titles").alias("titles"), (rarity * (1 - F.max("leaning"))).alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
-@dataclass(frozen=True)
-class TopicModel:
-    """Topics as directions in the space of subject words, found by spherical k-means."""
-
-    vectorizer: CountVectorizerModel
-    clusters: KMeansModel
-
-    @classmethod
-    def fit(cls, documents: DataFrame, topics: int = TOPICS) -> "TopicModel":
-        """Learn from ``pool_titles``, where each document weighs as much as its questions."""
-        columns = {"inputCol": "words", "outputCol": "counts"}
-        subject_words = CountVectorizer(vocabSize=VOCABULARY_SIZE, **columns).fit(documents)
-        vocabulary = [*sorted(subject_words.vocabulary), ANY_TEXT]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, **columns)
-        means = KMeans(
-            k=topics,
-            distanceMeasure="cosine",
-            featuresCol="counts",
-            weightCol="tag_rows",
-            maxIter=MAX_ITERATIONS,
-            seed=RANDOM_SEED,
-        )
-        return cls(vectorizer, means.fit(vectorizer.transform(documents)))
-
-    def top_words(self) -> list[str]:
-        """Each topic's heaviest words, as one text."""
-        vocabulary = self.vectorizer.vocabulary
-        return [
-            " ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_PER_TOPIC] if centre[at])
-            for centre in self.clusters.clusterCenters()
-        ]
-
-    def classify(self, questions: DataFrame) -> DataFrame:
-        """Add ``topic_no``, the topic closest to a question's title, without a shuffle."""
-        with_words = questions.withColumn("words", F.array_append(words("title"), ANY_TEXT))
-        has_subject = F.size(F.unwrap_udt("counts")["indices"]) > 1
-        topic = F.when(has_subject, F.col("prediction") + 1).otherwise(NO_TOPIC)
-        classified = self.clusters.transform(self.vectorizer.transform(with_words))
-        return classified.select(*questions.columns, topic.alias("topic_no"))
-
-
-def count_topics(questions: DataFrame, topics: int = TOPICS) -> DataFrame:
+def fit_topics(titles: DataFrame, title_count: int, topics: int) -> DataFrame:
+    """The ``weight`` of every ``word`` that goes with a topic, whose number is ``class_no``.
+
+    Anchors are the words with the most weight over all titles that don't go with a heavier one.
+    """
+    vocabulary = materialize(weigh_words(titles, title_count))
+    by_mass = vocabulary.orderBy(F.desc(F.col("titles") * F.col("weight") ** 2), "word")
+    candidates = [row.word for row in by_mass.take(CANDIDATES_PER_TOPIC * topics)]
+    in_title = F.filter("words", lambda word: word.isin(candidates))
+    company = typical_terms(titles.select(in_title, "words").toDF("tags", "terms"))
+
+    close = company.where(F.col("term").isin(candidates) & (F.col("excess") >= SAME_TOPIC_EXCESS))
+    same_topic, anchors = set(map(frozenset, close.select("tag_name", "term").collect())), []
+    for word in candidates:
+        if not any({word, anchor} in same_topic for anchor in anchors):
+            anchors.append(word)
+    number = F.array_position(F.lit(anchors[:topics]).cast("array<string>"), F.col("tag_name"))
+    return materialize(
+        company.join(vocabulary, F.col("term") == F.col("word"))
+        .select("word", number.cast("int").alias("class_no"), F.expr("excess * weight AS weight"))
+        .where("class_no > 0")
+    )
+
+
+def count_topics(questions: DataFrame, tracked: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``nombre_questions`` per ``mois`` and topic, which has a ``topic_no`` and ``top_words``."""
-    documents, document_count = materialize_and_measure(pool_titles(questions))
-    if document_count:
-        model = TopicModel.fit(documents, topics)
-        classified, labels = model.classify(questions), model.top_words()
-    else:
-        classified, labels = questions.withColumn("topic_no", F.lit(NO_TOPIC)), []
-    return classified.groupBy(month_of("creation_date").alias("mois"), "topic_no").agg(
-        F.lit(["", *labels])[F.col("topic_no")].alias("top_words"),
-        F.count("*").alias("nombre_questions"),
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    titles, title_count = materialize_and_measure(
+        with_languages(questions, tracked).select(
+            F.monotonically_increasing_id().alias("title_no"),
+            month_of("creation_date").alias("mois"),
+            F.filter(words("title"), lambda word: ~word.isin(stop_words)).alias("words"),
+            "languages",
+        )
+    )
+    weights = fit_topics(titles, title_count, topics)
+    heaviest = top_per_group(weights, ["class_no"], [F.desc("weight"), "word"], WORDS_PER_TOPIC)
+    names = (
+        heaviest.withColumn("most", F.max("weight").over(Window.partitionBy("class_no")))
+        .where(F.col("weight") >= NAMING_SHARE * F.col("most"))
+        .groupBy("class_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " "))
+    )
+    return (
+        best_class(titles.drop("languages"), weights, [0] * topics)
+        .groupBy("mois", "class_no")
+        .agg(F.count("*").alias("nombre_questions"))
+        .join(names.toDF("class_no", "top_words"), "class_no", "left")
+        .fillna("", "top_words")
+        .selectExpr("mois", "class_no AS topic_no", "top_words", "nombre_questions")
     )
 
 
@@ -130,4 +142,4 @@ def title_topics_over_time(
     in the three years before and from December 2022.
     """
     questions = spread(read_questions(spark, data_dir, work_dir))
-    return with_topic_shares(materialize(count_topics(questions)))
+    return with_topic_shares(materialize(count_topics(questions, read_tracked(spark, data_dir))))

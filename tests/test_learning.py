@@ -13,6 +13,7 @@ from tagtide.sources.schemas import QUESTION
 from tests.support import frame, question_row, rows_of, sql_rows, write_inputs
 
 MONTHLY = "mois date, langage string, nombre_questions bigint"
+TRACKED = "langage string"
 LEARNING_JOBS = [name for name, job in JOBS.items() if ".learning." in job.__module__]
 
 
@@ -46,7 +47,7 @@ def test_an_unknown_title_gets_the_language_with_most_titles(spark):
     titles = [(wordy, "java"), *[("pip", "python")] * 3]
     examples = frame(spark, titles, "title string, actual string")
     questions = frame(spark, [("",), ("unheard of",), ("word1 word2",)], "title string")
-    predicted = title_language.predict_languages(examples, questions)
+    predicted = title_language.predict_languages(examples, questions, ["title"])
     assert rows_of(predicted) == [("", "python"), ("unheard of", "python"), ("word1 word2", "java")]
 
 
@@ -126,7 +127,8 @@ def test_planted_topics_are_found_and_followed(spark):
         for _ in range(count)
     ]
     rows += [question_row(2, "2024-01-05", None, title="How do I")] * 10
-    found = topics.with_topic_shares(topics.count_topics(frame(spark, rows, QUESTION), topics=2))
+    counts = topics.count_topics(frame(spark, rows, QUESTION), frame(spark, [], TRACKED), topics=2)
+    found = topics.with_topic_shares(counts)
 
     shares = {
         frozenset(row.top_words.split()): (row.share_before_ai, row.share_with_ai, row.topic_share)
@@ -161,3 +163,70 @@ def test_a_planted_successor_beats_a_bigger_unrelated_newcomer(spark):
         ("applets", 2016, None, False),
         ("oldtest", 2016, "newtest", True),
     ]
+
+
+def test_a_rare_word_decides_a_language_and_a_topic_beside_70000_others(spark):
+    # The words are made up for the test. Each of the many is in more titles than the rare one.
+    common = spark.range(6 * 7100).selectExpr(
+        "array_join(transform(sequence(0, 9), n -> 'w' || id % 7100 || '_' || n), ' ') AS title",
+        "'python' AS tags",
+    )
+    planted = [("lifetime", "rust")] * 500 + [("lifetime borrowck", "rust")] * 4
+    titled = common.union(frame(spark, [*planted, ("borrowck", None)], "title string, tags string"))
+    questions = titled.selectExpr("*", "tags AS actual", "timestamp_ntz'2020-01-01' creation_date")
+
+    examples, asked = questions.dropna(), questions.where("tags IS NULL")
+    predicted = title_language.predict_languages(examples, asked, ["title"])
+    assert rows_of(predicted) == [("borrowck", "rust")]
+    counts = topics.count_topics(questions, frame(spark, [], TRACKED), topics=1)
+    assert rows_of(counts, "top_words", "nombre_questions") == [("", 42_600), ("lifetime", 505)]
+
+
+def test_a_kind_of_question_is_one_topic_across_languages(spark):
+    # The titles are made up for the test.
+    languages = {"python": "pip", "java": "maven", "rust": "cargo"}
+    kinds = {"memory leak": 20, "install fails": 30, "": 50}
+    rows = [
+        question_row(1, "2020-01-01", language, title=f"{language} {tool}: {kind}")
+        for language, tool in languages.items()
+        for kind, count in kinds.items()
+        for _ in range(count)
+    ]
+    tracked = frame(spark, [(language,) for language in languages], TRACKED)
+    counts = topics.count_topics(frame(spark, rows, QUESTION), tracked, topics=2)
+    found = rows_of(counts, "top_words", "nombre_questions")
+    assert found == [("", 150), ("fails install", 90), ("leak memory", 60)]
+
+
+def test_months_of_any_age_enter_the_forecast(spark):
+    def level(first_year: int) -> float:
+        years = range(first_year, 2025)
+        months = [(date(year, month, 1), "r", 100) for year in years for month in range(1, 13)]
+        return forecast.fit_trends(frame(spark, months, MONTHLY), date(2025, 1, 1)).first().level
+
+    assert level(2008) != level(2012)
+
+
+def test_a_shared_language_or_a_close_rival_makes_no_clear_successor(spark):
+    # The libraries are made up for the test.
+    histories = {
+        "python|oldlib": ("pip", 100, 2),
+        "python|newlib": ("pip", 2, 100),
+        "java|oldbuild": ("bundle minify", 100, 2),
+        "java|bundler": ("bundle", 2, 100),
+        "java|minifier": ("minify", 2, 100),
+        "python": ("pip", 200, 200),
+        "java": ("maven", 2000, 2000),
+    }
+    rows = [
+        question_row(1, created, tags, title=title)
+        for tags, (title, *counts) in histories.items()
+        for created, count in zip(["2015-01-05", "2016-01-05"], counts)
+        for _ in range(count)
+    ]
+    tracked = frame(spark, [("python",), ("java",)], TRACKED)
+    found = successors.find_successors(frame(spark, rows, QUESTION), tracked)
+    assert rows_of(found, "tag_name", "successor", "is_clear") == [
+        ("oldbuild", "bundler", False),
+        ("oldlib", None, False),
+    ]
