@@ -18,6 +18,8 @@ STANDARD_JSON = {
 }
 # A key that no input can know, and so can't forge.
 SEAL = f"seal_{uuid4().hex}"
+# Everything up to the next number with a fraction or an exponent, and then that number.
+UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
 def _variant_struct(keys: Iterable[str]) -> str:
@@ -30,13 +32,14 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
 
     Other members are checked but never built. Spark ignores whatever follows the first value, so
     the text is parsed as ``[text, seal]``: finding the seal second proves that nothing followed.
+    The seal is also the key of that list, so the text can't end the list and start it anew.
     """
-    sealed = F.concat(F.lit('{"text_and_seal": ['), text, F.lit(f', {{"{SEAL}": 1}}]}}'))
-    schema = f"text_and_seal array<{_variant_struct([*keys, SEAL])}>, fault string"
+    sealed = F.concat(F.lit(f'{{"{SEAL}": ['), text, F.lit(f', {{"{SEAL}": 1}}]}}'))
+    schema = f"{SEAL} array<{_variant_struct([*keys, SEAL])}>, fault string"
     parsed = F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, STANDARD_JSON)
 
     def unseal(result: Column) -> Column:
-        pair = result["text_and_seal"]
+        pair = result[SEAL]
         is_sealed = (F.size(pair) == 2) & F.get(pair, 1)[SEAL].isNotNull()
         return F.when(result["fault"].isNull() & is_sealed, pair[0])
 
@@ -44,6 +47,21 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
+def element_texts(text: Column, key: str) -> Column:
+    """The JSON text of each element of the list ``key``, with all numbers as they were written.
+
+    Spark would send fractions through doubles, so they cross the parser as sealed strings. An
+    element that is a bare string loses its quotes, and a null has no text.
+    """
+    protected = F.regexp_replace(text, UP_TO_FRACTION, f'$1"{SEAL}$2"')
+
+    def unseal(element: Column) -> Column:
+        restored = F.regexp_replace(element, f'"?{SEAL}([^"]+)"?', "$1")
+        return F.when(element.contains(SEAL), restored).otherwise(element)
+
+    return F.transform(F.from_json(protected, f"{key} array<string>")[key], unseal)
+
+
 def _as_type(value: Column, sql_type: str, *variant_types: str) -> Column:
     has_type = F.schema_of_variant(value).isin(*variant_types)
     return F.when(has_type, F.try_variant_get(value, "$", sql_type))

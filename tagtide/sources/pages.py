@@ -56,21 +56,22 @@ def is_first_row_of_page() -> Column:
     return F.coalesce(F.col("item_no") == 1, F.lit(True))
 
 
-def page_messages(pages: DataFrame) -> DataFrame:
-    """One message per item: ``page_id``, ``item_no`` and the item's JSON as ``payload``."""
+def page_messages(pages: DataFrame, *columns: str) -> DataFrame:
+    """One message per item: ``page_id``, ``columns``, ``item_no`` and its JSON as ``payload``."""
     elements = F.arrays_zip(
         json.as_list(F.col("reply.items")).alias("value"),
-        F.from_json("body", "items array<string>")["items"].alias("text"),
+        json.element_texts(F.col("body"), "items").alias("text"),
     )
-    # A variant writes 1.0 as 1, which would make an invalid item valid. ``from_json`` keeps the
-    # fraction, but drops the quotes of an item that is a bare string and the text of a null.
+    # A variant writes 1.0 as 1, which would make an invalid item valid. It is used only
+    # for the items that have no faithful text: bare strings and nulls.
     value, text = F.col("element.value"), F.col("element.text")
     is_faithful = json.is_object(value) | (text.isNotNull() & json.as_string(value).isNull())
     return (
         parse_pages(pages)
-        .select("page_id", F.posexplode(elements).alias("position", "element"))
+        .select("page_id", *columns, F.posexplode(elements).alias("position", "element"))
         .select(
             "page_id",
+            *columns,
             (F.col("position") + 1).alias("item_no"),
             F.when(is_faithful, text).otherwise(F.to_json(value)).cast("binary").alias("payload"),
         )
