@@ -16,7 +16,7 @@ from tagtide.sources.pages import PAGE_ORDER, page_messages
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.question_json import message_fields
 from tagtide.sources.schemas import FETCHED_MESSAGE
-from tagtide.sources.store import QuestionStore, open_store
+from tagtide.sources.store import DAILY_FETCH, QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.drain import drain_to_store
 from tagtide.streaming.runner import append_and_count
@@ -61,8 +61,8 @@ def run_daily_ingest(
     spark = pages.sparkSession
     published = publish_pages(pages, work_dir)
     messages = stream_files(spark, topic_path(work_dir), FETCHED_MESSAGE, FILES_PER_BATCH)
-    drained = drain_to_store(messages, PAGE_ORDER, store, f"{work_dir}/daily_ingest")
-    exported = export_day(store, lake, as_of)
+    drained = drain_to_store(messages, PAGE_ORDER, store, f"{work_dir}/daily_ingest", DAILY_FETCH)
+    exported = export_day(store, lake, as_of).count()
     report = DailyReport(published, drained.inserted, drained.ignored, exported)
     log.info("daily run for %s: %s", as_of, report)
     return report
@@ -102,5 +102,8 @@ def daily_ingest_run(
     store, lake = open_store(spark, data_dir, work_dir), open_lake(spark, data_dir, work_dir)
     pages = stream_json_input(spark, data_dir, "daily_pages", files_per_batch)
     run_daily_ingest(pages, store, lake, as_of, work_dir)
-    exported = lake.read_daily_export(as_of).select("id", F.lit(True).alias("exported"))
-    return store.read_with_inserted_flag().join(exported, "id", "left").fillna(False, ["exported"])
+    of_day = lake.read_month(as_of).where(F.col("export") == as_of.isoformat())
+    exported = of_day.select("id", "creation_date", F.lit(True).alias("exported"))
+    stored = store.read_with_inserted_flag()
+    flagged = stored.join(exported, ["id", "creation_date"], "left").fillna(False, ["exported"])
+    return flagged.select(*stored.columns, "exported")

@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import month_of
 from tagtide.operators.lookup import keep_listed
 from tagtide.operators.tagging import count_mentions
 from tagtide.plans.models import monthly_mentions
 from tagtide.sources.inputs import read_tracked
-from tagtide.sources.lake import read_lake
+from tagtide.sources.lake import Lake, export_key, open_lake
 from tagtide.sources.parquet import read_if_present, replace_partitions
 from tagtide.sources.questions import read_history
 from tagtide.sources.schemas import MONTHLY_FILE
 from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.workspace import materialize, materialize_and_measure, new_work_dir
 
-FILE_NAME = ["folder_month", "file_name"]
-FILE_STATE = [*FILE_NAME, "row_count"]
+# What is applied at once: the rows of a file that came with monthly exports, or its other rows.
+UNIT = ["source", "is_monthly"]
 MONTHLY_COUNT = "mois date, langage string, nombre_questions bigint, added bigint"
-LEDGER_ENTRY = f"folder_month date, file_name string, row_count bigint, {MONTHLY_COUNT}"
+LEDGER_ENTRY = f"source string, is_monthly boolean, export string, {MONTHLY_COUNT}"
 MEASURES = ("nombre_questions", "added")
 # What an update does with a ledger entry.
 NEW, KEPT, GONE = "new", "kept", "gone"
-
-
-def list_lake_files(lake_rows: DataFrame) -> DataFrame:
-    """Each file of the lake with its ``row_count``."""
-    return lake_rows.groupBy(FILE_NAME).agg(F.count("*").alias("row_count"))
+# Up to so many new files are named in the scan, which then skips all others.
+MAX_NAMED_FILES = 20_000
 
 
 class MonthlyCounts:
     """Counts in one folder per month, and a ledger of what each lake file contributes to them.
 
-    History is in the ledger too, without a file name. An update rewrites the ledger last, so
+    History is in the ledger too, without a source. An update rewrites the ledger last, so
     after a stop the next attempt finds the same changes and writes the same months again.
     """
 
@@ -45,39 +41,40 @@ class MonthlyCounts:
         counts = read_if_present(self._spark, self._table_path, MONTHLY_COUNT)
         return counts.where(F.col("nombre_questions") > 0)
 
-    def build(self, history: DataFrame, lake_rows: DataFrame) -> None:
-        """Count history and the given lake files, unless the table has been built already."""
+    def build(self, history: DataFrame, lake: Lake) -> None:
+        """Count history and the lake's monthly exports, unless the table has been built already."""
         if self.ledger.version() == 0:
-            entries = self._count_files(lake_rows, list_lake_files(lake_rows)).unionByName(
+            units = lake.list_files().select("source", F.lit(True).alias("is_monthly"))
+            entries = self._count(lake, materialize(units)).unionByName(
                 monthly_mentions(history, self._tracked), allowMissingColumns=True
             )
             nothing_added = F.lit(0).cast("bigint")
             self._apply(entries.withColumns({"added": nothing_added, "status": F.lit(NEW)}))
 
-    def update(self, lake_rows: DataFrame) -> None:
-        """Add the lake's new files and withdraw those that are gone. A changed file is both."""
+    def update(self, lake: Lake) -> None:
+        """Add the lake's new files and withdraw what is gone. Only new files are opened."""
         known = self.ledger.read().withColumn("is_known", F.lit(True))
-        present = list_lake_files(lake_rows).withColumn("is_present", F.lit(True))
+        present = lake.list_files().withColumn("is_monthly", F.explode(F.lit([True, False])))
+        is_in_lake = ~F.array_contains("hidden", export_key())
         status = (
             F.when(F.col("is_known").isNull(), NEW)
-            .when(F.col("is_present") | F.col("file_name").isNull(), KEPT)
+            .when(is_in_lake | F.col("source").isNull(), KEPT)
             .otherwise(GONE)
         )
         compared, changes = materialize_and_measure(
-            known.join(present, FILE_STATE, "full_outer").withColumn("status", status),
+            known.join(present, UNIT, "full_outer").withColumn("status", status).drop("hidden"),
             F.count_if(F.col("status") != KEPT),
         )
         if changes:
-            new_files = compared.where(F.col("status") == NEW).select(*FILE_STATE, "status")
-            # The filter on names lets the scan skip the other files.
-            candidates = keep_listed(lake_rows, new_files.select("file_name"))
-            new = self._count_files(candidates, new_files)
+            new = self._count(lake, compared.where(F.col("status") == NEW).select(*UNIT, "status"))
             self._apply(compared.where(F.col("status") != NEW).select(new.columns).union(new))
 
-    def _count_files(self, lake_rows: DataFrame, lake_files: DataFrame) -> DataFrame:
-        month = month_of("creation_date").alias("mois")
-        counts = count_mentions(lake_rows, self._tracked, *FILE_NAME, month)
-        entries = lake_files.join(counts, FILE_NAME, "left")
+    def _count(self, lake: Lake, units: DataFrame) -> DataFrame:
+        """The units' ledger entries. Each also gets one without a month, to show it is applied."""
+        rows = keep_listed(lake.read(), units.select("source").distinct(), MAX_NAMED_FILES)
+        is_monthly = (F.col("file_name") == MONTHLY_FILE).alias("is_monthly")
+        counts = count_mentions(rows, self._tracked, "source", is_monthly, "mois", "export")
+        entries = units.unionByName(counts.join(units, UNIT), allowMissingColumns=True)
         return entries.withColumn("added", F.col("nombre_questions"))
 
     def _apply(self, entries: DataFrame) -> None:
@@ -97,13 +94,13 @@ def incremental_language_by_month(
 
     The first run counts history and the monthly files. Every run then merges the files that
     haven't been applied, however old their months, and rewrites only those months. ``added`` is
-    their part of the count. A file is counted again if its number of rows has changed, and no
-    longer once it is gone, as after a compaction.
+    their part of the count. A file is known by its path, size and time, so a rewritten one is
+    counted anew, and what has left the lake is withdrawn.
     """
-    path = f"{work_dir or new_work_dir(spark)}/incremental_language_by_month"
+    work_dir = work_dir or new_work_dir(spark)
+    path = f"{work_dir}/incremental_language_by_month"
     counts = MonthlyCounts(spark, path, read_tracked(spark, data_dir))
-    lake_rows = read_lake(spark, data_dir, work_dir)
-    monthly_files = lake_rows.where(F.col("file_name") == MONTHLY_FILE)
-    counts.build(read_history(spark, data_dir, work_dir), monthly_files)
-    counts.update(lake_rows)
+    lake = open_lake(spark, data_dir, work_dir)
+    counts.build(read_history(spark, data_dir, work_dir), lake)
+    counts.update(lake)
     return counts.read()

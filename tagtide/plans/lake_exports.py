@@ -14,31 +14,17 @@ from tagtide.sources.workspace import new_work_dir
 log = logging.getLogger(__name__)
 
 
-def _export(store: QuestionStore, lake: Lake, name: str, first_day: date, end_day: date) -> int:
-    """An export can't replace what a repair or compaction wrote, so it leaves those ids out."""
-    held = lake.read_upkeep_exports(first_day, end_day)
-    return lake.export(store.read_created(first_day, end_day).join(held, "id", "left_anti"), name)
-
-
-def export_day(store: QuestionStore, lake: Lake, day: date) -> int:
-    """Export the questions created on ``day`` and return their number."""
-    exported = _export(store, lake, day.isoformat(), day, day + timedelta(days=1))
-    log.info("exported %d questions of %s", exported, day)
-    return exported
+def export_day(store: QuestionStore, lake: Lake, day: date) -> DataFrame:
+    """Export the questions created on ``day`` and return them as read back."""
+    period = day, day + timedelta(days=1)
+    return lake.export(store.read_created(*period), day.isoformat(), *period)
 
 
 def export_period(
     store: QuestionStore, lake: Lake, first_day: date = LAKE_START, end_day: date = DAILY_FEED_START
-) -> dict[date, int]:
-    """Export by month the questions created from ``first_day`` to before ``end_day``.
-
-    Returns the rows of each month's export, as counted in the lake afterwards.
-    """
-    _export(store, lake, MONTHLY_EXPORT, first_day, end_day)
-    rows_by_month = dict(sorted(lake.read_monthly_exports().groupBy("mois").count().collect()))
-    for month, rows in rows_by_month.items():
-        log.info("the export of %s holds %d questions", month, rows)
-    return rows_by_month
+) -> DataFrame:
+    """Export by month the questions from ``first_day`` to before ``end_day``, and return them."""
+    return lake.export(store.read_created(first_day, end_day), MONTHLY_EXPORT, first_day, end_day)
 
 
 def daily_lake_export(
@@ -46,12 +32,14 @@ def daily_lake_export(
 ) -> DataFrame:
     """Export one day's stored questions into their month's folder, and read that day back.
 
-    A rerun replaces only that day. A day without questions leaves an earlier export alone.
+    A rerun replaces only that day, also where a repair or compaction has moved its questions. A
+    day without questions leaves an earlier export alone.
     """
     work_dir = work_dir or new_work_dir(spark)
     lake = open_lake(spark, data_dir, work_dir)
-    export_day(open_store(spark, data_dir, work_dir), lake, as_of)
-    return lake.read_daily_export(as_of).select(*QUESTION_COLUMNS, "mois", "jour")
+    exported = export_day(open_store(spark, data_dir, work_dir), lake, as_of)
+    log.info("exported %d questions of %s", exported.count(), as_of)
+    return exported.select(*QUESTION_COLUMNS, "mois", "jour")
 
 
 def monthly_lake_export(
@@ -63,12 +51,15 @@ def monthly_lake_export(
 ) -> DataFrame:
     """Export the backfilled period of the store into month folders, and read them back.
 
-    A rerun replaces the monthly export of the months that it covers, and nothing else.
+    A rerun replaces the period's rows of the monthly exports, also where a repair or compaction
+    has moved them. Days outside the period stay as they are, even in the same month.
     """
     work_dir = work_dir or new_work_dir(spark)
     lake = open_lake(spark, data_dir, work_dir)
-    export_period(open_store(spark, data_dir, work_dir), lake, first_day, end_day)
-    return lake.read_monthly_exports().select(*QUESTION_COLUMNS, "jour", "mois")
+    exported = export_period(open_store(spark, data_dir, work_dir), lake, first_day, end_day)
+    for month, rows in sorted(exported.groupBy("mois").count().collect()):
+        log.info("exported %d questions of the month from %s", rows, month)
+    return exported.select(*QUESTION_COLUMNS, "jour", "mois")
 
 
 def lake_one_month_read(
@@ -76,7 +67,7 @@ def lake_one_month_read(
 ) -> DataFrame:
     """Fetch one month of the lake from its folder, without touching the other months.
 
-    The first call in a ``work_dir`` copies the earlier exports into month folders.
+    Earlier exports that aren't in the month folders yet are copied there first.
     """
     lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
     lake.take_in_seed()

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import created_since
 from tagtide.settings import LAKE_START
-from tagtide.sources.lake import (
-    COMPACTED_EXPORT,
-    REPAIR_PREFIX,
-    Lake,
-    export_file_name,
-    open_lake,
-    read_lake,
-)
+from tagtide.sources.lake import REPAIR_PREFIX, Lake, file_as, open_lake, read_lake
 from tagtide.sources.schemas import QUESTION_COLUMNS
 from tagtide.sources.store import read_store
 from tagtide.sources.workspace import new_work_dir
@@ -84,12 +77,13 @@ def store_lake_reconciliation(
 def repair_gaps(lake: Lake, stored: DataFrame, since: date = LAKE_START) -> str:
     """Export the stored questions that are nowhere in the lake, and return that export's name.
 
-    Existing files aren't touched, and what a stopped repair added is no longer missing.
+    Existing files aren't touched, and a repair that is stopped adds nothing.
     """
     name = f"{REPAIR_PREFIX}{uuid4().hex}"
     present = lake.read().select("id").distinct()
-    added = lake.export(stored.where(created_since(since)).join(present, "id", "left_anti"), name)
-    log.info("added %d missing questions to %s", added, lake.path)
+    missing = stored.where(created_since(since)).join(present, "id", "left_anti")
+    added = lake.add(file_as(missing, F.lit(name)))
+    log.info("added %d missing questions to %s", added.count(), lake.path)
     return name
 
 
@@ -111,24 +105,12 @@ def lake_gap_repair(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
 
-def compact(lake: Lake) -> None:
-    """Fold all exports of each month into one, and equal rows into one that adds up ``copies``.
-
-    The result is the lake's next version, so a stop midway leaves the current one in use.
-    """
-    lake.rewrite(
-        lake.read()
-        .groupBy("folder_month", *QUESTION_COLUMNS)
-        .agg(F.sum("copies").alias("copies"))
-        .withColumn("file_name", F.lit(export_file_name(COMPACTED_EXPORT)))
-    )
-
-
 def lake_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite each month's daily and monthly files as few files, without exact copies.
 
-    Versions of a question that differ in any column all stay.
+    Versions of a question that differ in any column all stay. Only months with new files are
+    rewritten, and a stop midway leaves the lake as it was.
     """
     lake = open_lake(spark, data_dir, work_dir or new_work_dir(spark))
-    compact(lake)
+    lake.compact()
     return lake.read().select("folder_month", *QUESTION_COLUMNS, "copies")

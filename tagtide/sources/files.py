@@ -1,7 +1,7 @@
-"""Folder metadata, through the same Hadoop file system that Spark reads and writes with."""
+"""Folders and small files, through the Hadoop file system that Spark reads and writes with."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,16 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The entries of a folder with their times in epoch milliseconds; none if it is missing."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden; none if missing."""
     file_system, location = _locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden."""
-    return sorted(name for name in modification_times(spark, folder) if name[0] not in "._")
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name[0] not in "._")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -42,10 +38,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Stamp a file. Object stores ignore this."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
+    with closing(file_system.open(location)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet. It appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,33 +1,81 @@
 """The question lake: Parquet files in one folder per creation month."""
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import month_of
+from tagtide.functions.times import created_between, month_of
 from tagtide.sources import parquet
-from tagtide.sources.inputs import read_input
-from tagtide.sources.schemas import MONTHLY_FILE, QUESTION, QUESTION_COLUMNS
-from tagtide.sources.versioned_table import current_version
+from tagtide.sources.inputs import input_path, read_input
+from tagtide.sources.journal import Journal
+from tagtide.sources.schemas import INPUT_TABLES, MONTHLY_FILE, QUESTION, QUESTION_COLUMNS
 
 MONTHLY_EXPORT = "monthly"
 COMPACTED_EXPORT = "compacted"
 REPAIR_PREFIX = "repair-"
-FOLDERS = ["mois", "export"]
-# ``folder_month`` and ``file_name`` identify the export that a row came with, and ``copies`` is
-# the number of equal rows that compaction folded into it.
-PROVENANCE_COLUMNS = ("folder_month", "file_name", "copies")
+# ``folder_month`` and ``file_name`` identify the export that a row came with, ``copies`` is the
+# number of equal rows that compaction folded into it, and ``run_day`` the scheduled day, if any,
+# that wrote it.
+PROVENANCE_COLUMNS = ("folder_month", "file_name", "copies", "run_day")
 LAKE_ROW = (
-    f"{QUESTION}, folder_month date, file_name string, copies bigint, "
-    "jour date, mois date, export string"
+    f"{QUESTION}, folder_month date, file_name string, copies bigint, run_day date, "
+    "jour date, write string, mois date, export string"
 )
 
 
-def export_file_name(export: str) -> str:
-    """The ``file_name`` of the rows that an export with this name wrote."""
-    return MONTHLY_FILE if export == MONTHLY_EXPORT else f"questions_{export}.parquet"
+class Folder(NamedTuple):
+    """The files that one write made for one month and export. They never change."""
+
+    write: str
+    mois: str
+    export: str
+
+    @property
+    def is_upkeep(self) -> bool:
+        """Whether a repair or a compaction made it."""
+        return self.export == COMPACTED_EXPORT or self.export.startswith(REPAIR_PREFIX)
+
+
+@dataclass
+class Contents:
+    """What belongs to the lake as of the change with the number ``change``.
+
+    ``seed_files`` tells which change first saw each seed file. A file counts no longer if it was
+    seen by the change ``taken_in``, and neither do its rows of an export ``replaced`` since.
+    """
+
+    change: int = 0
+    folders: list[Folder] = field(default_factory=list)
+    seed_files: dict[str, int] = field(default_factory=dict)
+    replaced: dict[str, int] = field(default_factory=dict)
+    taken_in: int = 0
+
+
+def export_key() -> Column:
+    """A lake row's month and export, as one text."""
+    return F.concat_ws("/", "mois", "export")
+
+
+def file_identity() -> Column:
+    """The path, size and time of the file that a row is scanned from."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified).alias("source")
+
+
+def file_as(questions: DataFrame, export: Column) -> DataFrame:
+    """Give questions the ``folder_month`` and ``file_name`` of an export."""
+    named = F.format_string("questions_%s.parquet", export)
+    file_name = F.when(export == MONTHLY_EXPORT, MONTHLY_FILE).otherwise(named)
+    if "folder_month" not in questions.columns:
+        questions = questions.withColumn("folder_month", month_of("creation_date"))
+    return questions.withColumn("file_name", file_name)
 
 
 def _export_name(file_name: Column) -> Column:
@@ -36,97 +84,198 @@ def _export_name(file_name: Column) -> Column:
     return F.when(name != "", name).otherwise(unnamed)
 
 
-def _with_folders(rows: DataFrame) -> DataFrame:
-    return rows.select(
+def _as_lake_rows(filed: DataFrame, write: str, *more: Column) -> DataFrame:
+    defaults = {"copies": "1L AS copies", "run_day": "date(NULL) AS run_day"}
+    return filed.select(
         *QUESTION_COLUMNS,
-        *PROVENANCE_COLUMNS,
+        *(name if name in filed.columns else F.expr(defaults[name]) for name in PROVENANCE_COLUMNS),
         F.to_date("creation_date").alias("jour"),
+        F.lit(write).alias("write"),
         month_of("creation_date").alias("mois"),
         _export_name(F.col("file_name")).alias("export"),
+        *more,
     )
 
 
-def _as_single_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copies", F.lit(1).cast("bigint"))
-
-
 @dataclass(frozen=True)
 class Lake:
-    """Files lie in ``<path>/<version>/mois=<first day of month>/export=<name>``, in one schema.
+    """Files lie in ``<path>/data/write=<id>/mois=<first day of month>/export=<name>``.
 
-    The name is ``monthly``, a day, ``compacted`` or that of a repair. An export replaces only the
-    folders with its own name, so it can be run again, and one without rows changes nothing.
+    The name is ``monthly``, a day, ``compacted`` or that of a repair. A change writes new folders
+    for just the months that it concerns, and then lists the current folders in ``<path>/contents``.
+    Readers go by that list, so a change that stops midway is never seen.
 
-    ``seed`` holds the rows of earlier exports that lie elsewhere. They count as part of the lake
-    until an export of the same name replaces them, or a new version takes them in.
+    ``seed_path`` holds the rows of earlier exports that lie elsewhere. Its files count as part of
+    the lake, whenever they land, until they are taken in or an export replaces their rows.
     """
 
     spark: SparkSession
     path: str
-    seed: DataFrame | None = None
-
-    def export(self, questions: DataFrame, name: str) -> int:
-        """Replace the export ``name`` in each month of ``questions``. Return the rows written."""
-        filed = _as_single_copies(questions).withColumns(
-            {"folder_month": month_of("creation_date"), "file_name": F.lit(export_file_name(name))}
-        )
-        return parquet.replace_partitions(_with_folders(filed), self._root(), FOLDERS)
+    seed_path: str | None = None
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the lake's next version. Until it is complete, readers see this one."""
-        parquet.replace_table(_with_folders(rows), f"{self.path}/{self._version() + 1}", FOLDERS)
-
-    def take_in_seed(self) -> None:
-        """Copy the seed's rows into the month folders, unless that has been done."""
-        if self._leans_on_seed():
-            self.rewrite(self.read())
+    def contents(self) -> Contents:
+        """The current folders and seed files, ready for the next change. All else can expire."""
+        contents = Contents(**self._journal().latest())
+        contents.change += 1
+        contents.folders = [Folder(*folder) for folder in contents.folders]
+        seen = contents.seed_files
+        contents.seed_files = {name: seen.get(name, contents.change) for name in self._seed_files()}
+        return contents
 
     def read(self) -> DataFrame:
-        """All rows."""
-        own = self._read()
-        if not self._leans_on_seed():
-            return own
-        # One row per folder, which is less than the file listing that Spark holds anyway.
-        replaced = F.broadcast(own.select(FOLDERS).distinct())
-        seed = _with_folders(_as_single_copies(self.seed))
-        return own.unionByName(seed.join(replaced, FOLDERS, "left_anti"))
+        """All rows, each with the ``file_identity`` of its ``source``."""
+        contents = self.contents()
+        return reduce(DataFrame.union, self._read_seed(contents), self._read(contents.folders))
 
     def read_month(self, month: date) -> DataFrame:
-        """The rows in the folder of one month. Other months' folders aren't even listed."""
-        return self._read(f"/mois={month.replace(day=1)}")
-
-    def read_daily_export(self, day: date) -> DataFrame:
-        """The rows in the folder of one day's export."""
-        return self._read(f"/mois={day.replace(day=1)}/export={day}")
-
-    def read_monthly_exports(self) -> DataFrame:
-        """The rows in the folders of the monthly exports."""
-        return self._read().where(F.col("export") == MONTHLY_EXPORT)
+        """The rows in the folders of one month. Other months' folders aren't even listed."""
+        mois = str(month.replace(day=1))
+        return self._read(folder for folder in self.contents().folders if folder.mois == mois)
+
+    def list_files(self) -> DataFrame:
+        """Each ``source``, and the ``export_key`` values ``hidden`` in it. No file is opened."""
+        contents = self.contents()
+        groups = [(self._paths(contents.folders), []), *self._seed_groups(contents)]
+        listings = [
+            self.spark.read.load(paths, "binaryFile").select(
+                file_identity(), F.lit(hidden).cast("array<string>")
+            )
+            for paths, hidden in groups
+            if paths
+        ]
+        no_files = parquet.empty_table(self.spark, "source string, hidden array<string>")
+        return reduce(DataFrame.union, listings, no_files)
+
+    def export(self, questions: DataFrame, name: str, first_day: date, end_day: date) -> DataFrame:
+        """Write a period's questions as the export ``name``, and return them as read back.
+
+        In the months that have questions, they replace the period's rows of earlier exports of
+        that name, and whatever repairs and compaction hold under their ids.
+        """
+        contents = self.contents()
+        written = self._write(file_as(questions, F.lit(name)))
+        exported, months = self._read(written), {folder.mois for folder in written}
+        if not written:
+            return exported
+        nearby = [folder for folder in contents.folders if folder.mois in months]
+        earlier = [folder for folder in nearby if folder.export == name]
+        outdated, rest = self._without(exported, [folder for folder in nearby if folder.is_upkeep])
+
+        bounds = (day for day in (first_day, end_day) if day.day > 1 and name == MONTHLY_EXPORT)
+        if cut_months := sorted(months & {str(day.replace(day=1)) for day in bounds}):
+            before = reduce(DataFrame.union, self._read_seed(contents), self._read(earlier))
+            is_cut = F.col("mois").isin(cut_months) & (F.col("export") == name)
+            rest += self._write(before.where(is_cut & ~created_between(first_day, end_day)))
+
+        contents.replaced |= {f"{month}/{name}": contents.change for month in months}
+        self._commit(contents, added=written + rest, removed=earlier + outdated)
+        return exported
+
+    def add(self, filed: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Add rows from ``file_as``, drop all with an ``id`` in ``replacing``; return the new."""
+        self.take_in_seed()
+        contents = self.contents()
+        if written := self._write(filed):
+            outdated, rest = self._without(replacing, contents.folders)
+            self._commit(contents, added=written + rest, removed=outdated)
+        return self._read(written)
 
-    def read_upkeep_exports(self, first_day: date, end_day: date) -> DataFrame:
-        """What repairs and compaction wrote, in the months that overlap a period."""
-        name, month = F.col("export"), F.col("mois")
-        is_upkeep = (name == COMPACTED_EXPORT) | name.startswith(REPAIR_PREFIX)
-        in_period = (month >= F.lit(first_day.replace(day=1))) & (month < F.lit(end_day))
-        return self._read().where(is_upkeep & in_period)
-
-    def _version(self) -> int:
-        return current_version(self.spark, self.path)
-
-    def _leans_on_seed(self) -> bool:
-        return self.seed is not None and self._version() == 0
-
-    def _root(self) -> str:
-        return f"{self.path}/{self._version()}"
-
-    def _read(self, folder: str = "") -> DataFrame:
-        root = self._root()
-        return parquet.read_if_present(self.spark, root + folder, LAKE_ROW, basePath=root)
+    def take_in_seed(self) -> None:
+        """Copy the seed files that are new since the last time into the month folders."""
+        contents = self.contents()
+        if new_rows := self._read_seed(contents):
+            contents.taken_in = contents.change
+            self._commit(contents, added=self._write(reduce(DataFrame.union, new_rows)))
+
+    def compact(self) -> None:
+        """Fold each month into one export, and equal rows into one that adds up ``copies``.
+
+        Months without anything new since their last compaction are neither read nor written.
+        """
+        contents = self.contents()
+        new_rows = self._read_seed(contents)
+        months = {folder.mois for folder in contents.folders if folder.export != COMPACTED_EXPORT}
+        for rows in new_rows if contents.folders else []:
+            months |= {str(mois) for (mois,) in rows.select("mois").distinct().collect()}
+        if months or new_rows:
+            loose = [folder for folder in contents.folders if folder.mois in months]
+            folded = (
+                reduce(DataFrame.union, new_rows, self._read(loose))
+                .groupBy("folder_month", *QUESTION_COLUMNS)
+                .agg(F.sum("copies").alias("copies"))
+            )
+            contents.taken_in = contents.change
+            self._commit(contents, self._write(file_as(folded, F.lit(COMPACTED_EXPORT))), loose)
+
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/contents")
+
+    def _commit(self, contents: Contents, added: list, removed: Sequence[Folder] = ()) -> None:
+        contents.folders = sorted({*contents.folders, *added} - {*removed})
+        self._journal().append(asdict(contents))
+
+    def _write(self, filed: DataFrame) -> list[Folder]:
+        write = uuid4().hex
+        keys = parquet.write_parquet(
+            _as_lake_rows(filed, write).drop("write"),
+            f"{self.path}/data/write={write}",
+            ["mois", "export"],
+            measure=F.collect_set(export_key()),
+        )
+        return [Folder(write, *key.split("/")) for key in keys]
+
+    def _without(self, ids: DataFrame | None, folders: list[Folder]) -> tuple[list, list]:
+        """The folders that hold any of the ids, and new folders with the rest of their rows."""
+        if ids is None or not folders:
+            return [], []
+        holders = self._read(folders).join(ids, "id", "left_semi").select(*Folder._fields)
+        outdated = [Folder(*map(str, holder)) for holder in holders.distinct().collect()]
+        return outdated, outdated and self._write(self._read(outdated).join(ids, "id", "left_anti"))
+
+    def _paths(self, folders: Iterable[Folder]) -> list[str]:
+        root = f"{self.path}/data"
+        return [f"{root}/write={write}/mois={mois}/export={name}" for write, mois, name in folders]
+
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+        if paths := self._paths(folders):
+            rows = parquet.read_parquet(self.spark, paths, LAKE_ROW, basePath=f"{self.path}/data")
+            return rows.select("*", file_identity())
+        return parquet.empty_table(self.spark, f"{LAKE_ROW}, source string")
+
+    def _scan_seed(self, paths: str | list[str]) -> DataFrame:
+        return parquet.read_parquet(self.spark, paths, INPUT_TABLES["lake_questions"])
+
+    def _seed_files(self) -> list[str]:
+        """The seed's files by their paths within it, so that it may be moved as a whole."""
+        if not self.seed_path:
+            return []
+        table = f"/{self.seed_path.rpartition('/')[2]}"
+        paths = parquet.file_paths(self._scan_seed(self.seed_path))
+        return [path.rpartition(table)[2] for path in paths]
+
+    def _seed_groups(self, contents: Contents) -> list[tuple[list[str], list[str]]]:
+        """The seed files that still count, grouped by the exports that were replaced after them."""
+        by_change = defaultdict(list)
+        for name, change in contents.seed_files.items():
+            by_change[change].append(self.seed_path + name)
+        return [
+            (paths, [key for key, replaced in contents.replaced.items() if replaced >= seen])
+            for seen, paths in by_change.items()
+            if seen > contents.taken_in
+        ]
+
+    def _read_seed(self, contents: Contents) -> list[DataFrame]:
+        return [
+            _as_lake_rows(self._scan_seed(paths), "seed", file_identity()).where(
+                ~export_key().isin(hidden)
+            )
+            for paths, hidden in self._seed_groups(contents)
+        ]
 
 
 def open_lake(spark: SparkSession, data_dir: str, work_dir: str) -> Lake:
     """The lake in ``work_dir``. It starts as ``lake_questions``, which is only ever read."""
-    return Lake(spark, f"{work_dir}/lake", read_input(spark, data_dir, "lake_questions"))
+    return Lake(spark, f"{work_dir}/lake", input_path(data_dir, "lake_questions"))
 
 
 def read_lake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

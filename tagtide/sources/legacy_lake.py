@@ -5,10 +5,9 @@ Daily files lack it. Depending on the library that wrote it, a file counts time
 or in nanoseconds.
 """
 
-from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,33 +28,41 @@ def read_legacy_lake(spark: SparkSession, path: str) -> DataFrame:
     """
     # Without partition discovery, the folder's date can't replace the column of that name.
     all_files = parquet.read_parquet(spark, path, FILE_SCHEMA, recursiveFileLookup=True)
-    listing = parquet.file_paths(all_files)
-    # Files of one kind and of neighbouring dates tend to come from the same library.
-    listing.sort(key=lambda name: (name.endswith(f"/{MONTHLY_FILE}"), name))
     parts = [
         _read_files(spark, paths, time_type)
-        for time_type, paths in _group_by_time_type(spark, listing).items()
+        for time_type, paths in _group_by_time_type(spark, parquet.file_paths(all_files)).items()
+        if paths
     ]
     no_rows = parquet.empty_table(spark, INPUT_TABLES["lake_questions"])
     return reduce(DataFrame.unionByName, parts, no_rows)
 
 
 def _group_by_time_type(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """Sort files by the type of ``creation_date``, halving the list while their footers differ."""
-    groups = defaultdict(list)
-    pending = [paths] if paths else []
-    while pending:
-        group = pending.pop()
-        try:
-            schema = spark.read.option("mergeSchema", True).parquet(*group).schema
-        except Py4JJavaError as error:
-            if len(group) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            middle = len(group) // 2
-            pending += [group[:middle], group[middle:]]
-        else:
-            groups[schema["creation_date"].dataType.simpleString()] += group
-    return groups
+    """Sort the files with rows by the type of ``creation_date``, in a fixed number of jobs.
+
+    Executors try that one column as a timestamp. The files that refuse must all have nanoseconds,
+    so one that is corrupt, or was out of reach for a moment, fails the job.
+    """
+
+    def with_rows(candidates: list[str], time_type: str, **options: object) -> list[str]:
+        if not candidates:
+            return []
+        rows = parquet.read_parquet(spark, candidates, f"creation_date {time_type}", **options)
+        found = rows.groupBy("_metadata.file_path").agg(F.count("creation_date")).collect()
+        names = {_without_scheme(unquote(url)) for url, _ in found}
+        return [path for path in candidates if _without_scheme(path) in names]
+
+    timed = with_rows(paths, "timestamp_ntz", ignoreCorruptFiles=True)
+    others = with_rows(sorted(set(paths) - set(timed)), "bigint")
+    if others:
+        found = dict(spark.read.parquet(*others, mergeSchema=True).dtypes)["creation_date"]
+        if found != "bigint":
+            raise OSError(f"could not read creation_date as {found} in files like {others[0]}")
+    return {"timestamp_ntz": timed, "bigint": others}
+
+
+def _without_scheme(path: str) -> str:
+    return path.partition(":")[2].lstrip("/")
 
 
 def _read_files(spark: SparkSession, paths: list[str], time_type: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tagtide.plans import lake_exports, lake_upkeep
 from tagtide.plans.lake_migration import MigrationError, migrate_legacy_lake
+from tagtide.plans.store_upkeep import normalize_stored_tags
 from tagtide.sources import parquet
 from tagtide.sources.lake import read_lake
 from tagtide.sources.schemas import QUESTION
@@ -18,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
+    crash_at,
     data_files,
     question_row,
     rows_of,
@@ -74,24 +76,71 @@ def test_a_repair_rewrites_no_file_and_a_second_adds_nothing(spark, data_dir, wo
     assert data_files(work_dir) == repaired_files
 
 
-def test_compaction_keeps_the_earlier_version_and_can_be_repeated(spark, tiny_data, work_dir):
+def test_a_second_compaction_writes_no_file(spark, tiny_data, work_dir):
     lake_upkeep.lake_compaction(spark, tiny_data, work_dir)
-    first_version = data_files(work_dir)
-    assert len({Path(name).parent for name in first_version}) == len(first_version)
+    compacted = data_files(work_dir)
+    assert len({Path(name).parent for name in compacted}) == len(compacted)
 
     again = lake_upkeep.lake_compaction(spark, tiny_data, work_dir)
     assert_matches_sql(again, tiny_data, "lake_compaction")
-    assert first_version < data_files(work_dir)
+    assert data_files(work_dir) == compacted
+
+
+def test_compaction_rewrites_only_changed_months_and_a_stop_is_unseen(spark, data_dir, work_dir):
+    add_file(data_dir, "lake_questions", [question_row(n, f"2026-0{n}-02") for n in (5, 6)])
+    lake_upkeep.lake_compaction(spark, data_dir, work_dir)
+    compacted = data_files(work_dir)
+    add_file(data_dir, "lake_questions", [question_row(6, "2026-06-02")])
+    with crash_at("tagtide.sources.journal.Journal.append"):
+        lake_upkeep.lake_compaction(spark, data_dir, work_dir)
+    assert rows_of(read_lake(spark, data_dir, work_dir), "id") == [(5,), (6,), (6,)]
+
+    again = lake_upkeep.lake_compaction(spark, data_dir, work_dir)
+    assert rows_of(again, "id", "copies") == [(5, 1), (6, 2)]
+    assert all("/mois=2026-06-01/" in name for name in data_files(work_dir) - compacted)
 
 
 @pytest.mark.parametrize("upkeep", [lake_upkeep.lake_gap_repair, lake_upkeep.lake_compaction])
-def test_an_export_after_upkeep_repeats_no_question(spark, data_dir, work_dir, upkeep):
-    add_file(data_dir, "stored_questions", [question_row(1, "2026-06-17")])
-    lake_exports.daily_lake_export(spark, data_dir, work_dir)
-    add_file(data_dir, "stored_questions", [question_row(2, "2026-06-17")])
+@pytest.mark.parametrize(
+    "export, day",
+    [(lake_exports.daily_lake_export, "17"), (lake_exports.monthly_lake_export, "16")],
+)
+def test_an_export_after_upkeep_has_each_question_once_and_up_to_date(
+    spark, data_dir, work_dir, upkeep, export, day
+):
+    add_file(data_dir, "stored_questions", [question_row(1, f"2026-06-{day}", "{r}")])
+    export(spark, data_dir, work_dir)
+    later = [question_row(2, f"2026-06-{day}", "{r}"), question_row(3, "2026-06-20", "{r}")]
+    add_file(data_dir, "stored_questions", later)
+    if upkeep is lake_upkeep.lake_compaction:
+        add_file(data_dir, "lake_questions", later)
     upkeep(spark, data_dir, work_dir)
-    lake_exports.daily_lake_export(spark, data_dir, work_dir)
-    assert rows_of(read_lake(spark, data_dir, work_dir), "id") == [(1,), (2,)]
+    normalize_stored_tags(spark, data_dir, work_dir)
+
+    assert rows_of(export(spark, data_dir, work_dir), "id", "tags") == [(1, "r"), (2, "r")]
+    in_lake = rows_of(read_lake(spark, data_dir, work_dir), "id", "tags")
+    assert in_lake == [(1, "r"), (2, "r"), (3, "{r}")]
+
+
+def test_an_export_of_part_of_a_month_keeps_the_other_days(spark, data_dir, work_dir):
+    add_file(data_dir, "lake_questions", [question_row(n, f"2026-05-{n}") for n in (10, 16)])
+    stored = {1: "2026-04-09", 2: "2026-05-02", 3: "2026-05-20", 4: "2026-05-26"}
+    add_file(data_dir, "stored_questions", [question_row(*row) for row in stored.items()])
+    for first_day, exported in [(15, [(3,), (4,)]), (25, [(4,)])]:
+        rows = lake_exports.monthly_lake_export(spark, data_dir, work_dir, date(2026, 5, first_day))
+        assert rows_of(rows, "id") == exported
+        assert rows_of(read_lake(spark, data_dir, work_dir), "id") == [(3,), (4,), (10,)]
+
+
+def test_an_input_file_is_seen_whenever_it_lands(spark, data_dir, work_dir):
+    add_file(data_dir, "stored_questions", [question_row(1, "2026-06-02")])
+    lake_exports.monthly_lake_export(spark, data_dir, work_dir)
+    for number in (2, 3):
+        add_file(data_dir, "lake_questions", [question_row(number, "2026-06-02")])
+        expected = [(n,) for n in range(1, number + 1)]
+        assert rows_of(read_lake(spark, data_dir, work_dir), "id") == expected
+        june = lake_exports.lake_one_month_read(spark, data_dir, work_dir)
+        assert rows_of(june, "id") == expected
 
 
 @pytest.fixture
@@ -132,3 +181,10 @@ def test_migration_notices_lost_rows(spark, old_lake, work_dir, monkeypatch):
     monkeypatch.setattr(parquet, "write_parquet", lambda rows, *to: write(rows.limit(3), *to))
     with pytest.raises(MigrationError, match="4 rows .* 3 rows"):
         migrate_legacy_lake(spark, old_lake, work_dir)
+
+
+def test_migration_stops_at_a_corrupt_file(spark, old_lake, work_dir):
+    # The file is corrupted on purpose.
+    Path(old_lake, "date=2026-05-01", "questions_2026-05-10.parquet").write_bytes(b"cut short")
+    with pytest.raises(Exception, match="questions_2026-05-10"):
+        migrate_legacy_lake(spark, old_lake, work_dir)
