@@ -1,17 +1,36 @@
 """Jobs that write the warehouse's tables. Each replaces its table and returns it as read back."""
 
+import logging
+from collections.abc import Callable
 from functools import partial, reduce
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.plans import models
 from tagtide.session import side_by_side
 from tagtide.sources.inputs import read_input, read_tracked
+from tagtide.sources.journal import Journal
 from tagtide.sources.questions import read_dump, read_questions
-from tagtide.sources.warehouse import save_table
+from tagtide.sources.warehouse import published_path, read_table, save_table
 from tagtide.sources.workspace import new_work_dir
 
+log = logging.getLogger(__name__)
+
+Definitions = dict[str, Callable[..., DataFrame]]
+
+# The tables in building order, with their inputs. Those with the same inputs run side by side.
+INPUTS = {
+    "all_questions_table": (),
+    "language_by_month": ("all_questions_table",),
+    "focus_language_by_day": ("all_questions_table",),
+    "python_by_day": ("all_questions_table",),
+    "volume_by_day": ("all_questions_table",),
+    "questions_vs_pushes": ("language_by_month",),
+}
+DONE = ("built", "kept")
 HISTORY_COLUMNS = (
     "id",
     "title",
@@ -79,31 +98,60 @@ def questions_vs_pushes(
     return save_table(comparison, work_dir, "questions_vs_pushes").orderBy("mois", "langage")
 
 
-def build_tables(
-    questions: DataFrame, tracked: DataFrame, push_activity: DataFrame, work_dir: str
-) -> dict[str, DataFrame]:
-    """Write the six tables, each from the written form of those that it depends on.
+def table_definitions(spark: SparkSession, data_dir: str, work_dir: str) -> Definitions:
+    """Each of the six tables as a function of those that it is made from."""
+    tracked, pushes = read_tracked(spark, data_dir), read_input(spark, data_dir, "push_activity")
+    return {
+        "all_questions_table": partial(read_questions, spark, data_dir, work_dir),
+        "language_by_month": lambda questions: models.monthly_mentions(questions, tracked),
+        "focus_language_by_day": models.daily_mentions,
+        "python_by_day": models.daily_mentions_of,
+        "volume_by_day": models.daily_volume,
+        "questions_vs_pushes": lambda monthly: models.compare_with_pushes(monthly, pushes),
+    }
+
 
-    The four counts need only the first table, so they run side by side. A failure is raised
-    before any table that depends on the failed one is started.
+def refresh_tables(
+    spark: SparkSession, definitions: Definitions, work_dir: str, only_undone: bool = False
+) -> dict[str, DataFrame | Exception]:
+    """Write the tables, each from the written form of its inputs. Return each one or its failure.
+
+    A table that fails keeps its earlier rows and blocks only those made from it. Every outcome is
+    recorded, and ``only_undone`` takes just the tables that the last build didn't get done.
     """
-    written = {}
-
-    def save(**tables: DataFrame) -> None:
-        writes = [partial(save_table, rows, work_dir, name) for name, rows in tables.items()]
-        written.update(zip(tables, side_by_side(questions.sparkSession, *writes)))
-
-    save(all_questions_table=questions)
-    everything = written["all_questions_table"]
-    save(
-        language_by_month=models.monthly_mentions(everything, tracked),
-        focus_language_by_day=models.daily_mentions(everything),
-        python_by_day=models.daily_mentions_of(everything),
-        volume_by_day=models.daily_volume(everything),
-    )
-    monthly = written["language_by_month"]
-    save(questions_vs_pushes=models.compare_with_pushes(monthly, push_activity))
-    return written
+    journal, results = _build_journal(spark, work_dir), {}
+    last = journal.latest()
+    done = [name for name, outcome in last.get("outcomes", {}).items() if outcome in DONE]
+    outcomes = {name: "kept" if only_undone and name in done else "waiting" for name in INPUTS}
+    number, from_build = last.get("number", 0) + 1, last.get("from_build", {})
+
+    def attempt(name: str) -> None:
+        if any(outcomes[source] not in DONE for source in INPUTS[name]):
+            outcomes[name] = "blocked"
+            return
+        try:
+            inputs = [results.get(it) or read_table(spark, work_dir, it) for it in INPUTS[name]]
+            results[name] = save_table(definitions[name](*inputs), work_dir, name)
+            outcomes[name], from_build[name] = "built", number
+        except Exception as failure:
+            log.error("build %d failed to write %s: %s", number, name, failure)
+            results[name], outcomes[name] = failure, "failed"
+
+    for _, together in groupby(INPUTS, INPUTS.get):
+        if waiting := [name for name in together if outcomes[name] == "waiting"]:
+            side_by_side(spark, *(partial(attempt, name) for name in waiting))
+        journal.append({"number": number, "outcomes": outcomes, "from_build": from_build})
+    return results
+
+
+def _build_journal(spark: SparkSession, work_dir: str) -> Journal:
+    return Journal(spark, f"{work_dir}/warehouse_builds")
+
+
+def _raise_first_failure(results: dict[str, DataFrame | Exception]) -> None:
+    for result in results.values():
+        if isinstance(result, Exception):
+            raise result
 
 
 def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -123,12 +171,36 @@ def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summarize, tables, tables.values()))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build all six warehouse tables in dependency order and summarise what was written."""
-    tables = build_tables(
-        read_questions(spark, data_dir, work_dir),
-        read_tracked(spark, data_dir),
-        read_input(spark, data_dir, "push_activity"),
-        work_dir or new_work_dir(spark),
+def describe_last_build(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each table's ``outcome`` in the last build, and what a reader finds there now."""
+    build = _build_journal(spark, work_dir).latest()
+    outcomes = pa.table(
+        {
+            "build_no": pa.array([build["number"]] * len(INPUTS), pa.int32()),
+            "model_name": list(INPUTS),
+            "outcome": list(map(build["outcomes"].get, INPUTS)),
+            "from_build": pa.array(map(build["from_build"].get, INPUTS), pa.int32()),
+        }
     )
+    published = [name for name in INPUTS if published_path(spark, work_dir, name)]
+    found = summarize_tables({name: read_table(spark, work_dir, name) for name in published})
+    described = spark.createDataFrame(outcomes).join(found, "model_name", "left")
+    return described.select(*outcomes.column_names, "row_count", "question_total")
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build all six warehouse tables in dependency order and summarise what was written.
+
+    A failure is raised once the tables that don't depend on it are done.
+    """
+    work_dir = work_dir or new_work_dir(spark)
+    tables = refresh_tables(spark, table_definitions(spark, data_dir, work_dir), work_dir)
+    _raise_first_failure(tables)
     return summarize_tables(tables)
+
+
+def warehouse_retry(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Build only the tables that the last build left undone, and describe all six."""
+    definitions = table_definitions(spark, data_dir, work_dir)
+    _raise_first_failure(refresh_tables(spark, definitions, work_dir, only_undone=True))
+    return describe_last_build(spark, work_dir)

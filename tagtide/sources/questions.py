@@ -13,9 +13,9 @@ from tagtide.functions.times import created_since
 from tagtide.settings import HISTORY_START
 from tagtide.sources.inputs import read_input
 from tagtide.sources.lake import read_lake
-from tagtide.sources.parquet import is_complete, read_parquet
+from tagtide.sources.parquet import read_parquet
 from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
-from tagtide.sources.warehouse import table_path
+from tagtide.sources.warehouse import published_path
 
 
 def read_dump(spark: SparkSession, data_dir: str, since: date = HISTORY_START) -> DataFrame:
@@ -25,8 +25,8 @@ def read_dump(spark: SparkSession, data_dir: str, since: date = HISTORY_START) -
 
 def read_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The question columns of the history table or, until that has been written, of the dump."""
-    if work_dir and is_complete(spark, table_path(work_dir, "history")):
-        return read_parquet(spark, table_path(work_dir, "history"), QUESTION)
+    if work_dir and (path := published_path(spark, work_dir, "history")):
+        return read_parquet(spark, path, QUESTION)
     return read_dump(spark, data_dir).selectExpr(*QUESTION_COLUMNS)
 
 

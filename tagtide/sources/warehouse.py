@@ -1,16 +1,34 @@
-"""The warehouse: plain Parquet tables in ``<work_dir>/warehouse``, each replaced as a whole."""
+"""The warehouse: Parquet tables in ``<work_dir>/warehouse/<name>/<version>``.
 
-from pyspark.sql import DataFrame
+A table is replaced by writing its next version. Readers take the highest complete one, so they
+never find a table missing or half written, and a failed write leaves the earlier rows in use.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.sources.parquet import replace_table
+from tagtide.sources.versioned_table import current_version
 from tagtide.sources.workspace import new_work_dir
 
 
-def table_path(work_dir: str, name: str) -> str:
-    """Where the warehouse table ``name`` lies."""
+def _table_path(work_dir: str, name: str) -> str:
     return f"{work_dir}/warehouse/{name}"
 
 
+def published_path(spark: SparkSession, work_dir: str, name: str) -> str | None:
+    """The folder of a table's current version, or ``None`` if it has never been written."""
+    version = current_version(spark, _table_path(work_dir, name))
+    return f"{_table_path(work_dir, name)}/{version}" if version else None
+
+
+def read_table(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """A table's current rows."""
+    if path := published_path(spark, work_dir, name):
+        return spark.read.parquet(path)
+    raise FileNotFoundError(f"the table {name} has never been written in {work_dir}")
+
+
 def save_table(rows: DataFrame, work_dir: str | None, name: str) -> DataFrame:
     """Create or replace a warehouse table and return it as read back."""
-    return replace_table(rows, table_path(work_dir or new_work_dir(rows.sparkSession), name))
+    path = _table_path(work_dir or new_work_dir(rows.sparkSession), name)
+    return replace_table(rows, f"{path}/{current_version(rows.sparkSession, path) + 1}")

@@ -1,12 +1,13 @@
 """Building, replacing and updating the warehouse's tables."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.plans import lake_exports, lake_upkeep, models, pushes, warehouse
+from tagtide.plans import lake_exports, lake_upkeep, models, pushes, store_upkeep, warehouse
 from tagtide.plans.incremental import incremental_language_by_month
 from tests.support import (
     add_file,
@@ -108,3 +109,43 @@ def test_counted_pushes_outlive_the_archive(spark, tmp_path, work_dir):
     for data_dir in (with_archive, write_inputs(tmp_path / "expired", **tables)):
         extended = pushes.push_activity_extend(spark, data_dir, work_dir)
         assert rows_of(extended) == [(MAY, "r", 7, "manual"), (JUNE, "r", 1, "archive")]
+
+
+def test_a_failed_write_leaves_the_earlier_rows_and_a_retry_finishes(spark, data_dir, work_dir):
+    def totals(described) -> dict:
+        return {row.model_name: (row.outcome, row.question_total) for row in described.collect()}
+
+    add_file(data_dir, "tracked_languages", [("python", 1)])
+    add_file(data_dir, "lake_questions", [question_row(1, "2026-05-02")])
+    warehouse.warehouse_build(spark, data_dir, work_dir)
+    add_file(data_dir, "lake_questions", [question_row(2, "2026-05-02")])
+    definitions = warehouse.table_definitions(spark, data_dir, work_dir)
+    definitions["language_by_month"] = lambda rows: rows.selectExpr("date(raise_error('full')) m")
+    warehouse.refresh_tables(spark, definitions, work_dir)
+
+    undone = {"language_by_month": ("failed", 1), "questions_vs_pushes": ("blocked", 1)}
+    found = totals(warehouse.describe_last_build(spark, work_dir))
+    assert found == dict.fromkeys(definitions, ("built", 2)) | undone
+    found = totals(warehouse.warehouse_retry(spark, data_dir, work_dir))
+    assert found == dict.fromkeys(definitions, ("kept", 2)) | dict.fromkeys(undone, ("built", 2))
+
+
+def test_a_rewritten_export_is_counted_again_and_no_old_file_is_opened(spark, data_dir, work_dir):
+    def export_and_update() -> list[tuple]:
+        lake_exports.daily_lake_export(spark, data_dir, work_dir)
+        return rows_of(incremental_language_by_month(spark, data_dir, work_dir))
+
+    add_file(data_dir, "tracked_languages", [("python", 1)])
+    stored = [question_row(1, "2026-06-17"), question_row(2, "2026-06-17", "{python}")]
+    add_file(data_dir, "stored_questions", stored)
+    assert export_and_update() == [(JUNE, "python", 1, 1)]
+    store_upkeep.normalize_stored_tags(spark, data_dir, work_dir)
+    assert export_and_update() == [(JUNE, "python", 2, 2)]
+
+    # The lake's files are blanked on purpose, with their sizes and times kept.
+    for path in Path(work_dir, "lake").rglob("*.parquet"):
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    unchanged = incremental_language_by_month(spark, data_dir, work_dir)
+    assert rows_of(unchanged) == [(JUNE, "python", 2, 2)]
