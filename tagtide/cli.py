@@ -15,6 +15,7 @@ from tagtide.sources.workspace import disposable_scratch
 OPTION_HELP = {
     "data_dir": "folder with the input tables",
     "work_dir": "folder for tables and checkpoints; without it, the run is a trial that keeps none",
+    "landing_dir": "folder with the raw files, in daily/, backfill/ and queue/",
     "old_path": "lake in the old layout",
     "new_path": "new folder for the migrated lake",
     "as_of": "day to export, as YYYY-MM-DD",
@@ -25,6 +26,8 @@ OPTION_HELP = {
     "year": "year to forecast",
 }
 OPTION_TYPES = {date: date.fromisoformat, int: int}
+# A schedule that left out its day would export the same one for ever.
+ALWAYS_REQUIRED = ("as_of",)
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:
@@ -40,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in _job_parameters(job):
-            is_required = parameter.default is parameter.empty
+            is_required = parameter.default is parameter.empty or parameter.name in ALWAYS_REQUIRED
             shows_default = not is_required and parameter.default is not None
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

@@ -1,32 +1,38 @@
 """The backfill: a crawl, language by language, of the years between history and the daily feed."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import json_values as json
+from tagtide.operators.dedup import keep_first
 from tagtide.operators.lookup import keep_listed
+from tagtide.operators.parallelism import spread
 from tagtide.plans.lake_exports import export_period
 from tagtide.plans.models import monthly_mentions
 from tagtide.plans.warehouse import history_bootstrap
 from tagtide.session import side_by_side
 from tagtide.settings import MINIMUM_QUOTA
 from tagtide.sources.inputs import input_path, read_input, read_json_input, read_tracked
+from tagtide.sources.journal import Journal
 from tagtide.sources.lake import Lake
 from tagtide.sources.pages import PAGE_ORDER, explode_items, page_fault, parse_pages
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import BACKFILL_RULES, decode_questions, is_valid
 from tagtide.sources.questions import combine_questions
-from tagtide.sources.schemas import INPUT_TABLES
-from tagtide.sources.store import QuestionStore, open_store
+from tagtide.sources.store import BACKFILL, QuestionStore, open_store
 from tagtide.sources.versioned_table import VersionedTable
 from tagtide.sources.warehouse import save_table
 from tagtide.sources.workspace import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
+FINISHED_LANGUAGE = "langage string, finished_at timestamp_ntz, last_page_id bigint"
+ATTEMPT = ["run_id", "langage"]
+
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -41,14 +47,26 @@ class BackfillReport:
 
 
 def open_checkpoint(spark: SparkSession, data_dir: str, work_dir: str) -> VersionedTable:
-    """The finished languages. They start as ``backfill_checkpoint``, or none if it is missing."""
+    """The finished languages. They start as ``backfill_checkpoint``, or none if it is missing.
+
+    Those that were added since also have the time and the page at which their crawl ended.
+    """
     name = "backfill_checkpoint"
     seed_path = input_path(data_dir, name)
-    return VersionedTable(spark, f"{work_dir}/{name}", INPUT_TABLES[name], seed_path)
+    return VersionedTable(spark, f"{work_dir}/{name}", FINISHED_LANGUAGE, seed_path)
+
+
+def _load_journal(spark: SparkSession, work_dir: str) -> Journal:
+    """For each language, the last page whose questions are in the store."""
+    return Journal(spark, f"{work_dir}/backfill_loaded")
 
 
 def load_pages(
-    pages: DataFrame, languages: DataFrame, store: QuestionStore, work_dir: str
+    pages: DataFrame,
+    languages: DataFrame,
+    store: QuestionStore,
+    work_dir: str,
+    order: Sequence[str] = PAGE_ORDER,
 ) -> BackfillReport:
     """Store the questions on all pages of ``languages``. Loading a page again adds nothing.
 
@@ -57,6 +75,7 @@ def load_pages(
     parsed = parse_pages(keep_listed(pages, languages)).select(
         "page_id",
         "langage",
+        "fetched_at",
         page_fault().alias("page_fault"),
         F.when(page_fault().isNull(), F.col("items")).alias("items"),
         F.when(page_fault().isNotNull(), F.col("body")).alias("bad_body"),
@@ -71,38 +90,43 @@ def load_pages(
         "page_id", "langage", F.col("page_fault").alias("reason"), F.col("bad_body").alias("body")
     )
     bad_items = decoded.where(is_bad_item).select(*PAGE_ORDER, "reason", "bad_field", "item")
-    counters = decoded.groupBy("langage").agg(
+    counters = F.struct(
+        "langage",
         F.count_if(is_valid()).alias("accepted"),
         F.count_if(is_bad_item).alias("ignored"),
         F.count_if(is_bad_page).alias("bad_pages"),
     )
     inserted, counted, *_ = side_by_side(
         pages.sparkSession,
-        lambda: store.insert_first_copies(decoded.where(is_valid()), PAGE_ORDER),
-        counters.collect,
+        lambda: store.insert_first_copies(decoded.where(is_valid()), order, BACKFILL),
+        decoded.groupBy("langage").agg(counters, F.max("page_id")).collect,
         lambda: quarantine(bad_pages, f"{work_dir}/quarantine/backfill_pages", ["page_id"]),
         lambda: quarantine(bad_items, f"{work_dir}/quarantine/backfill_items", PAGE_ORDER),
     )
-    report = BackfillReport({row.langage: row for row in sorted(counted)}, inserted)
+    journal = _load_journal(pages.sparkSession, work_dir)
+    journal.append(journal.latest() | {name: last_page for name, _, last_page in counted})
+    report = BackfillReport({name: row for name, row, _ in sorted(counted)}, inserted)
     for row in report.by_language.values():
         log.info("%s: %d accepted, %d ignored, %d bad pages", *row)
     log.info("backfill: %d accepted, of which %d new", report.total("accepted"), inserted)
     return report
 
 
-def crawl_states(pages: DataFrame, tracked: DataFrame, finished: DataFrame) -> DataFrame:
-    """Each tracked language with its ``pages``, ``last_page_id`` and ``crawl_state``.
+def judge_crawls(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each ``key``: its ``pages``, ``last_page_id``, ``last_fetch`` and a ``verdict``.
 
     Only the last page decides. A bad page isn't taken for the end of the data, so it never
-    marks a language as complete.
+    marks a crawl as complete.
     """
     progress = materialize(
-        pages.groupBy("langage").agg(
-            F.count("*").alias("pages"), F.max("page_id").alias("last_page_id")
+        pages.groupBy(*key).agg(
+            F.count("*").alias("pages"),
+            F.max("page_id").alias("last_page_id"),
+            F.max("fetched_at").alias("last_fetch"),
         )
     )
     last_pages = pages.withColumnRenamed("page_id", "last_page_id").join(
-        progress, ["langage", "last_page_id"]
+        progress, [*key, "last_page_id"]
     )
     has_more = json.as_boolean(F.col("reply.has_more")).eqNullSafe(True)
     quota = json.as_integer(F.col("reply.quota_remaining"), "int")
@@ -112,30 +136,61 @@ def crawl_states(pages: DataFrame, tracked: DataFrame, finished: DataFrame) -> D
         .when(quota < MINIMUM_QUOTA, "quota_stop")
         .otherwise("interrupted")
     )
-    judged = parse_pages(last_pages).select(*progress.columns, verdict.alias("verdict"))
+    return parse_pages(last_pages).select(*progress.columns, verdict.alias("verdict"))
+
+
+def crawl_states(pages: DataFrame, tracked: DataFrame, finished: DataFrame) -> DataFrame:
+    """Each tracked language with its progress over all runs, and its ``crawl_state``."""
     return (
-        tracked.join(judged, "langage", "left")
-        .join(finished.withColumn("skipped", F.lit("skipped")), "langage", "left")
+        tracked.join(judge_crawls(pages, ["langage"]), "langage", "left")
+        .join(finished.select("langage", F.lit("skipped").alias("skipped")), "langage", "left")
         .select(
             "langage",
             "crawl_order",
             F.coalesce("pages", F.lit(0)).alias("pages"),
             "last_page_id",
+            "last_fetch",
             F.coalesce("skipped", "verdict", F.lit("not_started")).alias("crawl_state"),
         )
     )
 
 
+def judge_attempts(pages: DataFrame, tracked: DataFrame, finished: DataFrame) -> DataFrame:
+    """Each run's attempt at each tracked language, with its ``crawl_state`` and ``finished_at``.
+
+    A run skips what was finished before it started. That goes by the pages' own times, so the
+    names that this very judgement adds to the checkpoint don't change it on a restart.
+    """
+    starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
+    saved = finished.selectExpr("langage", "finished_at AS saved", "finished_at IS NULL AS is_old")
+    end = F.when(F.col("verdict") == "complete", F.col("last_fetch"))
+    first_end = F.least(F.min(end).over(Window.partitionBy("langage")), "saved")
+    is_skipped = F.col("is_old") | (first_end < F.col("run_start"))
+    return (
+        judge_crawls(keep_listed(pages, tracked), ATTEMPT)
+        .join(starts, "run_id")
+        .join(saved, "langage", "left")
+        .withColumn("crawl_state", F.when(is_skipped, "skipped").otherwise(F.col("verdict")))
+        .withColumn("finished_at", F.when(F.col("crawl_state") == "complete", end))
+        .select(*ATTEMPT, "pages", "crawl_state", "finished_at", "last_page_id")
+    )
+
+
 def language_backfill_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the crawled pages of all unfinished languages, and return the store.
 
-    A language that isn't in the checkpoint is always taken from its first page. Absent tags are
-    stored as ``''`` and absent counts as 0; ``inserted`` marks the rows that were added.
+    A language is taken from its first page unless it is in the checkpoint and its last page has
+    been loaded. Absent tags are stored as ``''`` and absent counts as 0; ``inserted`` marks the
+    rows that were added.
     """
     work_dir = work_dir or new_work_dir(spark)
-    finished = open_checkpoint(spark, data_dir, work_dir).read()
+    loaded = _load_journal(spark, work_dir).latest()
+    last_loaded = F.create_map(*(F.lit(value) for entry in loaded.items() for value in entry))
+    is_loaded = F.col("last_page_id") <= last_loaded.cast("map<string,long>")[F.col("langage")]
+    saved = open_checkpoint(spark, data_dir, work_dir).read()
+    finished = saved.where(F.col("last_page_id").isNull() | is_loaded)
     unfinished = read_tracked(spark, data_dir).join(finished, "langage", "left_anti")
     store = open_store(spark, data_dir, work_dir)
     load_pages(read_json_input(spark, data_dir, "backfill_pages"), unfinished, store, work_dir)
@@ -147,7 +202,7 @@ def language_backfill_resume(
 ) -> DataFrame:
     """Add completely crawled languages to the checkpoint and list what is left to crawl.
 
-    Run it after ``language_backfill_load``, which from then on skips the saved languages.
+    ``language_backfill_load`` skips a saved language, but only once it has loaded its pages.
     ``resume_order`` is the order in which to take up the others.
     """
     checkpoint = open_checkpoint(spark, data_dir, work_dir or new_work_dir(spark))
@@ -156,14 +211,51 @@ def language_backfill_resume(
     states = materialize(
         crawl_states(pages, read_input(spark, data_dir, "tracked_languages"), finished)
     )
-    complete = states.where(F.col("crawl_state") == "complete").select("langage")
-    saved = checkpoint.rewrite(finished.unionByName(complete))
+    complete = states.where(F.col("crawl_state") == "complete")
+    ended = complete.withColumnRenamed("last_fetch", "finished_at").select(finished.columns)
+    saved = checkpoint.rewrite(finished.union(ended)).select("langage")
 
     queue = Window.partitionBy("in_checkpoint").orderBy("crawl_order", "langage")
     return (
         states.join(saved.withColumn("in_checkpoint", F.lit(True)), "langage", "left")
         .fillna(False, ["in_checkpoint"])
         .withColumn("resume_order", F.when(~F.col("in_checkpoint"), F.row_number().over(queue)))
+        .drop("last_fetch")
+    )
+
+
+def checkpointed_backfill_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the whole crawl, then save its finished languages, and report on every attempt.
+
+    An attempt is one run's pages of one language. A question comes from the page fetched first,
+    and ``inserted`` counts the stored rows that came from the attempt. A language is saved only
+    after its rows are stored, so the job can be stopped anywhere and run again.
+    """
+    work_dir = work_dir or new_work_dir(spark)
+    store, tracked = open_store(spark, data_dir, work_dir), read_tracked(spark, data_dir)
+    checkpoint = open_checkpoint(spark, data_dir, work_dir)
+    pages = read_input(spark, data_dir, "backfill_pages")
+    attempts = materialize(judge_attempts(pages, tracked, checkpoint.read()))
+
+    # Pages meet their attempt by their own id, so a language with most of them isn't a hot key.
+    taken = attempts.where("crawl_state <> 'skipped'")
+    page_ids = materialize(pages.select("page_id", *ATTEMPT).join(taken, ATTEMPT, "left_semi"))
+    to_load = spread(pages).join(page_ids, "page_id", "left_semi")
+    load_pages(to_load, tracked, store, work_dir, ["fetched_at", *PAGE_ORDER])
+    ended = attempts.select("langage", "finished_at", "last_page_id").dropna()
+    checkpoint.insert_absent(keep_first(ended, ["langage"], ended.columns), ["langage"])
+
+    backfilled = store.read_with_origin().where(F.col("origin") == BACKFILL)
+    by_page = backfilled.groupBy(F.col("origin_page").alias("page_id")).count()
+    inserted = by_page.join(page_ids, "page_id").groupBy(ATTEMPT).agg(F.sum("count"))
+    saved = checkpoint.read().select("langage", F.lit(True).alias("in_checkpoint"))
+    return (
+        attempts.join(inserted.toDF(*ATTEMPT, "inserted"), ATTEMPT, "left")
+        .join(saved, "langage", "left")
+        .fillna({"inserted": 0, "in_checkpoint": False})
+        .select(*ATTEMPT, "pages", "crawl_state", "finished_at", "inserted", "in_checkpoint")
     )
 
 

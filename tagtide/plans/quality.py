@@ -151,20 +151,32 @@ def coverage_by_month(spark: SparkSession, data_dir: str, work_dir: str | None =
 def estimate_full_volume(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each month's distinct questions, scaled up where only tracked languages were collected."""
     decoded = questions.withColumn("tags", normalize_tags(F.col("tags")))
-    monthly = materialize(
+    daily = materialize(
         with_languages(decoded, tracked)
         .groupBy(month_of("creation_date").alias("mois"), "id")
-        .agg(F.bool_or(F.size("languages") > 0).alias("has_language"))
-        .groupBy("mois")
+        .agg(
+            F.min(F.to_date("creation_date")).alias("jour"),
+            F.bool_or(F.size("languages") > 0).alias("has_language"),
+            F.bool_or(F.col("origin") == "history").alias("in_history"),
+        )
+        .groupBy("mois", "jour", "in_history")
         .agg(F.count("*").alias("collected"), F.count_if("has_language").alias("with_language"))
     )
-    month, backfill_start = F.col("mois"), F.lit(LAKE_START)
-    baseline = monthly.where(F.months_between(backfill_start, month).between(1, BASELINE_MONTHS))
+    baseline = daily.where(F.months_between(F.lit(LAKE_START), "mois").between(1, BASELINE_MONTHS))
     factor = overall(baseline, F.try_divide(F.sum("collected"), F.sum("with_language")))
-    is_backfilled = (month >= backfill_start) & (month < F.lit(DAILY_FEED_START))
-    scaled = F.when(is_backfilled, F.col("with_language") * factor)
-    return monthly.withColumns(
-        {"is_backfilled": is_backfilled, "estimated_total": F.greatest("collected", scaled)}
+    after_history = overall(daily.where("in_history"), F.date_add(F.max("jour"), 1))
+    day, is_backfilled = F.col("jour"), F.col("is_backfilled")
+    in_gap = (day >= F.greatest(after_history, F.lit(LAKE_START))) & (day < F.lit(DAILY_FEED_START))
+    missed = F.when(is_backfilled, F.col("with_language") * factor - F.col("collected"))
+    return (
+        daily.withColumn("is_backfilled", in_gap)
+        .withColumn("missed", missed)
+        .groupBy("mois")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("collected", "with_language")),
+            F.bool_or(is_backfilled).alias("is_backfilled"),
+            (F.sum("collected") + F.greatest(F.sum("missed"), F.lit(0.0))).alias("estimated_total"),
+        )
     )
 
 
@@ -173,9 +185,9 @@ def comparable_volume_by_month(
 ) -> DataFrame:
     """Estimate each month's total questions, so that a change in coverage isn't read as decline.
 
-    The backfill took only questions with a tracked language. Its months are scaled by the ratio
-    of all questions to those in the last twelve fully covered months, and never put below what
-    was ``collected``.
+    The backfill took only questions with a tracked language. The days that have nothing else,
+    between the end of history and the daily feed, are scaled by the ratio of all questions to
+    those in the last twelve fully covered months. No month is put below what was ``collected``.
     """
-    questions = read_questions(spark, data_dir, work_dir)
+    questions = read_questions_with_origin(spark, data_dir, work_dir)
     return estimate_full_volume(questions, read_tracked(spark, data_dir))

@@ -7,7 +7,7 @@ from tagtide.sources.inputs import read_json_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUEUE_ORDER
-from tagtide.sources.store import read_store
+from tagtide.sources.store import QUEUE, open_store
 from tagtide.sources.workspace import new_work_dir
 
 
@@ -47,6 +47,11 @@ def count_outcomes(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ingest_counters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Account for every delivery per day: rejected, inserted, already stored or a repeat."""
+    """Account for every delivery per day: rejected, inserted, already stored or a repeat.
+
+    Questions that the queue itself brought don't count as already stored, so the account is the
+    same before and after the drain.
+    """
     messages = read_json_input(spark, data_dir, "question_messages")
-    return count_outcomes(messages, read_store(spark, data_dir, work_dir))
+    stored = open_store(spark, data_dir, work_dir or new_work_dir(spark)).read_with_origin()
+    return count_outcomes(messages, stored.where(~F.col("origin").eqNullSafe(QUEUE)))

@@ -9,7 +9,7 @@ from tagtide.sources.inputs import read_json_input
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUESTION_COLUMNS, QUEUE_ORDER
-from tagtide.sources.store import open_store
+from tagtide.sources.store import QUEUE, open_store
 from tagtide.sources.workspace import materialize, new_work_dir
 
 EDITABLE_COLUMNS = ("title", "tags", "score", "answer_count")
@@ -24,9 +24,8 @@ def normalize_stored_tags(
     """
     store = open_store(spark, data_dir, work_dir or new_work_dir(spark))
     tags = F.col("tags")
-    repaired = store.rewrite(
-        store.read().withColumns({"tags": normalize_tags(tags), "tag_form": tag_form(tags)})
-    )
+    changes = {"tags": normalize_tags(tags), "tag_form": tag_form(tags)}
+    repaired = store.rewrite(store.read_with_origin().withColumns(changes))
     tag_count = F.coalesce(F.array_size(nonempty_pieces(tags)), F.lit(0))
     return repaired.select("id", "tags", "tag_form", tag_count.alias("tag_count"))
 
@@ -47,18 +46,25 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .join(updates.select("id", F.struct(*QUESTION_COLUMNS).alias("update")), "id", "full_outer")
         .withColumns(edits)
         .withColumn("creation_date", F.coalesce("creation_date", "update.creation_date"))
-        .select(*QUESTION_COLUMNS, outcome.alias("outcome"))
+        .select(*stored.columns, outcome.alias("outcome"))
     )
 
 
+def read_valid_messages(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """The queue's valid messages, decoded. The others go to the quarantine."""
+    decoded = materialize(decode_messages(read_json_input(spark, data_dir, "question_messages")))
+    rejects = rejected_messages(decoded, QUEUE_ORDER)
+    quarantine(rejects, f"{work_dir}/quarantine/messages", QUEUE_ORDER)
+    return decoded.where(is_valid()).select(*QUESTION_COLUMNS, *QUEUE_ORDER)
+
+
 def question_latest_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Merge each question's latest valid message into the store, to keep its values current."""
     work_dir = work_dir or new_work_dir(spark)
-    decoded = materialize(decode_messages(read_json_input(spark, data_dir, "question_messages")))
-    rejects = rejected_messages(decoded, QUEUE_ORDER)
-    quarantine(rejects, f"{work_dir}/quarantine/messages", QUEUE_ORDER)
-    valid = decoded.where(is_valid()).select(*QUESTION_COLUMNS, *QUEUE_ORDER)
+    latest = keep_last(read_valid_messages(spark, data_dir, work_dir), ["id"], QUEUE_ORDER)
     store = open_store(spark, data_dir, work_dir)
-    return store.rewrite(merge_updates(store.read(), keep_last(valid, ["id"], QUEUE_ORDER)))
+    origin = F.when(F.col("outcome") == "inserted", QUEUE).otherwise(F.col("origin"))
+    merged = merge_updates(store.read_with_origin(), latest).withColumn("origin", origin)
+    return store.rewrite(merged).select(*QUESTION_COLUMNS, "outcome")

@@ -12,6 +12,10 @@ from tagtide.operators.dedup import keep_first
 from tagtide.sources.inputs import input_path, read_input
 from tagtide.sources.schemas import QUESTION, QUESTION_COLUMNS
 from tagtide.sources.versioned_table import VersionedTable
+from tagtide.sources.workspace import materialize
+
+# The feeds that can be a row's ``origin``. It is null for the rows that the store started with.
+QUEUE, DAILY_FETCH, BACKFILL = "queue", "daily", "backfill"
 
 
 @dataclass(frozen=True)
@@ -24,10 +28,14 @@ class QuestionStore(VersionedTable):
 
     schema: str = QUESTION
 
-    def insert_first_copies(self, questions: DataFrame, order: Sequence[str]) -> int:
+    def insert_first_copies(self, questions: DataFrame, order: Sequence[str], origin: str) -> int:
         """Store the first copy by ``order`` of each new question, and return their number."""
         first_copies = keep_first(questions.select(*QUESTION_COLUMNS, *order), ["id"], order)
-        return self.insert_absent(first_copies.select(*QUESTION_COLUMNS), ["id"])
+        page = "page_id" if "page_id" in order else "bigint(NULL)"
+        offer = first_copies.selectExpr(
+            *QUESTION_COLUMNS, f"'{origin}' AS origin", f"{page} AS origin_page"
+        )
+        return self.insert_absent(materialize(offer), ["id"])
 
     def read_created(self, first_day: date, end_day: date) -> DataFrame:
         """The questions created from ``first_day`` to before ``end_day``."""
@@ -37,12 +45,14 @@ class QuestionStore(VersionedTable):
         candidates = self.read(f"{self.schema}, jour date").where(may_match)
         return candidates.where(created_between(first_day, end_day)).drop("jour")
 
+    def read_with_origin(self) -> DataFrame:
+        """All rows, with the feed and the page, if any, that brought them."""
+        return self.read(f"{self.schema}, origin string, origin_page bigint")
+
     def read_with_inserted_flag(self) -> DataFrame:
-        """All rows; ``inserted`` marks those that loads added since the last rewrite."""
-        copy, inserts = self.read_parts()
-        return copy.withColumn("inserted", F.lit(False)).unionByName(
-            inserts.withColumn("inserted", F.lit(True))
-        )
+        """All rows; ``inserted`` marks those that the store didn't start with."""
+        rows = self.read_with_origin()
+        return rows.selectExpr(*QUESTION_COLUMNS, "origin IS NOT NULL AS inserted")
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("jour", F.to_date("creation_date")).sortWithinPartitions("jour")

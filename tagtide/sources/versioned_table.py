@@ -48,18 +48,12 @@ class VersionedTable:
         copy = self.seed_path if is_seed else f"{self.path}/copies/{version}"
         return copy, f"{self.path}/inserts/{version}"
 
-    def read_parts(self, schema: str | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows of the last full copy, and those inserted since."""
-        (copy, inserts), schema = self.locate(), schema or self.schema
-        return (
-            parquet.read_if_present(self.spark, copy, schema),
-            parquet.read_if_present(self.spark, inserts, schema, recursiveFileLookup=True),
-        )
-
     def read(self, schema: str | None = None) -> DataFrame:
         """All current rows, in the table's own schema unless another is given."""
-        copy, inserts = self.read_parts(schema)
-        return copy.unionByName(inserts)
+        (copy, inserts), schema = self.locate(), schema or self.schema
+        return parquet.read_if_present(self.spark, copy, schema).unionByName(
+            parquet.read_if_present(self.spark, inserts, schema, recursiveFileLookup=True)
+        )
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows, each key once, whose key isn't in the table. Return their number."""

@@ -14,7 +14,7 @@ from tagtide.sources.parquet import read_parquet, write_parquet
 from tagtide.sources.quarantine import quarantine
 from tagtide.sources.question_json import decode_messages, is_valid, rejected_messages
 from tagtide.sources.schemas import QUEUE_ORDER
-from tagtide.sources.store import QuestionStore, open_store
+from tagtide.sources.store import QUEUE, QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_batches
 
@@ -36,7 +36,11 @@ class DrainReport:
 
 
 def drain_to_store(
-    messages: DataFrame, order: Sequence[str], store: QuestionStore, job_dir: str
+    messages: DataFrame,
+    order: Sequence[str],
+    store: QuestionStore,
+    job_dir: str,
+    origin: str = QUEUE,
 ) -> DrainReport:
     """Store the first valid copy of each new question; ``order`` ranks and identifies messages.
 
@@ -56,7 +60,7 @@ def drain_to_store(
     report = DrainReport()
     if waiting:
         received = read_parquet(spark, [f"{inbox}/{batch}" for batch in waiting], decoded.schema)
-        report = _store_messages(received, order, store, f"{job_dir}/quarantine")
+        report = _store_messages(received, order, store, origin, job_dir)
     for batch in waiting:
         files.touch(spark, f"{stored}/{batch}")
     log.info("%d inserted and %d ignored: %s", report.inserted, report.ignored, report)
@@ -64,13 +68,13 @@ def drain_to_store(
 
 
 def _store_messages(
-    decoded: DataFrame, order: Sequence[str], store: QuestionStore, quarantine_path: str
+    decoded: DataFrame, order: Sequence[str], store: QuestionStore, origin: str, job_dir: str
 ) -> DrainReport:
     (consumed, rejected), inserted, _ = side_by_side(
         decoded.sparkSession,
         decoded.select(F.count("*"), F.count_if(~is_valid())).first,
-        lambda: store.insert_first_copies(decoded.where(is_valid()), order),
-        lambda: quarantine(rejected_messages(decoded, order), quarantine_path, order),
+        lambda: store.insert_first_copies(decoded.where(is_valid()), order, origin),
+        lambda: quarantine(rejected_messages(decoded, order), f"{job_dir}/quarantine", order),
     )
     return DrainReport(consumed, inserted, rejected)
 

@@ -27,7 +27,9 @@ def test_a_trial_run_prints_its_result(spark, data_dir, capsys):
     assert "2026-05-04" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [[], ["no_such_job"], ["python_by_day"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["no_such_job"], ["python_by_day"], ["daily_ingest_run", "--data-dir", "in"]]
+)
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(arguments)
