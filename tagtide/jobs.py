@@ -4,6 +4,7 @@ from tagtide.learning import answers, forecast, successors, title_language, topi
 from tagtide.plans import (
     ai_impact,
     backfill,
+    catch_up,
     daily,
     engagement,
     fetch_audits,
@@ -20,9 +21,18 @@ from tagtide.plans import (
     tag_graph,
     tag_sketches,
     tag_usage,
+    versions,
     warehouse,
 )
-from tagtide.streaming import delivery_match, drain, lateness, live_counts, redeliveries, replay
+from tagtide.streaming import (
+    delivery_match,
+    drain,
+    lateness,
+    live_counts,
+    raw_intake,
+    redeliveries,
+    replay,
+)
 
 JOBS = {
     job.__name__: job
@@ -35,11 +45,16 @@ JOBS = {
         warehouse.volume_by_day,
         warehouse.questions_vs_pushes,
         warehouse.warehouse_build,
+        warehouse.warehouse_retry,
+        versions.question_version_history,
         daily.daily_fetch_publish,
         daily.daily_ingest_run,
+        catch_up.scheduled_days_catch_up,
+        raw_intake.take_in_raw_files,
         drain.queue_drain_to_store,
         backfill.language_backfill_load,
         backfill.language_backfill_resume,
+        backfill.checkpointed_backfill_run,
         backfill.cold_start_rebuild,
         lake_exports.daily_lake_export,
         lake_exports.monthly_lake_export,

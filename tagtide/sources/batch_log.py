@@ -1,24 +1,22 @@
 """Rows that are filed by the batch that brought them, and looked up by date."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.functions.times import EPOCH
+from tagtide.operators.lookup import keep_listed
 from tagtide.sources import parquet
 
 
 @dataclass(frozen=True)
 class LoggedBatch:
-    """A batch as read back, the dates that it touches, and the earlier rows of those dates."""
+    """A batch as read back, its size, and the earlier rows of the dates that it touches."""
 
     rows: DataFrame
-    dates: Sequence[date]
+    row_count: int
     earlier_rows: DataFrame
 
 
@@ -35,23 +33,21 @@ def read_batch(
     return parquet.read_parquet(spark, f"{path}/batch={batch_id}", schema)
 
 
+def read_earlier(dates: DataFrame, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of the batches before ``batch_id`` that have one of ``dates``, a single column."""
+    if not batch_id:
+        return parquet.empty_table(dates.sparkSession, schema)
+    log = parquet.read_parquet(dates.sparkSession, path, StructType([*schema]).add("batch", "long"))
+    return keep_listed(log.where(F.col("batch") < batch_id).drop("batch"), dates)
+
+
 def log_batch(rows: DataFrame, path: str, batch_id: int, date_column: str) -> LoggedBatch:
     """Add a batch to the log at ``path``, in which batches are numbered from 0.
 
-    Files are sorted by date, so their statistics let the scan for earlier rows skip all other
-    dates. The dates are the only thing collected, and the calendar bounds their number.
+    Files are sorted by date, so their statistics let the scan for earlier rows skip other dates.
     """
-    spark = rows.sparkSession
-    days = F.collect_set(F.unix_date(date_column))
-    touched = write_batch(rows.sortWithinPartitions(date_column), path, batch_id, measure=days)
-    dates = sorted(EPOCH + timedelta(days=day) for day in touched)
-    if dates and batch_id:
-        listed = ", ".join(f"DATE '{day}'" for day in dates)
-        earlier = (
-            parquet.read_parquet(spark, path, StructType([*rows.schema]).add("batch", "long"))
-            .where(f"batch < {batch_id} AND {date_column} IN ({listed})")
-            .drop("batch")
-        )
-    else:
-        earlier = parquet.empty_table(spark, rows.schema)
-    return LoggedBatch(read_batch(spark, path, batch_id, rows.schema), dates, earlier)
+    spark, in_order = rows.sparkSession, rows.sortWithinPartitions(date_column)
+    row_count = write_batch(in_order, path, batch_id, measure=F.count("*"))
+    logged = read_batch(spark, path, batch_id, rows.schema)
+    dates = logged.select(date_column).distinct()
+    return LoggedBatch(logged, row_count, read_earlier(dates, path, batch_id, rows.schema))

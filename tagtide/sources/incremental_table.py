@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.operators.lookup import keep_listed
 from tagtide.sources import parquet
 from tagtide.sources.batch_log import log_batch
 
@@ -28,9 +29,16 @@ class IncrementalTable:
         """The table's current rows."""
         return parquet.read_if_present(self.spark, f"{self.path}/table", self.schema)
 
-    def apply(self, contribution: DataFrame, batch_id: int) -> None:
-        """Log a batch and rewrite the periods that it touches, leaving all others as they are."""
+    def read_periods(self, periods: DataFrame) -> DataFrame:
+        """The current rows of some periods, with their period."""
+        schema = f"{self.schema}, {self.period} date"
+        rows = parquet.read_if_present(self.spark, f"{self.path}/table", schema)
+        return keep_listed(rows, periods)
+
+    def apply(self, contribution: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch, rewrite only the periods that it touches, and return these periods."""
         batch = log_batch(contribution, f"{self.path}/log", batch_id, self.period)
-        if batch.dates:
+        if batch.row_count:
             current = self.derive(batch.rows.unionByName(batch.earlier_rows))
             parquet.replace_partitions(current, f"{self.path}/table", [self.period])
+        return batch.rows.select(self.period).distinct()

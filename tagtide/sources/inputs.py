@@ -30,14 +30,19 @@ def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int,
+    file_format: str = "parquet",
+    **options: object,
 ) -> DataFrame:
-    """Read a folder of Parquet files as a stream in bounded batches, oldest file first."""
+    """Read a folder of files as a stream in bounded batches, oldest file first."""
     return (
         spark.readStream.schema(schema)
         # By default Spark skips a file that turns up with a time more than a week old.
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options)
-        .parquet(path)
+        .load(path, file_format)
     )
 
 

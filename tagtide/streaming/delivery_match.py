@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.intervals import count_events_in_intervals
+from tagtide.sources import files
 from tagtide.sources.incremental_table import IncrementalTable
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_json_input
 from tagtide.sources.pages import page_items
-from tagtide.sources.parquet import replace_table
+from tagtide.sources.parquet import replace_partitions, replace_table
 from tagtide.sources.question_json import message_fields, with_fields
 from tagtide.sources.workspace import new_work_dir
 from tagtide.streaming.runner import run_to_end, to_batches
@@ -57,21 +58,32 @@ def match_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _replace_unmatched(matches: DataFrame, path: str) -> None:
+    """Write the unmatched rows of some days. A day whose last gap has closed is emptied."""
+    replace_partitions(matches.where("message_count = 0"), path, ["jour"])
+    complete_days = matches.groupBy("jour").agg(F.min("message_count").alias("fewest"))
+    for day, _ in complete_days.where("fewest > 0").collect():
+        if files.exists(matches.sparkSession, f"{path}/jour={day}"):
+            replace_table(matches.drop("jour").limit(0), f"{path}/jour={day}")
+
+
 def keep_delivery_matches(pages: DataFrame, messages: DataFrame, job_dir: str) -> DataFrame:
     """Drain both streams into ``<job_dir>/table``, and return that table.
 
     The days that a batch touches are matched again. Unlike a stream-stream join, this needs no
     order of arrival, leaves nothing waiting at the end and doesn't pair a hot question's pages
-    with its messages. What is still unmatched when the streams end goes to
-    ``<job_dir>/unmatched``.
+    with its messages. What is unmatched on those days replaces them in ``<job_dir>/unmatched``.
     """
     spark = pages.sparkSession
     table = IncrementalTable(spark, job_dir, MATCH, "jour", match_sightings)
+
+    def handle_batch(sightings: DataFrame, batch_id: int) -> None:
+        days = table.apply(sightings, batch_id)
+        _replace_unmatched(table.read_periods(days), f"{job_dir}/unmatched")
+
     sightings = find_sightings(pages, messages)
-    run_to_end(spark, to_batches(sightings, table.apply, f"{job_dir}/checkpoint"))
-    matches = table.read()
-    replace_table(matches.where(F.col("message_count") == 0), f"{job_dir}/unmatched")
-    return matches
+    run_to_end(spark, to_batches(sightings, handle_batch, f"{job_dir}/checkpoint"))
+    return table.read()
 
 
 def stream_fetch_delivery_match(

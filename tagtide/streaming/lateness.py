@@ -4,29 +4,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagtide.functions.times import FIRST_EPOCH_SECOND, to_epoch_seconds
 from tagtide.sources.batch_log import read_batch, write_batch
-from tagtide.sources.inputs import FILES_PER_BATCH
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_files, stream_json_input
+from tagtide.sources.journal import Journal
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.question_json import message_fields
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.ordered_queue import open_queue
 from tagtide.streaming.runner import run_to_end, to_batches, to_folder
-from tagtide.streaming.state import event_clock
 
 GRACE_DAYS = 1
 DATED_QUESTION = "jour date, question_id bigint"
+ALL_FILES = 2**31 - 1
+CLOCK_SHIFT_SECONDS = 24 * 60 * 60 - FIRST_EPOCH_SECOND
 
 
 def _deadline() -> Column:
-    return F.date_add("jour", 1 + GRACE_DAYS).cast("timestamp_ntz")
+    return F.date_add("jour", 1 + GRACE_DAYS)
 
 
-def _with_question_day(queued: DataFrame) -> DataFrame:
-    """Add ``question_id`` and ``jour``, which is null unless the message has an id and a date."""
+def _event_clock(day: Column) -> Column:
+    """The start of a UTC day as a timestamp that can carry a watermark.
+
+    A watermark starts at 1970 and drops whatever isn't later, so the clock is set forward until
+    year 1 lies past that point. Only order and distance are meaningful.
+    """
+    return F.timestamp_seconds(to_epoch_seconds(day.cast("timestamp_ntz")) + CLOCK_SHIFT_SECONDS)
+
+
+def receive(messages: DataFrame, job_dir: str) -> DataFrame:
+    """Parse new messages into ``<job_dir>/inbox``, in bounded batches, and stream that folder.
+
+    A message keeps its ``question_id`` and ``jour``, and its payload only if it is late. Files
+    land in no order, but a watermark moves only between batches, so the narrow rows of one run
+    are streamed as one batch. ``queued_on`` is a message's day of publication, or the day that
+    earlier runs have reached if that is later. Thus no message is ever behind the watermark.
+    """
+    spark, path = messages.sparkSession, f"{job_dir}/inbox"
+    clock = Journal(spark, f"{job_dir}/clock")
+    reached = F.lit(clock.latest().get("day") or "0001-01-01").cast("date")
     day = F.when(F.col("question_id").isNotNull(), F.to_date("creation_date"))
-    return message_fields(queued, "question_id", "creation_date").select(
-        *queued.columns, "question_id", day.alias("jour")
+    received = (
+        message_fields(messages, "question_id", "creation_date")
+        .withColumns({"jour": day, "queued_on": F.greatest(F.to_date("publish_time"), reached)})
+        .withColumn("payload", F.when(F.col("queued_on") >= _deadline(), F.col("payload")))
+        .drop("creation_date")
     )
+    run_to_end(spark, to_folder(received, path, f"{job_dir}/checkpoint/inbox"))
+    recent = read_if_present(spark, path, received.schema).where(F.col("queued_on") >= reached)
+    clock.append({"day": recent.select(F.max("queued_on").cast("string")).first()[0]})
+    return stream_files(spark, path, received.schema.toDDL(), ALL_FILES)
 
 
 def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
@@ -37,10 +64,9 @@ def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
     higher. So a day is emitted and dropped from the state exactly when the queue reaches its
     deadline.
     """
-    now = event_clock(F.col("queued_at"))
+    now = _event_clock(F.col("queued_on"))
     on_time = (
-        _with_question_day(queued)
-        .withColumn("due", F.greatest(event_clock(_deadline()), now))
+        queued.withColumn("due", F.greatest(_event_clock(_deadline()), now))
         .withWatermark("due", "0 seconds")
         .where(F.col("due") > now)
         .select("due", "jour", "question_id")
@@ -66,7 +92,7 @@ def close_days(queued: DataFrame, job_dir: str) -> DataStreamWriter:
 
 def set_late_messages_aside(queued: DataFrame, job_dir: str) -> DataStreamWriter:
     """A sink that appends the messages that missed their day's deadline to ``<job_dir>/late``."""
-    late = _with_question_day(queued).where(F.col("queued_at") >= _deadline())
+    late = queued.where(F.col("queued_on") >= _deadline())
     return to_folder(late, f"{job_dir}/late", f"{job_dir}/checkpoint/late")
 
 
@@ -96,6 +122,7 @@ def stream_daily_volume_lateness(
     """
     work_dir = work_dir or new_work_dir(spark)
     job_dir = f"{work_dir}/daily_volume"
-    queued = open_queue(spark, data_dir, work_dir).stream(files_per_batch)
+    messages = stream_json_input(spark, data_dir, "question_messages", files_per_batch)
+    queued = receive(messages, job_dir)
     run_to_end(spark, close_days(queued, job_dir), set_late_messages_aside(queued, job_dir))
     return read_closed_days(spark, job_dir)

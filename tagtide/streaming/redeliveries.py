@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagtide.sources.batch_log import write_batch
-from tagtide.sources.inputs import FILES_PER_BATCH
+from tagtide.operators.lookup import absent_from
+from tagtide.sources.batch_log import read_earlier, write_batch
+from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.ordered_queue import open_queue
 from tagtide.streaming.runner import run_to_end, to_batches
-from tagtide.streaming.state import event_clock, first_sightings
 
-MEMORY = "1 day"
 
+def pass_messages_once(messages: DataFrame, job_dir: str) -> DataStreamWriter:
+    """A sink that appends each message to ``<job_dir>/messages`` once, in any order of arrival.
 
-def pass_messages_once(queued: DataFrame, job_dir: str) -> DataStreamWriter:
-    """A sink that appends each message of the ordered queue to ``<job_dir>/messages`` once.
-
-    A redelivery repeats the publication time, so a message can be forgotten once the stream is
-    a day past it. The state never holds more than that day and the latest batches.
+    A redelivery repeats the publication time. So a batch is compared only with the ids that were
+    passed on for its own days, and an id is forgotten as soon as the stream has left its day. The
+    executors keep no state, and no earlier payload is ever read.
     """
-    timed = queued.withColumn("clock", event_clock(F.col("queued_at"))).drop("queued_at")
-    passed = first_sightings(timed.withWatermark("clock", MEMORY), ["clock", "message_id"])
+    path = f"{job_dir}/messages"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{job_dir}/messages", batch_id)
+        passed = read_earlier(batch.select("jour").distinct(), path, batch_id, batch.schema)
+        new = absent_from(batch.distinct(), passed, ["message_id"])
+        write_batch(new.sortWithinPartitions("jour", "publish_time"), path, batch_id)
 
-    return to_batches(passed.drop("clock"), append, f"{job_dir}/checkpoint", "update")
+    dated = messages.withColumn("jour", F.to_date("publish_time"))
+    return to_batches(dated, append, f"{job_dir}/checkpoint")
 
 
 def stream_drop_redeliveries(
@@ -43,8 +43,8 @@ def stream_drop_redeliveries(
     """
     work_dir = work_dir or new_work_dir(spark)
     job_dir = f"{work_dir}/without_redeliveries"
-    queued = open_queue(spark, data_dir, work_dir).stream(files_per_batch)
-    run_to_end(spark, pass_messages_once(queued, job_dir))
+    messages = stream_input(spark, data_dir, "question_messages", files_per_batch)
+    run_to_end(spark, pass_messages_once(messages, job_dir))
     return read_if_present(spark, f"{job_dir}/messages", MESSAGE).select(
         "message_id",
         "publish_time",

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.session import temporary_settings
-from tagtide.sources.parquet import file_paths, read_if_present, read_parquet
 
 STREAM_SETTINGS = {
     # Keep state on local disk, backed by the checkpoint, rather than on the executors' heaps.
@@ -16,6 +16,8 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # A run's counts are summed from the progress reports of all its batches.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
 
 
@@ -51,12 +53,6 @@ def run_to_end(spark: SparkSession, *sinks: DataStreamWriter) -> list[StreamingQ
 
 def append_and_count(stream: DataFrame, path: str, checkpoint: str) -> int:
     """Drain a stream into a Parquet folder, and return the rows that this run added."""
-    spark = stream.sparkSession
-
-    def committed_files() -> set[str]:
-        return set(file_paths(read_if_present(spark, path, stream.schema)))
-
-    earlier = committed_files()
-    run_to_end(spark, to_folder(stream, path, checkpoint))
-    added = sorted(committed_files() - earlier)
-    return read_parquet(spark, added, stream.schema).count() if added else 0
+    counted = stream.observe("written", F.count("*"))
+    (query,) = run_to_end(stream.sparkSession, to_folder(counted, path, checkpoint))
+    return sum(row[0] for batch in query.recentProgress for row in batch.observedMetrics.values())

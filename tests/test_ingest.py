@@ -14,6 +14,7 @@ from tagtide.sources.lake import open_lake
 from tagtide.sources.schemas import QUEUE_ORDER
 from tagtide.sources.store import open_store, read_store
 from tagtide.sources.versioned_table import VersionedTable
+from tagtide.streaming import raw_intake
 from tagtide.streaming.drain import DrainReport, drain_to_store, queue_drain_to_store
 from tests.support import (
     add_file,
@@ -163,3 +164,49 @@ def test_store_upkeep_builds_on_earlier_runs(spark, data_dir, work_dir):
     created = stored[0]["creation_date"]
     found = rows_of(read_store(spark, data_dir, work_dir), "id", "creation_date", "tags")
     assert found == [(1, created, "r|c++"), (2, created, "go")]
+
+
+def test_numbers_are_published_as_they_were_written(spark, data_dir):
+    items = ['{"a":12345678901234567.5,"b":[1e400,-1.0E-2,7],"c":"1.5 \\" 2.50"}', "0.10", '"1.0"']
+    add_file(data_dir, "daily_pages", [page_row(1, [], body=f'{{"items": [{", ".join(items)}]}}')])
+    published = daily.daily_fetch_publish(spark, data_dir)
+    assert rows_of(published, "item_no", "payload") == list(enumerate(items, start=1))
+
+
+def test_a_payload_cannot_break_out_of_the_parser(spark, data_dir):
+    question = json.dumps(question_object(1))
+    crafted = [f'{{}}], "text_and_seal": [{question}', f'{question}], "x": [{{}}', f"{question}, 1"]
+    messages = [message_row(n, "2026-06-18", text.encode()) for n, text in enumerate(crafted)]
+    add_file(data_dir, "question_messages", messages)
+    assert rows_of(queue_audits.message_rejects(spark, data_dir), "reason") == [("not_json",)] * 3
+
+
+def test_raw_files_are_taken_in_once(spark, tmp_path, work_dir):
+    def land(name: str, *records: bytes | dict) -> None:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        lines = [it if isinstance(it, bytes) else json.dumps(it).encode() for it in records]
+        (tmp_path / name).write_bytes(b"\n".join(lines))
+
+    bare = {"question_id": 2, "creation_date": 0}
+    land("queue/a.json", question_object(1), question_object(1), bare, b'{"cut": \xff')
+    land("backfill/b.json", {"items": [bare, {"title": "no id"}]}, {"items": []}, b"<html>")
+    assert raw_intake.take_in(spark, str(tmp_path), f"{work_dir}/raw_intake") == {
+        "queue": {"lines": 4, "valid": 2, "rejected": 1},
+        "backfill": {"lines": 3, "valid": 1, "rejected": 1},
+    }
+    land("queue/c.json", question_object(1), question_object(1, score=5))
+    land("daily/d.json", {"items": [question_object(1)]})
+    table = raw_intake.take_in_raw_files(spark, str(tmp_path), work_dir)
+    assert rows_of(table, "origin", "id", "tags", "score", "copies") == [
+        ("backfill", 2, "", 0, 1),
+        ("daily", 1, "python", 0, 1),
+        ("queue", 1, "python", 0, 3),
+        ("queue", 1, "python", 5, 1),
+    ]
+    set_aside = spark.read.parquet(f"{work_dir}/raw_intake/quarantine")
+    assert rows_of(set_aside.selectExpr("right(file, 6)", "reason", "content")) == [
+        ("a.json", "missing_key", json.dumps(bare).encode()),
+        ("a.json", "not_json", b'{"cut": \xff'),
+        ("b.json", "missing_key", b'{"title":"no id"}'),
+        ("b.json", "not_json", b"<html>"),
+    ]

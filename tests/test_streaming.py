@@ -9,23 +9,26 @@ from pathlib import Path
 import pytest
 
 from tagtide.jobs import JOBS
-from tagtide.sources.inputs import read_input
-from tagtide.sources.schemas import MESSAGE, QUESTION
+from tagtide.sources.batch_log import read_earlier
+from tagtide.sources.inputs import read_input, stream_input
+from tagtide.sources.schemas import QUESTION
 from tagtide.sources.store import open_store
 from tagtide.streaming import lateness, redeliveries
 from tagtide.streaming.delivery_match import stream_fetch_delivery_match
-from tagtide.streaming.ordered_queue import OrderedQueue
 from tagtide.streaming.replay import stream_store_replay
-from tagtide.streaming.runner import run_to_end, to_batches
+from tagtide.streaming.runner import run_to_end
 from tests.support import (
     add_file,
     assert_matches_sql,
+    at,
+    data_files,
     frame,
     message_row,
     page_row,
     question_object,
     question_row,
     rows_of,
+    rows_scanned,
     sql_rows,
 )
 
@@ -62,45 +65,33 @@ def test_a_restart_with_new_files_loses_and_doubles_nothing(
     assert_matches_sql(result, data_dir, job_name)
 
 
-@pytest.fixture
-def short_segments(spark, awkward_data, work_dir, as_if_large) -> OrderedQueue:
-    queue = OrderedQueue(spark, f"{work_dir}/queue", messages_per_segment=120)
-    queue.extend(read_input(spark, awkward_data, "question_messages"))
-    return queue
-
-
-def test_the_ordered_queue_streams_everything_in_order(spark, awkward_data, short_segments):
-    batches = []
-
-    def note_times(batch, batch_id):
-        batches.append(rows_of(batch, "publish_time"))
-
-    checkpoint = f"{short_segments.path}-checkpoint"
-    run_to_end(spark, to_batches(short_segments.stream(1), note_times, checkpoint))
-    assert len(batches) > 3
-    published = sql_rows(awkward_data, "SELECT publish_time FROM question_messages")
-    assert sum(batches, []) == sorted(published)
-
-
-def test_redeliveries_are_dropped_with_a_day_of_state(
-    spark, awkward_data, short_segments, work_dir
-):
-    sink = redeliveries.pass_messages_once(short_segments.stream(1), work_dir)
-    (query,) = run_to_end(spark, sink)
+def test_redeliveries_are_dropped_by_looking_only_at_their_own_day(spark, data_dir, work_dir):
+    def deliver(*messages: tuple):
+        add_file(data_dir, "question_messages", messages)
+        return redeliveries.stream_drop_redeliveries(spark, data_dir, work_dir)
 
-    expected = sorted(sql_rows(awkward_data, "SELECT DISTINCT * FROM question_messages"))
-    assert rows_of(spark.read.parquet(f"{work_dir}/messages").drop("batch")) == expected
-    latest = max(published for _, published, _ in expected)
-    last_day = [row for row in expected if (latest - row[1]).days == 0]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == len(last_day) < len(expected) / 3
+    recent, old = message_row(1, "2026-06-30", b"a"), message_row(2, "2026-06-01", b"b")
+    offers = [[recent, recent], [old, recent], [old]]
+    assert [deliver(*offer).count() for offer in offers] == [1, 2, 2]
+    passed = spark.read.parquet(f"{work_dir}/without_redeliveries/messages").drop("batch")
+    assert rows_of(passed.drop("jour")) == [recent, old]
+    day = frame(spark, [(date(2026, 6, 30),)], "jour date")
+    remembered = read_earlier(day, f"{work_dir}/without_redeliveries/messages", 3, passed.schema)
+    assert rows_scanned(remembered) == 1
 
 
-def test_days_close_once_in_small_batches_and_leave_the_state(
-    spark, awkward_data, short_segments, work_dir
+def test_days_close_once_over_several_runs_and_leave_the_state(
+    spark, awkward_data, data_dir, work_dir
 ):
-    queued = short_segments.stream(1)
-    late = lateness.set_late_messages_aside(queued, work_dir)
-    closing, _ = run_to_end(spark, lateness.close_days(queued, work_dir), late)
+    messages = sql_rows(awkward_data, "SELECT * FROM question_messages ORDER BY publish_time")
+    half = len(messages) // 2
+    for landed in (messages[:half], messages[half:]):
+        lose_last_commits(work_dir)
+        add_file(data_dir, "question_messages", landed[1::2])
+        add_file(data_dir, "question_messages", landed[::2])
+        queued = lateness.receive(stream_input(spark, data_dir, "question_messages", 1), work_dir)
+        late = lateness.set_late_messages_aside(queued, work_dir)
+        closing, _ = run_to_end(spark, lateness.close_days(queued, work_dir), late)
 
     result = lateness.read_closed_days(spark, work_dir)
     assert_matches_sql(result, awkward_data, "stream_daily_volume_lateness")
@@ -122,14 +113,8 @@ def test_any_message_closes_a_day_exactly_at_its_deadline(spark, data_dir, work_
     assert deliver(message_row(2, "2026-06-19", b"")) == [(date(2026, 6, 17), 1, 0)]
     stragglers = [message_row(2 + n, "2026-06-19", question_object(n)) for n in (1, 2)]
     assert deliver(*stragglers) == [(date(2026, 6, 17), 1, 1)]
-
-
-def test_a_message_that_lands_weeks_late_is_still_queued_once(spark, work_dir):
-    queue = OrderedQueue(spark, work_dir)
-    recent, old = message_row(1, "2026-06-30", b"a"), message_row(2, "2026-06-01", b"b")
-    offers = [[recent], [old, recent], [old], []]
-    assert [queue.extend(frame(spark, offer, MESSAGE)) for offer in offers] == [1, 1, 0, 0]
-    assert rows_of(spark.read.parquet(work_dir), "queued_at") == [(recent[1],), (recent[1],)]
+    lands_after_the_close = message_row(9, "2026-06-17 12:00", question_object(3))
+    assert deliver(lands_after_the_close) == [(date(2026, 6, 17), 1, 2)]
 
 
 def test_a_question_leaves_the_unmatched_output_when_its_message_lands(spark, data_dir, work_dir):
@@ -144,6 +129,14 @@ def test_a_question_leaves_the_unmatched_output_when_its_message_lands(spark, da
     add_file(data_dir, "question_messages", [in_time, too_late])
     assert unmatched() == [(2,)]
 
+    first_day = f"{work_dir}/delivery_match/unmatched/jour=2026-06-18"
+    untouched = data_files(first_day)
+    later_page = page_row(2, [question_object(3)], fetched_at=at("2026-06-25 12:00"))
+    add_file(data_dir, "daily_pages", [later_page])
+    assert unmatched() == [(2,), (3,)] and data_files(first_day) == untouched
+    add_file(data_dir, "question_messages", [message_row(3, "2026-06-18", question_object(2))])
+    assert unmatched() == [(3,)]
+
 
 def as_published(row) -> dict:
     text = row.tags or ""
