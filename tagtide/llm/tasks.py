@@ -53,9 +53,15 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 
 def column_function(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array | Sequence]], returns: str
+    prepare: Callable[[], Callable[[pa.Array], pa.Array | Sequence]],
+    returns: str,
+    is_cheap: bool = False,
 ) -> Callable[[Column], Column]:
-    """A function of a text or list column. In a task, ``prepare`` gives what maps one slice."""
+    """A function of a text or list column. In a task, ``prepare`` gives what maps one slice.
+
+    Spark runs a deterministic function again wherever its result is used, so only a cheap one is
+    declared as such. In return, cheap functions of a projection share one Python process.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -64,8 +70,8 @@ def column_function(
         results = [pa.array(function(values[rows]), arrow_type) for rows in slices(values)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    # It is deterministic, but Spark would then run it again wherever its result is used.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()
+    function = F.arrow_udf(apply, spark_type)
+    return function if is_cheap else function.asNondeterministic()
 
 
 def text_function(

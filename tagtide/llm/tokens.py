@@ -50,7 +50,7 @@ def decode_ids(
     become U+FFFD. Other columns pass through; one that is already named ``decoded`` is replaced.
     """
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
-    decode = column_function(lambda: tokenizer().decode, "string")
+    decode = column_function(lambda: tokenizer().decode, "string", is_cheap=True)
     return encoded.withColumn("decoded", decode(F.col(ids_column)))
 
 
@@ -62,4 +62,4 @@ def ids_sha256(ids: Column) -> Column:
         stored = values.astype("<u4")
         return [hashlib.sha256(stored[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
 
-    return column_function(lambda: digests, "string")(ids)
+    return column_function(lambda: digests, "string", is_cheap=True)(ids)
