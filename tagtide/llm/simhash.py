@@ -185,9 +185,10 @@ def drop_near_duplicates(
     """
     _, groups = _groups(documents, shingle_words, max_distance, id_column, text_column)
     row = unused_name(documents, "row")
-    keepers = groups.where("lowest = first").select(F.col("first").alias(row))
+    # As text, the key needs no cast for the join, which then reuses the shuffle before it.
+    keepers = groups.where("lowest = first").select(F.to_json("first").alias(row))
     return (
-        documents.withColumn(row, _precedence(id_column, text_column))
+        documents.withColumn(row, F.to_json(_precedence(id_column, text_column)))
         .dropDuplicates([row])
         .join(keepers, row, "left_semi")
         .drop(row)
