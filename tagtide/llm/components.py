@@ -1,9 +1,9 @@
 """Connected components of duplicate graphs, in tasks of bounded size.
 
-Nodes are dealt into parts by hash. In each round a part takes all links of its nodes and replaces
+Nodes are dealt into parts by hash. In each pass a part takes all links of its nodes and replaces
 them by trees of two levels: a node points to the lowest connected node of its own part, and only
 those point to the lowest of all (Kim, Han and Park, 2022). A component with a third of all nodes
-thus never has a hub, and a round is a single shuffle.
+thus never has a hub, and a pass is a single shuffle.
 """
 
 import math

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, searched with a table of distances to pivots.
 
-A pivot is a fixed reference fingerprint. By the triangle inequality, two fingerprints are at
+A pivot is a fingerprint fixed in advance. By the triangle inequality, two fingerprints are at
 least as far apart as their distances to any pivot differ. Pairs are discarded by the largest such
 difference, and only the survivors are verified. Nothing is lost on the way.
 

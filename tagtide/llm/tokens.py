@@ -1,4 +1,4 @@
-"""Encoding and decoding of text columns. Vocabulary files are read once, on the driver."""
+"""Encoding and decoding of text columns. A vocabulary file is read once and broadcast."""
 
 import hashlib
 import os

@@ -24,7 +24,7 @@ ERRORS_PER_UNIT_MOVED = 10
 class ToxicitySettings:
     """Column names, the network, and the bounds of the sample that it is trained on.
 
-    The sample is all that reaches the driver: at most ``max_examples`` distinct whole texts of
+    The sample is all that is ever collected: at most ``max_examples`` distinct whole texts of
     ``max_example_chars`` in all, up to half of them with the rarer label.
     """
 
