@@ -2,7 +2,8 @@
 
 Toxic documents are dropped, one of each group of near duplicates stays, secrets are redacted, and
 what is left is packed. Each stage's result is written to the cluster's shared folder before the
-next reads it, so a lost executor costs only tasks of the current stage.
+next reads it, so a lost executor costs only tasks of the current stage. A stage's own scratch
+tables are removed when it ends.
 
 A stage takes the session, the documents so far and the folder of the tables. All but the last
 return the columns that they were given, whatever else these are called. Every stage reads texts
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tagtide.llm import packing, queries, secret_scan, simhash, toxicity
 from tagtide.llm.tasks import unused_name
 from tagtide.operators.parallelism import spread
-from tagtide.sources.workspace import materialize
+from tagtide.sources.workspace import disposable_scratch, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the packed pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), new_work_dir(spark)
+    for name, stage in STAGES:
+        with disposable_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
