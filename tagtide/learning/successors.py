@@ -22,8 +22,8 @@ RISING_ABOVE = 1.5
 # A fall or a rise must also be this many standard deviations of chance.
 MIN_DEVIATIONS = 3.0
 # Unrelated tags that happen to share a word or two stay below this similarity.
-CLEAR_SIMILARITY = 0.1
-# A clear successor also has this multiple of the runner-up's similarity.
+CLEAR_SIMILARITY = 0.15
+# A clear successor also has this multiple of the runner-up's similarity, from several terms.
 CLEAR_MARGIN = 2.0
 
 
@@ -136,18 +136,19 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
 
     vote = F.col("weight") * F.col("claim")
     evidence = F.max_by("term", F.struct(vote, "term"))
+    shared_terms = F.count("*").alias("shared_terms")
     votes = (
         fading.join(terms, "tag_name")
         .join(materialize(owners), context)
         .groupBy("tag_name", "successor", "successor_share_ratio")
-        .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"))
+        .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"), shared_terms)
     )
     leaders = top_per_group(votes, ["tag_name"], [F.desc("similarity"), "successor"], 2)
     runner_up = F.lead("similarity", 1, 0.0).over(Window.partitionBy("tag_name").orderBy("place"))
     winners = leaders.withColumn("runner_up_similarity", runner_up).where("place = 1").drop("place")
     fallen = fading.select("tag_name", "kind", F.col("annee").alias("fading_since"), "share_ratio")
     needed = F.greatest(F.lit(CLEAR_SIMILARITY), CLEAR_MARGIN * F.col("runner_up_similarity"))
-    is_clear = F.zeroifnull("similarity") >= needed
+    is_clear = (F.zeroifnull("similarity") >= needed) & (F.col("shared_terms") > 1)
     return fallen.join(winners, "tag_name", "left").withColumn("is_clear", is_clear)
 
 

@@ -27,10 +27,11 @@ from tagtide.sources.workspace import materialize, materialize_and_measure
 TOPICS = 20
 WORDS_PER_TOPIC = 5
 CANDIDATES_PER_TOPIC = 4
+MIN_DRIFT = 0.002
 # Two words are of one topic if this much more of either's titles have the other than by chance.
 SAME_TOPIC_EXCESS = 0.3
 # A word names a topic only if it has this much of the weight of the heaviest one.
-NAMING_SHARE = 0.05
+NAMING_SHARE = 0.15
 COMPARED_MONTHS = 36
 
 
@@ -46,9 +47,10 @@ def weigh_words(titles: DataFrame, title_count: int) -> DataFrame:
         .groupBy("word", "langage")
         .agg(F.count("langage").alias("uses"), F.expr("count_if(nvl(place, 0) = 0) AS titles"))
     )
-    uses = F.sum("uses")
-    usual = counts.groupBy("langage").agg((uses / overall(counts, uses + 1)).alias("usual"))
-    share = F.col("uses") / (uses.over(Window.partitionBy("word")) + 1)
+    tagged = F.sum(F.when(F.col("langage").isNotNull(), F.col("titles")))
+    usual_share = F.sum("uses") / overall(counts, tagged + 1)
+    usual = counts.groupBy("langage").agg(usual_share.alias("usual"))
+    share = F.col("uses") / (tagged.over(Window.partitionBy("word")) + 1)
     leaning = F.greatest((share - F.col("usual")) / (1 - F.col("usual")), F.lit(0.0))
     rarity = F.log(title_count / F.sum("titles"))
     return (
@@ -60,14 +62,34 @@ def weigh_words(titles: DataFrame, title_count: int) -> DataFrame:
     )
 
 
+def measure_drift(titles: DataFrame) -> DataFrame:
+    """Each word's ``drift``: the share of its uses that lie in other years than is usual."""
+    yearly = materialize(
+        titles.select(F.year("mois").alias("annee"), F.explode("words").alias("word"))
+        .groupBy("word", "annee")
+        .count()
+    )
+    uses = F.sum("count")
+    usual = yearly.groupBy("annee").agg((uses / overall(yearly, uses)).alias("usual"))
+    expected = F.col("usual") * uses.over(Window.partitionBy("word"))
+    return (
+        lookup(yearly, usual, "annee", "word")
+        .withColumn("surplus", F.greatest(F.col("count") - expected - F.sqrt(expected), F.lit(0)))
+        .groupBy("word")
+        .agg((F.sum("surplus") / uses).alias("drift"))
+    )
+
+
 def fit_topics(titles: DataFrame, title_count: int, topics: int) -> DataFrame:
     """The ``weight`` of every ``word`` that goes with a topic, whose number is ``class_no``.
 
-    Anchors are the words with the most weight over all titles that don't go with a heavier one.
+    Anchors are frequent, weighty words that don't go with a better anchor. Mere wording such as
+    "best way" is as common in every year, so words whose use has drifted come first.
     """
     vocabulary = materialize(weigh_words(titles, title_count))
-    by_mass = vocabulary.orderBy(F.desc(F.col("titles") * F.col("weight") ** 2), "word")
-    candidates = [row.word for row in by_mass.take(CANDIDATES_PER_TOPIC * topics)]
+    merit = F.col("titles") * F.col("weight") ** 2 * (F.col("drift") + MIN_DRIFT)
+    ranked = vocabulary.join(measure_drift(titles), "word").orderBy(merit.desc(), "word")
+    candidates = [row.word for row in ranked.take(CANDIDATES_PER_TOPIC * topics)]
     in_title = F.filter("words", lambda word: word.isin(candidates))
     company = typical_terms(titles.select(in_title, "words").toDF("tags", "terms"))
 

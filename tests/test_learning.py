@@ -212,9 +212,9 @@ def test_a_shared_language_or_a_close_rival_makes_no_clear_successor(spark):
     histories = {
         "python|oldlib": ("pip", 100, 2),
         "python|newlib": ("pip", 2, 100),
-        "java|oldbuild": ("bundle minify", 100, 2),
-        "java|bundler": ("bundle", 2, 100),
-        "java|minifier": ("minify", 2, 100),
+        "java|oldbuild": ("bundle split minify shrink", 100, 2),
+        "java|bundler": ("bundle split", 2, 100),
+        "java|minifier": ("minify shrink", 2, 100),
         "python": ("pip", 200, 200),
         "java": ("maven", 2000, 2000),
     }
