@@ -62,7 +62,7 @@ def run_daily_ingest(
     published = publish_pages(pages, work_dir)
     messages = stream_files(spark, topic_path(work_dir), FETCHED_MESSAGE, FILES_PER_BATCH)
     drained = drain_to_store(messages, PAGE_ORDER, store, f"{work_dir}/daily_ingest", DAILY_FETCH)
-    exported = export_day(store, lake, as_of).count()
+    exported = export_day(store, lake, as_of).row_count
     report = DailyReport(published, drained.inserted, drained.ignored, exported)
     log.info("daily run for %s: %s", as_of, report)
     return report

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.settings import DAILY_FEED_START, LAKE_START
-from tagtide.sources.lake import MONTHLY_EXPORT, Lake, open_lake
+from tagtide.sources.lake import MONTHLY_EXPORT, Lake, Written, open_lake
 from tagtide.sources.schemas import QUESTION_COLUMNS
 from tagtide.sources.store import QuestionStore, open_store
 from tagtide.sources.workspace import new_work_dir
@@ -14,16 +14,16 @@ from tagtide.sources.workspace import new_work_dir
 log = logging.getLogger(__name__)
 
 
-def export_day(store: QuestionStore, lake: Lake, day: date) -> DataFrame:
-    """Export the questions created on ``day`` and return them as read back."""
+def export_day(store: QuestionStore, lake: Lake, day: date) -> Written:
+    """Export the questions created on ``day``."""
     period = day, day + timedelta(days=1)
     return lake.export(store.read_created(*period), day.isoformat(), *period)
 
 
 def export_period(
     store: QuestionStore, lake: Lake, first_day: date = LAKE_START, end_day: date = DAILY_FEED_START
-) -> DataFrame:
-    """Export by month the questions from ``first_day`` to before ``end_day``, and return them."""
+) -> Written:
+    """Export by month the questions created from ``first_day`` to before ``end_day``."""
     return lake.export(store.read_created(first_day, end_day), MONTHLY_EXPORT, first_day, end_day)
 
 
@@ -38,8 +38,8 @@ def daily_lake_export(
     work_dir = work_dir or new_work_dir(spark)
     lake = open_lake(spark, data_dir, work_dir)
     exported = export_day(open_store(spark, data_dir, work_dir), lake, as_of)
-    log.info("exported %d questions of %s", exported.count(), as_of)
-    return exported.select(*QUESTION_COLUMNS, "mois", "jour")
+    log.info("exported %d questions of %s", exported.row_count, as_of)
+    return exported.rows.select(*QUESTION_COLUMNS, "mois", "jour")
 
 
 def monthly_lake_export(
@@ -56,7 +56,7 @@ def monthly_lake_export(
     """
     work_dir = work_dir or new_work_dir(spark)
     lake = open_lake(spark, data_dir, work_dir)
-    exported = export_period(open_store(spark, data_dir, work_dir), lake, first_day, end_day)
+    exported = export_period(open_store(spark, data_dir, work_dir), lake, first_day, end_day).rows
     for month, rows in sorted(exported.groupBy("mois").count().collect()):
         log.info("exported %d questions of the month from %s", rows, month)
     return exported.select(*QUESTION_COLUMNS, "jour", "mois")

@@ -83,7 +83,7 @@ def repair_gaps(lake: Lake, stored: DataFrame, since: date = LAKE_START) -> str:
     present = lake.read().select("id").distinct()
     missing = stored.where(created_since(since)).join(present, "id", "left_anti")
     added = lake.add(file_as(missing, F.lit(name)))
-    log.info("added %d missing questions to %s", added.count(), lake.path)
+    log.info("added %d missing questions to %s", added.row_count, lake.path)
     return name
 
 

@@ -43,6 +43,14 @@ class Folder(NamedTuple):
         return self.export == COMPACTED_EXPORT or self.export.startswith(REPAIR_PREFIX)
 
 
+class Written(NamedTuple):
+    """What one write added: its folders, its rows as read back, and their number."""
+
+    folders: list[Folder]
+    rows: DataFrame
+    row_count: int
+
+
 @dataclass
 class Contents:
     """What belongs to the lake as of the change with the number ``change``.
@@ -146,46 +154,47 @@ class Lake:
         no_files = parquet.empty_table(self.spark, "source string, hidden array<string>")
         return reduce(DataFrame.union, listings, no_files)
 
-    def export(self, questions: DataFrame, name: str, first_day: date, end_day: date) -> DataFrame:
-        """Write a period's questions as the export ``name``, and return them as read back.
+    def export(self, questions: DataFrame, name: str, first_day: date, end_day: date) -> Written:
+        """Write a period's questions as the export ``name``.
 
         In the months that have questions, they replace the period's rows of earlier exports of
         that name, and whatever repairs and compaction hold under their ids.
         """
         contents = self.contents()
         written = self._write(file_as(questions, F.lit(name)))
-        exported, months = self._read(written), {folder.mois for folder in written}
-        if not written:
-            return exported
+        if not (months := {folder.mois for folder in written.folders}):
+            return written
         nearby = [folder for folder in contents.folders if folder.mois in months]
         earlier = [folder for folder in nearby if folder.export == name]
-        outdated, rest = self._without(exported, [folder for folder in nearby if folder.is_upkeep])
+        of_upkeep = [folder for folder in nearby if folder.is_upkeep]
+        outdated, rest = self._without(written.rows, of_upkeep)
 
         bounds = (day for day in (first_day, end_day) if day.day > 1 and name == MONTHLY_EXPORT)
         if cut_months := sorted(months & {str(day.replace(day=1)) for day in bounds}):
             before = reduce(DataFrame.union, self._read_seed(contents), self._read(earlier))
             is_cut = F.col("mois").isin(cut_months) & (F.col("export") == name)
-            rest += self._write(before.where(is_cut & ~created_between(first_day, end_day)))
+            rest += self._write(before.where(is_cut & ~created_between(first_day, end_day))).folders
 
         contents.replaced |= {f"{month}/{name}": contents.change for month in months}
-        self._commit(contents, added=written + rest, removed=earlier + outdated)
-        return exported
+        self._commit(contents, added=written.folders + rest, removed=earlier + outdated)
+        return written
 
-    def add(self, filed: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Add rows from ``file_as``, drop all with an ``id`` in ``replacing``; return the new."""
+    def add(self, filed: DataFrame, replacing: DataFrame | None = None) -> Written:
+        """Add rows from ``file_as``, and drop all earlier ones with an ``id`` in ``replacing``."""
         self.take_in_seed()
         contents = self.contents()
-        if written := self._write(filed):
+        written = self._write(filed)
+        if written.folders:
             outdated, rest = self._without(replacing, contents.folders)
-            self._commit(contents, added=written + rest, removed=outdated)
-        return self._read(written)
+            self._commit(contents, added=written.folders + rest, removed=outdated)
+        return written
 
     def take_in_seed(self) -> None:
         """Copy the seed files that are new since the last time into the month folders."""
         contents = self.contents()
         if new_rows := self._read_seed(contents):
             contents.taken_in = contents.change
-            self._commit(contents, added=self._write(reduce(DataFrame.union, new_rows)))
+            self._commit(contents, added=self._write(reduce(DataFrame.union, new_rows)).folders)
 
     def compact(self) -> None:
         """Fold each month into one export, and equal rows into one that adds up ``copies``.
@@ -205,7 +214,8 @@ class Lake:
                 .agg(F.sum("copies").alias("copies"))
             )
             contents.taken_in = contents.change
-            self._commit(contents, self._write(file_as(folded, F.lit(COMPACTED_EXPORT))), loose)
+            written = self._write(file_as(folded, F.lit(COMPACTED_EXPORT)))
+            self._commit(contents, added=written.folders, removed=loose)
 
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/contents")
@@ -214,15 +224,16 @@ class Lake:
         contents.folders = sorted({*contents.folders, *added} - {*removed})
         self._journal().append(asdict(contents))
 
-    def _write(self, filed: DataFrame) -> list[Folder]:
+    def _write(self, filed: DataFrame) -> Written:
         write = uuid4().hex
-        keys = parquet.write_parquet(
+        keys, row_count = parquet.write_parquet(
             _as_lake_rows(filed, write).drop("write"),
             f"{self.path}/data/write={write}",
             ["mois", "export"],
-            measure=F.collect_set(export_key()),
+            measure=F.struct(F.collect_set(export_key()), F.count("*")),
         )
-        return [Folder(write, *key.split("/")) for key in keys]
+        folders = [Folder(write, *key.split("/")) for key in keys]
+        return Written(folders, self._read(folders), row_count)
 
     def _without(self, ids: DataFrame | None, folders: list[Folder]) -> tuple[list, list]:
         """The folders that hold any of the ids, and new folders with the rest of their rows."""
@@ -230,7 +241,8 @@ class Lake:
             return [], []
         holders = self._read(folders).join(ids, "id", "left_semi").select(*Folder._fields)
         outdated = [Folder(*map(str, holder)) for holder in holders.distinct().collect()]
-        return outdated, outdated and self._write(self._read(outdated).join(ids, "id", "left_anti"))
+        rest = self._read(outdated).join(ids, "id", "left_anti")
+        return outdated, self._write(rest).folders if outdated else []
 
     def _paths(self, folders: Iterable[Folder]) -> list[str]:
         root = f"{self.path}/data"
