@@ -102,4 +102,4 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_only_terms_beyond_chance_are_typical(spark):
     rows = [(["sql"], ["how", "join"])] * 50 + [(["css"], ["how"])] * 149 + [(None, ["how"])]
     found = typical_terms(frame(spark, rows, "tags array<string>, terms array<string>"))
-    assert rows_of(found) == [("sql", 50, "join", 0.75, 4.0)]
+    assert rows_of(found) == [("sql", 50, "join", 50, 12.5, 0.75)]
