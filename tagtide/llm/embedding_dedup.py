@@ -140,8 +140,8 @@ def embedding_groups(
 
     Returns each row's id, ``n_links`` (other rows linked directly), ``component_id`` (the lowest
     id reachable) and ``kept`` (it is its own). No false link is possible. ``deviations`` widens
-    the caps: by default, a pair right at the threshold is missed about once in 20,000 times or
-    less, and closer pairs far more seldom. Lower thresholds need many more filters.
+    the caps: by default, in 64 dimensions, a pair right at the threshold is missed about once in
+    20,000 times, and closer pairs far more seldom. Lower thresholds need many more filters.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different dimensions never link. Repeated rows link
