@@ -1,9 +1,10 @@
 """Look rows up in another table, where one of them is usually, but not provably, small."""
 
 from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.parallelism import shuffle_partitions
@@ -21,6 +22,14 @@ def short_list(listed: DataFrame, max_inline: int = MAX_INLINE_VALUES) -> list |
     return values if len(values) <= max_inline else None
 
 
+def is_among(column: str, values: Sequence) -> Column:
+    """Whether a column has one of a few values, as a filter that reaches the Parquet scan."""
+    # As Python objects, dates before the year 1000 don't reach the JVM.
+    return F.col(column).isin(
+        [F.lit(str(value)).cast("date") if type(value) is date else value for value in values]
+    )
+
+
 def keep_listed(
     rows: DataFrame, listed: DataFrame, max_inline: int = MAX_INLINE_VALUES
 ) -> DataFrame:
@@ -33,10 +42,7 @@ def keep_listed(
     values = short_list(listed, max_inline)
     if values is None:
         return rows.join(listed, column, "left_semi").select(rows.columns)
-    if listed.dtypes[0][1] == "date":
-        # As Python objects, dates before the year 1000 don't reach the JVM.
-        values = [F.lit(str(day)).cast("date") for day in values if day]
-    return rows.where(F.col(column).isin(values))
+    return rows.where(is_among(column, values))
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,7 +69,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     key's rows are salted by ``spread_by``, and its entry is copied for just the salts in use.
     Either way a hot key is spread over all tasks, whatever the session's adaptive settings.
     """
-    table, row_count = materialize_and_measure(table)
+    return lookup_stored(rows, *materialize_and_measure(table), key, spread_by)
+
+
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, row_count: int, key: str, spread_by: str
+) -> DataFrame:
+    """``lookup`` in a table that is stored already, and has ``row_count`` rows at most."""
     if _fits_broadcast(table, row_count):
         return rows.join(F.broadcast(table), key, "left")
     salt = f"salt_{uuid4().hex[:8]}"

@@ -1,5 +1,11 @@
-"""Rows that are filed by the batch that brought them, and looked up by date."""
+"""Rows that are filed by the batch that brought them, so that a batch may come again.
 
+A log is filed by month first, as ``<path>/month=<yyyymm>/batch=<id>``. Looking up some dates lists
+only the folders of their months, however old the log is. Files are sorted by date, so their
+statistics let the scan skip the other dates of those months.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.operators.lookup import keep_listed
-from tagtide.sources import parquet
+from tagtide.operators.lookup import is_among, short_list
+from tagtide.sources import files, parquet
 
 
 @dataclass(frozen=True)
@@ -29,25 +35,66 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, measure: Column | Non
 def read_batch(
     spark: SparkSession, path: str, batch_id: int, schema: StructType | str
 ) -> DataFrame:
-    """The rows of one batch."""
+    """The rows that ``write_batch`` wrote."""
     return parquet.read_parquet(spark, f"{path}/batch={batch_id}", schema)
 
 
+def _read_folders(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The rows in some folders of a log, with their ``batch``."""
+    schema = StructType([*schema]).add("batch", "long")
+    if not folders:
+        return parquet.empty_table(spark, schema)
+    paths = [f"{path}/{folder}" for folder in folders]
+    return parquet.read_parquet(spark, paths, schema, basePath=path)
+
+
+def add_to_log(
+    rows: DataFrame, path: str, batch_id: int, date_column: str, *then_by: str
+) -> tuple[DataFrame, int]:
+    """File a batch in place of any earlier attempt. Return it as read back, and its size."""
+    month = F.zeroifnull(F.year(date_column) * 100 + F.month(date_column))
+    row_count, months = parquet.write_parquet(
+        rows.withColumns({"month": month, "batch": F.lit(batch_id)}),
+        path,
+        ["month", "batch"],
+        "overwrite",
+        measure=F.struct(F.count("*"), F.collect_set("month")),
+        sort_by=[date_column, *then_by],
+        partitionOverwriteMode="dynamic",
+    )
+    folders = [f"month={month}/batch={batch_id}" for month in months]
+    return _read_folders(rows.sparkSession, path, folders, rows.schema).drop("batch"), row_count
+
+
 def read_earlier(dates: DataFrame, path: str, batch_id: int, schema: StructType) -> DataFrame:
     """The rows of the batches before ``batch_id`` that have one of ``dates``, a single column."""
+    spark, (column,) = dates.sparkSession, dates.columns
     if not batch_id:
-        return parquet.empty_table(dates.sparkSession, schema)
-    log = parquet.read_parquet(dates.sparkSession, path, StructType([*schema]).add("batch", "long"))
-    return keep_listed(log.where(F.col("batch") < batch_id).drop("batch"), dates)
+        return parquet.empty_table(spark, schema)
+    folders, days = files.list_names(spark, path), short_list(dates)
+    if days is None:
+        rows = _read_folders(spark, path, folders, schema).join(dates, column, "left_semi")
+    else:
+        touched = {f"month={day.year * 100 + day.month}" for day in days if day}
+        rows = _read_folders(spark, path, sorted(touched.intersection(folders)), schema)
+        rows = rows.where(is_among(column, days))
+    return rows.where(F.col("batch") < batch_id).select(schema.names)
 
 
-def log_batch(rows: DataFrame, path: str, batch_id: int, date_column: str) -> LoggedBatch:
+def log_batch(
+    rows: DataFrame, path: str, batch_id: int, date_column: str, days_around: int = 0
+) -> LoggedBatch:
     """Add a batch to the log at ``path``, in which batches are numbered from 0.
 
-    Files are sorted by date, so their statistics let the scan for earlier rows skip other dates.
+    It touches its own dates, and those up to ``days_around`` before and after them.
     """
-    spark, in_order = rows.sparkSession, rows.sortWithinPartitions(date_column)
-    row_count = write_batch(in_order, path, batch_id, measure=F.count("*"))
-    logged = read_batch(spark, path, batch_id, rows.schema)
-    dates = logged.select(date_column).distinct()
+    logged, row_count = add_to_log(rows, path, batch_id, date_column)
+    near = F.sequence(F.date_sub(date_column, days_around), F.date_add(date_column, days_around))
+    dates = (
+        logged.select(F.explode(near).alias(date_column))
+        .where(F.year(date_column).between(1, 9999))
+        .distinct()
+    )
     return LoggedBatch(logged, row_count, read_earlier(dates, path, batch_id, rows.schema))

@@ -61,18 +61,22 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
     measure: Column | None = None,
+    sort_by: Sequence[str] = (),
     **options: object,
 ) -> Any:
     """Write rows. Given a ``measure``, take that aggregate of them on the way and return it.
 
     A partitioned write is rebalanced first: a small partition becomes one file, and a hot one
-    is split over as many tasks as its size calls for.
+    is split over as many tasks as its size calls for. With ``sort_by``, rows stay in their tasks
+    instead, and each file is in that order.
     """
-    if partition_by:
+    if partition_by and not sort_by:
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     if measure is not None:
         rows = rows.observe(written, measure.alias("measure"))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.options(**options, **MARK_WHEN_COMPLETE)
     settings = WRITE_SETTINGS | (PARTITIONED_WRITE_SETTINGS if partition_by else {})
     with temporary_settings(rows.sparkSession, settings):

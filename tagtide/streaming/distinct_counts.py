@@ -5,6 +5,7 @@ stay on the executors. The keys go to a Parquet log instead, and a batch is comp
 the logged keys of the days that it touches.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,39 @@ def run_distinct_count(
         add(unseen.groupBy(group).agg(F.count("*").alias("new_items")), batch_id)
 
     run_to_end(stream.sparkSession, to_batches(stream, handle_batch, f"{job_dir}/checkpoint"))
+
+
+def run_sliding_distinct_count(
+    stream: DataFrame,
+    item: str,
+    window_hours: int,
+    slide_hours: int,
+    add: Callable[[DataFrame, int], None],
+    job_dir: str,
+) -> None:
+    """Like ``run_distinct_count``, per ``window_start`` of sliding windows over ``moment``.
+
+    A window must be a whole number of slides. A key is logged and shuffled once, by its slide,
+    and only then copied for each of its windows.
+    """
+    group = [name for name in stream.columns if name not in (item, "moment")]
+    window, slide = f"{window_hours} hours", f"{slide_hours} hours"
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        days_around = math.ceil(window_hours / 24)
+        batch = log_batch(rows.distinct(), f"{job_dir}/seen", batch_id, "jour", days_around)
+        seen = batch.earlier_rows.join(batch.rows, [*group, item], "left_semi")
+        unseen = (
+            batch.rows.withColumn("is_new", F.lit(True))
+            .unionByName(seen.withColumn("is_new", F.lit(False)))
+            .repartition(*group, item)
+            .withColumn("window_start", F.window("moment", window, slide).start)
+            .groupBy("window_start", *group, item)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        add(unseen.groupBy("window_start", *group).agg(F.count("*").alias("new_items")), batch_id)
+
+    slides = stream.withColumn("moment", F.window("moment", slide).start)
+    dated = slides.withColumn("jour", F.to_date("moment"))
+    run_to_end(stream.sparkSession, to_batches(dated, handle_batch, f"{job_dir}/checkpoint"))

@@ -22,10 +22,10 @@ from tagtide.sources.inputs import (
 )
 from tagtide.sources.question_json import message_fields
 from tagtide.sources.workspace import new_work_dir
-from tagtide.streaming.distinct_counts import run_distinct_count
+from tagtide.streaming.distinct_counts import run_distinct_count, run_sliding_distinct_count
 
-TRENDING_WINDOW = "24 hours"
-TRENDING_SLIDE = "6 hours"
+TRENDING_WINDOW_HOURS = 24
+TRENDING_SLIDE_HOURS = 6
 TRENDING_PLACES = 5
 
 DAILY_COUNT = "jour date, langage string, nombre_questions bigint"
@@ -92,17 +92,18 @@ def keep_trending_tags(
         return top_per_group(counts, ["window_start"], order, places)
 
     def add(increments: DataFrame, batch_id: int) -> None:
-        table.apply(increments.withColumn("week", F.trunc("jour", "week")), batch_id)
+        week = F.trunc(F.to_date("window_start"), "week")
+        table.apply(increments.withColumn("week", week), batch_id)
 
     table = IncrementalTable(messages.sparkSession, job_dir, TRENDING_TAG, "week", rank)
     sightings = (
         message_tags(messages)
         .where(F.col("tag_name") != "")
-        .withColumn("window", F.window("creation_date", TRENDING_WINDOW, TRENDING_SLIDE))
-        .select(F.col("window.start").alias("window_start"), "tag_name", "question_id")
-        .withColumn("jour", F.to_date("window_start"))
+        .withColumnRenamed("creation_date", "moment")
+    )
+    run_sliding_distinct_count(
+        sightings, "question_id", TRENDING_WINDOW_HOURS, TRENDING_SLIDE_HOURS, add, job_dir
     )
-    run_distinct_count(sightings, "question_id", add, job_dir)
     return table.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide.operators.lookup import absent_from
-from tagtide.sources.batch_log import read_earlier, write_batch
+from tagtide.sources.batch_log import add_to_log, read_earlier
 from tagtide.sources.inputs import FILES_PER_BATCH, stream_input
 from tagtide.sources.parquet import read_if_present
 from tagtide.sources.schemas import MESSAGE
@@ -25,7 +25,7 @@ def pass_messages_once(messages: DataFrame, job_dir: str) -> DataStreamWriter:
     def append(batch: DataFrame, batch_id: int) -> None:
         passed = read_earlier(batch.select("jour").distinct(), path, batch_id, batch.schema)
         new = absent_from(batch.distinct(), passed, ["message_id"])
-        write_batch(new.sortWithinPartitions("jour", "publish_time"), path, batch_id)
+        add_to_log(new, path, batch_id, "jour", "publish_time")
 
     dated = messages.withColumn("jour", F.to_date("publish_time"))
     return to_batches(dated, append, f"{job_dir}/checkpoint")

@@ -71,6 +71,19 @@ def test_a_batch_is_compared_only_with_logged_rows_of_its_days(spark, work_dir):
     assert rows_of(earlier, "item") == [(1,)] and rows_scanned(earlier) == 1
 
 
+def test_a_batch_opens_only_the_logged_files_of_its_months(spark, work_dir):
+    may, june, ancient = date(2026, 5, 31), date(2026, 6, 1), date(1, 1, 1)
+    for batch_id, days in enumerate([[may, june, ancient], [], [may, None], [june, ancient]]):
+        rows = frame(spark, [(day, batch_id) for day in days], "jour date, item int")
+        batch = log_batch(rows, work_dir, batch_id, "jour")
+        assert batch.row_count == batch.rows.count() == len(days)
+    assert rows_of(batch.earlier_rows) == [(ancient, 0), (june, 0)]
+    assert not any("month=202605" in path for path in batch.earlier_rows.inputFiles())
+    again = log_batch(rows, work_dir, 3, "jour", days_around=1)
+    assert rows_of(again.rows) == [(ancient, 3), (june, 3)]
+    assert rows_of(again.earlier_rows) == [(ancient, 0), (may, 0), (may, 2), (june, 0)]
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, work_dir):
     folder = F.when(F.col("id") % 1000 == 0, "cold").otherwise("hot").alias("folder")
     rows = spark.range(0, 40_000, numPartitions=8).select(F.xxhash64("id").alias("noise"), folder)

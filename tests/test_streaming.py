@@ -3,7 +3,7 @@
 import json
 import math
 import shutil
-from datetime import UTC, date
+from datetime import UTC, date, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from tagtide.sources.batch_log import read_earlier
 from tagtide.sources.inputs import read_input, stream_input
 from tagtide.sources.schemas import QUESTION
 from tagtide.sources.store import open_store
-from tagtide.streaming import lateness, redeliveries
+from tagtide.streaming import lateness, live_counts, redeliveries
 from tagtide.streaming.delivery_match import stream_fetch_delivery_match
 from tagtide.streaming.replay import stream_store_replay
 from tagtide.streaming.runner import run_to_end
@@ -65,6 +65,15 @@ def test_a_restart_with_new_files_loses_and_doubles_nothing(
     assert_matches_sql(result, data_dir, job_name)
 
 
+def test_a_redated_question_counts_once_in_a_window_that_has_both_dates(spark, data_dir, work_dir):
+    for number, created in enumerate(["2026-05-31 23:00", "2026-06-01 07:00"]):
+        message = message_row(number, "2026-06-02", question_object(1, created))
+        add_file(data_dir, "question_messages", [message])
+        leaders = live_counts.stream_trending_tags(spark, data_dir, work_dir)
+    starts = [at("2026-05-31") + timedelta(hours=6 * n) for n in range(6)]
+    assert rows_of(leaders) == [(start, 1, "python", 1) for start in starts]
+
+
 def test_redeliveries_are_dropped_by_looking_only_at_their_own_day(spark, data_dir, work_dir):
     def deliver(*messages: tuple):
         add_file(data_dir, "question_messages", messages)
@@ -73,7 +82,7 @@ def test_redeliveries_are_dropped_by_looking_only_at_their_own_day(spark, data_d
     recent, old = message_row(1, "2026-06-30", b"a"), message_row(2, "2026-06-01", b"b")
     offers = [[recent, recent], [old, recent], [old]]
     assert [deliver(*offer).count() for offer in offers] == [1, 2, 2]
-    passed = spark.read.parquet(f"{work_dir}/without_redeliveries/messages").drop("batch")
+    passed = spark.read.parquet(f"{work_dir}/without_redeliveries/messages").drop("month", "batch")
     assert rows_of(passed.drop("jour")) == [recent, old]
     day = frame(spark, [(date(2026, 6, 30),)], "jour date")
     remembered = read_earlier(day, f"{work_dir}/without_redeliveries/messages", 3, passed.schema)
