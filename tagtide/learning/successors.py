@@ -7,6 +7,7 @@ from tagtide.functions.tags import tag_set
 from tagtide.functions.text import words
 from tagtide.operators.association import is_beyond_chance, typical_terms
 from tagtide.operators.dedup import keep_first
+from tagtide.operators.lookup import lookup
 from tagtide.operators.parallelism import spread
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.series import overall
@@ -102,9 +103,12 @@ def describe_tags(questions: DataFrame, tracked: DataFrame) -> DataFrame:
             {"is_tag": F.col("term").startswith("["), "salience": salience}
         )
     )
-    totals = materialize(terms.groupBy("tag_name", "is_tag").agg(F.sum("salience").alias("total")))
-    weight = F.sqrt(F.col("salience") / F.col("total") / 2)
-    return terms.join(totals, ["tag_name", "is_tag"]).select(
+    totals = terms.groupBy("tag_name").agg(
+        F.expr("sum(salience) FILTER (WHERE is_tag) AS of_tags"),
+        F.expr("sum(salience) FILTER (WHERE NOT is_tag) AS of_words"),
+    )
+    weight = F.expr("sqrt(salience / if(is_tag, of_tags, of_words) / 2)")
+    return lookup(terms, totals, "tag_name", "term").select(
         "tag_name", "term", "excess", weight.alias("weight")
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.lookup import lookup
 from tagtide.sources.workspace import materialize_and_measure
 
 MIN_TOGETHER = 3
@@ -39,9 +40,9 @@ def typical_terms(described: DataFrame) -> DataFrame:
     by_tag = counts.where(F.col("term").isNull()).select("tag_name", together.alias("tag_rows"))
     by_term = counts.where(F.col("tag_name").isNull()).select("term", together.alias("term_rows"))
     expected = F.col("tag_rows") * (F.col("term_rows") / all_rows)
+    with_tag_rows = lookup(counts.dropna(), by_tag, "tag_name", "term")
     return (
-        counts.join(by_tag, "tag_name")
-        .join(by_term, "term")
+        lookup(with_tag_rows, by_term, "term", "tag_name")
         .where(is_beyond_chance(together, expected))
         .withColumn("excess", (together - expected) / F.col("tag_rows"))
         .select("tag_name", "tag_rows", "term", "together", expected.alias("expected"), "excess")

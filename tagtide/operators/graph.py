@@ -1,12 +1,13 @@
 """Iterative graph algorithms on DataFrames.
 
 Every table that a pass looks nodes up in is materialized, or checked to be small. Lineage stays
-short, and the links of a hub are either joined in place or split by adaptive execution.
+short, and the links of a hub are either joined in place or salted by their other end.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.lookup import lookup, lookup_stored
 from tagtide.operators.parallelism import shuffle_partitions
 from tagtide.sources.workspace import cached, materialize, materialize_and_measure
 
@@ -24,6 +25,17 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward)), *others)
 
 
+def with_ends(links: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
+    """Add what is known of each link's ends, as ``source_<column>`` and ``target_<column>``.
+
+    ``nodes`` is a stored table of ``node_count`` rows, with each node once in its first column.
+    """
+    for end, other_end in (("source", "target"), ("target", "source")):
+        of_end = nodes.toDF(end, *(f"{end}_{name}" for name in nodes.columns[1:]))
+        links = lookup_stored(links, of_end, node_count, end, other_end)
+    return links
+
+
 def page_rank(
     links: DataFrame, passes: int, damping: float, max_broadcast_nodes: int = MAX_BROADCAST_NODES
 ) -> DataFrame:
@@ -31,7 +43,7 @@ def page_rank(
 
     Returns ``node``, its number of ``neighbours`` and its ``rank``. The passes work on node
     numbers. If the ranks are few enough to broadcast, the links are dealt out evenly once, and a
-    pass shuffles only partial sums, which absorb the hubs. Otherwise each pass is a shuffled join.
+    pass shuffles only partial sums, which absorb the hubs. Otherwise each pass is a salted join.
     """
     links = both_ways(links)
     nodes, node_count = materialize_and_measure(
@@ -39,29 +51,29 @@ def page_rank(
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    senders = nodes.select("node", "number", "strength").toDF("source", "sender", "strength")
     shares, link_count = materialize_and_measure(
-        links.join(senders, "source")
-        .join(nodes.select("node", "number").toDF("target", "number"), "target")
-        .select("sender", "number", (F.col("weight") / F.col("strength")).alias("share"))
+        with_ends(links, nodes, node_count)
+        .select("source_number", "target_number", F.col("weight") / F.col("source_strength"))
+        .toDF("sender", "number", "share")
     )
     uniform = 1 / max(node_count, 1)
     next_rank = (1 - damping) * uniform + damping * F.sum(F.col("sent") * F.col("share"))
 
-    def spread(shares: DataFrame, sent: DataFrame) -> DataFrame:
-        return shares.join(sent, "sender").groupBy("number").agg(next_rank.alias("rank"))
+    def add_up(received: DataFrame) -> DataFrame:
+        return received.groupBy("number").agg(next_rank.alias("rank"))
 
     ranks = nodes.select("number", F.lit(uniform).alias("rank"))
     if node_count <= max_broadcast_nodes:
         tasks = min(link_count // MIN_LINKS_PER_TASK + 1, shuffle_partitions(links))
         with cached(shares.repartition(tasks)) as dealt_out:
             for done in range(1, passes + 1):
-                ranks = spread(dealt_out, F.broadcast(ranks.toDF("sender", "sent")))
+                ranks = add_up(dealt_out.join(F.broadcast(ranks.toDF("sender", "sent")), "sender"))
                 if done == passes or done % BROADCAST_PASSES_PER_CUT == 0:
                     ranks = materialize(ranks)
     else:
         for _ in range(passes):
-            ranks = materialize(spread(shares, ranks.toDF("sender", "sent")))
+            sent = ranks.toDF("sender", "sent")
+            ranks = materialize(add_up(lookup_stored(shares, sent, node_count, "sender", "number")))
     return nodes.join(ranks, "number").select("node", "neighbours", "rank")
 
 
@@ -79,17 +91,15 @@ def find_roots(forest: DataFrame) -> DataFrame:
         F.col("parent").isNull().alias("is_final"),
     )
     paths, pending = materialize_and_measure(start, unfinished)
+    node_count = paths.count() if pending else 0
     while pending:
         onward = paths.select(F.col("node").alias("root"), F.struct("*").alias("onward"))
-        extended = (
-            paths.where(~F.col("is_final"))
-            .join(onward, "root")
-            .select(
-                "node",
-                "onward.root",
-                (F.col("hops") + F.col("onward.hops")).alias("hops"),
-                "onward.is_final",
-            )
+        open_paths = paths.where(~F.col("is_final"))
+        extended = lookup_stored(open_paths, onward, node_count, "root", "node").select(
+            "node",
+            "onward.root",
+            (F.col("hops") + F.col("onward.hops")).alias("hops"),
+            "onward.is_final",
         )
         paths, pending = materialize_and_measure(
             paths.where("is_final").unionByName(extended), unfinished
@@ -115,12 +125,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         .agg(F.when(lowest < F.col("source"), lowest).alias("parent"))
         .withColumnRenamed("source", "node")
     ).drop("hops")
-    between_trees = (
-        links.join(trees.toDF("source", "source_root"), "source")
-        .join(trees.toDF("target", "target_root"), "target")
-        .select(F.col("source_root").alias("source"), F.col("target_root").alias("target"))
+    between_trees = with_ends(links, trees, trees.count()).select(
+        F.col("source_root").alias("source"), F.col("target_root").alias("target")
     )
     merged = connected_components(between_trees).withColumnRenamed("node", "root")
-    return trees.join(merged, "root", "left").select(
+    return lookup(trees, merged, "root", "node").select(
         "node", F.coalesce("component", "root").alias("component")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_pieces, tag_set
+from tagtide.operators.graph import with_ends
 from tagtide.operators.lookup import MAX_INLINE_VALUES, keep_listed, lookup, short_list
 from tagtide.sources.workspace import materialize
 
@@ -99,9 +100,9 @@ class TagCounts:
 
     def pairs_with_totals(self) -> DataFrame:
         """``pairs`` with the questions of each tag, as ``count_a`` and ``count_b``."""
+        links = self.pairs().toDF("source", "target", "together")
         return (
-            self.pairs()
-            .join(self.tags.toDF("tag_a", "count_a"), "tag_a")
-            .join(self.tags.toDF("tag_b", "count_b"), "tag_b")
-            .select("tag_a", "tag_b", "together", "count_a", "count_b")
+            with_ends(links, self.tags.toDF("node", "count"), self.tags.count())
+            .select("source", "target", "together", "source_count", "target_count")
+            .toDF("tag_a", "tag_b", "together", "count_a", "count_b")
         )

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.times import month_of
-from tagtide.operators.graph import both_ways, connected_components, find_roots, page_rank
+from tagtide.operators.graph import (
+    both_ways,
+    connected_components,
+    find_roots,
+    page_rank,
+    with_ends,
+)
+from tagtide.operators.lookup import lookup
 from tagtide.operators.tagging import TagCounts, with_languages
 from tagtide.sources.inputs import read_tracked
 from tagtide.sources.questions import read_questions
-from tagtide.sources.workspace import materialize
+from tagtide.sources.workspace import materialize, materialize_and_measure
 
 PAGE_RANK_PASSES = 20
 DAMPING = 0.85
@@ -42,12 +49,13 @@ def group_into_ecosystems(questions: DataFrame) -> DataFrame:
     )
     linked = materialize(connected_components(_as_links(strong))).toDF("tag_name", "component")
     most_used = F.min_by("tag_name", F.struct(-F.col("nombre_questions"), "tag_name"))
-    ecosystems = materialize(
+    ecosystems = (
         linked.join(counts.tags, "tag_name")
         .groupBy("component")
         .agg(most_used.alias("ecosystem"), F.count("*").alias("ecosystem_size"))
     )
-    return counts.tags.join(linked.join(ecosystems, "component"), "tag_name", "left").select(
+    members = lookup(linked, ecosystems, "component", "tag_name")
+    return counts.tags.join(members, "tag_name", "left").select(
         "tag_name",
         "nombre_questions",
         F.coalesce("ecosystem", "tag_name").alias("ecosystem"),
@@ -72,20 +80,19 @@ def trace_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """
     counts = TagCounts(questions)
     languages = tracked.select(F.col("langage").alias("tag_name"), "langage")
-    tags = materialize(counts.tags.join(languages, "tag_name", "left"))
+    tags, tag_count = materialize_and_measure(counts.tags.join(languages, "tag_name", "left"))
+    links = both_ways(_as_links(counts.pairs()))
     parents = (
-        both_ways(_as_links(counts.pairs()))
-        .join(tags.toDF("source", "own_count", "own_language"), "source")
-        .join(tags.toDF("target", "other_count", "other_language"), "target")
-        .where(F.col("own_language").isNull())
-        .where(F.col("other_language").isNotNull() | (F.col("other_count") > F.col("own_count")))
+        with_ends(links, tags.toDF("node", "count", "language"), tag_count)
+        .where("source_language IS NULL")
+        .where("target_language IS NOT NULL OR target_count > source_count")
         .groupBy(F.col("source").alias("node"))
         .agg(F.min_by("target", F.struct(-F.col("weight"), "target")).alias("parent"))
     )
     forest = materialize(tags.select(F.col("tag_name").alias("node")).join(parents, "node", "left"))
+    rooted = forest.join(find_roots(forest), "node")
     return (
-        forest.join(find_roots(forest), "node")
-        .join(languages.withColumnRenamed("tag_name", "root"), "root", "left")
+        lookup(rooted, languages.withColumnRenamed("tag_name", "root"), "root", "node")
         .select("node", "parent", "root", "hops", "langage")
         .withColumnsRenamed({"node": "tag_name", "parent": "parent_tag", "root": "root_tag"})
     )
@@ -104,12 +111,15 @@ def credit_to_languages(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     traced = trace_to_languages(questions, tracked).select("tag_name", "langage").dropna()
     labelled = with_languages(questions, tracked).withColumn("mois", month_of("creation_date"))
     named = labelled.select("mois", F.explode("languages").alias("langage"))
-    credited = (
+    unnamed = (
         labelled.where(F.size("languages") == 0)
         .groupBy("mois", "tags")
         .agg(F.count("*").alias("credited"))
         .withColumn("tag_name", F.explode(tag_set(F.col("tags"))))
-        .join(materialize(traced), "tag_name")
+    )
+    credited = (
+        lookup(unnamed, traced, "tag_name", "tags")
+        .dropna(subset="langage")
         .drop("tag_name")
         .distinct()
     )
