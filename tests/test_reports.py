@@ -1,6 +1,6 @@
 """Reports against rows worked out by hand, with ties, gaps and nulls."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.support import (
     assert_same_rows,
     at,
     message_row,
+    page_row,
     question_object,
     question_row,
     write_inputs,
@@ -23,6 +24,11 @@ def asked(*groups: tuple[str, str | None, int], first_id: int = 0) -> list[dict]
     return [question_row(n, *question) for n, question in enumerate(each, start=first_id)]
 
 
+def tagged(uses: dict[str | None, int]) -> list[dict]:
+    """So many questions for each tag text, all on one day."""
+    return asked(*(("2020-01-05", tags, count) for tags, count in uses.items()))
+
+
 @pytest.fixture
 def report(spark, tmp_path):
     def run(job: str, **tables: list) -> list:
@@ -180,3 +186,257 @@ def test_versions_follow_every_change_also_across_tasks(report, as_if_large):
             (1, 4, "t", "r", 0, 0, fifth, None, True),
         ],
     )
+
+
+def test_growth_needs_a_year_before_and_empty_years_are_filled(report):
+    questions = asked(("2010-03-01", "c|c", 1), ("2011-03-01", "c", 3), ("2012-03-01", "go", 1))
+    assert_same_rows(
+        report("language_year_over_year", public_questions=questions),
+        [
+            *[(2010, "c", 2, None, 2), (2011, "c", 3, 0.5, 5), (2012, "c", 0, -1.0, 5)],
+            *[(2010, "go", 0, None, 0), (2011, "go", 0, None, 0), (2012, "go", 1, None, 1)],
+            *[(year, "r", 0, None, 0) for year in (2010, 2011, 2012)],
+        ],
+    )
+
+
+def test_a_release_has_ninety_days_on_each_side_and_its_own_day_is_after(report):
+    edges = {"2020-12-31": 9, "2021-01-01": 2, "2021-04-01": 1, "2021-06-29": 2, "2021-06-30": 9}
+    questions = asked(*((day, "r", count) for day, count in edges.items()), ("2021-05-01", "c#", 1))
+    day = date(2021, 4, 1)
+    releases = [(1, "dated", day), (2, "undated", None)]
+    silent = [(1, name, day, 0, 0, None) for name in "python javascript java scala rust".split()]
+    assert_same_rows(
+        report("release_before_after", public_questions=questions, ai_releases=releases),
+        [(1, "r", day, 2, 3, 0.5), (1, "c#", day, 0, 1, None), *silent],
+    )
+
+
+def test_the_share_without_ai_is_null_in_a_month_of_nothing_else(report):
+    january = [("2020-01-05", tags, 1) for tags in ("python|nlp|nlp", "python", "Python", None)]
+    questions = asked(*january, ("2020-02-05", "nlp", 1), ("2016-12-31", "python", 1))
+    assert_same_rows(
+        report("python_ai_tag_share", public_questions=questions),
+        [(date(2020, 1, 1), 4, 2, 1, 1, 0.5, 1 / 3), (date(2020, 2, 1), 1, 0, 1, 0, 0.0, None)],
+    )
+
+
+def test_an_anomaly_is_beyond_twice_or_half_the_weekdays_median(report):
+    sundays = [date(2017, 1, 1) + timedelta(weeks=n) for n in range(11)]
+    counts = [2, 2, 2, 2, 2, 2, 2, 4, 5, 0, 1]
+    questions = asked(*((str(day), None, count) for day, count in zip(sundays, counts)))
+    found = report("volume_trend_and_anomalies", public_questions=questions)
+    assert len(found) == 71
+    assert_same_rows(
+        [row for row in found if row.jour in (sundays[0], *sundays[6:]) or row.anomaly],
+        [
+            (sundays[0], 2, None, None, None, None),
+            (sundays[6], 2, 2 / 7, 8 / 28, None, None),
+            (sundays[7], 4, 4 / 7, 10 / 28, 2, None),
+            (sundays[8], 5, 5 / 7, 13 / 28, 2, "spike"),
+            (sundays[9], 0, 0.0, 11 / 28, 2, "drop"),
+            (sundays[10], 1, 1 / 7, 10 / 28, 2, None),
+        ],
+    )
+
+
+def test_a_correlation_needs_three_pairs_that_vary(report):
+    questions = asked(*((f"2020-0{n}-09", "c", n) for n in (1, 2, 3)))
+    questions += asked(*((f"2020-0{n}-09", "r", 1) for n in (1, 2, 3)), first_id=10)
+    pushes = [(date(2020, n, 1), name, 50 - 10 * n) for n in (2, 3, 4) for name in "CR"]
+    too_few = [(-1, 1, None), (0, 2, None), (2, 2, None), (3, 1, None)]
+    assert_same_rows(
+        report("question_push_lag_correlation", public_questions=questions, push_activity=pushes),
+        [("c", 1, 3, -1.0), ("r", 1, 3, None), *((name, *lag) for name in "cr" for lag in too_few)],
+    )
+
+
+def test_an_asker_moves_across_gaps_and_a_tie_goes_to_the_lower_name(report):
+    asks = [(1, 2010, "r|c"), (1, 2011, "css"), (1, 2013, "go"), (2, 2012, "c"), (2, 2013, "c")]
+    asks += [(None, 2012, "r"), (None, 2013, "r"), (3, 2013, "r")]
+    questions = [
+        question_row(n, f"{year}-05-01", tags, owner_user_id=asker)
+        for n, (asker, year, tags) in enumerate(asks)
+    ]
+    assert_same_rows(
+        report("asker_language_migration", public_questions=questions),
+        [(2013, "c", "c", 1, 0.5), (2013, "c", "go", 1, 0.5)],
+    )
+
+
+def test_coverage_puts_each_row_in_the_first_class_that_fits(report):
+    lake = asked(*(("2022-09-05", tags, 1) for tags in (None, "", "{r}", "css|r", "R")))
+    history = asked(("2022-09-05", "c|r", 2), ("2007-12-31", "r", 1))
+    september = date(2022, 9, 1)
+    assert_same_rows(
+        report("coverage_by_month", public_questions=history, lake_questions=lake),
+        [(september, "history", 2, 0, 0, 2, 0, 1.0), (september, "lake", 5, 2, 1, 1, 1, 0.2)],
+    )
+
+
+def test_cleaning_folds_repeats_and_recovers_braced_tags(report):
+    history = [question_row(1, "2022-09-05", "r|r")]
+    lake = [question_row(1, "2022-09-05", "r"), question_row(2, "2022-09-06", '{" Go",css}')]
+    assert_same_rows(
+        report("clean_language_by_month", public_questions=history, lake_questions=lake),
+        [(date(2022, 9, 1), "r", 3, 1, -2), (date(2022, 9, 1), "go", 0, 1, 1)],
+    )
+
+
+def test_subtotals_count_a_question_of_two_languages_once(report):
+    answered = {"answer_count": 2, "accepted_answer_id": 7, "score": -3, "comment_count": 4}
+    questions = [
+        question_row(1, "2010-05-01", "c|r|r", **answered),
+        question_row(2, "2011-05-01", "r", favorite_count=1),
+        question_row(3, "2011-05-01", "css", **answered),
+    ]
+    first, second = (1, 1.0, 1.0, -3.0, 4, 0), (1, 0.0, 0.0, None, 0, 1)
+    both = (2, 0.5, 0.5, -3.0, 4, 1)
+    assert_same_rows(
+        report("answer_rates_rollup", public_questions=questions),
+        [
+            *[("2010", "c", *first), ("2010", "r", *first), ("2010", "*", *first)],
+            *[("2011", "r", *second), ("2011", "*", *second)],
+            *[("*", "c", *first), ("*", "r", *both), ("*", "*", *both)],
+        ],
+    )
+
+
+def test_a_top_question_counts_once_by_its_best_copy(report):
+    copies = [(1, 5, None), (1, 5, "b"), (1, 4, "a"), (2, 5, "c"), (3, None, "d")]
+    copies += [(n, 0, "e") for n in range(10, 20)]
+    lake = [question_row(n, "2023-05-01", "r", score=score, title=t) for n, score, t in copies]
+    rest = [("r", 2023, place, place + 7, 0, "e") for place in range(3, 11)]
+    assert_same_rows(
+        report("top_questions_by_language", lake_questions=lake),
+        [("r", 2023, 1, 1, 5, "b"), ("r", 2023, 2, 2, 5, "c"), *rest],
+    )
+
+
+def test_the_inventory_tells_rows_from_questions_and_days(report):
+    daily = question_row(1, "2026-06-02 08:00", file_name="questions_2026-06-02.parquet")
+    lake = [daily, daily, question_row(1, "2026-06-02 08:00"), question_row(2, "2026-06-02 09:00")]
+    assert_same_rows(
+        report("lake_month_inventory", lake_questions=lake),
+        [(date(2026, 6, 1), "2026-06", 2, 4, 2, 1, at("2026-06-02 08:00"), at("2026-06-02 09:00"))],
+    )
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        ("push_volume_by_month", [("C", 4), ("c", 2), ("R", 3)]),
+        ("push_concentration", [("c", 4, 2, "a/b", 0.5, 2.0), ("r", 3, 2, "a/c", 2 / 3, 1.5)]),
+    ],
+)
+def test_a_push_counts_once_for_each_language_of_its_repository(report, job, expected):
+    lists = {"a/b": ["C", "C", "c", None], "a/c": ["C", "R"], "a/d": ["R"]}
+    languages = [(repo, [(name, 0) for name in names]) for repo, names in lists.items()]
+    pushed = [(1, "a/b"), (1, "a/b"), (2, "a/b"), (3, "a/c"), (4, "a/c"), (5, "a/d"), (6, None)]
+    events = [(n, "PushEvent", at("2025-01-09"), repo) for n, repo in pushed]
+    events.append((7, "ForkEvent", at("2025-01-09"), "a/d"))
+    assert_same_rows(
+        report(job, repo_events=events, repo_languages=languages),
+        [(date(2025, 1, 1), *row) for row in expected],
+    )
+
+
+def test_running_totals_pass_over_bad_pages_and_start_anew_with_a_run(report):
+    item = question_object(1)
+    pages = [
+        page_row(1, [item, item, {"question_id": 2}, 5], langage="r"),
+        page_row(2, [item], langage="r", http_status=502),
+        page_row(3, [item], langage="c"),
+        page_row(4, [item], langage="r", run_id=2),
+    ]
+    assert_same_rows(
+        report("backfill_page_counters", backfill_pages=pages),
+        [
+            (1, 1, "r", 2, 2, 2, 2),
+            (2, 1, "r", 0, 0, 2, 2),
+            (3, 1, "c", 1, 0, 1, 3),
+            (4, 2, "r", 1, 0, 1, 1),
+        ],
+    )
+
+
+def test_the_crawl_keeps_both_ends_of_its_window_and_only_the_exact_tag(report):
+    first, last = "2022-09-25 05:56:32", "2026-06-17 08:55:10"
+    asks = [(3, first), (3, last), (2, last), (1, last), (4, "2026-06-17 08:55:11")]
+    items = [*(question_object(*ask) for ask in asks), question_object(5, first, tags=["Python"])]
+    assert_same_rows(
+        report("backfill_request_filter", backfill_pages=[page_row(1, items)]),
+        [
+            ("python", 3, at(first), 2, 1),
+            ("python", 1, at(last), 1, 2),
+            ("python", 2, at(last), 1, 3),
+        ],
+    )
+
+
+def test_affinity_needs_three_questions_and_lift_counts_the_untagged(report):
+    uses = {"b|a|a": 3, "a|c": 2, "b": 1, None: 3, "{a,b}": 1}
+    questions = tagged(uses)
+    assert_same_rows(
+        report("tag_pair_affinity", public_questions=questions), [("a", "b", 3, 5, 4, 0.5, 1.5)]
+    )
+
+
+def test_a_stack_comes_with_all_its_subsets(report):
+    uses = {"c|b|a": 3, "a|b|d": 2, None: 5}
+    questions = tagged(uses)
+    assert_same_rows(
+        report("frequent_tag_stacks", public_questions=questions),
+        [("a|b", 2, 5, 0.5), ("a|c", 2, 3, 0.3), ("b|c", 2, 3, 0.3), ("a|b|c", 3, 3, 0.3)],
+    )
+
+
+def test_a_companion_may_be_a_language_and_ties_go_by_name(report):
+    questions = asked(*(("2020-01-05", tags, 1) for tags in ("r|z|z", "r|z|c", "r|b", "r")))
+    of_r = [(1, "z", 2, 0.5), (2, "b", 1, 0.25), (3, "c", 1, 0.25)]
+    of_c = [(1, "r", 1, 1.0), (2, "z", 1, 1.0)]
+    assert_same_rows(
+        report("companion_tags", public_questions=questions),
+        [*(("r", 2020, *row) for row in of_r), *(("c", 2020, *row) for row in of_c)],
+    )
+
+
+def test_a_tag_emerges_by_its_gain_over_the_calendar_year_before(report):
+    uses = [("2008-05-01", "back", 9), ("2009-05-01", "flat", 2), ("2010-05-01", "back|flat|r", 2)]
+    assert_same_rows(
+        report("emerging_untracked_tags", public_questions=asked(*uses)),
+        [(2009, 1, "flat", 2, 0, date(2009, 5, 1)), (2010, 1, "back", 2, 0, date(2008, 5, 1))],
+    )
+
+
+def test_the_hub_of_a_star_follows_the_closed_form_of_its_rank(report, as_if_large):
+    uses = {"hub|a": 3, "hub|b": 1, "c": 1}
+    questions = tagged(uses)
+    # The leaves give all they have to the hub, so its rank h becomes 0.05 + 0.85 * (1 - h).
+    before, hub = (0.9 / 1.85 + (1 / 3 - 0.9 / 1.85) * (-0.85) ** passes for passes in (19, 20))
+    leaves = [("a", 1, 0.05 + 0.85 * 0.75 * before), ("b", 1, 0.05 + 0.85 * 0.25 * before)]
+    found = report("tag_centrality", public_questions=questions)
+    assert_same_rows(found, [("hub", 2, hub), *leaves])
+
+
+def test_a_link_is_strong_at_exactly_a_twentieth(report, as_if_large):
+    uses = {"a|b": 2, "b|c": 2, "b": 36, "x|y": 2, "x": 39, "p|q": 1}
+    questions = tagged(uses)
+    alone = [("x", 41, "x", 1), ("y", 2, "y", 1), ("p", 1, "p", 1), ("q", 1, "q", 1)]
+    assert_same_rows(
+        report("tag_ecosystems", public_questions=questions),
+        [("a", 2, "b", 3), ("b", 40, "b", 3), ("c", 2, "b", 3), *alone],
+    )
+
+
+def test_a_parent_is_a_language_or_a_tag_with_more_questions(report, as_if_large):
+    uses = {"axes|plots": 1, "plots|r": 1, "plots|go": 1, "x|y": 1}
+    questions = tagged(uses)
+    assert_same_rows(
+        report("tag_language_attribution", public_questions=questions),
+        [
+            *[("axes", "plots", "go", 2, "go"), ("plots", "go", "go", 1, "go")],
+            *[("go", None, "go", 0, "go"), ("r", None, "r", 0, "r")],
+            *[("x", None, "x", 0, None), ("y", None, "y", 0, None)],
+        ],
+    )
