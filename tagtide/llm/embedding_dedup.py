@@ -63,22 +63,21 @@ def _shared_filters(nodes: DataFrame) -> DataFrame:
 
     Close vectors share many filters. Of filters with the very same members, the lowest will do.
     """
-    members = nodes.select("node", "group", F.explode("filters").alias("filter")).select(
-        F.xxhash64("group", "filter").alias("bucket"), "filter", "node"
-    )
+    members = nodes.select("node", "group", F.explode("filters").alias("filter"))
+    bucket = F.xxhash64("group", "filter").alias("bucket")
     shared = (
-        members.groupBy("bucket")
+        members.groupBy("group", "filter")
         .agg(
-            F.min("filter").alias("filter"),
             F.count("*").alias("size"),
             F.min("node").alias("first"),
             F.bit_xor(F.xxhash64("node")).alias("checksum"),
         )
         .where("size > 1")
-        .groupBy("first", "checksum")
-        .agg(F.min_by("bucket", "filter").alias("bucket"), F.min("filter").alias("filter"))
+        .groupBy("group", "first", "checksum")
+        .agg(F.min("filter").alias("filter"))
+        .select(bucket, "filter")
     )
-    return lookup(members.drop("filter"), shared, "bucket", "node").dropna(subset="filter")
+    return lookup(members.select(bucket, "node"), shared, "bucket", "node").dropna(subset="filter")
 
 
 def _met_before(owners: np.ndarray, filters: np.ndarray, left: slice, right: slice) -> np.ndarray:
