@@ -20,14 +20,14 @@ MIN_STEPS = 1000
 # telling words. Without this allowance the network would learn to blame the words beside them.
 UNEXPLAINED = 0.1
 UNKNOWN = -1
-EVIDENCE_DEVIATIONS = 4.0
+EVIDENCE_DEVIATIONS = 3.0
 
 
 @dataclass(frozen=True)
 class CnnSettings:
     """The network's shape, and how it is trained. A step learns from one text."""
 
-    prefixes: tuple[int, ...] = (4, 5)
+    prefixes: tuple[int, ...] = (3, 5, 7)
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
