@@ -109,7 +109,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(content).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    return sharding.assign_shards(records, SHARDS).select(
+    return sharding.assign_shards(records, SHARDS, identity=["text_crc32", "size"]).select(
         *records.columns,
         F.lit("key").alias("law"),
         "shard",
