@@ -1,13 +1,13 @@
 """Find the rising language or library that took the place of each fading one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tag_set
 from tagtide.functions.text import words
 from tagtide.operators.association import is_beyond_chance, typical_terms
 from tagtide.operators.dedup import keep_first
-from tagtide.operators.lookup import lookup
+from tagtide.operators.lookup import keep_listed, lookup
 from tagtide.operators.parallelism import spread
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.series import overall
@@ -66,24 +66,40 @@ def measure_shifts(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
+def _as_term(tag: Column) -> Column:
+    return F.concat(F.lit("["), tag, F.lit("]"))
+
+
 def _beyond_language(terms: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Hold a library's terms against the rates of its languages, not those of all questions."""
-    languages = tracked.select("langage", F.format_string("[%s]", "langage").alias("term"))
+    """Hold a library's terms against the rates of its languages, not those of all questions.
+
+    A term's rates and a library's uses are each looked up as one row, with at most an entry per
+    tracked language, so neither a common word nor a popular tag gathers in one task.
+    """
     names = tracked.toDF("tag_name")
-    of_languages = terms.join(names, "tag_name").selectExpr("tag_name AS langage", "term", "excess")
-    shares = terms.join(names, "tag_name", "left_anti").join(languages, "term")
-    inherited = (
-        terms.select("tag_name", "term")
-        .join(shares.select("tag_name", "langage", "together"), "tag_name")
-        .join(of_languages, ["langage", "term"])
-        .groupBy("tag_name", "term")
-        .agg(F.sum(F.col("together") * F.col("excess")).alias("inherited"))
+    rates = (
+        keep_listed(terms, names)
+        .groupBy("term")
+        .agg(F.map_from_entries(F.collect_list(F.struct("tag_name", "excess"))).alias("rates"))
+    )
+    language = F.expr("substr(term, 2, length(term) - 2)").alias("langage")
+    uses = (
+        keep_listed(terms, tracked.select(_as_term(F.col("langage")).alias("term")))
+        .groupBy("tag_name")
+        .agg(F.sort_array(F.collect_list(F.struct(language, "together"))).alias("uses"))
+        .join(names, "tag_name", "left_anti")
+    )
+    inherited = F.aggregate(
+        "uses",
+        F.lit(0.0),
+        lambda total, use: total + use.together * F.zeroifnull(F.col("rates")[use.langage]),
     )
     return (
-        terms.join(inherited, ["tag_name", "term"], "left")
-        .withColumn("expected", F.col("expected") + F.zeroifnull("inherited"))
+        lookup(lookup(terms, uses, "tag_name", "term"), rates, "term", "tag_name")
+        .withColumn("expected", F.col("expected") + F.zeroifnull(inherited))
         .where(is_beyond_chance(F.col("together"), F.col("expected")))
         .withColumn("excess", F.expr("(together - expected) / tag_rows"))
+        .select(terms.columns)
     )
 
 
@@ -95,7 +111,7 @@ def describe_tags(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     together is evidence too.
     """
     tags = tag_set(F.col("tags"))
-    tag_terms = F.transform(tags, lambda tag: F.concat(F.lit("["), tag, F.lit("]")))
+    tag_terms = F.transform(tags, _as_term)
     described = questions.select(tags, F.concat(words("title"), tag_terms)).toDF("tags", "terms")
     salience = F.expr("excess * ln(together / expected)")
     terms = materialize(
@@ -113,6 +129,20 @@ def describe_tags(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
+def _terms_in_context(terms: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each tag's terms once for each of its shifts, in the ``context`` of that kind and year.
+
+    A tag has at most a shift per year. They are looked up as one row, so its terms stay spread.
+    """
+    shift = F.struct("kind", "annee", "share_ratio", "gain")
+    by_tag = shifts.groupBy("tag_name").agg(F.collect_list(shift).alias("shifts"))
+    return (
+        lookup(terms, by_tag, "tag_name", "term")
+        .select(*terms.columns, F.inline("shifts"))
+        .withColumn("context", F.concat_ws(" ", "kind", "annee", "term"))
+    )
+
+
 def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each fading tag with the rising tag of its kind that took over most of its context.
 
@@ -122,17 +152,21 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
 
     Only questions with a tracked language count, as only those were collected in all years.
     """
+    spark, ratio = questions.sparkSession, F.col("share_ratio")
     comparable = with_languages(questions, tracked).where(F.size("languages") > 0)
     shifts, terms = side_by_side(
-        questions.sparkSession,
+        spark,
         lambda: materialize(measure_shifts(comparable, tracked)),
-        lambda: describe_tags(comparable, tracked),
+        lambda: materialize(describe_tags(comparable, tracked)),
     )
-    ratio, context = F.col("share_ratio"), ["kind", "annee", "term"]
     fading = keep_first(shifts.where(ratio < FADING_BELOW), ["tag_name"], ["deviations", "annee"])
-    rising = shifts.where(ratio > RISING_ABOVE).join(terms, "tag_name")
-    owners = keep_first(rising, context, [-F.col("gain") * F.col("excess"), "tag_name"]).select(
-        *context,
+    voters, claims = side_by_side(
+        spark,
+        lambda: _terms_in_context(terms, fading),
+        lambda: _terms_in_context(terms, shifts.where(ratio > RISING_ABOVE)),
+    )
+    owners = keep_first(claims, ["context"], [-F.col("gain") * F.col("excess"), "tag_name"]).select(
+        "context",
         F.col("tag_name").alias("successor"),
         ratio.alias("successor_share_ratio"),
         F.col("weight").alias("claim"),
@@ -142,8 +176,8 @@ def find_successors(questions: DataFrame, tracked: DataFrame) -> DataFrame:
     evidence = F.max_by("term", F.struct(vote, "term"))
     shared_terms = F.count("*").alias("shared_terms")
     votes = (
-        fading.join(terms, "tag_name")
-        .join(materialize(owners), context)
+        lookup(voters, owners, "context", "tag_name")
+        .dropna(subset="successor")
         .groupBy("tag_name", "successor", "successor_share_ratio")
         .agg(F.sum(vote).alias("similarity"), evidence.alias("evidence"), shared_terms)
     )

@@ -141,7 +141,10 @@ def test_planted_topics_are_found_and_followed(spark):
     }
 
 
-def test_a_planted_successor_beats_a_bigger_unrelated_newcomer(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_planted_successor_beats_a_bigger_unrelated_newcomer(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     # The libraries are made up for the test.
     histories = {
         "python|oldtest": ("assert fixture runner", 100, 2),
