@@ -1,41 +1,28 @@
 """The main text of web pages, found by scoring the tree.
 
-Page furniture is recognised by its tags, roles and class names, and set aside. Each remaining
-paragraph earns points for its length and its commas, and passes them to its ancestors, less at
-each level. A container's points are discounted by the share of its text that is in links. The
-best container is kept, together with the siblings that look like more of the same article.
+Page furniture is set aside first. Each remaining paragraph earns points for its length and its
+commas, and passes them to its ancestors, less at each level. A container's points are discounted
+by the share of its text that is in links. The best container is kept, together with the siblings
+that look like more of the same article.
 """
 
+import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tagtide.llm.html_tree import HEADINGS, Element, Page
+from tagtide.llm.html_furniture import ARTICLE_WORDS, find_furniture, is_landmark, name_words
+from tagtide.llm.html_tree import HEADINGS, Element, Page, openings
 from tagtide.llm.tasks import text_function
 
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-# Words of class names and ids. A page's wrapper may carry one of the first kind as well.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    consent cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav
-    navbar navigation newsletter notice notices pager pagination popup promo rail recommended
-    related share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main text".split())
-# Class names such as has-sidebar or tag-cookies describe the content; they don't name the element.
-DESCRIPTIVE_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 COMMA = re.compile("[,،、，]")
 
+SUBHEADINGS = HEADINGS - {"h1"}
 PARAGRAPH_TAGS = HEADINGS | frozenset("p pre li dd dt caption figcaption address summary".split())
 PROSE_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure hgroup ol table ul".split())
 CONTAINER_TAGS = frozenset("center div dl header ol section table ul".split())
@@ -54,65 +41,8 @@ class Paragraph(NamedTuple):
     link_chars: int
 
 
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    naming = (name for name in names if not DESCRIPTIVE_CLASS.match(name))
-    return {word.lower() for name in naming for word in NAME_WORD.findall(name)}
-
-
-def _is_landmark(element: Element) -> bool:
-    """Whether the markup itself says that this is the article or holds it."""
-    return (
-        element.tag in ("article", "main")
-        or element.attributes.get("role") in ("article", "main")
-        or element.attributes.get("itemprop") == "articleBody"
-    )
-
-
-def _subtree_sums(page: Page, own: Counter) -> Counter:
-    for element in reversed(page.elements):
-        if element.parent and own[element]:
-            own[element.parent] += own[element]
-    return own
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are furniture or lie in it.
-
-    A form or a suspect class name is excused if the element holds the page's heading or landmark
-    and most of its text: then it wraps the page. An article's own header belongs to the article.
-    """
-    chars = Counter()
-    for block in page.blocks:
-        for run in block.runs:
-            chars[run.element] += 0 if run.is_link else len(run.text.strip())
-    chars = _subtree_sums(page, chars)
-    marked = (element for element in page.elements if element.tag == "h1" or _is_landmark(element))
-    marks = _subtree_sums(page, Counter(marked))
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        words = set() if element.tag in ("html", "body", "main") else _name_words(element)
-        if element.parent in in_article or _is_landmark(element):
-            in_article.add(element)
-        is_header = element.tag == "header" or "header" in words
-        of_article = element in in_article or words & ARTICLE_WORDS
-        is_page_header = is_header and not of_article
-        is_suspect = element.tag == "form" or words & FURNITURE_WORDS or is_page_header
-        wraps_page = marks[element] and 2 * chars[element] > chars[page.elements[0]]
-        if (
-            element.parent in furniture
-            or element.tag in FURNITURE_TAGS
-            or element.attributes.get("role") in FURNITURE_ROLES
-            or words & COMMENT_WORDS
-            or (is_suspect and not (wraps_page and element.tag != "header"))
-        ):
-            furniture.add(element)
-    return furniture
-
-
 def _paragraphs(page: Page) -> list[Paragraph]:
-    furniture, paragraphs = _furniture(page), []
+    furniture, paragraphs = find_furniture(page), []
     for block in page.blocks:
         runs = [run for run in block.runs if run.element not in furniture]
         if text := " ".join("".join(run.text for run in runs).split()):
@@ -127,7 +57,7 @@ def _link_densities(page: Page, paragraphs: list[Paragraph]) -> dict[Element, fl
     for paragraph in paragraphs:
         chars[paragraph.element] += len(paragraph.text)
         link_chars[paragraph.element] += paragraph.link_chars
-    chars, link_chars = _subtree_sums(page, chars), _subtree_sums(page, link_chars)
+    chars, link_chars = page.subtree_sums(chars), page.subtree_sums(link_chars)
     return {element: link_chars[element] / count for element, count in chars.items()}
 
 
@@ -142,26 +72,47 @@ def _scores(paragraphs: list[Paragraph], densities: dict[Element, float]) -> dic
                 points[container] += share * earned
                 container = container.parent
     for element, earned in points.items():
-        if _is_landmark(element) or _name_words(element) & CONTENT_WORDS:
+        if is_landmark(element) or name_words(element) & CONTENT_WORDS:
             points[element] += min(4 * earned, CONTENT_BONUS)
     return {element: earned * (1 - densities[element]) for element, earned in points.items()}
 
 
-def _whole_article(best: Element, paragraphs: list[Paragraph]) -> Element:
-    """Widen the best container to the article that it is a section of, or past bare wrappers."""
+def _sections(paragraphs: list[Paragraph]) -> dict[Element, str]:
+    """The containers after the page's heading that open with a subheading, and its tag."""
+    first = openings((paragraph.element, paragraph.element) for paragraph in paragraphs)
+    title = next((p.element.number for p in paragraphs if p.element.tag == "h1"), math.inf)
+    return {
+        element: opening.tag
+        for element, opening in first.items()
+        if element.number > title and opening.parent is element and opening.tag in SUBHEADINGS
+    }
+
+
+def _whole_article(
+    best: Element, paragraphs: list[Paragraph], sections: Container[Element]
+) -> Element:
+    """Widen the best container to its article or section, and past bare wrappers."""
     holder = best
     while holder and holder.tag != "article":
         holder = holder.parent
     best = holder or best
-    # The nearest text on either side shows how far up the wrappers hold nothing else.
-    outside = [paragraph.element for paragraph in paragraphs if not best.holds(paragraph.element)]
-    before = max((e.number for e in outside if e.number < best.number), default=-1)
-    after = min((e.number for e in outside if e.number > best.number), default=float("inf"))
-    while best.parent and before < best.parent.number and best.parent.last < after:
-        best = best.parent
+    places = sorted(paragraph.element.number for paragraph in paragraphs)
+
+    def paragraphs_in(element: Element) -> int:
+        return bisect_right(places, element.last) - bisect_left(places, element.number)
+
+    while parent := best.parent:
+        is_section = parent in sections and not holder
+        if not is_section and paragraphs_in(parent) > paragraphs_in(best):
+            break
+        best = parent
     return best
 
 
+def _looks(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with white space normalised."""
     page = Page(html)
@@ -171,16 +122,18 @@ def main_text(html: str) -> str:
     winner = max(scores, key=lambda element: (scores[element], -element.number), default=None)
     if winner is None or not scores[winner]:
         return ""
-    best = _whole_article(winner, paragraphs)
+    sections = _sections(paragraphs)
+    best = _whole_article(winner, paragraphs, sections)
     # Markup that names the article also says where it ends; only its heading may stand before it.
     is_closed = any(e.tag == "article" and best.holds(e) and e.holds(winner) for e in page.elements)
-    headings = _subtree_sums(page, Counter(p.element for p in paragraphs if p.element.tag == "h1"))
+    headings = page.subtree_sums(Counter(p.element for p in paragraphs if p.element.tag == "h1"))
 
     def continues_article(sibling: Element) -> bool:
         if headings[sibling] and not headings[best] and sibling.number < best.number:
             return True
-        looks = sibling.tag, sibling.attributes.get("class")
-        is_alike = looks == (best.tag, best.attributes.get("class")) and looks != ("div", None)
+        # Plain divisions are alike only as sections of the same level.
+        is_level = best in sections and sections[best] == sections.get(sibling)
+        is_alike = _looks(sibling) == _looks(best) and (is_level or _looks(best) != ("div", None))
         is_strong = scores.get(sibling, 0) >= SIBLING_SHARE * scores[winner]
         if is_closed or sibling.tag == "td":
             return is_alike and is_strong

@@ -1,9 +1,13 @@
 """A page as a tree of elements and a list of text blocks, tolerant of broken markup."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from typing import TypeVar
+
+T = TypeVar("T")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -75,6 +79,24 @@ class Block:
     element: Element
     runs: list[Run] = field(default_factory=list)
 
+    @property
+    def text(self) -> str:
+        """The text of all its runs."""
+        return "".join(run.text for run in self.runs)
+
+    def is_at_top_of(self, element: Element) -> bool:
+        """Whether it lies directly in this element or in one of its children."""
+        return element in (self.element, self.element.parent)
+
+
+def openings(placed: Iterable[tuple[Element, T]]) -> dict[Element, T]:
+    """From values in page order with their elements, the first value inside each element."""
+    first = {}
+    for element, value in placed:
+        while element and element not in first:
+            first[element], element = value, element.parent
+    return first
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style", "").replace(" ", "").lower()
@@ -101,6 +123,13 @@ class Page:
         for element in self._open:
             element.last = len(self.elements) - 1
 
+    def subtree_sums(self, own: Counter) -> Counter:
+        """Add each element's count to those of all its ancestors, in place."""
+        for element in reversed(self.elements):
+            if element.parent and own.get(element):
+                own[element.parent] += own[element]
+        return own
+
     def _read(self, html: str) -> None:
         at = 0
         while markup := MARKUP.search(html, at):

@@ -1,6 +1,7 @@
 """Main-text extraction from pages of several made-up layouts."""
 
 import html
+import random
 import re
 
 import pytest
@@ -44,6 +45,66 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<div><h2>Comments</h2><div>{CHATTER}</div></div>",
+        f"<section><h3>12 replies to this story</h3><article>{CHATTER}</article></section>",
+        f"<section aria-label='Reader comments'>{CHATTER}</section>",
+        f"<div itemprop='comment'>{CHATTER}</div>",
+        f"<ol class='commentlist'><li>{CHATTER}</ol>",
+        f"<div id='related-posts'><h3>Related posts</h3>{CHATTER}</div>",
+    ],
+    ids=["heading", "counted", "label", "microdata", "list", "related"],
+)
+@pytest.mark.parametrize("layout", ["<article>{}{}</article>", "<div>{}</div>{}"])
+def test_comments_and_teasers_go_however_they_are_announced(layout, comments):
+    assert main_text(layout.format(f"<h1>Flood</h1>{BODY}", comments)) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'><h1>Flood</h1>{BODY}</article>",
+        f"<div class='content-sidebar-wrap'><article><h1>Flood</h1>{BODY}</article></div>"
+        f"<div id='comments'>{CHATTER}</div>",
+        f"<div class='layout sidebar-left'><div><h2>Flood</h2>{BODY}</div>"
+        f"<div class='sidebar'><h3>About</h3>{CHATTER}</div></div>",
+        f"<form><div><h2>Flood</h2>{BODY}</div></form>",
+        f"<header>Site</header><div class='post'><header><h1>Flood</h1></header>{BODY}</div>",
+    ],
+    ids=["state", "beside-comments", "layout", "form", "header"],
+)
+def test_an_article_is_not_lost_to_the_name_of_its_wrapper(page):
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("long_one", range(3))
+def test_short_sections_stay_beside_a_long_one(tag, long_one):
+    parts = [["Part", *([FIRST] * 20 if n == long_one else ["Yes."])] for n in range(3)]
+    sections = "".join(
+        f"<{tag}><h2>{heading}</h2><ul><li>{'<li>'.join(items)}</ul></{tag}>"
+        for heading, *items in parts
+    )
+    page = f"<div><h1>Flood</h1><p>{SECOND}</p>{sections}</div><div>© 2020</div>"
+    assert main_text(page).split("\n") == sum(parts, ["Flood", SECOND])
+
+
+def test_anchors_titles_and_highlighted_code_are_not_taken_for_furniture():
+    page = (
+        f"<div><h1>Comments</h1><h2 id='social-history'>Social history</h2><p>{FIRST}</p>"
+        f"<section id='side-effects'><h2>Side effects</h2><p>{SECOND}</p></section>"
+        "<h2>Related work</h2><pre>x = 1 <span class='code-comment'># one</span></pre></div>"
+    )
+    lines = ["Comments", "Social history", FIRST, "Side effects", SECOND, "Related work"]
+    assert main_text(page).split("\n") == [*lines, "x = 1 # one"]
+
+
+def test_a_rubric_above_the_title_does_not_make_the_article_a_comment():
+    assert main_text(f"<div><h4>Comment</h4><h1>Flood</h1>{BODY}</div>") == ARTICLE
+
+
 def test_points_and_link_density_decide_where_the_markup_gives_no_hint():
     menu = f"<div><div><ul>{LINKS}</ul></div></div>"
     small_print = "<div><div><p>Printed on a Tuesday</p></div></div>"
@@ -56,6 +117,17 @@ def test_references_are_decoded_once_and_white_space_is_folded():
     assert main_text(page) == "a&lt;b cd é中\nx y"
 
 
+def test_tag_soup_gives_its_words_in_order_and_at_most_once():
+    tags = "a article aside div form h1 h2 header li main p pre section span table td ul".split()
+    names = ["", "", " class=sidebar", " id=comments", " class=post", " href=x", " hidden"]
+    markup = [*(f"<{tag}{name}>" for tag in tags for name in names), *map("</{}>".format, 5 * tags)]
+    chance = random.Random(0)
+    for _ in range(3000):
+        page = "".join(chance.choice([chance.choice(markup), f" {n} "]) for n in range(40))
+        numbers = list(map(int, main_text(page).split()))
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = {
         None: "",
