@@ -7,6 +7,7 @@ characters. Digests and generated identifiers do so too, and are excluded by the
 
 import base64
 import re
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -36,7 +37,8 @@ KNOWN_SHAPES = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 
-# Public digests and identifiers: MD5 and SHA in hex, subresource integrity, UUID, ULID, IPFS.
+# Public digests and identifiers: MD5 and SHA in hex, subresource integrity, UUID, ULID, IPFS,
+# and ISO timestamps as file names have them.
 PUBLIC_SHAPE = re.compile(
     r"""(?x)(?<![A-Za-z0-9])(?:
         (?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
@@ -44,14 +46,22 @@ PUBLIC_SHAPE = re.compile(
       | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})
       | [0-7][0-9A-HJKMNP-TV-Z]{25}
       | Qm[1-9A-HJ-NP-Za-km-z]{44}
+      | [0-9]{4}(?:-?[0-9]{2}){2}T[0-9]{2}(?:-?[0-9]{2}){0,2}Z?
     )(?![A-Za-z0-9])"""
 )
 # What comes just before a checksum or an embedded file.
 PUBLIC_CONTEXT = re.compile(
     r"""(?i)(?:(?:sha-?\d+|md5|checksum|digest|etag|integrity)["']? *[:=] *["']?|;base64,)\Z"""
 )
-# A part of a name in code or of a path: a number, or words in one case or in camel case.
-NAME_PART = re.compile(r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+")
+# A part of a name in code or of a path: a number, words in one case or in camel case, or an
+# abbreviation such as i18n.
+NAME_PART = re.compile(r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[a-z][0-9]{1,2}[a-z])[0-9]*+")
+PART = re.compile(r"[A-Za-z0-9]+")
+# Accented Latin letters and combining accents. Beside one of them, a run is part of a word.
+ACCENTED = r"À-ÖØ-öø-ɏḀ-ỿ\u0300-\u036f"
+# Long words have more vowels than this, and gene sequences or drawn-out sounds fewer letters.
+MAX_RANDOM_VOWEL_SHARE = 0.3
+MIN_RANDOM_LETTERS = 12
 
 
 class Span(NamedTuple):
@@ -62,6 +72,16 @@ class Span(NamedTuple):
     end: int
 
 
+def _is_name(part: str, min_chars: int) -> bool:
+    """Whether letters and digits look like something that a person would write."""
+    if len(part) >= min_chars and (part.islower() or part.isupper()):
+        letters = part.lower().rstrip(string.digits)
+        has_few_vowels = sum(map(letters.count, "aeiou")) < MAX_RANDOM_VOWEL_SHARE * len(letters)
+        if has_few_vowels and len(set(letters)) >= MIN_RANDOM_LETTERS:
+            return False
+    return bool(NAME_PART.fullmatch(part))
+
+
 class Scanner:
     """Finds the secrets of one text."""
 
@@ -69,8 +89,11 @@ class Scanner:
         self, encoding: tiktoken.Encoding, max_chars_per_token: float, min_chars: int
     ) -> None:
         self._encoding, self._max_chars_per_token = encoding, max_chars_per_token
-        # A whole run of the base64 alphabets, unless it is part of a word with other letters.
-        self._candidate = re.compile(rf"(?<![\w+/-])[A-Za-z0-9+/_-]{{{min_chars},}}+(?!\w)")
+        self._min_chars = min_chars
+        # A whole run of the base64 alphabets. Scripts without spaces may touch it.
+        self._candidate = re.compile(
+            rf"(?a)(?<![{ACCENTED}\w+/-])[\w+/-]{{{min_chars},}}+(?![{ACCENTED}])"
+        )
 
     def spans(self, text: str) -> list[Span]:
         """All secrets, by start and then by kind. Known shapes may overlap each other."""
@@ -91,11 +114,18 @@ class Scanner:
             start, end = match.span()
             if all(covered[start:end]) or PUBLIC_CONTEXT.search(text, max(start - 24, 0), start):
                 continue
-            rest = PUBLIC_SHAPE.sub("", match[0])
-            is_name = all(map(NAME_PART.fullmatch, re.split("[+/_-]", rest)))
-            if not is_name and self.chars_per_token(rest) < self._max_chars_per_token:
+            if self._is_random(PUBLIC_SHAPE.sub("", match[0])):
                 yield Span("random", start, end)
 
+    def _is_random(self, run: str) -> bool:
+        """Test a run without the names at its ends, which could hide a key in their long tokens."""
+        odd = [part for part in PART.finditer(run) if not _is_name(part[0], self._min_chars)]
+        if not odd:
+            return False
+        core = run[odd[0].start() : odd[-1].end()]
+        tested = core if len(core) >= self._min_chars else run
+        return self.chars_per_token(tested) < self._max_chars_per_token
+
     def chars_per_token(self, candidate: str) -> float:
         """The token efficiency. Merging is quadratic, so a long string is encoded in pieces."""
         pieces = re.findall(f".{{1,{CHARS_ENCODED_AT_ONCE}}}", candidate)

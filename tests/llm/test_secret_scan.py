@@ -46,6 +46,18 @@ def test_random_strings_are_exposed_by_their_token_efficiency(spark):
     assert secrets_of(spark, [RANDOM_KEY], max_chars_per_token=1.0) == [[]]
 
 
+def test_a_key_is_found_behind_readable_words_and_in_a_script_without_spaces(spark):
+    named, path = f"production_service_account_{RANDOM_KEY}", f"/services/incoming/{RANDOM_KEY}"
+    found = secrets_of(spark, [named, path, f"密钥是{RANDOM_KEY}请保存", f"ü{RANDOM_KEY}"])
+    assert found == [[("random", named)], [("random", path)], [("random", RANDOM_KEY)], []]
+
+
+def test_most_random_strings_of_letters_in_one_case_are_found(spark):
+    chance, alphabets = random.Random(2), [string.ascii_lowercase, string.ascii_uppercase]
+    found = secrets_of(spark, ["".join(chance.choices(each, k=32)) for each in 100 * alphabets])
+    assert sum(map(bool, found)) >= 0.85 * len(found)
+
+
 def test_words_names_digests_and_identifiers_are_left_alone(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaft Zschqpfstchzschqpfstchz",
@@ -54,6 +66,9 @@ def test_words_names_digests_and_identifiers_are_left_alone(spark):
         "3f2b8c1e-9d4a-4b7e-a1c6-5e8f0d2b7a94 request-3F2B8C1E-9D4A-4B7E-A1C6-5E8F0D2B7A94",
         hashlib.sha256(b"made up").hexdigest().upper(),
         "01HZX5K8Q2M7V9R4T6W3N1B0CD",
+        "2024-01-15T10-30-00Z-backup 20240115T103000Z-20240116T103000Z",
+        "i18n/l10n/a11y/k8s/e2e arm64-v8a/armeabi-v7a/x86_64",
+        "ACGTTGCAACGTAGCTAGCTAGGATCGA LENTOKONESUIHKUTURBIINIMOOTTORI",
         f"sha512-{RANDOM_KEY}== etag: {RANDOM_KEY} data:image/png;base64,{RANDOM_KEY}",
     ]
     assert secrets_of(spark, harmless) == [[]] * len(harmless)
