@@ -57,8 +57,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the known shapes, and all the spans."""
-    found = secret_scan.find_secrets(spread(read_table(spark, data_dir, "documents")))
+    """Each document's secrets: counts and a digest of the known shapes, and all the spans.
+
+    The span of a known shape is its whole match, so that of an assignment includes the name.
+    """
+    documents = spread(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(documents, whole_assignments=True)
     known_shapes = F.filter("secrets", lambda span: span.kind != "random")
 
     def count(kind: str) -> Column:

@@ -9,6 +9,7 @@ import base64
 import re
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import tiktoken
@@ -95,15 +96,17 @@ class Scanner:
             rf"(?a)(?<![{ACCENTED}\w+/-])[\w+/-]{{{min_chars},}}+(?![{ACCENTED}])"
         )
 
-    def spans(self, text: str) -> list[Span]:
+    def spans(self, text: str, whole_assignments: bool = False) -> list[Span]:
         """All secrets, by start and then by kind. Known shapes may overlap each other."""
-        known = [
-            Span(kind, *match.span(group))
+        matches = [
+            (kind, match, group)
             for kind, (pattern, group, least) in KNOWN_SHAPES.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
         ]
-        found = [*known, *self._random_spans(text, known)]
+        values = [Span(kind, *match.span(group)) for kind, match, group in matches]
+        whole = [Span(kind, *match.span()) for kind, match, _ in matches]
+        found = [*(whole if whole_assignments else values), *self._random_spans(text, values)]
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def _random_spans(self, text: str, known: list[Span]) -> Iterator[Span]:
@@ -159,18 +162,23 @@ def find_secrets(
     max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
     min_chars: int = MIN_RANDOM_CHARS,
     text_column: str = "text",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, a list of ``(kind, start, end)`` in code points, by start and then kind.
 
     ``assign`` is the value given to a password, token or key; ``access`` is a cloud access key;
     ``hex`` is a long run of lower-case hex. ``random`` is any other string of ``min_chars`` or
     more, with fewer characters per token than the limit under the tiktoken file ``ranks_path``.
+    With ``whole_assignments``, an ``assign`` span starts at the word that names the value.
 
     Every row is scanned by itself, whole, without a shuffle. A null or empty text has no
     secrets. Other columns pass through; one that is already named ``secrets`` is replaced.
     """
     scanner = _share_scanner(documents.sparkSession, ranks_path, max_chars_per_token, min_chars)
-    scan = text_function(lambda: scanner().spans, "array<struct<kind:string,start:int,end:int>>")
+    scan = text_function(
+        lambda: partial(scanner().spans, whole_assignments=whole_assignments),
+        "array<struct<kind:string,start:int,end:int>>",
+    )
     return documents.withColumn("secrets", scan(text_column))
 
 

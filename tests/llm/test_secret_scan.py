@@ -86,8 +86,23 @@ def test_redaction_removes_secrets_and_leaves_odd_rows_alone(spark, no_documents
 def test_the_report_counts_and_digests_only_the_known_shapes(spark, tmp_path):
     rows = [(1, f"é token={'ab' * 12} {RANDOM_KEY}"), (2, None)]
     documents_frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:8:32,hex:8:32"
+    known = "assign:2:32,hex:8:32"
     assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:33:57", 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
+
+
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        "😀 \"API_Key\" : 'hunter2'": (1, 0, 0, "assign:3:22"),
+        f"db_secret=AKIA{'A' * 16}": (1, 1, 0, "assign:3:30,access:10:30"),
+        f"{'0f' * 12} passwd:sixsix token=seven77": (2, 0, 1, "hex:0:24,assign:25:38,assign:39:52"),
+        "password = 'short'": (0, 0, 0, ""),
+    }
+    documents_frame(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
+        (number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        for number, (*counts, spans) in enumerate(cases.values())
+    ]
