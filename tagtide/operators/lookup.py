question_version_history: cut only hot questions into stretches

Symptom: The job shuffled 267 MB for 0.02 GB of input.
Evidence: Every question took the path meant for one too large for a task: a range shuffle, then three windows, each with per-question edges and a null-safe join that shuffled the rows again. The event log shows ten full-width shuffles.
Fix: Count messages per id and cut only the hot ids. Any other question is a single stretch and carries nothing, so the same operators share one shuffle and one sort. Up to 1000 hot ids become a filter; a longer list is joined without a broadcast hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 408 s, shuffle 2.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.38 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 1438 -> 710 s, shuffle 16.48 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 1.97 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 512 -> 410 s, shuffle 2.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.37 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -45,6 +45,17 @@ def keep_listed(
     return rows.where(is_among(column, values))
 
 
+def drop_listed(
+    rows: DataFrame, listed: DataFrame, max_inline: int = MAX_INLINE_VALUES
+) -> DataFrame:
+    """The rows that ``keep_listed`` leaves out, those with a null value among them."""
+    (column,) = listed.columns
+    values = short_list(listed, max_inline)
+    if values is None:
+        return rows.join(listed, column, "left_anti").select(rows.columns)
+    return rows.where(~F.coalesce(is_among(column, values), F.lit(False)))
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key isn't in ``table``, which may be far larger.
 

@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.parallelism import shuffle_partitions
 from tagtide.sources.workspace import materialize
 
+# The ``stretch`` of a group that isn't cut.
+WHOLE = -1
+# A key is hot if it alone would fill more than this share of an average task.
+HOT_SHARE = 0.1
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
@@ -20,6 +26,16 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows are too many to leave to one task.
+
+    However many rows there are, fewer than ``1 / HOT_SHARE`` values per task can be hot.
+    """
+    rows_per_task = rows.count() / shuffle_partitions(rows)
+    sizes = rows.groupBy(key).count()
+    return materialize(sizes.where(F.col("count") > HOT_SHARE * rows_per_task).select(key))
+
+
 def split_in_order(rows: DataFrame, *order: str) -> DataFrame:
     """Cut rows into consecutive stretches of about equal size, numbered in ``stretch``.
 
@@ -29,6 +45,19 @@ def split_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(numbered)
 
 
+def keep_whole(rows: DataFrame) -> DataFrame:
+    """Make each group a single stretch, in place of ``split_in_order``, if no group is hot.
+
+    Such groups carry nothing, so Spark leaves out the joins that ``with_running_total`` and
+    ``with_neighbour`` need otherwise, and a series of these steps shares one shuffle.
+    """
+    return rows.withColumn("stretch", F.lit(WHOLE))
+
+
+def _cut_stretches(stretches: DataFrame, group: Sequence[str]) -> GroupedData:
+    return stretches.where(F.col("stretch") != WHOLE).groupBy(*group, "stretch")
+
+
 def with_carried(stretches: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the struct ``carried``: what a row's group brings along from its other stretches.
 
@@ -47,15 +76,15 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``value`` over a group's rows up to and including each row.
 
-    ``stretches`` comes from ``split_in_order``, in an order that agrees with ``order`` within
-    each group. Every stretch is summed by itself and then raised by the totals of the group's
-    earlier stretches, so no task sees more than one stretch of a group.
+    ``stretches`` comes from ``keep_whole``, or from ``split_in_order`` in an order that agrees with
+    ``order`` within each group. Every stretch is summed by itself and then raised by the totals of
+    the group's earlier stretches, so no task sees more than one stretch of a group.
     """
     in_group = Window.partitionBy(*group).orderBy("stretch")
     in_stretch = Window.partitionBy(*group, "stretch").orderBy(*order)
     earlier = F.sum("total").over(in_group.rowsBetween(Window.unboundedPreceding, -1))
     so_far = F.sum(value).over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
-    totals = stretches.groupBy(*group, "stretch").agg(F.sum(value).alias("total"))
+    totals = _cut_stretches(stretches, group).agg(F.sum(value).alias("total"))
     return (
         stretches.withColumn(name, so_far)
         .transform(with_carried, totals.withColumn("total", earlier), group)
@@ -82,7 +111,7 @@ def with_neighbour(
     in_stretch = Window.partitionBy(*group, "stretch").orderBy(*order)
     # In a struct, a null value differs from a missing neighbour.
     boxed = F.struct(value.alias("value"))
-    edges = stretches.groupBy(*group, "stretch").agg(at_edge(boxed, F.struct(*order)).alias("edge"))
+    edges = _cut_stretches(stretches, group).agg(at_edge(boxed, F.struct(*order)).alias("edge"))
     return (
         stretches.withColumn(name, shift(boxed).over(in_stretch))
         .transform(with_carried, edges.withColumn("edge", shift("edge").over(in_group)), group)

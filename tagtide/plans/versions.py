@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import normalize_tags
-from tagtide.operators.ranking import split_in_order, with_neighbour, with_running_total
+from tagtide.operators.lookup import drop_listed, keep_listed
+from tagtide.operators.ranking import (
+    hot_keys,
+    keep_whole,
+    split_in_order,
+    with_neighbour,
+    with_running_total,
+)
 from tagtide.plans.store_upkeep import EDITABLE_COLUMNS, read_valid_messages
 from tagtide.sources.inputs import read_input
 from tagtide.sources.schemas import QUEUE_ORDER
@@ -12,23 +19,19 @@ from tagtide.sources.warehouse import save_table
 from tagtide.sources.workspace import materialize, new_work_dir
 
 
-def list_versions(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row for each stretch of time in which a question's editable columns stayed the same.
-
-    The stored row comes first, then the decoded messages in queue order. A question that is
-    published again and again is worked on in stretches by many tasks.
-    """
-    first = stored.withColumn("tags", normalize_tags(F.col("tags"))).select("id", *EDITABLE_COLUMNS)
-    later = messages.select("id", *EDITABLE_COLUMNS, *QUEUE_ORDER).distinct()
-    seen = split_in_order(later.unionByName(first, allowMissingColumns=True), "id", *QUEUE_ORDER)
-
+def _find_changes(seen: DataFrame) -> DataFrame:
+    """The observations that differ from the one before, and whether they are ``retagged``."""
     values, before = F.struct(*EDITABLE_COLUMNS), F.col("before")
-    changes = materialize(
+    return (
         with_neighbour(seen, "before", values, ["id"], QUEUE_ORDER)
         .where(~values.eqNullSafe(before))
         .withColumn("retagged", before.isNotNull() & ~before.tags.eqNullSafe(F.col("tags")))
         .drop("before")
     )
+
+
+def _as_versions(changes: DataFrame) -> DataFrame:
+    """Number each question's changes, and let each one hold until the next."""
     numbered = with_running_total(changes, "version_no", F.lit(1), ["id"], QUEUE_ORDER)
     published = F.col("publish_time")
     return with_neighbour(numbered, "valid_to", published, ["id"], QUEUE_ORDER, ahead=True).select(
@@ -41,6 +44,23 @@ def list_versions(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def list_versions(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row for each stretch of time in which a question's editable columns stayed the same.
+
+    The stored row comes first, then the decoded messages in queue order. A question that is
+    published again and again is worked on in stretches by many tasks. That takes several shuffles,
+    so the other questions are kept whole. ``messages`` must be cheap to read more than once.
+    """
+    first = stored.withColumn("tags", normalize_tags(F.col("tags"))).select("id", *EDITABLE_COLUMNS)
+    later = messages.select("id", *EDITABLE_COLUMNS, *QUEUE_ORDER).distinct()
+    seen = later.unionByName(first, allowMissingColumns=True)
+
+    hot = hot_keys(messages, "id")
+    whole = _find_changes(keep_whole(drop_listed(seen, hot)))
+    cut = materialize(_find_changes(split_in_order(keep_listed(seen, hot), "id", *QUEUE_ORDER)))
+    return _as_versions(whole).unionByName(_as_versions(cut))
+
+
 def question_version_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

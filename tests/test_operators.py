@@ -10,7 +10,7 @@ from tagtide.operators import graph, ranking
 from tagtide.operators.association import typical_terms
 from tagtide.operators.dedup import keep_first, keep_last
 from tagtide.operators.intervals import count_events_in_intervals
-from tagtide.operators.lookup import absent_from, keep_listed
+from tagtide.operators.lookup import absent_from, drop_listed, keep_listed
 from tagtide.operators.tagging import with_languages
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -40,6 +40,15 @@ def test_long_and_short_lists_filter_alike(spark, max_inline):
     assert rows_of(found) == [(1, ["c#", "r"]), (2, []), (3, [])]
 
 
+@pytest.mark.parametrize("max_inline", [0, 2])
+@pytest.mark.parametrize("ids", [[], [1], [1, None]])
+def test_each_row_is_either_kept_or_dropped_as_listed(spark, ids, max_inline):
+    rows = frame(spark, [("a", 1), ("a", 1), ("b", 2), ("c", None)], "text string, id int")
+    listed = frame(spark, [(n,) for n in ids], "id int")
+    both = keep_listed(rows, listed, max_inline).union(drop_listed(rows, listed, max_inline))
+    assert rows_of(both) == rows_of(rows)
+
+
 def test_running_totals_carry_a_hot_group_across_stretches(spark):
     draw = random.Random(1)
     rows = [(draw.choice([None, "a", *["hot"] * 6, "z"]), n, draw.randrange(5)) for n in range(300)]
