question_version_history: shuffle each title and tag list once

Symptom: The job still shuffled 48 MB for 0.02 GB of input, 40 MB of it for its windows.
Evidence: Spark computes the argument of lag before the shuffle, so a struct of title, tags, score and answer count was shuffled and sorted beside those same four columns.
Fix: with_neighbour also takes column names. It shifts each column and builds the struct after the window, and the job uses that form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 408 s, shuffle 2.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.38 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 1438 -> 710 s, shuffle 16.48 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 1.97 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 512 -> 410 s, shuffle 2.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.37 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -96,7 +96,7 @@ def with_running_total(
 def with_neighbour(
     stretches: DataFrame,
     name: str,
-    value: Column,
+    value: Column | Sequence[str],
     group: Sequence[str],
     order: Sequence[str],
     ahead: bool = False,
@@ -105,15 +105,24 @@ def with_neighbour(
 
     ``stretches`` is as for ``with_running_total``. The row at a stretch's edge gets the value at
     the facing edge of the group's neighbouring stretch.
+
+    To get a struct of several columns, give their names as ``value``. It is then built after the
+    shuffle, whereas a ready struct is shuffled and sorted beside the columns that it repeats.
     """
     shift, at_edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
     in_group = Window.partitionBy(*group).orderBy("stretch")
     in_stretch = Window.partitionBy(*group, "stretch").orderBy(*order)
+    if isinstance(value, Column):
+        shifted = shift(value).over(in_stretch)
+    else:
+        shifted = F.struct(*(shift(column).over(in_stretch).alias(column) for column in value))
+        value = F.struct(*value)
+    has_neighbour = shift(F.lit(True)).over(in_stretch)
     # In a struct, a null value differs from a missing neighbour.
     boxed = F.struct(value.alias("value"))
     edges = _cut_stretches(stretches, group).agg(at_edge(boxed, F.struct(*order)).alias("edge"))
     return (
-        stretches.withColumn(name, shift(boxed).over(in_stretch))
+        stretches.withColumn(name, F.when(has_neighbour, F.struct(shifted.alias("value"))))
         .transform(with_carried, edges.withColumn("edge", shift("edge").over(in_group)), group)
         .withColumn(name, F.coalesce(name, "carried.edge")["value"])
         .drop("carried")

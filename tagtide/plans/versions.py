@@ -23,7 +23,7 @@ def _find_changes(seen: DataFrame) -> DataFrame:
     """The observations that differ from the one before, and whether they are ``retagged``."""
     values, before = F.struct(*EDITABLE_COLUMNS), F.col("before")
     return (
-        with_neighbour(seen, "before", values, ["id"], QUEUE_ORDER)
+        with_neighbour(seen, "before", EDITABLE_COLUMNS, ["id"], QUEUE_ORDER)
         .where(~values.eqNullSafe(before))
         .withColumn("retagged", before.isNotNull() & ~before.tags.eqNullSafe(F.col("tags")))
         .drop("before")

@@ -63,6 +63,20 @@ def test_running_totals_carry_a_hot_group_across_stretches(spark):
     assert rows_of(found, "n", "total") == expected
 
 
+@pytest.mark.parametrize("ahead", [False, True])
+def test_a_neighbour_with_nulls_differs_from_none_also_across_stretches(spark, ahead):
+    values = {n: None if n % 3 else n for n in range(30)}
+    rows = frame(spark, [(None, n, v) for n, v in values.items()], "k string, n int, v int")
+    found = ranking.split_in_order(rows, "k", "n")
+    for name, value in [("plain", F.col("v")), ("several", ["k", "v"])]:
+        found = ranking.with_neighbour(found, name, value, ["k"], ["n"], ahead)
+    step = 1 if ahead else -1
+    assert rows_of(found, "n", "plain", "several") == [
+        (n, values.get(n + step), (None, values[n + step]) if n + step in values else None)
+        for n in values
+    ]
+
+
 def test_events_in_intervals_match_a_range_join(spark):
     draw = random.Random(2)
     keys = [1, 2, 2, 2, 2, 3]

@@ -3,6 +3,7 @@
 import pytest
 
 from tagtide.plans.versions import list_versions
+from tagtide.sources.workspace import materialize
 from tests.support import assert_same_rows, at, frame, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -62,6 +63,14 @@ def test_ordinary_questions_share_one_shuffle_after_redeliveries_are_dropped(spa
     assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Join")) == (2, 1, 0)
 
 
+def test_each_value_enters_the_shuffle_once(spark):
+    # Read from a file, since Spark folds expressions over local rows out of the plan.
+    stored = materialize(frame(spark, [(1000, "t", "go", 0, 0)], STORED))
+    plan = final_plan(list_versions(stored, frame(spark, published_once(100), MESSAGES)))
+    _, below_shuffle = plan.split("Exchange", 1)
+    assert "FileScan" in below_shuffle and "struct(" not in below_shuffle
+
+
 def test_only_a_hot_question_is_cut_into_stretches(spark):
     edits = [(7, "t", "r", n, 0, JUNE, n) for n in range(1, 60)]
     stored = frame(spark, [(7, "t", "r", 0, 0), (8, "t", "r", 0, 0)], STORED)
